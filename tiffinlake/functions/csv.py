@@ -1,0 +1,22 @@
+"""Splitting single CSV lines whose number of fields is not known beforehand."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Possessive quantifiers keep matching linear, however long a field is.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+
+
+def split_fields(line: Column) -> Column:
+    """The line's fields, still in their quotes; null when a quote is left open."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), fields)
+
+
+def unquote(field: Column) -> Column:
+    """A field's text: outer quotes removed, and a doubled quote inside them read as one."""
+    inside = F.regexp_replace(field, rf'^"({_INSIDE_QUOTES})"', "$1")
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

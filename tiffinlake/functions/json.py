@@ -1,0 +1,32 @@
+"""Reading JSON whose layout cannot be trusted, through Spark's variant type."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def json_object(text: Column) -> Column:
+    """The text as a variant when it is exactly one valid JSON object, else null.
+
+    Spark stops parsing after the first value and would accept `{} junk`. So the text is parsed as the
+    first element of an array, which counts only if the text's own checksum turns up as the second.
+    """
+    checksum = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    # The array lets the lambda refer to the parsed value twice without parsing twice.
+    whole = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == checksum)
+    return F.when(text.rlike(r"^\s*\{"), F.try_variant_get(F.get(whole, 0), "$[0]", "variant"))
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant: object, array, string, boolean, null or number."""
+    opening = F.substring(F.to_json(value), 1, 1)
+    names = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    by_opening = F.create_map(*(F.lit(part) for entry in names.items() for part in entry))
+    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(by_opening, opening), F.lit("number")))
+
+
+def scalar_text(value: Column) -> Column:
+    """The unescaped text of a JSON string or number; null for any other value."""
+    return F.when(json_type(value).isin("string", "number"), value.try_cast("string"))
