@@ -13,6 +13,13 @@ from tiffinlake.sources.warehouse import Warehouse
 DIMENSION = "vendor_dimension"
 
 
+def ensure_dimension(warehouse: Warehouse, clean: DataFrame) -> None:
+    """Unless the warehouse already has a vendor dimension, build one from the syncs in `clean`, which may be none."""
+    table = warehouse.table(DIMENSION)
+    if not table.exists():
+        table.replace(vendor_history(detect_changes(clean)))
+
+
 def merge_syncs(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Apply whole syncs to the stored dimension, closing and inserting versions in one step.
 

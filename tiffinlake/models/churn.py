@@ -66,9 +66,10 @@ def _labelled(drivers: DataFrame) -> DataFrame:
 
 
 def fit_churn(work: DataFrame) -> PipelineModel:
-    """Fit a logistic regression of `churned` on `first_month_work`."""
+    """Fit a logistic regression of `churned` on `first_month_work`. With nobody to learn from, odds are even."""
     if work.isEmpty():
-        raise ValueError("There are no drivers to learn from.")
+        even_odds = SQLTransformer(statement="SELECT *, 0.5 AS stays, 0.5 AS quits FROM __THIS__")
+        return PipelineModel([even_odds, VectorAssembler(inputCols=["stays", "quits"], outputCol="probability")])
     predictors = ", ".join(f"{expression} AS {name}" for name, expression in _PREDICTORS.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {predictors} FROM __THIS__"),

@@ -39,22 +39,30 @@ def timed_deliveries(orders: DataFrame) -> DataFrame:
     return orders.where(minutes > 0).withColumn("actual_minutes", minutes)
 
 
+def _clipped(minutes: str) -> str:
+    return f"double(least(greatest({minutes}, {_SHORTEST_MINUTES}), {_LONGEST_MINUTES}))"
+
+
+def _predicting(minutes: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {_clipped(minutes)} AS predicted_minutes FROM __THIS__")
+
+
 def fit_delivery_time(deliveries: DataFrame) -> PipelineModel:
     """Fit on `timed_deliveries`. The model's `transform` adds `predicted_minutes` to rows of the order dump.
 
     It is a ridge regression on the logarithm of the time. That keeps predictions positive, and aims at the
-    typical time rather than at a mean that a few very late orders drag up.
+    typical time rather than at a mean that a few very late orders drag up. With nothing to learn from,
+    the model repeats the promise made to the customer.
     """
     size = deliveries.count()
     if size == 0:
-        raise ValueError("There are no deliveries to learn from.")
-    clipped = f"least(greatest({{}}, {_SHORTEST_MINUTES}), {_LONGEST_MINUTES})".format
+        return PipelineModel([_predicting("coalesce(promised_eta_minutes, 30)")])
     features = ", ".join(f"{expression} AS {name}" for name, expression in _FEATURES.items())
     buckets = min(max(2 ** math.ceil(math.log2(size)), _MIN_BUCKETS), _MAX_BUCKETS)
     stages = [
         SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
         FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=buckets),
         LinearRegression(regParam=_PENALTY / size, standardization=False, solver="l-bfgs", tol=1e-4),
-        SQLTransformer(statement=f"SELECT *, {clipped('exp(prediction)')} AS predicted_minutes FROM __THIS__"),
+        _predicting("exp(prediction)"),
     ]
-    return Pipeline(stages=stages).fit(deliveries.withColumn("label", F.ln(F.expr(clipped("actual_minutes")))))
+    return Pipeline(stages=stages).fit(deliveries.withColumn("label", F.ln(F.expr(_clipped("actual_minutes")))))

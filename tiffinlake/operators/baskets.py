@@ -52,7 +52,7 @@ def _by_layout(value: Callable[[Layout], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("layout") == number, value(layout)) for number, layout in LAYOUTS.items()))
 
 
-def _item_field(field: str, data_type: str = "variant") -> Column:
+def _item_field(field: str, data_type: str) -> Column:
     def read(layout: Layout) -> Column:
         path = getattr(layout, field)
         return F.try_variant_get("item", f"$.{path}", data_type) if path else F.lit(None)
@@ -68,12 +68,11 @@ def _amount(text: Column) -> Column:
 
 def _unpack(orders: DataFrame, *carried: str) -> DataFrame:
     """One row per item, and one without an `item_position` for an order that has none."""
-    scalars = ("name", "quantity", "price", "discount")
+    numbers = {field: _item_field(field, "string") for field in ("quantity", "price", "discount")}
     texts = (
         _with_layout(orders)
         .select(*carried, "layout", F.posexplode_outer(_by_layout(_item_list)).alias("index", "item"))
-        .withColumns({field: _item_field(field) for field in scalars})
-        .withColumns({field: scalar_text(F.col(field)) for field in scalars})
+        .withColumns({"name": _item_field("name", "variant"), **numbers})
     )
     whole_number = F.regexp_extract("quantity", r"^ *([+-]?\d+)(?:\.0*)? *\z", 1)
     customizations = F.array_compact(F.transform(_item_field("customizations", "array<variant>"), scalar_text))
@@ -81,7 +80,7 @@ def _unpack(orders: DataFrame, *carried: str) -> DataFrame:
         *carried,
         (F.col("index") + 1).alias("item_position"),
         "layout",
-        F.col("name").alias("item_name"),
+        scalar_text(F.col("name")).alias("item_name"),
         whole_number.try_cast("int").alias("quantity"),
         _amount(F.col("price")).alias("unit_price"),
         F.coalesce(customizations, F.array()).alias("customizations"),

@@ -27,10 +27,9 @@ def distinct_offers(attempts: DataFrame) -> DataFrame:
 
 def with_first_move(offers: DataFrame, pings: DataFrame, rule: GhostingRule = DEFAULT_RULE) -> DataFrame:
     """Add `first_move_ts`: when, after accepting, the driver first got far enough from where they started."""
-    accepted = F.col("accepted_ts")
-    acceptances = offers.where(accepted.isNotNull()).select("driver_id", "accepted_ts").distinct()
-    positioned = pings.dropna(subset=["driver_id", "latitude", "longitude"])
-    moves = first_moves(acceptances, positioned, accepted, accepted + F.lit(rule.window), rule.meters)
+    acceptances = offers.select("driver_id", "accepted_ts").dropna().distinct()
+    positioned = pings.dropna(subset=["latitude", "longitude"])
+    moves = first_moves(acceptances, positioned, "accepted_ts", rule.window, rule.meters)
     return look_up(offers, moves, ["driver_id", "accepted_ts"])
 
 

@@ -96,6 +96,38 @@ def late_rates(fulfillment: DataFrame, by: Sequence[Column | str] = ()) -> DataF
     )
 
 
+def lateness_by_stage(
+    orders: DataFrame, events: DataFrame, by: Sequence[Column | str] = (), late_minutes: float = LATE_MINUTES
+) -> DataFrame:
+    """Where late deliveries lose their time: how much longer each stage takes them than punctual ones.
+
+    Only orders whose logged stages are all present and in order are measured. `main_cause` names the stage
+    with the largest excess, and is null unless a group has both late and punctual deliveries.
+    """
+    timed = orders.join(first_times(events, ["PLACED", "ACCEPTED", "PICKED_UP", "DELIVERED"]), "order_id")
+    stages = {
+        "dispatch": elapsed("placed_ts", "accepted_ts", MINUTE),
+        "pickup": elapsed("accepted_ts", "picked_up_ts", MINUTE),
+        "travel": elapsed("picked_up_ts", "delivered_ts", MINUTE),
+    }
+    for minutes in stages.values():
+        timed = timed.where(minutes >= 0)
+
+    is_late = F.col("is_late_delivery_45m")
+    excess = {stage: F.avg(F.when(is_late, took)) - F.avg(F.when(~is_late, took)) for stage, took in stages.items()}
+    main_cause = F.coalesce(*(F.when(lost == F.greatest(*excess.values()), stage) for stage, lost in excess.items()))
+    return (
+        with_delivery_cycle(timed, late_minutes)
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("measured_orders"),
+            F.count_if(is_late).alias("late_orders"),
+            *(lost.alias(f"excess_{stage}_minutes") for stage, lost in excess.items()),
+            main_cause.alias("main_cause"),
+        )
+    )
+
+
 def cycle_percentiles(fulfillment: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Approximate delivery time percentiles per neighborhood and month, from sketches of bounded size."""
     cycle = F.col("delivery_cycle_minutes")

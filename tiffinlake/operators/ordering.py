@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.measures import or_zero
@@ -12,49 +12,69 @@ from tiffinlake.operators.joins import look_up
 
 
 def sequence_rows(
-    rows: DataFrame, keys: Sequence[str], order_by: str, *, slice_by: Column, weight: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: str,
+    *,
+    slice_by: Column,
+    weight: Column | None = None,
+    running: Sequence[str] = (),
 ) -> DataFrame:
-    """Place each row in its group, sorted by the column `order_by` (often a struct). Adds three columns:
+    """Place each row in its group, sorted by the non-null column `order_by` (often a struct). Adds:
 
     - `preceding`: the number of rows before it, or their total `weight`;
     - `previous`: the `order_by` value of the last row before it that has any weight;
     - `following`: the `order_by` value of the row after it.
 
+    Each column named in `running` is replaced by its sum over the rows before.
+
     A plain window would sort a whole group in one task. Here a group is cut into slices by `slice_by`,
     which must not decrease along the order and must take a bounded number of values (hours, say). Only
     one summary row per slice meets in one task. From those summaries each slice is handed a stand-in row
     for everything before it and one for everything after it, and is then sorted on its own.
     """
     weight = F.lit(1) if weight is None else weight
-    sliced = rows.withColumns({"_slice": slice_by, "_weight": weight.cast("bigint"), "_is_row": F.lit(True)})
-    weighted_value = F.when(F.col("_weight") > 0, F.col(order_by))
+    summed = ["preceding", *running]
+    sliced = rows.withColumns({"_slice": slice_by, "_side": F.lit(0), "preceding": weight.cast("bigint")})
+    weighted_value = F.when(F.col("preceding") > 0, F.col(order_by))
+
+    def sums_before(window: WindowSpec) -> dict[str, Column]:
+        return {name: or_zero(F.sum(name).over(_before(window))) for name in summed}
 
     summaries = sliced.groupBy("_slice", *keys).agg(
-        F.sum("_weight").alias("_weight"), F.min(order_by).alias("_first"), F.max(weighted_value).alias("_last")
+        *(F.sum(name).alias(name) for name in summed),
+        F.min(order_by).alias("_first"),
+        F.max(weighted_value).alias("_last"),
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    before = F.struct(
-        F.sum("_weight").over(earlier_slices).alias("_weight"),
-        F.last("_last", ignorenulls=True).over(earlier_slices).alias(order_by),
-    )
-    after = F.struct(F.lit(0).cast("bigint").alias("_weight"), F.lead("_first").over(slices).alias(order_by))
+    sides = [F.when(F.lead("_slice", side).over(slices).isNotNull(), side) for side in (-1, 1)]
+    surroundings = {
+        "_sides": F.array(*sides),
+        "_last": F.last("_last", ignorenulls=True).over(_before(slices)),
+        "_first": F.lead("_first").over(slices),
+    }
     stand_ins = (
-        summaries.select("_slice", *keys, F.array(before, after).alias("_sides"))
-        .select("_slice", *keys, F.inline("_sides"))
-        .where(F.col(order_by).isNotNull())
+        summaries.withColumns({**sums_before(slices), **surroundings})
+        .withColumn("_side", F.explode("_sides"))
+        .where(F.col("_side").isNotNull())
+        .select("_slice", "_side", *keys, *summed, F.expr("if(_side < 0, _last, _first)").alias(order_by))
     )
 
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(order_by)
-    earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    placed = sliced.unionByName(stand_ins, allowMissingColumns=True).withColumns(
-        {
-            "preceding": or_zero(F.sum("_weight").over(earlier_rows)),
-            "previous": F.last(weighted_value, ignorenulls=True).over(earlier_rows),
-            "following": F.lead(order_by).over(in_slice),
-        }
+    in_slice = Window.partitionBy("_slice", *keys).orderBy("_side", order_by)
+    neighbors = {
+        "previous": F.last(weighted_value, ignorenulls=True).over(_before(in_slice)),
+        "following": F.lead(order_by).over(in_slice),
+    }
+    return (
+        sliced.unionByName(stand_ins, allowMissingColumns=True)
+        .withColumns({**sums_before(in_slice), **neighbors})
+        .where(F.col("_side") == 0)
+        .drop("_slice", "_side")
     )
-    return placed.where("_is_row").drop("_slice", "_weight", "_is_row")
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:

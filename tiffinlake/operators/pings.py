@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.geo import is_real_position
@@ -62,37 +62,36 @@ def ping_id() -> Column:
 def deduplicate_pings(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFrame:
     """The ping fact: the earliest ingested copy of each ping, with its coordinates unrounded.
 
-    Copies collapse before the shuffle, however many there are. For a reader that needs only who pinged
-    when, the optimizer drops the choice of copy and a plain distinct is left.
+    Spark applies a top-1 filter on both sides of the shuffle, so copies collapse before they travel,
+    however many there are.
     """
-    first_copy = F.min(F.struct(*ARRIVAL_ORDER, *_READINGS))
+    arrival = Window.partitionBy(*PING_IDENTITY).orderBy(*ARRIVAL_ORDER)
     return (
         with_identity(clean, places)
-        .groupBy(*PING_IDENTITY)
-        .agg(first_copy.alias("kept"))
-        .select(ping_id().alias("ping_id"), "driver_id", "ping_ts", F.to_date("ping_ts").alias("event_date"), "kept.*")
-        .select("ping_id", *CLEAN_COLUMNS)
+        .withColumn("copy", F.row_number().over(arrival))
+        .where(F.col("copy") == 1)
+        .select(ping_id().alias("ping_id"), *CLEAN_COLUMNS)
     )
 
 
 def flag_duplicates(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFrame:
     """Every clean row with an `is_duplicate_flag`, which is false on exactly one copy of each ping.
 
-    Rows can repeat down to their lineage, so they are counted rather than ranked, and written out again
-    afterwards. No step sorts all the copies of one ping in one task.
+    No task sorts all the copies of a ping. They first compete within the input partition they came from,
+    and then only those winners compete with each other.
     """
-    rows = with_identity(clean.groupBy(*CLEAN_COLUMNS).agg(F.count("*").alias("repeats")), places)
-    kept = rows.groupBy(*PING_IDENTITY).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("kept"))
-    marked = rows.join(kept.select("kept.*", F.lit(True).alias("is_kept")), list(ARRIVAL_ORDER), "left")
-    is_original = F.col("is_kept").isNotNull() & (F.col("repeat") == 1)
-    return _repeat_rows(marked).select(*CLEAN_COLUMNS, (~is_original).alias("is_duplicate_flag"))
-
-
-def _repeat_rows(rows: DataFrame, run_length: int = 100_000) -> DataFrame:
-    """Each row `repeats` times, numbered in `repeat`. Long series are cut into runs that spread over tasks."""
-    runs = rows.withColumn("run_start", F.explode(F.sequence(F.lit(1), "repeats", F.lit(run_length))))
-    run_end = F.least(F.col("run_start") + (run_length - 1), "repeats")
-    return runs.hint("rebalance").withColumn("repeat", F.explode(F.sequence("run_start", run_end)))
+
+    def is_first(among: Column) -> Column:
+        return F.row_number().over(Window.partitionBy(*PING_IDENTITY, among).orderBy(*ARRIVAL_ORDER)) == 1
+
+    share, leads_share = F.col("share"), F.col("leads_share")
+    is_original = leads_share & is_first(among=F.when(~leads_share, share))
+    return (
+        with_identity(clean, places)
+        .withColumn("share", F.spark_partition_id())
+        .withColumn("leads_share", is_first(among=share))
+        .select(*CLEAN_COLUMNS, (~is_original).alias("is_duplicate_flag"))
+    )
 
 
 def retry_counts(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFrame:

@@ -78,13 +78,43 @@ def net_revenue(profitability: DataFrame, payouts: DataFrame) -> DataFrame:
     )
 
 
+def reconciled_revenue(
+    orders: DataFrame, settlements: DataFrame, refunds: DataFrame, clawbacks: DataFrame, payouts: DataFrame
+) -> DataFrame:
+    """Each order's revenue from its charges, the refunds traced to it, vendor clawbacks and driver costs.
+
+    Unlike `net_revenue`, this counts refunds that did not name their order, and never lets one add revenue.
+    """
+    flows = {
+        "collected_amount": (settlements.where(~F.col("is_refund")), F.col("net_amount")),
+        "refunded_amount": (refunds, -F.col("refund_net_amount")),
+        "recovered_amount": (clawbacks.distinct(), F.col("recovered_amount")),
+        "driver_cost": (payouts.distinct(), or_zero("driver_payout_amount") + or_zero("driver_surge_bonus_amount")),
+    }
+    entries = orders.select("order_id", "vendor_id", F.lit(True).alias("is_order"))
+    for name, (rows, amount) in flows.items():
+        entries = entries.unionByName(rows.select("order_id", amount.alias(name)), allowMissingColumns=True)
+    collected, refunded, recovered, driver_cost = map(F.col, flows)
+    return (
+        entries.groupBy("order_id")
+        .agg(
+            F.bool_or("is_order").alias("is_order"),
+            F.max("vendor_id").alias("vendor_id"),
+            *(money_total(name).alias(name) for name in flows),
+        )
+        .where("is_order")
+        .drop("is_order")
+        .withColumn("reconciled_revenue", (collected - refunded + recovered - driver_cost).cast(MONEY_TOTAL))
+    )
+
+
 def _value_band(value: Column, edges: Sequence[float]) -> Column:
     if not edges or any(low >= high for low, high in pairwise(edges)):
         raise ValueError(f"Band edges must be given in rising order, not as {edges}.")
-    band = F.when(value.isNull(), "UNKNOWN").when(value < edges[0], f"<{edges[0]}")
+    band = F.when(value.isNull(), "UNKNOWN").when(value < edges[0], f"<{edges[0]:g}")
     for low, high in pairwise(edges):
-        band = band.when(value < high, f"{low}-{high}")
-    return band.otherwise(f"{edges[-1]}+")
+        band = band.when(value < high, f"{low:g}-{high:g}")
+    return band.otherwise(f"{edges[-1]:g}+")
 
 
 def margins_by_size(revenue: DataFrame, edges: Sequence[float] = (20, 50, 100)) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tiffinlake.functions.keys import content_key, key_text
 from tiffinlake.functions.measures import MONEY, MONEY_TOTAL, money_total, or_zero, ratio
 from tiffinlake.functions.text import empty_to_null, read_date, trim_to_null
+from tiffinlake.functions.time import week_start
 from tiffinlake.operators.joins import look_up
 from tiffinlake.operators.ordering import sequence_rows
 from tiffinlake.operators.orders import app_total
@@ -149,13 +151,33 @@ def price_discrepancies(settlements: DataFrame, tolerance: Decimal = Decimal("0.
     )
 
 
+def uncharged_orders(orders: DataFrame, settlements: DataFrame) -> DataFrame:
+    """The orders that no charge has been matched to."""
+    return orders.join(_matched_charges(settlements).select("order_id").distinct(), "order_id", "anti")
+
+
+def receivables_by_age(orders: DataFrame, settlements: DataFrame, as_of: date, due_days: int = 14) -> DataFrame:
+    """Delivered orders without a matched charge, per week of delivery, and how many are past `due_days`."""
+    is_overdue = F.datediff(F.lit(as_of), "delivered_at") > due_days
+    return (
+        uncharged_orders(orders.where(F.col("delivered_at").isNotNull()), settlements)
+        .groupBy(week_start("delivered_at").alias("week_start_date"))
+        .agg(
+            F.count("*").alias("unsettled_orders"),
+            money_total(app_total()).alias("unsettled_amount"),
+            F.count_if(is_overdue).alias("overdue_orders"),
+            money_total(app_total(), where=is_overdue).alias("overdue_amount"),
+        )
+    )
+
+
 def propose_orders(settlements: DataFrame, orders: DataFrame, max_days: int = 7) -> DataFrame:
     """For each unmatched payment, the unpaid orders of the same amount from the `max_days` days before it.
 
     An order is proposed only when it is the single candidate. Candidates are counted per amount and date
     before they meet the payments, so a common price never pairs up all its orders and payments.
     """
-    unpaid = orders.join(_matched_charges(settlements).select("order_id").distinct(), "order_id", "anti")
+    unpaid = uncharged_orders(orders, settlements)
     daily = unpaid.groupBy(app_total().alias("gross_amount"), F.to_date("created_at").alias("created_on")).agg(
         F.count("*").alias("orders"), F.min("order_id").alias("candidate")
     )

@@ -11,54 +11,63 @@ are carried along and must tell it apart from every other window. A point is a s
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.geo import distance_bound_meters, distance_meters
 from tiffinlake.functions.time import SECOND, elapsed, slice_start
+from tiffinlake.operators.blocks import BlockIndex
 from tiffinlake.operators.ordering import sequence_rows
 from tiffinlake.session import checkpoint
 
 # One task sorts at most this much of one driver's time.
 TRACK_SLICE = timedelta(minutes=15)
 
-# Consecutive pings are summarized in blocks of 32, those in blocks of 1,024, and so on up to 32^8.
-_FAN_OUT = 32
-_BLOCK_SIZES = [_FAN_OUT**level for level in range(9)]
-_BLOCK_KEY = ["block", "size", "driver_id"]
-
-# By name: a value of one ping, and the aggregate that combines such values over any stretch of pings.
-_Measures = dict[str, tuple[Column, Callable[[str], Column]]]
-
 
 def point() -> Column:
     """A ping as a point."""
     return F.struct("ping_ts", *(F.col(axis).cast("double").alias(axis) for axis in ("latitude", "longitude")))
 
 
-def window_ends(windows: DataFrame, pings: DataFrame, start: str, length: timedelta) -> DataFrame:
-    """Add `ping_count`, `first_point` and `last_point` to windows that all have the same `length`.
-
-    With time cut into slices of that length, a window is the tail of one slice and the head of the next.
-    So one sort of each slice answers all windows that touch it.
-    """
+def _timeline(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:
+    """A row for each ping, and for each edge of a window one that has the `window` and whether it `opens` there."""
     edges = windows.select(
-        "driver_id", F.struct(*windows.columns).alias("window"), F.explode(F.lit([True, False])).alias("opens")
+        "driver_id",
+        F.struct(*windows.columns).alias("window"),
+        F.explode(F.create_map(F.lit(True), start, F.lit(False), end)).alias("opens", "ping_ts"),
     )
-    opened = F.col("window")[start]
-    edges = edges.withColumn("at", F.when(F.col("opens"), opened).otherwise(opened + F.lit(length)))
-    points = pings.where(F.col("driver_id").isNotNull()).select(
-        "driver_id", F.col("ping_ts").alias("at"), point().alias("point")
+    located = pings.where(F.col("driver_id").isNotNull()).select("driver_id", "ping_ts", "latitude", "longitude")
+    return located.unionByName(edges, allowMissingColumns=True)
+
+
+def _sliced_timeline(windows: DataFrame, pings: DataFrame, start: str, length: timedelta) -> DataFrame:
+    """The timeline of equally long windows, in slices of that length.
+
+    Every window is then the tail of one slice and the head of the next, so sorting each slice on its own
+    is enough to answer all windows.
+    """
+    return _timeline(windows, pings, F.col(start), F.col(start) + F.lit(length)).select(
+        slice_start("ping_ts", length).alias("slice"),
+        "driver_id",
+        "ping_ts",
+        F.when(F.col("window").isNull(), point()).alias("point"),
+        "window",
+        "opens",
     )
-    timeline = points.unionByName(edges, allowMissingColumns=True).withColumn("slice", slice_start("at", length))
 
-    # An edge has no point, which sorts it before the pings of the same instant.
-    in_slice = Window.partitionBy("slice", "driver_id").orderBy("at", "point")
+
+def _slice_frames() -> tuple[WindowSpec, WindowSpec, WindowSpec]:
+    """The order within a slice, the slice up to a row, and the whole slice. Edges precede pings of their instant."""
+    in_slice = Window.partitionBy("slice", "driver_id").orderBy("ping_ts", "point")
     head = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return in_slice, head, in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def window_ends(windows: DataFrame, pings: DataFrame, start: str, length: timedelta) -> DataFrame:
+    """Add `ping_count`, `first_point` and `last_point` to windows that all have the same `length`."""
+    in_slice, head, whole = _slice_frames()
     before_edge = F.struct(
         F.count("point").over(head).alias("pings"),
         F.first("point", ignorenulls=True).over(head).alias("first"),
@@ -69,11 +78,11 @@ def window_ends(windows: DataFrame, pings: DataFrame, start: str, length: timede
         F.expr("lead(point) IGNORE NULLS").over(in_slice).alias("first"),
         F.last("point", ignorenulls=True).over(whole).alias("last"),
     )
-    halves = timeline.select("window", F.when(F.col("opens"), after_edge).otherwise(before_edge).alias("half"))
-
     half = F.col("half")
     return (
-        halves.where(F.col("window").isNotNull())
+        _sliced_timeline(windows, pings, start, length)
+        .select("window", F.when(F.col("opens"), after_edge).otherwise(before_edge).alias("half"))
+        .where(F.col("window").isNotNull())
         .groupBy("window")
         .agg(
             F.sum(half.pings).alias("ping_count"),
@@ -84,51 +93,37 @@ def window_ends(windows: DataFrame, pings: DataFrame, start: str, length: timede
     )
 
 
-def window_routes(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Add `ping_count`, `route_meters`, `displacement_meters` and `longest_gap_seconds` to windows of any length.
+def first_moves(windows: DataFrame, pings: DataFrame, start: str, length: timedelta, meters: float) -> DataFrame:
+    """The windows with a ping more than `meters` from their first one, and the earliest such `first_move_ts`.
 
-    All pings must have both coordinates. The last three columns are null with fewer than two pings.
+    All pings must have both coordinates. The search starts from the blocks that make up a window, and opens
+    only those whose bounding box could hold an earlier move than the best one found. So a crowd of pings
+    costs little whether it stands still or scatters at once.
     """
-    track, spans = _number_pings(windows, pings, start, end)
-    here, before = F.col("point"), F.col("previous")
-    steps: _Measures = {
-        "route_meters": (distance_meters(before, here), F.sum),
-        "longest_gap_seconds": (elapsed(before.ping_ts, here.ping_ts, SECOND), F.max),
-        "origin": (before, F.min),
-        "destination": (here, F.max),
+    _, head, whole = _slice_frames()
+    here, opens, number = F.col("point"), F.col("opens"), F.col("number")
+    closings_ahead = F.count_if(~opens).over(whole) - F.count_if(~opens).over(head)
+    counts = {
+        "number": F.count(here).over(head) - here.isNotNull().cast("int"),
+        "slice_pings": F.count(here).over(whole),
+        "open_windows": F.count_if(opens).over(head) + closings_ahead,
     }
-    # Each ping stands for the step that led to it, so a window's first ping is left out.
-    routes = (
-        _covering_blocks(spans.withColumn("from_ping", F.col("from_ping") + 1))
-        .join(_summarize_blocks(track, steps), _BLOCK_KEY)
-        .groupBy("window")
-        .agg(*_combined(steps))
-    )
-    return spans.join(routes, "window", "left").select(
-        "window.*",
-        (F.col("until_ping") - F.col("from_ping")).alias("ping_count"),
-        "route_meters",
-        distance_meters(F.col("origin"), F.col("destination")).alias("displacement_meters"),
-        "longest_gap_seconds",
+    timeline = _sliced_timeline(windows, pings, start, length).withColumns(counts)
+    timeline = checkpoint(timeline.where(here.isNull() | (F.col("open_windows") > 0)))
+    spans = timeline.where(here.isNull()).select(
+        "slice",
+        "driver_id",
+        "window",
+        F.when(opens, number).otherwise(0).alias("low"),
+        F.when(opens, F.col("slice_pings")).otherwise(number).alias("high"),
     )
-
-
-def first_moves(windows: DataFrame, pings: DataFrame, start: Column, end: Column, meters: float) -> DataFrame:
-    """The windows with a ping more than `meters` from their first one, and the earliest such `first_move_ts`.
-
-    All pings must have both coordinates. The search starts from a window's blocks and opens only those that
-    could hold an earlier move than the best one found, judging by their bounding boxes. So a crowd of
-    pings costs little whether it stands still or scatters at once.
-    """
-    track, spans = _number_pings(windows, pings, start, end)
-    here = F.col("point")
     box = {
         "south": (here.latitude, F.min),
         "north": (here.latitude, F.max),
         "west": (here.longitude, F.min),
         "east": (here.longitude, F.max),
     }
-    blocks = _summarize_blocks(track, {"opening": (here, F.min), **box})
+    index = BlockIndex(timeline.where(here.isNotNull()), ["slice", "driver_id"], {"opening": (here, F.min), **box})
 
     same_window = Window.partitionBy("window")
     origin, opening = F.col("origin"), F.col("opening")
@@ -136,101 +131,59 @@ def first_moves(windows: DataFrame, pings: DataFrame, start: Column, end: Column
     may_hold_move = (F.col("size") > 1) & (distance_bound_meters(origin, *map(F.col, box)) >= meters)
     is_earlier = F.coalesce(opening.ping_ts < F.col("first_move_ts"), F.lit(True))
 
-    searched = _covering_blocks(spans).join(blocks, _BLOCK_KEY).withColumn("origin", F.min(opening).over(same_window))
+    blocks = index.cover(spans).withColumn("origin", F.min(opening).over(same_window))
     while True:
         judged = (
-            searched.withColumn("moved_at", moved_at)
+            blocks.withColumn("moved_at", moved_at)
             .withColumn("first_move_ts", F.min("moved_at").over(same_window))
             .withColumn("is_open", may_hold_move & is_earlier)
         )
         leads = checkpoint(judged.where(F.col("is_open") | (F.col("moved_at") == F.col("first_move_ts"))))
-        open_blocks = leads.where("is_open")
-        if open_blocks.isEmpty():
+        if leads.where("is_open").isEmpty():
             return leads.select("window.*", "first_move_ts").distinct()
-        found = leads.where(~F.col("is_open")).select(*searched.columns)
-        searched = _split_blocks(open_blocks).join(blocks, _BLOCK_KEY).unionByName(found)
+        found, unopened = (leads.where(F.col("is_open") == is_open).select(*blocks.columns) for is_open in (False, True))
+        blocks = index.split(unopened).unionByName(found)
 
 
-def _number_pings(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> tuple[DataFrame, DataFrame]:
-    """Number each driver's pings from 0, and give each window as the numbers `from_ping` to before `until_ping`."""
-    nowhere = F.lit(None).cast("double")
-    edges = windows.select(
-        "driver_id",
-        F.struct(*windows.columns).alias("window"),
-        F.explode(F.array(start, end)).alias("ping_ts"),
-        nowhere.alias("latitude"),
-        nowhere.alias("longitude"),
-    )
-    timeline = (
-        pings.select("driver_id", "ping_ts", "latitude", "longitude")
-        .unionByName(edges, allowMissingColumns=True)
-        .select("driver_id", "window", point().alias("point"))
-    )
-    is_ping = F.col("window").isNull()
-    slices = slice_start("point.ping_ts", TRACK_SLICE)
-    placed = sequence_rows(timeline, ["driver_id"], "point", slice_by=slices, weight=is_ping)
-    placed = checkpoint(placed.drop("following"))
-    spans = (
-        placed.where(~is_ping)
-        .groupBy("window")
-        .agg(F.min("preceding").alias("from_ping"), F.max("preceding").alias("until_ping"))
-    )
-    return placed.where(is_ping), spans
-
-
-def _combined(measures: _Measures) -> list[Column]:
-    return [combine(name).alias(name) for name, (_, combine) in measures.items()]
-
-
-def _sizes(sizes: list[int]) -> Column:
-    return F.explode(F.array(*(F.lit(size).cast("bigint") for size in sizes)))
-
-
-def _summarize_blocks(track: DataFrame, measures: _Measures) -> DataFrame:
-    """The measures of every block. Block b of size s holds a driver's pings b * s to before (b + 1) * s."""
-
-    def merge_into(blocks: DataFrame, sizes: list[int]) -> DataFrame:
-        return (
-            blocks.withColumn("larger", _sizes(sizes))
-            .groupBy(F.expr("block * size DIV larger").alias("block"), F.col("larger").alias("size"), "driver_id")
-            .agg(*_combined(measures))
-        )
+def window_routes(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Add `ping_count`, `route_meters`, `displacement_meters` and `longest_gap_seconds` to windows of any length.
 
-    single_pings = track.select(
-        F.col("preceding").alias("block"),
-        F.lit(1).cast("bigint").alias("size"),
+    All pings must have both coordinates. The last three columns are null with fewer than two pings.
+    """
+    is_ping = F.col("window").isNull()
+    # An edge is a point without coordinates, which sorts it before the pings of its instant.
+    timeline = _timeline(windows, pings, start, end).select(
         "driver_id",
-        *(value.alias(name) for name, (value, _) in measures.items()),
-    )
-    smallest = merge_into(single_pings, _BLOCK_SIZES[1:2])
-    return single_pings.unionByName(smallest).unionByName(merge_into(smallest, _BLOCK_SIZES[2:]))
-
-
-def _covering_blocks(spans: DataFrame) -> DataFrame:
-    """The fewest blocks that make up each span: of every size, those at its two ends that no larger one covers."""
-    inside = spans.withColumn("size", _sizes(_BLOCK_SIZES)).withColumns(
-        {"low": F.expr("(from_ping + size - 1) DIV size"), "high": F.expr("until_ping DIV size")}
+        "window",
+        point().alias("point"),
+        F.when(F.col("opens"), 1).when(~F.col("opens"), -1).alias("open_windows"),
     )
-    low, high = F.col("low"), F.col("high")
-    covered_from = F.least(high, low + F.pmod(-low, F.lit(_FAN_OUT)))
-    covered_until = F.greatest(covered_from, high - high % _FAN_OUT)
-    ends = F.array(
-        F.struct(low.alias("low"), covered_from.alias("high")), F.struct(covered_until.alias("low"), high.alias("high"))
+    slices = slice_start("point.ping_ts", TRACK_SLICE)
+    timeline = checkpoint(
+        sequence_rows(timeline, ["driver_id"], "point", slice_by=slices, weight=is_ping, running=["open_windows"])
+        .where(~is_ping | (F.col("open_windows") > 0))
+        .select("driver_id", "window", "point", "previous", F.col("preceding").alias("number"))
     )
-    return (
-        inside.where(low < high)
-        .select("window", "size", F.inline(ends))
-        .where(low < high)
-        .select("window", "window.driver_id", "size", F.explode(F.sequence(low, high - 1)).alias("block"))
+    # A ping stands for the step that led to it, so a window's first ping is left out of its span.
+    spans = (
+        timeline.where(~is_ping)
+        .groupBy("driver_id", "window")
+        .agg((F.min("number") + 1).alias("low"), F.max("number").alias("high"))
     )
 
-
-def _split_blocks(blocks: DataFrame) -> DataFrame:
-    first = F.col("block") * _FAN_OUT
-    return blocks.select(
-        "window",
-        "origin",
-        "driver_id",
-        F.expr(f"size DIV {_FAN_OUT}").alias("size"),
-        F.explode(F.sequence(first, first + (_FAN_OUT - 1))).alias("block"),
+    here, before = F.col("point"), F.col("previous")
+    steps = {
+        "route_meters": (distance_meters(before, here), F.sum),
+        "longest_gap_seconds": (elapsed(before.ping_ts, here.ping_ts, SECOND), F.max),
+        "origin": (before, F.min),
+        "destination": (here, F.max),
+    }
+    index = BlockIndex(timeline.where(is_ping), ["driver_id"], steps)
+    routes = index.cover(spans).groupBy("driver_id", "window").agg(*index.combined())
+    return spans.join(routes, ["driver_id", "window"], "left").select(
+        "window.*",
+        (F.col("high") - F.col("low") + 1).alias("ping_count"),
+        "route_meters",
+        distance_meters(F.col("origin"), F.col("destination")).alias("displacement_meters"),
+        "longest_gap_seconds",
     )

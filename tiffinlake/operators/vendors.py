@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.keys import content_key, key_text
+from tiffinlake.functions.measures import money_total
 from tiffinlake.functions.text import read_decimal, trim_to_null
 from tiffinlake.operators.joins import look_up
 from tiffinlake.sources.schemas import LINEAGE
@@ -212,6 +213,21 @@ def vendors_as_of(facts: DataFrame, dimension: DataFrame, instant: str, *attribu
     return dated.join(daily_versions, in_force, "left").select(*facts.columns, "valid_from", *attributes)
 
 
+def suspect_deletions(orders: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The spells in which a vendor was missing from the sheet yet kept delivering orders."""
+    deletions = dimension.where(~F.col("is_active")).withColumn("restored_at", F.col("valid_to"))
+    return (
+        vendors_as_of(orders.where(F.col("delivered_at").isNotNull()), deletions, "created_at", "restored_at")
+        .where(F.col("valid_from").isNotNull())
+        .groupBy("vendor_id", F.col("valid_from").alias("deleted_at"), "restored_at")
+        .agg(
+            F.count("*").alias("delivered_orders"),
+            money_total("order_value_app").alias("order_value"),
+            F.max("created_at").alias("last_order_at"),
+        )
+    )
+
+
 def pickup_positions(sheet: DataFrame) -> DataFrame:
     """Each vendor's `pickup` point, from the last sheet row that gave both coordinates."""
     pickup = F.struct(*(F.col(f"pickup_{axis}").cast("double").alias(axis) for axis in ("latitude", "longitude")))

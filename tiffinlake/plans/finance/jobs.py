@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinlake.functions.time import week_start
 from tiffinlake.operators import refunds, revenue, settlements
-from tiffinlake.plans.star import StarSchema
+from tiffinlake.plans.star import AS_OF, StarSchema
+from tiffinlake.session import checkpoint
 from tiffinlake.sources.warehouse import Warehouse
 
 
@@ -53,6 +55,12 @@ def settlement_control_totals(spark: SparkSession, source: str) -> DataFrame:
     return settlements.control_totals(star.settlements, settlements.first_deliveries(star.feed("settlement_lines")))
 
 
+def unsettled_orders_weekly(spark: SparkSession, source: str, *, as_of: date = AS_OF, due_days: int = 14) -> DataFrame:
+    """Per week, the delivered orders that the processor never settled, which no discrepancy report can show."""
+    star = StarSchema(spark, source)
+    return settlements.receivables_by_age(star.orders, star.settlements, as_of, due_days)
+
+
 def refund_links(spark: SparkSession, source: str) -> DataFrame:
     """Each refund line traced to the payment and order it reverses, with its amount made negative."""
     return StarSchema(spark, source).refunds
@@ -69,6 +77,16 @@ def order_net_revenue(spark: SparkSession, source: str, output: str | None = Non
     return Warehouse(spark, output).publish("order_net_revenue", StarSchema(spark, source).net_revenue)
 
 
+def order_reconciled_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Each order's revenue with every known correction: re-sent lines once, refunds traced, clawbacks added."""
+    star = StarSchema(spark, source)
+    lines = settlements.clean_settlements(settlements.first_deliveries(star.feed("settlement_lines")))
+    matched = checkpoint(settlements.match_settlements(lines, star.orders))
+    traced = refunds.link_refunds(matched, star.orders)
+    clawbacks, payouts = star.feed("refund_clawbacks"), star.feed("driver_payouts")
+    return revenue.reconciled_revenue(star.orders, matched, traced, clawbacks, payouts)
+
+
 def margin_by_order_size(spark: SparkSession, source: str, *, edges: Sequence[float] = (20, 50, 100)) -> DataFrame:
     """Net revenue and the share of loss-making orders per band of order value: whether small orders pay."""
     return revenue.margins_by_size(StarSchema(spark, source).net_revenue, edges)

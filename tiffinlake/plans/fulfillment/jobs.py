@@ -33,6 +33,13 @@ def late_rate_by_neighborhood(spark: SparkSession, source: str) -> DataFrame:
     return fulfillment.late_rates(StarSchema(spark, source).fulfillment, by=["neighborhood_canonical"])
 
 
+def late_delivery_causes(spark: SparkSession, source: str) -> DataFrame:
+    """Per curated area, whether late deliveries lose their time in dispatch, until pickup or on the road."""
+    star = StarSchema(spark, source)
+    orders = star.with_vendor_area(star.orders, "neighborhood_canonical")
+    return fulfillment.lateness_by_stage(orders, star.events, by=["neighborhood_canonical"])
+
+
 def delivery_time_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Typical and worst-case delivery times per neighborhood and month, approximately."""
     return fulfillment.cycle_percentiles(StarSchema(spark, source).fulfillment)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffinlake.loads import ghosting, landing, pings, settlements, vendors
+from tiffinlake.loads import ghosting, landing, orders, pings, settlements, vendors
 from tiffinlake.operators.ghosting import detect_ghosting
 from tiffinlake.operators.pings import deduplicate_pings
-from tiffinlake.operators.vendors import detect_changes, vendor_history
-from tiffinlake.plans.star import StarSchema
+from tiffinlake.plans.star import AS_OF, StarSchema
 from tiffinlake.session import checkpoint
 from tiffinlake.sources.feeds import read_feed
 from tiffinlake.sources.text_files import read_lines
@@ -25,7 +24,9 @@ def _dropped_lines(spark: SparkSession, source: str, feed: str, from_files: bool
     return read_feed(spark, source, "landing_lines").where(F.col("feed") == feed)
 
 
-def gps_log_ingest(spark: SparkSession, source: str, output: str | None = None, *, from_files: bool = False) -> DataFrame:
+def gps_log_ingest(
+    spark: SparkSession, source: str, output: str | None = None, *, from_files: bool = False
+) -> DataFrame:
     """Load hourly JSON ping logs, quarantining broken lines.
 
     The lines come from the landing table in `source`, or with `from_files` from the log files in `source`.
@@ -59,6 +60,13 @@ def vendor_sheet_ingest(
     return landing.load_sheet_exports(Warehouse(spark, output), lines)
 
 
+def order_dump_load(
+    spark: SparkSession, source: str, output: str | None = None, *, snapshot_date: date = AS_OF
+) -> DataFrame:
+    """Keep the order dump in `source` under its date and upsert it into the current orders. Run it once a day."""
+    return orders.load_order_dump(Warehouse(spark, output), read_feed(spark, source, "app_orders"), snapshot_date)
+
+
 def gps_late_restatement(
     spark: SparkSession, source: str, output: str | None = None, *, since: datetime = datetime(2025, 3, 7, tzinfo=UTC)
 ) -> DataFrame:
@@ -129,7 +137,5 @@ def vendor_sync_merge(spark: SparkSession, source: str, output: str | None = Non
     """
     warehouse, clean = Warehouse(spark, output), StarSchema(spark, source).clean_vendors
     earlier, newest = _split_newest(clean.where(F.col("vendor_id").isNotNull()))
-    dimension = warehouse.table(vendors.DIMENSION)
-    if not dimension.exists():
-        dimension.replace(vendor_history(detect_changes(earlier)))
+    vendors.ensure_dimension(warehouse, earlier)
     return vendors.merge_syncs(warehouse, newest)

@@ -11,7 +11,8 @@ from tiffinlake.sources.warehouse import Warehouse
 
 def gps_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Type the raw pings and store each under the date of its own time, not of its arrival."""
-    return Warehouse(spark, output).publish("gps_clean", StarSchema(spark, source).clean_pings, "event_date")
+    clean = StarSchema(spark, source).clean_pings
+    return Warehouse(spark, output).publish("gps_clean", clean, "event_date", gather=False)
 
 
 def gps_dedup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

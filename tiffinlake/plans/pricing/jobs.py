@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinlake.models import surge_fees
 from tiffinlake.operators import pricing, zones
-from tiffinlake.operators.joins import look_up
 from tiffinlake.plans.star import StarSchema
 from tiffinlake.sources.warehouse import Warehouse
 
@@ -28,10 +27,6 @@ def _with_area_name(star: StarSchema, rows: DataFrame) -> DataFrame:
     return named.select(*leading, *(column for column in rows.columns if column not in leading))
 
 
-def _with_vendor_area(star: StarSchema, orders: DataFrame) -> DataFrame:
-    return look_up(orders, star.vendor_areas.select("vendor_id", "geo_area_id"), ["vendor_id"])
-
-
 def neighborhood_supply_hourly(spark: SparkSession, source: str) -> DataFrame:
     """Active drivers per area and hour, each driver placed where most of their pings are."""
     star = StarSchema(spark, source)
@@ -41,13 +36,13 @@ def neighborhood_supply_hourly(spark: SparkSession, source: str) -> DataFrame:
 def local_pricing_signals(spark: SparkSession, source: str) -> DataFrame:
     """Surge signals that set each curated area's orders against the drivers in that area alone."""
     star = StarSchema(spark, source)
-    demand = pricing.hourly_demand(_with_vendor_area(star, star.fulfillment), area="geo_area_id")
+    demand = pricing.hourly_demand(star.with_vendor_area(star.fulfillment, "geo_area_id"), area="geo_area_id")
     return pricing.surge_signals(demand, _area_supply(star))
 
 
 def surge_fee_recommendation(spark: SparkSession, source: str, *, max_increase: float = 1.0) -> DataFrame:
     """Per area and hour, the rise in the delivery fee that would pay for the drivers that were lacking."""
     star = StarSchema(spark, source)
-    rates = surge_fees.going_rates(_with_vendor_area(star, star.orders), star.feed("driver_payouts"))
+    rates = surge_fees.going_rates(star.with_vendor_area(star.orders, "geo_area_id"), star.feed("driver_payouts"))
     fees = surge_fees.recommend_fees(local_pricing_signals(spark, source), rates, max_increase=max_increase)
     return _with_area_name(star, fees)

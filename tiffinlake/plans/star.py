@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinlake.operators import areas, customers, events, fulfillment, ghosting, pings, refunds, revenue, settlements
 from tiffinlake.operators import vendors as vendor_steps
+from tiffinlake.operators.joins import look_up
 from tiffinlake.operators.orders import order_headers
 from tiffinlake.sources.feeds import read_feed
 
@@ -86,6 +87,10 @@ class StarSchema:
         """Each vendor's curated area."""
         return areas.vendor_areas(self.vendors, areas.area_spellings(self.feed("geo_areas")))
 
+    def with_vendor_area(self, orders: DataFrame, column: str) -> DataFrame:
+        """Add a column of `vendor_areas` to rows that have a `vendor_id`."""
+        return look_up(orders, self.vendor_areas.select("vendor_id", column), ["vendor_id"])
+
     @cached_property
     def customers(self) -> DataFrame:
         """The customer dimension."""

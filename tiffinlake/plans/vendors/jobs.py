@@ -39,6 +39,12 @@ def order_vendor_as_of(spark: SparkSession, source: str) -> DataFrame:
     return vendors.vendors_as_of(orders, star.vendors, "created_at", *attributes)
 
 
+def vendor_suspect_deletions(spark: SparkSession, source: str) -> DataFrame:
+    """Vendors probably deleted from the sheet by accident, with the order value that earned no commission."""
+    star = StarSchema(spark, source)
+    return vendors.suspect_deletions(star.orders, star.vendors)
+
+
 def vendor_geo_areas(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the table from spellings to curated areas, and map each vendor's neighborhood with it."""
     star = StarSchema(spark, source)

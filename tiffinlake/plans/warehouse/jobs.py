@@ -70,12 +70,12 @@ def _build_tables(star: StarSchema, warehouse: Warehouse, dumped_at: datetime) -
     """Store every table from the stored tables it depends on. Subjects that share nothing run side by side."""
     tables: dict[str, DataFrame] = {}
 
-    def store(name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        tables[name] = warehouse.publish(name, rows, partition_by)
+    def store(name: str, rows: DataFrame, partition_by: str | None = None, gather: bool = True) -> DataFrame:
+        tables[name] = warehouse.publish(name, rows, partition_by, gather=gather)
         return tables[name]
 
     def ping_tables() -> None:
-        clean = store("gps_clean", star.clean_pings, "event_date")
+        clean = store("gps_clean", star.clean_pings, "event_date", gather=False)
         store("gps_dedup", pings.deduplicate_pings(clean), "event_date")
 
     def money_tables() -> None:

@@ -30,6 +30,17 @@ TUNING_DEFAULTS = {
 }
 
 
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder with the settings that cannot be changed once a session runs. Any other session works too."""
+    return (
+        SparkSession.builder.appName(name)
+        # Recording the Python call site of every column expression doubles the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A micro-batch repeats more generated code than the default cache holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+    )
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to the session and return it."""
     for key, value in REQUIRED_SETTINGS.items():
@@ -41,11 +52,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
-    """Apply those of `settings` that the session has no value for."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply those of `settings` that the session has no value for, and return their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def is_local(spark: SparkSession) -> bool:

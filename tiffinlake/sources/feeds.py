@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiffinlake.session import configure
 from tiffinlake.sources.folders import Folder
@@ -60,3 +61,13 @@ def feeds_fingerprint(spark: SparkSession, source: str, names: Sequence[str]) ->
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load([feed_path(source, name) for name in names])
     return files.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
+def read_orders_from_database(
+    spark: SparkSession, url: str, table: str, partitions: int, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """The order table of a restored dump or a replica, read over JDBC in parallel ranges of `order_id`."""
+    extremes = f"(SELECT min(order_id) AS lowest, max(order_id) AS highest FROM {table}) extremes"
+    lowest, highest = configure(spark).read.jdbc(url, extremes, properties=properties).fillna(0).first()
+    orders = spark.read.jdbc(url, table, "order_id", lowest, highest + 1, partitions, properties=properties)
+    return orders.to(StructType.fromDDL(FEED_SCHEMAS["app_orders"]))

@@ -52,9 +52,10 @@ class _Version:
 class Table:
     """One stored table, optionally partitioned by a date column. Get it from `Warehouse.table`."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None, batch: str | None) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None, gather: bool, batch: str | None) -> None:
         self.spark = spark
         self.partition_by = partition_by
+        self._gather = gather
         self._folder = Folder(spark, path)
         self._batch = batch
         newest = self._folder.names(_VERSIONS)[-1:]
@@ -126,8 +127,9 @@ class Table:
         if self.partition_by is None:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing gathers a small date into one file and spreads a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+        if self._gather:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.partitionBy(self.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in self._folder.names(folder) if name.startswith(f"{self.partition_by}=")]
 
 
@@ -148,17 +150,21 @@ class Warehouse:
         """
         return Warehouse(self.spark, self.path, batch)
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        """Open a table, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", partition_by, self._batch)
+    def table(self, name: str, partition_by: str | None = None, *, gather: bool = True) -> Table:
+        """Open a table, which need not exist yet.
+
+        Before a partitioned write, a shuffle gathers each small date into one file and spreads each large
+        one over many tasks. Turn `gather` off for rows that already come roughly in order of their dates.
+        """
+        return Table(self.spark, f"{self.path}/{name}", partition_by, gather, self._batch)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(name).read()
 
-    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None, *, gather: bool = True) -> DataFrame:
         """Replace a table with `rows` and return them as stored."""
-        return self.table(name, partition_by).replace(rows).read()
+        return self.table(name, partition_by, gather=gather).replace(rows).read()
 
     def table_names(self) -> list[str]:
         """The names of all published tables."""

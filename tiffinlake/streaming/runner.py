@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffinlake.session import checkpoint, set_defaults
@@ -16,9 +17,23 @@ STREAMING_DEFAULTS = {
     # Two days of pings do not fit on the executors' heaps.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # No result waits for the watermark, so old state can be dropped along with the next data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
+@contextmanager
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so other queries need not inherit these."""
+    applied = set_defaults(spark, STREAMING_DEFAULTS)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def start_stream(
     name: str,
     stream: DataFrame,
@@ -31,15 +46,15 @@ def start_stream(
     Spark repeats a batch that was cut short. The warehouse that `apply_batch` gets is tied to the batch, so a
     repeat finishes the missing writes without doubling the others; see `Warehouse.for_batch`.
     """
-    set_defaults(warehouse.spark, STREAMING_DEFAULTS)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: apply_batch(warehouse.for_batch(f"{name}/{number}"), batch))
-        .option("checkpointLocation", f"{warehouse.path}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    with _streaming_defaults(warehouse.spark):
+        return (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, number: apply_batch(warehouse.for_batch(f"{name}/{number}"), batch))
+            .option("checkpointLocation", f"{warehouse.path}/_streams/{name}")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def settle(warehouse: Warehouse, batch: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffinlake.loads.vendors import merge_syncs
+from tiffinlake.loads.vendors import ensure_dimension, merge_syncs
 from tiffinlake.operators.vendors import clean_vendors
 from tiffinlake.sources.warehouse import Warehouse
 from tiffinlake.streaming.runner import start_stream
@@ -29,6 +29,8 @@ def start_vendor_history(warehouse: Warehouse, sheet: DataFrame, every: str | No
         oldest, newest = unapplied.select(F.min(sync), F.max(sync)).first()
         if oldest != newest:
             merge_syncs(tables, unapplied.where(sync < newest))
+        else:
+            ensure_dimension(tables, unapplied.limit(0))
         pending.replace(unapplied.where(sync == F.lit(newest)))
 
     identified = clean_vendors(sheet).where(F.col("vendor_id").isNotNull())
@@ -37,6 +39,6 @@ def start_vendor_history(warehouse: Warehouse, sheet: DataFrame, every: str | No
 
 def finish_pending_sync(warehouse: Warehouse) -> None:
     """Apply the newest sync, once the stream has stopped and all its files are known to have arrived."""
-    pending = warehouse.table(PENDING_SYNC)
-    if pending.exists() and not pending.read().isEmpty():
-        merge_syncs(warehouse, pending.read())
+    pending = warehouse.read(PENDING_SYNC)
+    if not pending.isEmpty():
+        merge_syncs(warehouse, pending)
