@@ -1,25 +1,49 @@
-"""Every job that has a SQL definition returns what the definition states, on the sample feeds."""
+"""Every job that has a SQL definition returns what the definition states, on the sample feeds and on odd ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparison import assert_matches_definition, assert_same_table, run_sql
+from tests.odd_feeds import write_odd_feeds
 from tiffinlake.plans.catalog import all_jobs
 from tiffinlake.plans.definitions import has_sql_definition, sql_definition
 
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def sources(spark, sample_feeds, tmp_path_factory):
+    return {"sample": sample_feeds, "odd": write_odd_feeds(tmp_path_factory.mktemp("odd"))}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sources):
+    """The selected comparisons, run a few at a time, since one small job leaves most cores idle."""
+
+    def compare(name, feeds):
+        expected = run_sql(sources[feeds], sql_definition(name))
+        assert_same_table(JOBS[name](spark, sources[feeds]), expected)
+        return expected.num_rows
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["feeds"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("feeds", ["sample", "odd"])
 @pytest.mark.parametrize("name", list(filter(has_sql_definition, JOBS)))
-def test_job_matches_its_definition(spark, sample_feeds, name):
-    expected = run_sql(sample_feeds, sql_definition(name))
-    assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, sample_feeds), expected)
+def test_job_matches_its_definition(comparisons, name, feeds):
+    compared_rows = comparisons[name, feeds].result()
+    assert compared_rows > 0 or feeds == "odd"
 
 
+@pytest.mark.parametrize("feeds", ["sample", "odd"])
 @pytest.mark.parametrize("name", ["vendor_dimension", "stream_vendor_history"])
-def test_vendor_dimension_holds_the_defined_versions_under_unique_keys(spark, sample_feeds, name):
-    dimension = JOBS[name](spark, sample_feeds)
-    assert_matches_definition(dimension.drop("vendor_sk"), sample_feeds, "vendor_versions")
+def test_vendor_dimension_holds_the_defined_versions_under_unique_keys(spark, sources, name, feeds):
+    dimension = JOBS[name](spark, sources[feeds])
+    assert_matches_definition(dimension.drop("vendor_sk"), sources[feeds], "vendor_versions")
     assert dimension.select("vendor_sk").dropna().distinct().count() == dimension.count()
 
 

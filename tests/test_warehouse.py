@@ -32,6 +32,9 @@ def test_replacing_dates_leaves_other_dates_and_earlier_readers_alone(spark, tmp
     assert values(table.read(), "day", "value") == [(MONDAY, 1), (MONDAY, 5), (TUESDAY, 4)]
     assert values(table.read([TUESDAY]), "value") == [4]
     assert values(earlier, "value") == [1, 2, 3]
+    first_version, *replaced = table.unused_paths()
+    assert first_version.endswith("00000001.json")
+    assert sorted(spark.read.parquet(folder).first().value for folder in replaced) == [2, 3]
 
 
 def test_a_failed_write_is_never_visible(spark, warehouse):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.time import slice_start
@@ -13,10 +13,17 @@ from tiffinlake.session import checkpoint
 from tiffinlake.sources.warehouse import Table, Warehouse, distinct_dates
 
 ACCEPTANCE = ["order_id", "driver_id", "accepted_ts"]
+_SLICE = ["slice", "driver_id"]
 
 
-def _window_edges(rule: GhostingRule) -> Column:
-    return F.explode(F.array("accepted_ts", F.col("accepted_ts") + F.lit(rule.window)))
+def _window_slices(accepted: DataFrame, rule: GhostingRule) -> DataFrame:
+    """Each order twice, with the two time slices that its window can touch."""
+    first = slice_start("accepted_ts", rule.window)
+    return accepted.withColumn("slice", F.explode(F.array(first, first + F.lit(rule.window))))
+
+
+def _ping_slices(pings: DataFrame, rule: GhostingRule) -> DataFrame:
+    return pings.withColumn("slice", slice_start("ping_ts", rule.window))
 
 
 def orders_near(accepted: DataFrame, pings: DataFrame, rule: GhostingRule) -> DataFrame:
@@ -24,15 +31,15 @@ def orders_near(accepted: DataFrame, pings: DataFrame, rule: GhostingRule) -> Da
 
     Orders are matched to the time slices in which their driver pinged, never to single pings.
     """
-    pinged = pings.select("driver_id", slice_start("ping_ts", rule.window).alias("slice")).distinct()
-    edges = accepted.withColumn("edge", _window_edges(rule)).withColumn("slice", slice_start("edge", rule.window))
-    return edges.join(pinged, ["driver_id", "slice"], "semi").select(*ACCEPTANCE)
+    pinged = _ping_slices(pings, rule).select(*_SLICE).distinct()
+    return _window_slices(accepted, rule).join(pinged, _SLICE, "semi").select(*ACCEPTANCE)
 
 
-def pings_around(accepted: DataFrame, stored_pings: Table, rule: GhostingRule) -> DataFrame:
-    """The stored pings of the dates that the orders' windows touch; a window can cross midnight."""
-    closes = F.col("accepted_ts") + F.lit(rule.window)
-    return stored_pings.read(distinct_dates(accepted, F.explode(F.sequence(F.to_date("accepted_ts"), F.to_date(closes)))))
+def pings_near(stored_pings: Table, accepted: DataFrame, rule: GhostingRule) -> DataFrame:
+    """The stored pings that may lie in the orders' windows. Only the dates that the windows touch are read."""
+    days = F.sequence(F.to_date("accepted_ts"), F.to_date(F.col("accepted_ts") + F.lit(rule.window)))
+    pings = stored_pings.read(distinct_dates(accepted, F.explode(days)))
+    return _ping_slices(pings, rule).join(_window_slices(accepted, rule).select(*_SLICE).distinct(), _SLICE, "semi")
 
 
 def replace_verdicts(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -57,7 +64,7 @@ def refresh_ghosting(
     accepted = accepted.select(*ACCEPTANCE)
     unjudged = accepted.join(table.read(like=accepted), ACCEPTANCE, "anti")
     stale = checkpoint(unjudged.unionByName(orders_near(accepted, new_pings, rule)).distinct())
-    verdicts = detect_ghosting(stale, pings_around(stale, ping_fact_table(warehouse), rule), rule)
+    verdicts = detect_ghosting(stale, pings_near(ping_fact_table(warehouse), stale, rule), rule)
     table.upsert(checkpoint(verdicts), replace_verdicts, moving_key="order_id")
 
 

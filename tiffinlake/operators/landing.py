@@ -58,7 +58,7 @@ def parse_csv_files(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     A line is MALFORMED when a quote is left open, or it does not have as many fields as a readable header.
     All layouts are read in one pass, by joining each line to its file's header.
     """
-    header = F.ltrim("line_text", F.lit("\N{BYTE ORDER MARK}"))
+    header = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "")
     names = F.transform(split_fields(header), lambda name: F.translate(F.lower(unquote(name)), " ", "_"))
     places = [F.nullif(F.array_position("names", column), F.lit(0)).cast("int") for column in columns]
     filled = lines.where(F.col("line_text") != "")

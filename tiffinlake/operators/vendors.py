@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tiffinlake.functions.keys import content_key, key_text
 from tiffinlake.functions.measures import money_total
-from tiffinlake.functions.text import read_decimal, trim_to_null
-from tiffinlake.operators.joins import look_up
+from tiffinlake.functions.text import trim_to_null
 from tiffinlake.sources.schemas import LINEAGE
 
 RATE = "decimal(9,6)"
@@ -59,7 +58,8 @@ def commission_rate(text: Column) -> Column:
     """A typed commission as a fraction. '20%', '20' and '0.2' agree: a bare number above 1 is a percentage."""
     is_bare_number = text.rlike(r"^ *\d+(\.\d+)? *\z")
     is_fraction = is_bare_number & (text.try_cast("decimal(38,36)") <= 1)
-    percent = read_decimal(F.replace(text, F.lit("%")), "decimal(9,4)")
+    signed_number = F.regexp_substr(F.replace(text, F.lit("%")), F.lit(r"^ *[+-]?[\d.]+ *\z"))
+    percent = signed_number.try_cast("decimal(9,4)")
     return F.when(is_fraction, text.try_cast(RATE)).when(is_bare_number | text.contains("%"), _from_percent(percent))
 
 
@@ -116,6 +116,13 @@ def _listings(clean: DataFrame) -> DataFrame:
     )
 
 
+def _schedule(clean: DataFrame) -> DataFrame:
+    """The time of each sync, and of the one after it. A sync every 15 minutes makes 35,000 times a year."""
+    times = clean.agg(F.array_sort(F.collect_set("ingested_at")).alias("times"))
+    pairs = F.arrays_zip("times", F.slice("times", 2, F.size("times")))
+    return times.select(F.inline(pairs).alias("valid_from", "due_again"))
+
+
 def detect_changes(clean: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
     """The versions that the syncs in `clean` open: NEW, CHANGED and DEACTIVATED, with their `go_live_date`.
 
@@ -124,12 +131,9 @@ def detect_changes(clean: DataFrame, dimension: DataFrame | None = None) -> Data
     is due again, and a vendor whose next listing is not that one was deleted there.
     """
     identified = clean.where(F.col("vendor_id").isNotNull())
-    # One row per sync, so the schedule bounds this window, whatever the number of vendors.
-    syncs = identified.select(F.col("ingested_at").alias("valid_from")).distinct()
-    schedule = syncs.withColumn("due_again", F.lead("valid_from").over(Window.orderBy("valid_from")))
-    states = look_up(_listings(identified), schedule, ["valid_from"]).withColumn("is_stored", F.lit(False))
+    states = _listings(identified).join(_schedule(identified), "valid_from").withColumn("is_stored", F.lit(False))
     if dimension is not None:
-        first_sync = syncs.select(F.min("valid_from")).scalar()
+        first_sync = identified.select(F.min("ingested_at")).scalar()
         stored = current_vendors(dimension, "valid_from", "source_row_hash", "is_active").withColumns(
             {"due_again": F.when(F.col("is_active"), first_sync), "is_stored": F.lit(True)}
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +18,26 @@ from tiffinlake.session import checkpoint
 # Coordinates by area id.
 Centres = Mapping[int, Sequence[float]]
 
+# The areas are curated by hand and do not grow with the data, so their centres are held in memory.
+MAX_AREAS = 100_000
+
 # One generated expression compares this many centres. More centres take more passes over the points.
 CENTRES_PER_PASS = 64
 
+_ZONE_SCHEMA = pa.schema(
+    {"geo_area_id": "int64", "centre_latitude": "double", "centre_longitude": "double", "ping_count": "int64"}
+)
+
 # The neighbors of a grid cell that come after it; the other four see the cell as theirs.
 _LATER_NEIGHBORS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def area_centres(areas: DataFrame) -> dict[int, tuple[float, float]]:
-    """Latitude and longitude of the areas that have both. The list is curated by hand and does not grow with data."""
-    placed = areas.select("geo_area_id", "latitude", "longitude").dropna()
-    return {area: (float(latitude), float(longitude)) for area, latitude, longitude in placed.collect()}
+    """Latitude and longitude of the areas that have both."""
+    placed = areas.select("geo_area_id", "latitude", "longitude").dropna().take(MAX_AREAS + 1)
+    if len(placed) > MAX_AREAS:
+        raise ValueError(f"A curated list of areas is expected to have at most {MAX_AREAS:,} rows.")
+    return {area: (float(latitude), float(longitude)) for area, latitude, longitude in placed}
 
 
 def with_nearest_centre(points: DataFrame, axes: Sequence[str], centres: Centres) -> DataFrame:
@@ -93,10 +103,8 @@ def supply_zones(pings: DataFrame, starts: Centres, iterations: int = 10) -> Dat
             sizes = {area: size for area, _, _, size in means}
     finally:
         points.unpersist()
-    return pings.sparkSession.createDataFrame(
-        [(area, *centre, sizes.get(area, 0)) for area, centre in centres.items()],
-        "geo_area_id bigint, centre_latitude double, centre_longitude double, ping_count bigint",
-    ).coalesce(1)
+    rows = [dict(zip(_ZONE_SCHEMA.names, (area, *centre, sizes.get(area, 0)))) for area, centre in centres.items()]
+    return pings.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _ZONE_SCHEMA))
 
 
 def hotspots(pings: DataFrame, cells_per_degree: int = 1000, density: float = 4) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tiffinlake.operators import events, fulfillment, ghosting, pings, pricing, quality, revenue, settlements
 from tiffinlake.operators.orders import order_fact
+from tiffinlake.operators.vendors import vendor_history
 from tiffinlake.plans.star import DUMPED_AT, StarSchema
-from tiffinlake.session import in_parallel
+from tiffinlake.session import checkpoint, in_parallel
 from tiffinlake.sources.feeds import CORE_FEEDS, check_feed, feeds_fingerprint
 from tiffinlake.sources.schemas import LINEAGE
 from tiffinlake.sources.warehouse import Warehouse
@@ -40,13 +41,18 @@ BUILD_REPORT = "build_report"
 
 
 def warehouse_build(
-    spark: SparkSession, source: str, output: str | None = None, *, dumped_at: datetime = DUMPED_AT
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    dumped_at: datetime = DUMPED_AT,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Build the sixteen core tables from the raw feeds, make them readable by name, and return their row counts.
 
     The feeds are checked before anything is written. Every table is stamped with the input it was built
-    from, so a run over unchanged input builds only what an earlier run did not finish. The table
-    `build_report` also says, per table, how many keys of its grain are repeated.
+    from, so a run over unchanged input builds only what an earlier run did not finish, unless told to
+    `rebuild`. The table `build_report` also says, per table, how many keys of its grain are repeated.
     """
     for feed in CORE_FEEDS:
         check_feed(spark, source, feed)
@@ -54,7 +60,7 @@ def warehouse_build(
     quality.check_order_dump(star.orders)
 
     build = f"build/{feeds_fingerprint(spark, source, CORE_FEEDS)}/{dumped_at.isoformat()}"
-    warehouse = Warehouse(spark, output).for_batch(build)
+    warehouse = Warehouse(spark, output, batch=None if rebuild else build)
     tables = _build_tables(star, warehouse, dumped_at)
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
@@ -87,8 +93,12 @@ def _build_tables(star: StarSchema, warehouse: Warehouse, dumped_at: datetime) -
 
     def vendor_and_event_tables() -> None:
         store("vendor_clean", star.clean_vendors.drop("go_live_date"))
-        store("vendor_changes", star.vendor_changes.drop("go_live_date"))
-        store("vendor_dimension", star.vendors)
+        # The dimension needs the go-live dates, which the staging tables do not keep.
+        changes = checkpoint(star.vendor_changes)
+        store("vendor_changes", changes.drop("go_live_date"))
+        dimension = vendor_history(changes)
+        quality.check_vendor_dimension(dimension)
+        store("vendor_dimension", dimension)
         store("order_events_audit", star.events)
 
     def ghosting_table() -> None:

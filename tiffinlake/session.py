@@ -38,6 +38,8 @@ def session_builder(name: str) -> SparkSession.Builder:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A micro-batch repeats more generated code than the default cache holds.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # A stream that runs for weeks would otherwise leave a checkpoint behind for every batch.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
 
 

@@ -26,8 +26,7 @@ class Folder:
         """The sorted names directly inside a subfolder; none when it does not exist."""
         if not self.exists(subfolder):
             return []
-        entries = self._files.listStatus(self._at(subfolder))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
 
     def make(self, subfolder: str) -> None:
         """Create a subfolder unless it exists."""

@@ -28,6 +28,7 @@ from tiffinlake.sources.folders import Folder
 Dates = Collection[date | None]
 
 _VERSIONS = "_versions"
+_WRITE = "_write=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -101,6 +102,19 @@ class Table:
         others = [folder for folder in self._version.folders if self._date_of(folder) not in dates]
         return self._publish(rows, kept=others)
 
+    def unused_paths(self) -> list[str]:
+        """The files and folders that may be removed while no job is running.
+
+        Those of the version before the current one are still needed, in case its batch is tried again.
+        """
+        used = {*self._version.folders, *self._load(max(self._version.number - 1, 0)).folders}
+        unused = [f"{_VERSIONS}/{name}" for name in self._folder.names(_VERSIONS)[:-2]]
+        for write in self._folder.names():
+            if write.startswith(_WRITE) and write not in used:
+                partitions = {f"{write}/{name}" for name in self._folder.names(write) if "=" in name}
+                unused += sorted(partitions - used) if partitions & used else [write]
+        return [f"{self._folder.path}/{name}" for name in unused]
+
     def _date_of(self, folder: str) -> date | None:
         _, is_partition, value = folder.partition(f"/{self.partition_by}=")
         if not is_partition:
@@ -122,7 +136,7 @@ class Table:
         return self
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"_write=w{uuid.uuid4().hex}"
+        folder = f"{_WRITE}{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
         if self.partition_by is None:
             rows.write.parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffinlake.functions.time import week_start
-from tiffinlake.loads.ghosting import orders_near, pings_around, replace_verdicts
+from tiffinlake.loads.ghosting import orders_near, pings_near, replace_verdicts
 from tiffinlake.loads.upsert import WeeklyTable
 from tiffinlake.operators.events import EVENT_KEY
 from tiffinlake.operators.ghosting import DEFAULT_RULE, GhostingRule, accepted_orders, detect_ghosting
@@ -80,5 +80,5 @@ def _update_alerts(tables: Warehouse, new_pings: DataFrame, newly_accepted: Data
 
     stale = checkpoint(changed.unionByName(pinged).distinct())
     # A retry in a later batch was stored again; dropping it here spares searching the table on every append.
-    verdicts = detect_ghosting(stale, pings_around(stale, stored_pings, rule).distinct(), rule)
+    verdicts = detect_ghosting(stale, pings_near(stored_pings, stale, rule).distinct(), rule)
     alerts_table(tables).upsert(checkpoint(verdicts.select(*ALERT_COLUMNS)), _standing, moving_key="order_id")

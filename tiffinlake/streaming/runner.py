@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffinlake.session import checkpoint, set_defaults
+from tiffinlake.session import checkpoint, is_local, set_defaults
 from tiffinlake.sources.warehouse import Warehouse, no_rows
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -22,16 +23,23 @@ STREAMING_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so other queries need not inherit these."""
-    applied = set_defaults(spark, STREAMING_DEFAULTS)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    defaults = dict(STREAMING_DEFAULTS)
+    if is_local(spark):
+        # Every shuffle partition keeps a state store, and the usual 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        applied = set_defaults(spark, defaults)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def start_stream(

@@ -17,24 +17,29 @@ from tiffinlake.sources.warehouse import Warehouse
 from tiffinlake.streaming.runner import start_stream
 
 PENDING_SYNC = "vendor_sync_pending"
+REFUSED_ROWS = "vendor_rows_refused"
 
 
 def start_vendor_history(warehouse: Warehouse, sheet: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge each batch's whole syncs into the dimension. A sync that names no vendor is never applied."""
+    """Merge each batch's whole syncs into the dimension.
+
+    Rows without a vendor id are set aside. So a sync that names no vendor is refused as a whole, instead of
+    deactivating everyone.
+    """
 
     def apply_batch(tables: Warehouse, arrived: DataFrame) -> None:
+        has_id, sync = F.col("vendor_id").isNotNull(), F.unix_micros("ingested_at")
         pending = tables.table(PENDING_SYNC)
-        unapplied = pending.read(like=arrived).unionByName(arrived)
-        sync = F.unix_micros("ingested_at")
+        unapplied = pending.read(like=arrived).unionByName(arrived.where(has_id))
         oldest, newest = unapplied.select(F.min(sync), F.max(sync)).first()
         if oldest != newest:
             merge_syncs(tables, unapplied.where(sync < newest))
         else:
             ensure_dimension(tables, unapplied.limit(0))
         pending.replace(unapplied.where(sync == F.lit(newest)))
+        tables.table(REFUSED_ROWS).append(arrived.where(~has_id))
 
-    identified = clean_vendors(sheet).where(F.col("vendor_id").isNotNull())
-    return start_stream("vendor_history", identified, warehouse, apply_batch, every)
+    return start_stream("vendor_history", clean_vendors(sheet), warehouse, apply_batch, every)
 
 
 def finish_pending_sync(warehouse: Warehouse) -> None:
