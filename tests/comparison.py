@@ -27,8 +27,8 @@ def run_sql(source: str, statement: str) -> pa.Table:
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    exact = [column.name for column in table.schema if column.type != pa.float64() and not pa.types.is_list(column.type)]
-    return table.sort_by([(name, "ascending") for name in exact])
+    exact = [column for column in table.schema if column.type != pa.float64() and not pa.types.is_list(column.type)]
+    return table.sort_by([(column.name, "ascending") for column in exact])
 
 
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:

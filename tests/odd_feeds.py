@@ -101,7 +101,8 @@ def _event(dice: _Dice) -> dict:
 def _offer(dice: _Dice) -> dict:
     offered = dice.instant()
     answers = {answer: dice.choice([None, dice.after(offered)]) for answer in ("accepted_ts", "rejected_ts")}
-    return {"order_id": dice.order_id(), "driver_id": dice.maybe(1, 2, 3), "assigned_ts": dice.maybe(offered), **answers}
+    offer = {"order_id": dice.order_id(), "driver_id": dice.maybe(1, 2, 3), "assigned_ts": dice.maybe(offered)}
+    return offer | answers
 
 
 def _settlement_line(dice: _Dice) -> dict:

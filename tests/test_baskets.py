@@ -66,11 +66,11 @@ def test_reconciliation_results(spark):
 
 
 def test_field_history_counts_each_order_once_and_never_opens_strings(spark):
-    documents = [{"a": [1, 2.5, None, [True]], "b.c": '{"x": 1}'}, '{"a": 0, "a": [3]}', "[1]", None]
+    documents = [{"a": [1, 2.5, None, [True]], "b.c": '{"x": 1}'}, '{"a": 0, "a": [3]}', "[1]", None, '{"a": NaN}']
     history = baskets.field_history(orders_with(spark, documents))
     assert values(history, "json_path", "json_type", "order_count", "first_seen", "last_seen") == [
         ("$", "object", 2, at(0), at(1)),
-        ("$", "unreadable", 2, at(2), at(3)),
+        ("$", "unreadable", 3, at(2), at(4)),
         ("$.a", "array", 2, at(0), at(1)),
         ("$.a[]", "array", 1, at(0), at(0)),
         ("$.a[]", "null", 1, at(0), at(0)),
@@ -83,3 +83,8 @@ def test_field_history_counts_each_order_once_and_never_opens_strings(spark):
 def test_field_history_reaches_any_depth(spark):
     history = baskets.field_history(orders_with(spark, ['{"k":' * 150 + "1" + "}" * 150]))
     assert values(history.where("json_type = 'number'"), "json_path") == ["$" + ".k" * 150]
+
+
+def test_field_history_survives_half_a_surrogate_pair_and_a_huge_number(spark):
+    history = baskets.field_history(orders_with(spark, ['{"\\ud800": ' + "9" * 5000 + "}"]))
+    assert values(history, "json_path", "json_type") == [("$", "object"), ("$.?", "number")]

@@ -40,7 +40,7 @@ def test_window_and_distance_are_parameters(spark):
 
 
 def test_only_the_earliest_exact_acceptance_of_an_order_with_a_driver_counts(spark):
-    orders = feed(spark, "app_orders", [{"order_id": 1, "driver_id": 1}, {"order_id": 2}, {"order_id": 3, "driver_id": 1}])
+    orders = frame(spark, "order_id bigint, driver_id bigint", [(1, 1), (2, None), (3, 1)])
     log = [event(1, "ACCEPTED", at(5)), event(1, "ACCEPTED", at(2)), event(1, "accepted", at(1))]
     log += [event(2, "ACCEPTED", NOON), event(3, "ACCEPTED", None), event(4, "ACCEPTED", NOON)]
     accepted = ghosting.accepted_orders(orders, feed(spark, "order_status_audit", log))
@@ -119,7 +119,7 @@ def test_a_pause_of_exactly_five_minutes_keeps_the_session(spark):
 
 def test_churn_date_counts_from_the_last_ping_or_from_onboarding(spark):
     as_of = at(days=28).date()
-    roster = [{"driver_id": 1}, {"driver_id": 2}, {"driver_id": 3, "onboarding_date": at(days=-2).date()}, {"driver_id": 4}]
+    roster = [{"driver_id": number} for number in (1, 2, 4)] + [{"driver_id": 3, "onboarding_date": at(days=-2).date()}]
     fact = ping_fact(spark, [ping(NOON), ping(at(days=29)), ping(at(days=1), driver_id=2)])
     profiles = drivers.driver_profiles(feed(spark, "app_drivers", roster), fact, as_of)
     found = values(profiles, "churn_date", "is_active", by="driver_id")

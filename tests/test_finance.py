@@ -119,7 +119,7 @@ def test_refunds_are_linked_by_the_best_evidence(spark):
 def test_recovering_too_much_on_one_order_does_not_offset_another(spark):
     links = frame(spark, "order_id bigint, refund_net_amount decimal(18,4)", [(1, -10), (2, -10), (None, -5)])
     recovered = [(1, 25), (2, 4), (2, 4), (None, 5), (3, 99)]
-    clawbacks = feed(spark, "refund_clawbacks", [{"order_id": key, "recovered_amount": sum_} for key, sum_ in recovered])
+    clawbacks = frame(spark, "order_id bigint, recovered_amount decimal(18,4)", recovered)
     recovery = refunds.refund_recovery(links, orders_of_fifty(spark, 1, 2, 3, vendor_id=9), clawbacks)
     assert values(recovery, *recovery.columns) == [(None, 1, 5, 0, 5), (9, 2, 20, 29, 6)]
 

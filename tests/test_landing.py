@@ -46,11 +46,8 @@ def test_ping_log_lines(spark):
 
 
 def test_csv_columns_follow_each_files_own_header(spark):
-    lines = lines_of(
-        spark,
-        a=["\N{BYTE ORDER MARK}\"Amount Net\",note,REFERENCE_ID,reference_id", '"1,5",x, #7 ,8', "", '"say ""hi""",,"",8'],
-        b=["reference_id", "9", '5" pizza'],
-    )
+    header = '\N{BYTE ORDER MARK}"Amount Net",note,REFERENCE_ID,reference_id'
+    lines = lines_of(spark, a=[header, '"1,5",x, #7 ,8', "", '"say ""hi""",,"",8'], b=["reference_id", "9", '5" pizza'])
     parsed = landing.parse_csv_files(lines, ["reference_id", "amount_net"])
     assert values(parsed, "source_file", "source_row_number", "load_status", "reference_id", "amount_net") == [
         ("a", 1, "LOADED", " #7 ", "1,5"),

@@ -39,8 +39,10 @@ def test_without_history_the_promise_is_the_prediction(spark):
 
 
 def test_churn_scores_separate_leavers_from_stayers(spark, large_feeds, warehouse):
-    scored = values(jobs.driver_churn_model(spark, large_feeds, warehouse.path), "driver_id", "churned", "churn_probability")
-    later = f"SELECT driver_id, churned FROM ({sql_definition('first_month_outcomes')}) WHERE onboarding_date >= '2024-12-09'"
+    held_out = jobs.driver_churn_model(spark, large_feeds, warehouse.path)
+    scored = values(held_out, "driver_id", "churned", "churn_probability")
+    outcomes = sql_definition("first_month_outcomes")
+    later = f"SELECT driver_id, churned FROM ({outcomes}) WHERE onboarding_date >= '2024-12-09'"
     assert [row[:2] for row in scored] == sorted(zip(*run_sql(large_feeds, later).to_pydict().values()))
     leavers, stayers = (np.array([score for _, left, score in scored if left == side]) for side in (True, False))
     assert (1 + np.sign(leavers[:, None] - stayers).mean()) / 2 >= 0.7
@@ -56,7 +58,9 @@ def test_what_a_driver_does_after_the_first_month_does_not_change_their_score(sp
         app_drivers=[{"driver_id": who, "onboarding_date": at(days=day).date()} for who, day in onboarded.items()],
         gps_pings=[ping(at(days=day), driver_id=who) for who in days for day in days[who]],
         assignment_attempts=[{"order_id": 1, "driver_id": 4, "assigned_ts": at(days=30)}],
-        driver_payouts=[{"driver_id": who, "paid_at": at(days=day), "driver_payout_amount": 9} for who, day in [(2, -50), (4, 30)]],
+        driver_payouts=[
+            {"driver_id": who, "paid_at": at(days=day), "driver_payout_amount": 9} for who, day in [(2, -50), (4, 30)]
+        ],
     )
     scored = jobs.driver_churn_model(spark, source, cutoff=cutoff).where("driver_id >= 3")
     leaver, stayer, idler = values(scored, "churned", "churn_probability", by="driver_id")
@@ -119,8 +123,8 @@ def test_the_forecast_ignores_its_own_week_and_damps_a_promotion(spark):
 
 
 def test_fee_increases_grow_with_the_shortage_up_to_the_cap(spark):
-    hours = [(1, 10, 9, "NORMAL"), (1, 4, 0, "LOW_VOLUME"), (1, 10, 5, "DRIVER_SCARCITY"), (1, 20, 5, "DRIVER_SCARCITY")]
-    hours += [(1, 10, 0, "NO_SUPPLY"), (2, 10, 0, "NO_SUPPLY")]
+    hours = [(1, 10, 9, "NORMAL"), (1, 4, 0, "LOW_VOLUME"), (1, 10, 5, "DRIVER_SCARCITY")]
+    hours += [(1, 20, 5, "DRIVER_SCARCITY"), (1, 10, 0, "NO_SUPPLY"), (2, 10, 0, "NO_SUPPLY")]
     signals = frame(
         spark,
         "hour_ts timestamp, geo_area_id bigint, orders_placed bigint, active_drivers bigint, surge_signal string,"

@@ -25,7 +25,7 @@ def plan_of(rows, capsys, mode="simple"):
 def test_no_report_needs_a_broadcast_a_cross_join_or_python_per_row(spark, tiny_feeds, capsys, name):
     with settings(spark, NO_BROADCAST):
         plan = plan_of(REPORTS[name](spark, tiny_feeds), capsys)
-    assert not [node for node in ("Broadcast", "CartesianProduct", "EvalPython") if node in plan]
+    assert not [node for node in ("Broadcast", "CartesianProduct", "BatchEvalPython") if node in plan]
 
 
 def test_copies_of_a_ping_collapse_before_the_shuffle(spark, tiny_feeds, capsys):

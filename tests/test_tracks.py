@@ -89,7 +89,8 @@ def test_few_blocks_cover_a_long_span_exactly(spark):
     rows = spark.range(100_000).select(F.lit("a").alias("key"), F.col("id").alias("number"))
     index = BlockIndex(rows, ["key"], {"total": (F.col("number"), F.sum)})
     spans = [("a", 0, 1), ("a", 0, 32), ("a", 1, 99_999), ("a", 31, 33), ("a", 1024, 3072), ("a", 5000, 5000)]
-    blocks = index.cover(frame(spark, "key string, low bigint, high bigint", spans).withColumn("span", F.array("low", "high")))
-    found = values(blocks.groupBy("span").agg(*index.combined(), F.count("*").alias("blocks")), "span", "total", "blocks")
+    wanted = frame(spark, "key string, low bigint, high bigint", spans).withColumn("span", F.array("low", "high"))
+    totals = index.cover(wanted).groupBy("span").agg(*index.combined(), F.count("*").alias("blocks"))
+    found = values(totals, "span", "total", "blocks")
     assert [total for _, total, _ in found] == [sum(range(low, high)) for _, low, high in spans[:-1]]
     assert max(count for *_, count in found) < 6 * FAN_OUT

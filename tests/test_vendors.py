@@ -80,7 +80,8 @@ def test_orders_get_the_version_in_force_also_with_several_on_one_day(spark):
     orders = [{"order_id": number, "vendor_id": 1, "created_at": time} for number, time in enumerate(placed)]
     orders += [{"order_id": 8, "vendor_id": 7}, {"order_id": 9}]
     dimension = vendors.vendor_history(changes_of(spark, sheet))
-    found = vendors.vendors_as_of(feed(spark, "app_orders", orders), dimension, "created_at", "vendor_name", "is_active")
+    facts = feed(spark, "app_orders", orders)
+    found = vendors.vendors_as_of(facts, dimension, "created_at", "vendor_name", "is_active")
     unknown, first, second = (None, None), ("first", True), ("second", True)
     expected = [unknown, first, first, second, second, (None, False), unknown, unknown]
     assert values(found, "vendor_name", "is_active", by="order_id") == expected
@@ -98,7 +99,8 @@ def test_vendors_map_to_areas_by_any_known_spelling(spark):
         {"geo_area_id": 2, "neighborhood_canonical": "Depot"},
     ]
     typed = ["n quay", "DEPOT", "?", "Nowhere"]
-    sheet = [listing(number, 0, neighborhood=text) for number, text in enumerate(typed)] + [listing(3, 1, neighborhood="X.")]
+    sheet = [listing(number, 0, neighborhood=text) for number, text in enumerate(typed)]
+    sheet.append(listing(3, 1, neighborhood="X."))
     dimension = vendors.vendor_history(changes_of(spark, sheet))
     mapped = areas.vendor_areas(dimension, areas.area_spellings(feed(spark, "geo_areas", curated)))
     found = values(mapped, "geo_area_id", "neighborhood_canonical", by="vendor_id")

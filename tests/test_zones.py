@@ -18,7 +18,7 @@ def test_nearest_centre_with_more_centres_than_one_pass_compares(spark):
     chance = np.random.default_rng(5)
     points, centres = chance.normal(size=(300, 2)), chance.normal(size=(zones.CENTRES_PER_PASS + 9, 2))
     centres[-1] = centres[3] = points[0]
-    rows = frame(spark, "id int, x double, y double", [(number, *point) for number, point in enumerate(points.tolist())])
+    rows = frame(spark, "id int, x double, y double", [(key, *point) for key, point in enumerate(points.tolist())])
     placed = zones.with_nearest_centre(rows, "xy", dict(enumerate(centres.tolist())))
     assert values(placed, "geo_area_id", by="id") == nearest(points, centres).tolist()
 

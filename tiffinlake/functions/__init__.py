@@ -1 +1 @@
-"""Column expressions shared by the operators. All are built-in Spark functions; none starts Python."""
+"""Column expressions shared by the operators."""

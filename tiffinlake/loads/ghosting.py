@@ -77,4 +77,5 @@ def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("ping_count_before") != F.col("ping_count"), "UPDATED")
         .otherwise("UNCHANGED")
     )
-    return after.select(*ACCEPTANCE, *compared).join(earlier, "order_id", "left").withColumn("merge_action", merge_action)
+    side_by_side = after.select(*ACCEPTANCE, *compared).join(earlier, "order_id", "left")
+    return side_by_side.withColumn("merge_action", merge_action)

@@ -138,6 +138,6 @@ def _standardized_weights(drivers: DataFrame, values: Sequence[Column]) -> list[
     outcomes, *scales = drivers.agg(F.count_distinct("churned"), *moments).first()
     if outcomes < 2:
         return [0.0] * len(values)
-    scores = [or_zero(F.try_divide(value - F.lit(mean), F.lit(spread))) for value, (mean, spread) in zip(values, scales)]
+    scores = [or_zero(ratio(value - F.lit(mean), F.lit(spread))) for value, (mean, spread) in zip(values, scales)]
     scored = _labelled(drivers).select("label", array_to_vector(F.array(*scores)).alias("features"))
     return LogisticRegression(regParam=_PENALTY, standardization=False).fit(scored).coefficients.toArray().tolist()

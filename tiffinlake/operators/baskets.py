@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffinlake.functions.json import json_object, json_type, scalar_text
+from tiffinlake.functions.json_text import json_fields, json_object, scalar_text
 from tiffinlake.functions.measures import MONEY, MONEY_TOTAL, money_total, or_zero
 from tiffinlake.functions.text import parsed_once, read_decimal
 
@@ -129,51 +129,11 @@ def reconcile_baskets(orders: DataFrame) -> DataFrame:
     return totals.withColumns({"difference": difference, "check_result": check_result})
 
 
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))
-
-
-def _field(path: Column, kind: Column) -> Column:
-    return F.struct(path.alias("json_path"), kind.alias("json_type"))
-
-
-def _children(node: Column) -> Column:
-    members = F.map_entries(node.value.try_cast("map<string, variant>"))
-    elements = node.value.try_cast("array<variant>")
-    return F.coalesce(
-        F.transform(members, lambda member: _node(F.concat(node.path, F.lit("."), member.key), member.value)),
-        F.transform(elements, lambda element: _node(F.concat(node.path, F.lit("[]")), element)),
-        F.array(),
-    )
-
-
-def _fields_within(document: Column, max_depth: Column) -> Column:
-    """The distinct paths and types in a document, walked one level at a time inside its own row."""
-
-    def state(level: Column, fields: Column) -> Column:
-        return F.struct(level.alias("level"), fields.alias("fields")).cast(
-            "struct<level: array<struct<path: string, value: variant>>,"
-            " fields: array<struct<json_path: string, json_type: string>>>"
-        )
-
-    def descend(walk: Column, _: Column) -> Column:
-        found = F.transform(walk.level, lambda node: _field(node.path, json_type(node.value)))
-        deeper = state(F.flatten(F.transform(walk.level, _children)), F.array_union(walk.fields, found))
-        return F.when(F.size(walk.level) > 0, deeper).otherwise(walk)
-
-    start = state(F.array(_node(F.lit("$"), document)), F.array())
-    return F.aggregate(F.sequence(F.lit(0), max_depth), start, descend).fields
-
-
 def field_history(orders: DataFrame) -> DataFrame:
     """Every path and JSON type that the orders have held: in how many, and when it was first and last seen."""
-    # No document nests deeper than it has opening brackets.
-    max_depth = F.regexp_count("order_details", F.lit(r"[\[{]"))
-    unreadable = F.array(_field(F.lit("$"), F.lit("unreadable")))
-    fields = F.when(F.col("document").isNull(), unreadable).otherwise(_fields_within(F.col("document"), max_depth))
+    unreadable = F.array(F.struct(F.lit("$").alias("json_path"), F.lit("unreadable").alias("json_type")))
     return (
-        _with_document(orders)
-        .select("created_at", F.inline(fields))
+        orders.select("created_at", F.inline_outer(F.coalesce(json_fields(F.col("order_details")), unreadable)))
         .groupBy("json_path", "json_type")
         .agg(
             F.count("*").alias("order_count"),

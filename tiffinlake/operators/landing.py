@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffinlake.functions.csv import split_fields, unquote
-from tiffinlake.functions.json import json_object
+from tiffinlake.functions.csv_text import split_fields, unquote
+from tiffinlake.functions.json_text import json_object
 from tiffinlake.functions.text import empty_to_null, parsed_once, read_integer, read_timestamp
 from tiffinlake.operators.pings import typed_readings
 from tiffinlake.sources.schemas import FILE_KEY, LINEAGE, SETTLEMENT_FIELDS

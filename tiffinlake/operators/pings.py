@@ -77,8 +77,8 @@ def deduplicate_pings(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFr
 def flag_duplicates(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFrame:
     """Every clean row with an `is_duplicate_flag`, which is false on exactly one copy of each ping.
 
-    No task sorts all the copies of a ping. They first compete within the input partition they came from,
-    and then only those winners compete with each other.
+    No task sorts all the copies of a ping. They first compete within their share of the input, some
+    16,000 consecutive rows, and then only the winners of the shares compete with each other.
     """
 
     def is_first(among: Column) -> Column:
@@ -88,7 +88,7 @@ def flag_duplicates(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFram
     is_original = leads_share & is_first(among=F.when(~leads_share, share))
     return (
         with_identity(clean, places)
-        .withColumn("share", F.spark_partition_id())
+        .withColumn("share", F.shiftright(F.monotonically_increasing_id(), 14))
         .withColumn("leads_share", is_first(among=share))
         .select(*CLEAN_COLUMNS, (~is_original).alias("is_duplicate_flag"))
     )

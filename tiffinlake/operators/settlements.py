@@ -27,7 +27,7 @@ _DESCRIPTION = ("settlement_line_id", "settlement_date", "reference_raw", "refer
 LINE_IDENTITY = (*SETTLEMENT_FIELDS, "occurrence")
 
 # One task numbers the equal lines of at most this many consecutive rows of a file.
-_ROWS_PER_SLICE = 100_000
+_ROWS_PER_SLICE = 10_000
 
 
 def clean_settlements(raw: DataFrame) -> DataFrame:

@@ -136,13 +136,14 @@ def first_moves(windows: DataFrame, pings: DataFrame, start: str, length: timede
         judged = (
             blocks.withColumn("moved_at", moved_at)
             .withColumn("first_move_ts", F.min("moved_at").over(same_window))
-            .withColumn("is_open", may_hold_move & is_earlier)
+            .withColumn("is_doubtful", may_hold_move & is_earlier)
         )
-        leads = checkpoint(judged.where(F.col("is_open") | (F.col("moved_at") == F.col("first_move_ts"))))
-        if leads.where("is_open").isEmpty():
+        leads = checkpoint(judged.where(F.col("is_doubtful") | (F.col("moved_at") == F.col("first_move_ts"))))
+        doubtful = leads.where("is_doubtful").select(*blocks.columns)
+        if doubtful.isEmpty():
             return leads.select("window.*", "first_move_ts").distinct()
-        found, unopened = (leads.where(F.col("is_open") == is_open).select(*blocks.columns) for is_open in (False, True))
-        blocks = index.split(unopened).unionByName(found)
+        best_so_far = leads.where(~F.col("is_doubtful")).select(*blocks.columns)
+        blocks = index.split(doubtful).unionByName(best_so_far)
 
 
 def window_routes(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:

@@ -25,7 +25,7 @@ VENDOR_ATTRIBUTES = (
     "neighborhood_raw",
     "neighborhood_canonical",
 )
-CHANGE_COLUMNS = ("vendor_id", *VENDOR_ATTRIBUTES, "valid_from", "is_active", "source_row_hash", "change_type")
+_LISTED = (*VENDOR_ATTRIBUTES, "go_live_date")
 
 # The values whose hash tells one version of a vendor from the next, in hashing order.
 _HASHED = (
@@ -108,10 +108,10 @@ def recover_commissions(sheet: DataFrame) -> DataFrame:
 
 def _listings(clean: DataFrame) -> DataFrame:
     """One row per vendor and sync. Of a vendor listed twice, the row edited last counts."""
-    latest = F.max(F.struct("source_updated_at", "source_row_number", "source_file", *VENDOR_ATTRIBUTES, "go_live_date"))
+    latest = F.max(F.struct("source_updated_at", "source_row_number", "source_file", *_LISTED))
     return (
         clean.groupBy("vendor_id", F.col("ingested_at").alias("valid_from"))
-        .agg(*(latest[name].alias(name) for name in (*VENDOR_ATTRIBUTES, "go_live_date")))
+        .agg(*(latest[name].alias(name) for name in _LISTED))
         .withColumn("source_row_hash", content_key(*(key_text(F.col(name)) for name in _HASHED)))
     )
 
@@ -158,7 +158,7 @@ def detect_changes(clean: DataFrame, dimension: DataFrame | None = None) -> Data
     deletion_hash = content_key("vendor_id", "change_type")
     return changes.select(
         "vendor_id",
-        *(F.when(is_active, F.col(name)).alias(name) for name in (*VENDOR_ATTRIBUTES, "go_live_date")),
+        *(F.when(is_active, F.col(name)).alias(name) for name in _LISTED),
         F.when(is_active, F.col("valid_from")).otherwise(F.col("due_again")).alias("valid_from"),
         is_active.alias("is_active"),
         F.when(is_active, F.col("source_row_hash")).otherwise(deletion_hash).alias("source_row_hash"),

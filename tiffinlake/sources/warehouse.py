@@ -53,7 +53,9 @@ class _Version:
 class Table:
     """One stored table, optionally partitioned by a date column. Get it from `Warehouse.table`."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None, gather: bool, batch: str | None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None, gather: bool, batch: str | None
+    ) -> None:
         self.spark = spark
         self.partition_by = partition_by
         self._gather = gather
