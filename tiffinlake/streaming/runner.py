@@ -17,7 +17,6 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 STREAMING_DEFAULTS = {
     # Two days of pings do not fit on the executors' heaps.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     # No result waits for the watermark, so old state can be dropped along with the next data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -27,9 +26,10 @@ _STARTING = threading.Lock()
 
 
 @contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+def _streaming_defaults(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
     """A query copies the session's settings when it starts, so other queries need not inherit these."""
-    defaults = dict(STREAMING_DEFAULTS)
+    # A change log makes each commit cheap but must be replayed on every start.
+    defaults = {**STREAMING_DEFAULTS, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running)}
     if is_local(spark):
         # Every shuffle partition keeps a state store, and the usual 200 are far too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -55,7 +55,7 @@ def start_stream(
     repeat finishes the missing writes without doubling the others; see `Warehouse.for_batch`.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with _streaming_defaults(warehouse.spark):
+    with _streaming_defaults(warehouse.spark, keeps_running=every is not None):
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(lambda batch, number: apply_batch(warehouse.for_batch(f"{name}/{number}"), batch))
