@@ -14,6 +14,7 @@ from tiffinlake.loads.vendors import merge_syncs
 from tiffinlake.operators import landing
 from tiffinlake.operators.vendors import clean_vendors
 from tiffinlake.plans.loads import jobs
+from tiffinlake.sources.layout import RAW_PINGS
 from tiffinlake.sources.schemas import LINEAGE, SETTLEMENT_FIELDS
 from tiffinlake.sources.text_files import read_lines
 
@@ -126,18 +127,19 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert lines == [(number, str(number)) for number in range(1, 20_001)] + [(1, "1"), (2, ""), (3, "3")]
 
 
-def test_log_files_load_once_even_when_a_load_stops_midway(spark, warehouse, tmp_path, monkeypatch):
+@pytest.mark.parametrize("unfinished", ["raw_pings_quarantine", "raw_pings"])
+def test_log_files_load_once_even_when_a_load_stops_midway(spark, warehouse, tmp_path, monkeypatch, unfinished):
     drop = tmp_path / "drop"
     drop.mkdir()
     (drop / "12.jsonl").write_text(f"{GOOD_PING}\n{GOOD_PING}\nbroken\n")
-    with stopping_before(monkeypatch, "raw_pings_quarantine"), pytest.raises(Stopped):
+    with stopping_before(monkeypatch, unfinished), pytest.raises(Stopped):
         jobs.gps_log_ingest(spark, str(drop), warehouse.path, from_files=True)
     (drop / "13.jsonl").write_text(f"{GOOD_PING}\n")
     for _ in range(2):
         jobs.gps_log_ingest(spark, str(drop), warehouse.path, from_files=True)
     assert values(warehouse.read("raw_pings"), "source_row_number") == [1, 1, 2]
     assert values(warehouse.read("raw_pings_quarantine"), "source_row_number", "line_text") == [(3, "broken")]
-    assert warehouse.table("raw_pings", "event_date").dates() == {NOON.date()}
+    assert warehouse.table(RAW_PINGS).dates() == {NOON.date()}
 
 
 def test_a_new_file_under_a_reused_name_is_loaded(spark, warehouse, tmp_path):

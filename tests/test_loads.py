@@ -4,14 +4,16 @@ from datetime import date
 
 import pytest
 
-from tests.builders import NOON, Stopped, at, deliver, feed, frame, line, listing, ping, stopping_before, values
+from tests.builders import NOON, Stopped, at, deliver, event, feed, frame, line, listing, ping, stopping_before, values
 from tests.comparison import assert_matches_definition, assert_same_table
-from tiffinlake.loads import ghosting, orders, pings, settlements, vendors
+from tiffinlake.loads import ghosting, pings, settlements, vendors
 from tiffinlake.operators.pings import clean_pings
 from tiffinlake.operators.quality import DataQualityError
 from tiffinlake.operators.vendors import clean_vendors
+from tiffinlake.plans.drivers.jobs import driver_ghosting
 from tiffinlake.plans.loads import jobs
 from tiffinlake.plans.star import StarSchema
+from tiffinlake.sources.layout import DRIVER_GHOSTING, GPS_DEDUP, SETTLEMENT_LEDGER
 
 
 def clean(spark, *raw):
@@ -20,7 +22,7 @@ def clean(spark, *raw):
 
 def test_a_ping_load_rewrites_only_its_dates_and_survives_a_stop(spark, warehouse, monkeypatch):
     pings.merge_pings(warehouse, clean(spark, ping(at(days=-1)), ping(NOON, source_file="first")))
-    untouched = pings.ping_fact_table(warehouse).read([at(days=-1).date()]).inputFiles()
+    untouched = warehouse.table(GPS_DEDUP).read([at(days=-1).date()]).inputFiles()
     late = clean(spark, ping(NOON, ingested_at=at(days=3)), ping(at(1), source_file="late", ingested_at=at(days=3)))
 
     with stopping_before(monkeypatch, "gps_dedup", version=2), pytest.raises(Stopped):
@@ -49,7 +51,7 @@ def test_a_late_ping_after_midnight_clears_the_order_of_the_week_before(spark, w
     def load(raw):
         pings.merge_pings(warehouse, clean(spark, raw))
         ghosting.refresh_ghosting(warehouse, accepted, clean(spark, raw))
-        return ghosting.ghosting_table(warehouse).read()
+        return warehouse.read(DRIVER_GHOSTING)
 
     before = load(ping(sunday_night, 2.4))
     after = load(ping(at(days=4, hours=12, minutes=4), 2.5))
@@ -66,13 +68,14 @@ def test_settlement_lines_count_once_however_files_are_sent(spark, warehouse, mo
         rows = [line(reference, 5, source_row_number=row * 70_000, **stamp) for row, reference in enumerate(references)]
         return feed(spark, "settlement_lines", rows)
 
-    settlements.append_settlements(warehouse, file("cut short", 0, None, None))
+    ledger = warehouse.table(SETTLEMENT_LEDGER)
+    settlements.append_settlements(ledger, file("cut short", 0, None, None))
     whole = file("whole", 1, None, None, "7", None)
-    with stopping_before(monkeypatch, settlements.LEDGER, version=2), pytest.raises(Stopped):
-        settlements.append_settlements(warehouse, whole)
-    settlements.append_settlements(warehouse, whole)
-    settlements.append_settlements(warehouse, whole.union(file("whole", 2, "7", " 7")))
-    assert values(settlements.read_ledger(warehouse), "reference_id", "occurrence", "ingested_at") == [
+    with stopping_before(monkeypatch, SETTLEMENT_LEDGER.name, version=2), pytest.raises(Stopped):
+        settlements.append_settlements(ledger, whole)
+    settlements.append_settlements(ledger, whole)
+    settlements.append_settlements(ledger, whole.union(file("whole", 2, "7", " 7")))
+    assert values(ledger.read(), "reference_id", "occurrence", "ingested_at") == [
         (None, 1, at(weeks=0)),
         (None, 2, at(weeks=0)),
         (None, 3, at(weeks=1)),
@@ -97,7 +100,7 @@ def test_order_dumps_upsert_and_a_reloaded_old_dump_replaces_only_its_snapshot(s
     assert load("old", 1, {1: "READY"}) == expected
     with pytest.raises(DataQualityError):
         load("broken", 3, {None: "PLACED"})
-    snapshots = warehouse.read(orders.SNAPSHOTS).groupBy("source_snapshot_date").count()
+    snapshots = warehouse.read("order_snapshots").groupBy("source_snapshot_date").count()
     assert values(snapshots, *snapshots.columns) == [(date(2025, 1, 1), 1), (date(2025, 1, 2), 3)]
 
 
@@ -120,3 +123,30 @@ def test_a_merged_dimension_equals_a_rebuild_keys_included(spark, sample_feeds,
     jobs.vendor_sync_merge(spark, sample_feeds, warehouse.path)
     assert jobs.vendor_sync_merge(spark, sample_feeds, warehouse.path).isEmpty()
     assert_same_table(warehouse.read(vendors.DIMENSION), StarSchema(spark, sample_feeds).vendors.toArrow())
+
+
+def test_the_jobs_catch_up_on_all_that_arrived_since_their_last_run(spark, warehouse, tmp_path):
+    for syncs in ([0], [1, 2], []):
+        source = deliver(
+            tmp_path,
+            vendor_sheet=[listing(1, sync, vendor_name=f"name {sync}") for sync in syncs],
+            settlement_lines=[line(f"{order}", 5, ingested_at=at(weeks=sync)) for sync in syncs for order in (9, sync)],
+        )
+        jobs.vendor_sync_merge(spark, source, warehouse.path)
+        ledger = jobs.settlement_load_once(spark, source, warehouse.path)
+    assert values(warehouse.read(vendors.DIMENSION), "vendor_name") == ["name 0", "name 1", "name 2"]
+    assert values(ledger, "reference_id") == ["0", "1", "2", "9"]
+
+
+def test_restatement_corrects_the_table_that_the_ghosting_job_stored(spark, warehouse, tmp_path):
+    source = deliver(
+        tmp_path,
+        app_orders=[{"order_id": 1, "driver_id": 1}],
+        order_status_audit=[event(1, "ACCEPTED", NOON)],
+        gps_pings=[ping(NOON, 2.4)],
+    )
+    assert values(driver_ghosting(spark, source, warehouse.path), "is_ghosting_candidate") == [True]
+    deliver(tmp_path, gps_pings=[ping(at(5), 2.5, ingested_at=at(days=9))])
+    changes = jobs.ghosting_restatement(spark, source, warehouse.path, since=at(days=9))
+    assert values(changes, "merge_action") == ["UPDATED"]
+    assert values(warehouse.read("driver_ghosting"), "is_ghosting_candidate") == [False]

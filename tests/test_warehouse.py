@@ -12,6 +12,7 @@ from tests.comparison import assert_matches_definition
 from tiffinlake import cli, session
 from tiffinlake.plans.warehouse.jobs import BUILD_REPORT, TABLE_GRAINS, warehouse_build
 from tiffinlake.sources import feeds
+from tiffinlake.sources.layout import Layout
 from tiffinlake.sources.warehouse import Warehouse
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -26,7 +27,7 @@ def files_in(folder):
 
 
 def test_replacing_dates_leaves_other_dates_and_earlier_readers_alone(spark, tmp_path):
-    table = Warehouse(spark, str(tmp_path / "a folder with spaces")).table("t", "day")
+    table = Warehouse(spark, str(tmp_path / "a folder with spaces")).table(Layout("t", "day"))
     earlier = table.replace(dated(spark, (MONDAY, 1), (TUESDAY, 2), (None, 3))).read()
     table.replace_dates(dated(spark, (TUESDAY, 4)), [TUESDAY, None]).append(dated(spark, (MONDAY, 5)))
     assert values(table.read(), "day", "value") == [(MONDAY, 1), (MONDAY, 5), (TUESDAY, 4)]
@@ -45,7 +46,7 @@ def test_a_failed_write_is_never_visible(spark, warehouse):
 
 
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(spark, warehouse):
-    assert warehouse.publish("t", dated(spark), "day").dtypes == [("day", "date"), ("value", "int")]
+    assert warehouse.publish(Layout("t", "day"), dated(spark)).dtypes == [("day", "date"), ("value", "int")]
     with pytest.raises(FileNotFoundError):
         warehouse.read("other")
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.time import slice_start
-from tiffinlake.loads.pings import ping_fact_table
-from tiffinlake.loads.upsert import WeeklyTable
+from tiffinlake.loads.upsert import upsert
 from tiffinlake.operators.ghosting import DEFAULT_RULE, GhostingRule, detect_ghosting
 from tiffinlake.session import checkpoint
+from tiffinlake.sources.layout import DRIVER_GHOSTING, GPS_DEDUP
 from tiffinlake.sources.warehouse import Table, Warehouse, distinct_dates
 
 ACCEPTANCE = ["order_id", "driver_id", "accepted_ts"]
@@ -47,11 +47,6 @@ def replace_verdicts(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
     return stored.join(verdicts.select("order_id"), "order_id", "anti").unionByName(verdicts)
 
 
-def ghosting_table(warehouse: Warehouse) -> WeeklyTable:
-    """The stored ghosting verdicts."""
-    return WeeklyTable(warehouse, "ghosting_verdicts", "accepted_ts")
-
-
 def refresh_ghosting(
     warehouse: Warehouse, accepted: DataFrame, new_pings: DataFrame, rule: GhostingRule = DEFAULT_RULE
 ) -> None:
@@ -60,12 +55,12 @@ def refresh_ghosting(
     The pings must already be merged into the ping fact. Other orders keep their stored verdicts, and only
     the ping dates and verdict weeks concerned are read and rewritten.
     """
-    table = ghosting_table(warehouse)
+    table = warehouse.table(DRIVER_GHOSTING)
     accepted = accepted.select(*ACCEPTANCE)
     unjudged = accepted.join(table.read(like=accepted), ACCEPTANCE, "anti")
     stale = checkpoint(unjudged.unionByName(orders_near(accepted, new_pings, rule)).distinct())
-    verdicts = detect_ghosting(stale, pings_near(ping_fact_table(warehouse), stale, rule), rule)
-    table.upsert(checkpoint(verdicts), replace_verdicts, moving_key="order_id")
+    verdicts = detect_ghosting(stale, pings_near(warehouse.table(GPS_DEDUP), stale, rule), rule)
+    upsert(table, checkpoint(verdicts), replace_verdicts, moving_key="order_id")
 
 
 def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:

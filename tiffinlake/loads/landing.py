@@ -5,24 +5,27 @@ Each loader takes numbered lines, from a landing table or from `sources.text_fil
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.operators.joins import look_up
 from tiffinlake.operators.landing import LOADED, parse_ping_logs, parse_settlement_files, parse_sheet_exports
 from tiffinlake.session import checkpoint
+from tiffinlake.sources.layout import RAW_PINGS, Layout
 from tiffinlake.sources.schemas import FILE_KEY
 from tiffinlake.sources.warehouse import Table, Warehouse
 
 
 def load_ping_logs(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Append JSON ping logs to `raw_pings`, by event date. Returns every line loaded so far with its status."""
-    return _load(warehouse, "raw_pings", parse_ping_logs(lines), partition_by="event_date")
+    return _load(warehouse, RAW_PINGS, lines, parse_ping_logs)
 
 
 def load_settlement_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Append settlement CSV files to `raw_settlements`. Returns every line loaded so far with its status."""
-    return _load(warehouse, "raw_settlements", parse_settlement_files(lines))
+    return _load(warehouse, Layout("raw_settlements"), lines, parse_settlement_files)
 
 
 def load_sheet_exports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -31,23 +34,25 @@ def load_sheet_exports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Pass all files of a sync together. They are published in one step, because readers would take the
     vendors missing from half a sync for deleted.
     """
-    return _load(warehouse, "raw_vendor_sheet", parse_sheet_exports(lines))
+    return _load(warehouse, Layout("raw_vendor_sheet"), lines, parse_sheet_exports)
+
+
+def from_new_files(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows of files that `table` has nothing of. Appends are all or nothing, so one row stands for its file."""
+    if not table.exists():
+        return rows
+    # Parquet statistics let this bound skip all that arrived earlier.
+    since = rows.select(F.min("ingested_at")).scalar()
+    known_files = table.read().where(F.col("ingested_at") >= since).select(*FILE_KEY).distinct()
+    return look_up(rows, known_files, FILE_KEY, "anti").select(*rows.columns)
 
 
-def _load(warehouse: Warehouse, name: str, parsed: DataFrame, partition_by: str | None = None) -> DataFrame:
+def _load(warehouse: Warehouse, layout: Layout, lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    loaded, quarantine = warehouse.table(layout), warehouse.table(f"{layout.name}_quarantine")
     is_loaded = F.col("load_status") == LOADED
+    parsed = parse(from_new_files(lines, loaded))
     parsed = checkpoint(parsed.withColumn("line_text", F.when(~is_loaded, F.col("line_text"))))
-    rows = parsed.where(is_loaded).drop("load_status", "line_text")
-    loaded = _append_new_files(warehouse.table(name, partition_by), rows)
-    quarantined = _append_new_files(warehouse.table(f"{name}_quarantine"), parsed.where(~is_loaded))
-    return quarantined.drop("line_text").unionByName(loaded.withColumn("load_status", F.lit(LOADED)))
-
-
-def _append_new_files(table: Table, rows: DataFrame) -> DataFrame:
-    """Appends are all or nothing, so a file that has any row in the table is there whole."""
-    if table.exists():
-        # Parquet statistics let this bound skip all that arrived earlier.
-        since = rows.select(F.min("ingested_at")).scalar()
-        known_files = table.read().where(F.col("ingested_at") >= since).select(*FILE_KEY).distinct()
-        rows = look_up(rows, known_files, FILE_KEY, "anti").select(*rows.columns)
-    return table.append(rows).read()
+    # The quarantine comes first, because a file that has reached the loaded table is not parsed again.
+    quarantine.append(from_new_files(parsed.where(~is_loaded), quarantine))
+    loaded.append(parsed.where(is_loaded).drop("load_status", "line_text"))
+    return quarantine.read().drop("line_text").unionByName(loaded.read().withColumn("load_status", F.lit(LOADED)))

@@ -7,15 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffinlake.functions.time import week_start
-from tiffinlake.loads.upsert import WEEK
 from tiffinlake.operators.events import EVENT_KEY, is_complete_event, logged_events
 from tiffinlake.operators.quality import check_order_dump
-from tiffinlake.sources.warehouse import Warehouse, distinct_dates
+from tiffinlake.sources.layout import ORDER_EVENTS, ORDER_SNAPSHOTS
+from tiffinlake.sources.warehouse import Warehouse
 
-SNAPSHOTS = "order_snapshots"
 CURRENT_ORDERS = "orders_current"
-EVENTS = "order_events"
 INCOMPLETE_EVENTS = "order_events_incomplete"
 
 
@@ -27,7 +24,7 @@ def load_order_dump(warehouse: Warehouse, dump: DataFrame, snapshot_date: date)
     """
     check_order_dump(dump)
     today = F.lit(snapshot_date)
-    snapshots = warehouse.table(SNAPSHOTS, "source_snapshot_date")
+    snapshots = warehouse.table(ORDER_SNAPSHOTS)
     snapshots.replace_dates(dump.withColumn("source_snapshot_date", today), [snapshot_date])
 
     values = F.struct(*(column for column in dump.columns if column != "order_id"))
@@ -55,15 +52,9 @@ def append_events(warehouse: Warehouse, log: DataFrame) -> None:
 
     Copies of an event share its time, so only the weeks of the new events are searched, however old they are.
     """
-    table = warehouse.table(EVENTS, WEEK)
-    events = logged_events(log).withColumn(WEEK, week_start("status_ts"))
+    table, events = warehouse.table(ORDER_EVENTS), logged_events(log)
     if table.exists():
-        stored = table.read(distinct_dates(log, week_start("status_ts")))
-        events = events.join(stored.select(*EVENT_KEY), list(EVENT_KEY), "anti").select(*events.columns)
+        stored = table.read(table.dates_of(log)).select(*EVENT_KEY)
+        events = events.join(stored, list(EVENT_KEY), "anti").select(*events.columns)
     table.append(events)
     warehouse.table(INCOMPLETE_EVENTS).append(log.where(~is_complete_event()))
-
-
-def read_events(warehouse: Warehouse) -> DataFrame:
-    """Every event appended so far."""
-    return warehouse.read(EVENTS).drop(WEEK)

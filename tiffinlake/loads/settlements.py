@@ -5,32 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffinlake.functions.text import read_date
-from tiffinlake.functions.time import week_start
 from tiffinlake.operators.settlements import LINE_IDENTITY, first_deliveries
 from tiffinlake.session import checkpoint
-from tiffinlake.sources.warehouse import Warehouse, distinct_dates
+from tiffinlake.sources.warehouse import Table
 
-LEDGER = "settlement_ledger"
-_WEEK = "settlement_week"
 
-
-def append_settlements(warehouse: Warehouse, raw: DataFrame, ledger: str = LEDGER) -> DataFrame:
-    """Append the lines of whole raw files that the table `ledger` does not hold yet, and return those lines.
+def append_settlements(ledger: Table, raw: DataFrame) -> DataFrame:
+    """Append the lines of whole raw files that the `ledger` does not hold yet, and return those lines.
 
     The ledger is partitioned by the week that a line itself names, so only the weeks in the files are searched.
     """
-    table = warehouse.table(ledger, _WEEK)
-    lines = checkpoint(first_deliveries(raw).withColumn(_WEEK, week_start(read_date(F.col("settlement_date")))))
-    if table.exists():
+    lines = first_deliveries(raw)
+    if ledger.exists():
         # Inside a struct, null fields equal each other.
         identity = F.struct(*LINE_IDENTITY)
-        stored = table.read(distinct_dates(lines, _WEEK)).select(identity.alias("stored"))
-        lines = checkpoint(lines.join(stored, identity == F.col("stored"), "anti"))
-    table.append(lines)
-    return lines.drop(_WEEK)
-
-
-def read_ledger(warehouse: Warehouse) -> DataFrame:
-    """Every line appended so far."""
-    return warehouse.read(LEDGER).drop(_WEEK)
+        stored = ledger.read(ledger.dates_of(raw)).select(identity.alias("stored"))
+        lines = lines.join(stored, identity == F.col("stored"), "anti")
+    lines = checkpoint(lines)
+    ledger.append(lines)
+    return lines

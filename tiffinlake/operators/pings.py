@@ -120,8 +120,9 @@ def hourly_availability(pings: DataFrame) -> DataFrame:
     )
 
 
-def merge_availability(parts: DataFrame) -> DataFrame:
-    """Combine rows of `hourly_availability` that counted different pings of the same driver and hour."""
+def add_availability(some: DataFrame, more: DataFrame) -> DataFrame:
+    """Combine two results of `hourly_availability` that counted different pings."""
+    parts = some.unionByName(more)
     return parts.groupBy("hour_ts", "driver_id").agg(
         F.sum("ping_count").alias("ping_count"),
         F.min("first_ping_ts").alias("first_ping_ts"),

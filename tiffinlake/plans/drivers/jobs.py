@@ -10,6 +10,7 @@ from tiffinlake.operators import dispatch, drivers, ghosting, pings
 from tiffinlake.operators.vendors import pickup_positions
 from tiffinlake.plans.star import AS_OF, StarSchema
 from tiffinlake.session import checkpoint
+from tiffinlake.sources.layout import DRIVER_GHOSTING
 from tiffinlake.sources.warehouse import Warehouse
 
 
@@ -25,7 +26,7 @@ def driver_ghosting(
     star = StarSchema(spark, source)
     rule = ghosting.GhostingRule(timedelta(minutes=window_minutes), meters)
     verdicts = ghosting.detect_ghosting(star.accepted_orders, star.pings, rule)
-    return Warehouse(spark, output).publish("driver_ghosting", verdicts)
+    return Warehouse(spark, output).publish(DRIVER_GHOSTING, verdicts)
 
 
 def driver_ghosting_all_assigned(spark: SparkSession, source: str) -> DataFrame:
@@ -51,7 +52,7 @@ def driver_scorecard_weekly(spark: SparkSession, source: str, output: str | None
     warehouse = Warehouse(spark, output)
     availability, verdicts = _availability_and_ghosting(StarSchema(spark, source))
     scorecard = ghosting.weekly_scorecard(
-        warehouse.publish("driver_availability_hourly", availability), warehouse.publish("driver_ghosting", verdicts)
+        warehouse.publish("driver_availability_hourly", availability), warehouse.publish(DRIVER_GHOSTING, verdicts)
     )
     return warehouse.publish("driver_scorecard_weekly", scorecard)
 

@@ -14,6 +14,7 @@ from tiffinlake.operators.pings import deduplicate_pings
 from tiffinlake.plans.star import AS_OF, StarSchema
 from tiffinlake.session import checkpoint
 from tiffinlake.sources.feeds import read_feed
+from tiffinlake.sources.layout import DRIVER_GHOSTING, GPS_DEDUP, SETTLEMENT_LEDGER
 from tiffinlake.sources.text_files import read_lines
 from tiffinlake.sources.warehouse import Warehouse, distinct_dates
 
@@ -76,7 +77,7 @@ def gps_late_restatement(
     """
     warehouse, clean = Warehouse(spark, output), StarSchema(spark, source).clean_pings
     ingested_at = F.col("ingested_at")
-    fact = pings.ping_fact_table(warehouse)
+    fact = warehouse.table(GPS_DEDUP)
     if not fact.exists():
         fact.replace(deduplicate_pings(clean.where(ingested_at < F.lit(since))))
 
@@ -99,7 +100,7 @@ def ghosting_restatement(
     warehouse, star = Warehouse(spark, output), StarSchema(spark, source)
     is_recent = F.col("ingested_at") >= F.lit(since)
     accepted = checkpoint(star.accepted_orders)
-    fact, verdicts = pings.ping_fact_table(warehouse), ghosting.ghosting_table(warehouse)
+    fact, verdicts = warehouse.table(GPS_DEDUP), warehouse.table(DRIVER_GHOSTING)
     if not fact.exists():
         fact.replace(deduplicate_pings(star.clean_pings.where(~is_recent)))
     if not verdicts.exists():
@@ -109,7 +110,7 @@ def ghosting_restatement(
     recent = checkpoint(star.clean_pings.where(is_recent))
     pings.merge_pings(warehouse, recent)
     ghosting.refresh_ghosting(warehouse, accepted, recent)
-    return ghosting.verdict_changes(before, ghosting.ghosting_table(warehouse).read())
+    return ghosting.verdict_changes(before, warehouse.read(DRIVER_GHOSTING))
 
 
 def _split_newest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -124,18 +125,21 @@ def settlement_load_once(spark: SparkSession, source: str, output: str | None =
 
     Any backlog is caught up in one load, then the newest delivery is appended. Returns the whole ledger.
     """
-    warehouse = Warehouse(spark, output)
-    for files in _split_newest(read_feed(spark, source, "settlement_lines")):
-        settlements.append_settlements(warehouse, files)
-    return settlements.read_ledger(warehouse)
+    ledger = Warehouse(spark, output).table(SETTLEMENT_LEDGER)
+    for files in _split_newest(landing.from_new_files(read_feed(spark, source, "settlement_lines"), ledger)):
+        settlements.append_settlements(ledger, files)
+    return ledger.read()
 
 
 def vendor_sync_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the newest sync of the sheet into the stored vendor dimension, and return the versions it touched.
 
-    If the warehouse has no dimension yet, it is first built from the earlier syncs.
+    Syncs that an existing dimension has missed are merged along with it. If the warehouse has no dimension
+    yet, one is first built from the earlier syncs.
     """
-    warehouse, clean = Warehouse(spark, output), StarSchema(spark, source).clean_vendors
-    earlier, newest = _split_newest(clean.where(F.col("vendor_id").isNotNull()))
-    vendors.ensure_dimension(warehouse, earlier)
-    return vendors.merge_syncs(warehouse, newest)
+    warehouse = Warehouse(spark, output)
+    syncs = StarSchema(spark, source).clean_vendors.where(F.col("vendor_id").isNotNull())
+    if not warehouse.table(vendors.DIMENSION).exists():
+        earlier, syncs = _split_newest(syncs)
+        vendors.ensure_dimension(warehouse, earlier)
+    return vendors.merge_syncs(warehouse, syncs)

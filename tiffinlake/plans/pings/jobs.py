@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinlake.operators import pings, zones
 from tiffinlake.plans.star import StarSchema
+from tiffinlake.sources.layout import GPS_AUDIT, GPS_CLEAN, GPS_DEDUP
 from tiffinlake.sources.warehouse import Warehouse
 
 
 def gps_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Type the raw pings and store each under the date of its own time, not of its arrival."""
-    clean = StarSchema(spark, source).clean_pings
-    return Warehouse(spark, output).publish("gps_clean", clean, "event_date", gather=False)
+    return Warehouse(spark, output).publish(GPS_CLEAN, StarSchema(spark, source).clean_pings)
 
 
 def gps_dedup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the ping fact: each ping once, as its earliest ingested copy."""
-    return Warehouse(spark, output).publish("gps_dedup", StarSchema(spark, source).pings, "event_date")
+    return Warehouse(spark, output).publish(GPS_DEDUP, StarSchema(spark, source).pings)
 
 
 def gps_duplicate_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store every clean ping with a flag on the retried copies, and count the retries per driver and day."""
     flagged = pings.flag_duplicates(StarSchema(spark, source).clean_pings)
-    return pings.retry_counts(Warehouse(spark, output).publish("gps_audit", flagged, "event_date"))
+    return pings.retry_counts(Warehouse(spark, output).publish(GPS_AUDIT, flagged))
 
 
 def late_ping_volume(spark: SparkSession, source: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tiffinlake.operators.vendors import vendor_history
 from tiffinlake.plans.star import DUMPED_AT, StarSchema
 from tiffinlake.session import checkpoint, in_parallel
 from tiffinlake.sources.feeds import CORE_FEEDS, check_feed, feeds_fingerprint
+from tiffinlake.sources.layout import DRIVER_GHOSTING, GPS_CLEAN, GPS_DEDUP, Layout
 from tiffinlake.sources.schemas import LINEAGE
 from tiffinlake.sources.warehouse import Warehouse
 
@@ -76,13 +77,12 @@ def _build_tables(star: StarSchema, warehouse: Warehouse, dumped_at: datetime) -
     """Store every table from the stored tables it depends on. Subjects that share nothing run side by side."""
     tables: dict[str, DataFrame] = {}
 
-    def store(name: str, rows: DataFrame, partition_by: str | None = None, gather: bool = True) -> DataFrame:
-        tables[name] = warehouse.publish(name, rows, partition_by, gather=gather)
-        return tables[name]
+    def store(layout: Layout | str, rows: DataFrame) -> DataFrame:
+        table = warehouse.table(layout).replace(rows)
+        return tables.setdefault(table.layout.name, table.read())
 
     def ping_tables() -> None:
-        clean = store("gps_clean", star.clean_pings, "event_date", gather=False)
-        store("gps_dedup", pings.deduplicate_pings(clean), "event_date")
+        store(GPS_DEDUP, pings.deduplicate_pings(store(GPS_CLEAN, star.clean_pings)))
 
     def money_tables() -> None:
         orders = store("order_facts", order_fact(star.orders, dumped_at))
@@ -103,7 +103,7 @@ def _build_tables(star: StarSchema, warehouse: Warehouse, dumped_at: datetime) -
 
     def ghosting_table() -> None:
         accepted = ghosting.accepted_orders(tables["order_facts"], tables["order_events_audit"])
-        store("driver_ghosting", ghosting.detect_ghosting(accepted, tables["gps_dedup"]))
+        store(DRIVER_GHOSTING, ghosting.detect_ghosting(accepted, tables["gps_dedup"]))
 
     def pricing_tables() -> None:
         hours = store("driver_availability_hourly", pings.hourly_availability(tables["gps_dedup"]))

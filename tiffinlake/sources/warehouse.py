@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tiffinlake.session import configure, scratch_folder
 from tiffinlake.sources.folders import Folder
+from tiffinlake.sources.layout import Layout
 
 Dates = Collection[date | None]
 
@@ -51,14 +52,11 @@ class _Version:
 
 
 class Table:
-    """One stored table, optionally partitioned by a date column. Get it from `Warehouse.table`."""
+    """One stored table. Get it from `Warehouse.table`."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None, gather: bool, batch: str | None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, batch: str | None) -> None:
         self.spark = spark
-        self.partition_by = partition_by
-        self._gather = gather
+        self.layout = layout
         self._folder = Folder(spark, path)
         self._batch = batch
         newest = self._folder.names(_VERSIONS)[-1:]
@@ -75,6 +73,10 @@ class Table:
         """The dates of the partitions that hold rows."""
         return set(map(self._date_of, self._version.folders))
 
+    def dates_of(self, rows: DataFrame) -> set[date | None]:
+        """The dates of the partitions in which `rows` belong."""
+        return distinct_dates(rows, self.layout.partition_of(rows))
+
     def read(self, dates: Dates | None = None, *, like: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or only the partitions of `dates`; later writes do not change the result.
 
@@ -101,6 +103,8 @@ class Table:
 
     def replace_dates(self, rows: DataFrame, dates: Dates) -> Table:
         """Put `rows` in place of the partitions of `dates`. A date without rows becomes empty."""
+        if self.exists() and not dates:
+            return self
         others = [folder for folder in self._version.folders if self._date_of(folder) not in dates]
         return self._publish(rows, kept=others)
 
@@ -118,9 +122,9 @@ class Table:
         return [f"{self._folder.path}/{name}" for name in unused]
 
     def _date_of(self, folder: str) -> date | None:
-        _, is_partition, value = folder.partition(f"/{self.partition_by}=")
+        _, is_partition, value = folder.partition(f"/{self.layout.partition_column}=")
         if not is_partition:
-            raise ValueError(f"{self._folder.path} is not partitioned by {self.partition_by}.")
+            raise ValueError(f"{self._folder.path} is not stored as {self.layout}.")
         return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
     def _load(self, number: int) -> _Version:
@@ -140,13 +144,15 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"{_WRITE}{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
-        if self.partition_by is None:
+        column = self.layout.partition_column
+        if column is None:
             rows.write.parquet(path)
             return [folder]
-        if self._gather:
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(path)
-        return [f"{folder}/{name}" for name in self._folder.names(folder) if name.startswith(f"{self.partition_by}=")]
+        rows = rows.withColumn(column, self.layout.partition_of(rows))
+        if self.layout.gather:
+            rows = rows.hint("rebalance", column)
+        rows.write.partitionBy(column).parquet(path)
+        return [f"{folder}/{name}" for name in self._folder.names(folder) if name.startswith(f"{column}=")]
 
 
 class Warehouse:
@@ -166,21 +172,18 @@ class Warehouse:
         """
         return Warehouse(self.spark, self.path, batch)
 
-    def table(self, name: str, partition_by: str | None = None, *, gather: bool = True) -> Table:
-        """Open a table, which need not exist yet.
-
-        Before a partitioned write, a shuffle gathers each small date into one file and spreads each large
-        one over many tasks. Turn `gather` off for rows that already come roughly in order of their dates.
-        """
-        return Table(self.spark, f"{self.path}/{name}", partition_by, gather, self._batch)
+    def table(self, table: Layout | str) -> Table:
+        """Open a table, which need not exist yet. Writing a partitioned one takes its layout; reading, its name."""
+        layout = Layout(table) if isinstance(table, str) else table
+        return Table(self.spark, f"{self.path}/{layout.name}", layout, self._batch)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, table: Layout | str) -> DataFrame:
         """The current rows of a table."""
-        return self.table(name).read()
+        return self.table(table).read()
 
-    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None, *, gather: bool = True) -> DataFrame:
+    def publish(self, table: Layout | str, rows: DataFrame) -> DataFrame:
         """Replace a table with `rows` and return them as stored."""
-        return self.table(name, partition_by, gather=gather).replace(rows).read()
+        return self.table(table).replace(rows).read()
 
     def table_names(self) -> list[str]:
         """The names of all published tables."""

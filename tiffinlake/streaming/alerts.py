@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffinlake.functions.time import week_start
 from tiffinlake.loads.ghosting import orders_near, pings_near, replace_verdicts
-from tiffinlake.loads.upsert import WeeklyTable
+from tiffinlake.loads.upsert import upsert
 from tiffinlake.operators.events import EVENT_KEY
 from tiffinlake.operators.ghosting import DEFAULT_RULE, GhostingRule, accepted_orders, detect_ghosting
 from tiffinlake.operators.pings import clean_pings, with_identity
 from tiffinlake.session import checkpoint
+from tiffinlake.sources.layout import LIVE_GHOSTING_ACCEPTANCES, LIVE_GHOSTING_ALERTS, LIVE_GHOSTING_PINGS
 from tiffinlake.sources.warehouse import Warehouse, distinct_dates
 from tiffinlake.streaming.pings import is_timely
 from tiffinlake.streaming.runner import settle, start_stream
@@ -24,11 +25,6 @@ from tiffinlake.streaming.runner import settle, start_stream
 ALERT_COLUMNS = ("order_id", "driver_id", "accepted_ts", "ping_count", "movement_meters", "ghosting_status")
 
 
-def alerts_table(warehouse: Warehouse) -> WeeklyTable:
-    """The standing alerts, as kept by `start_ghosting_alerts`."""
-    return WeeklyTable(warehouse, "live_ghosting_alerts", "accepted_ts")
-
-
 def start_ghosting_alerts(
     warehouse: Warehouse,
     raw_pings: DataFrame,
@@ -57,7 +53,7 @@ def start_ghosting_alerts(
         _update_alerts(tables, new_pings, checkpoint(accepted_orders(orders, batch)), rule)
 
     both_feeds = pings.unionByName(acceptances, allowMissingColumns=True)
-    return start_stream("live_ghosting_alerts", both_feeds, warehouse, apply_batch, every)
+    return start_stream(LIVE_GHOSTING_ALERTS.name, both_feeds, warehouse, apply_batch, every)
 
 
 def _earliest_acceptances(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -70,9 +66,9 @@ def _standing(alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _update_alerts(tables: Warehouse, new_pings: DataFrame, newly_accepted: DataFrame, rule: GhostingRule) -> None:
-    stored_pings = tables.table("live_ghosting_pings", "event_date").append(new_pings)
-    accepted = WeeklyTable(tables, "live_ghosting_acceptances", "accepted_ts")
-    changed_weeks = accepted.upsert(newly_accepted, _earliest_acceptances, moving_key="order_id")
+    stored_pings = tables.table(LIVE_GHOSTING_PINGS).append(new_pings)
+    accepted = tables.table(LIVE_GHOSTING_ACCEPTANCES)
+    changed_weeks = upsert(accepted, newly_accepted, _earliest_acceptances, moving_key="order_id")
     changed = accepted.read(changed_weeks).join(newly_accepted.select("order_id"), "order_id", "semi")
 
     window_weeks = F.array(week_start(F.col("ping_ts") - F.lit(rule.window)), week_start("ping_ts"))
@@ -80,5 +76,5 @@ def _update_alerts(tables: Warehouse, new_pings: DataFrame, newly_accepted: Data
 
     stale = checkpoint(changed.unionByName(pinged).distinct())
     # A retry in a later batch was stored again; dropping it here spares searching the table on every append.
-    verdicts = detect_ghosting(stale, pings_near(stored_pings, stale, rule).distinct(), rule)
-    alerts_table(tables).upsert(checkpoint(verdicts.select(*ALERT_COLUMNS)), _standing, moving_key="order_id")
+    verdicts = detect_ghosting(stale, pings_near(stored_pings, stale, rule).distinct(), rule).select(*ALERT_COLUMNS)
+    upsert(tables.table(LIVE_GHOSTING_ALERTS), checkpoint(verdicts), _standing, moving_key="order_id")

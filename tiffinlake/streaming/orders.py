@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffinlake.functions.measures import money_total
 from tiffinlake.loads.orders import append_events
 from tiffinlake.loads.settlements import append_settlements
-from tiffinlake.loads.upsert import WeeklyTable
+from tiffinlake.loads.upsert import upsert
 from tiffinlake.operators.events import merge_order_states, order_states
 from tiffinlake.operators.revenue import settled_per_order
 from tiffinlake.operators.settlements import clean_settlements, match_settlements
+from tiffinlake.sources.layout import LIVE_ORDER_SETTLEMENTS, LIVE_ORDER_STATE, LIVE_SETTLEMENT_LEDGER, ORDER_EVENTS
 from tiffinlake.sources.warehouse import Warehouse
 from tiffinlake.streaming.runner import settle, start_stream
 
@@ -25,12 +26,7 @@ UNMATCHED_LINES = "live_unmatched_settlements"
 
 def start_order_events(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Store each event of the status log once, and set incomplete rows aside."""
-    return start_stream("order_events", log, warehouse, append_events, every)
-
-
-def order_state_table(warehouse: Warehouse) -> WeeklyTable:
-    """Each order's current status, as kept by `start_order_state`."""
-    return WeeklyTable(warehouse, "live_order_state", "first_event_ts")
+    return start_stream(ORDER_EVENTS.name, log, warehouse, append_events, every)
 
 
 def start_order_state(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -40,14 +36,9 @@ def start_order_state(warehouse: Warehouse, log: DataFrame, every: str | None =
         return merge_order_states(stored.unionByName(changes))
 
     def apply_batch(tables: Warehouse, events: DataFrame) -> None:
-        order_state_table(tables).upsert(settle(tables, order_states(events)), merge, moving_key="order_id")
-
-    return start_stream("live_order_state", log, warehouse, apply_batch, every)
-
+        upsert(tables.table(LIVE_ORDER_STATE), settle(tables, order_states(events)), merge, moving_key="order_id")
 
-def order_settlements_table(warehouse: Warehouse) -> WeeklyTable:
-    """Settled and refunded money per order, as kept by `start_order_settlements`."""
-    return WeeklyTable(warehouse, "live_order_settlements", "last_ingested_at")
+    return start_stream(LIVE_ORDER_STATE.name, log, warehouse, apply_batch, every)
 
 
 def _add_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
@@ -72,10 +63,10 @@ def start_order_settlements(
     """
 
     def apply_batch(tables: Warehouse, files: DataFrame) -> None:
-        new_lines = append_settlements(tables, files, ledger="live_settlement_ledger")
+        new_lines = append_settlements(tables.table(LIVE_SETTLEMENT_LEDGER), files)
         matched = settle(tables, match_settlements(clean_settlements(new_lines), orders))
         additions = settled_per_order(matched).drop("refund_settlement_lines", "non_refund_settlement_lines")
-        order_settlements_table(tables).upsert(additions, _add_up, moving_key="order_id")
+        upsert(tables.table(LIVE_ORDER_SETTLEMENTS), additions, _add_up, moving_key="order_id")
         tables.table(UNMATCHED_LINES).append(matched.where(F.col("order_id").isNull()))
 
-    return start_stream("live_order_settlements", raw_lines, warehouse, apply_batch, every)
+    return start_stream(LIVE_ORDER_SETTLEMENTS.name, raw_lines, warehouse, apply_batch, every)

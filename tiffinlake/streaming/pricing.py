@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffinlake.functions.time import hour_start
-from tiffinlake.loads.upsert import WeeklyTable
+from tiffinlake.loads.upsert import upsert
 from tiffinlake.operators.events import CORE_MILESTONES, EVENT_KEY, first_times, time_column
 from tiffinlake.operators.fulfillment import with_delivery_cycle
 from tiffinlake.operators.joins import look_up
@@ -15,16 +15,12 @@ from tiffinlake.operators.pings import clean_pings
 from tiffinlake.operators.pricing import DEFAULT_SURGE_RULE, SurgeRule, hourly_demand, platform_supply, surge_signals
 from tiffinlake.operators.vendors import current_vendors
 from tiffinlake.session import checkpoint
+from tiffinlake.sources.layout import LIVE_PRICING_DRIVER_HOURS, LIVE_PRICING_ORDERS, LIVE_PRICING_SIGNALS
 from tiffinlake.sources.warehouse import Warehouse
 from tiffinlake.streaming.pings import is_timely
 from tiffinlake.streaming.runner import settle, start_stream
 
 
-def signals_table(warehouse: Warehouse) -> WeeklyTable:
-    """Surge signals per hour and neighborhood, as kept by `start_pricing_signals`."""
-    return WeeklyTable(warehouse, "live_pricing_signals", "hour_ts")
-
-
 def start_pricing_signals(
     warehouse: Warehouse,
     log: DataFrame,
@@ -51,7 +47,7 @@ def start_pricing_signals(
         _update_signals(tables, new_times, new_presence, rule)
 
     both_feeds = events.unionByName(presence, allowMissingColumns=True)
-    return start_stream("live_pricing_signals", both_feeds, warehouse, apply_batch, every)
+    return start_stream(LIVE_PRICING_SIGNALS.name, both_feeds, warehouse, apply_batch, every)
 
 
 def _earliest_times(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -61,11 +57,11 @@ def _earliest_times(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def _update_signals(tables: Warehouse, new_times: DataFrame, new_presence: DataFrame, rule: SurgeRule) -> None:
     # Orders whose PLACED event has not come yet wait in the partition of the null week.
-    order_times = WeeklyTable(tables, "live_pricing_orders", "placed_ts")
-    driver_hours = WeeklyTable(tables, "live_pricing_driver_hours", "hour_ts")
-    weeks = order_times.upsert(new_times, _earliest_times, moving_key="order_id")
-    weeks |= driver_hours.upsert(new_presence, lambda stored, new: stored.unionByName(new).distinct())
+    order_times, driver_hours = tables.table(LIVE_PRICING_ORDERS), tables.table(LIVE_PRICING_DRIVER_HOURS)
+    weeks = upsert(order_times, new_times, _earliest_times, moving_key="order_id")
+    weeks |= upsert(driver_hours, new_presence, lambda stored, new: stored.unionByName(new).distinct())
     weeks.discard(None)
 
     demand = hourly_demand(with_delivery_cycle(order_times.read(weeks)))
-    signals_table(tables).replace_weeks(surge_signals(demand, platform_supply(driver_hours.read(weeks)), rule), weeks)
+    signals = surge_signals(demand, platform_supply(driver_hours.read(weeks)), rule)
+    tables.table(LIVE_PRICING_SIGNALS).replace_dates(signals, weeks)
