@@ -139,7 +139,7 @@ def test_log_files_load_once_even_when_a_load_stops_midway(spark, warehouse, tmp
         jobs.gps_log_ingest(spark, str(drop), warehouse.path, from_files=True)
     assert values(warehouse.read("raw_pings"), "source_row_number") == [1, 1, 2]
     assert values(warehouse.read("raw_pings_quarantine"), "source_row_number", "line_text") == [(3, "broken")]
-    assert warehouse.table(RAW_PINGS).dates() == {NOON.date()}
+    assert warehouse.table(RAW_PINGS).dates() == {"2025-01-08"}
 
 
 def test_a_new_file_under_a_reused_name_is_loaded(spark, warehouse, tmp_path):

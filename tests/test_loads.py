@@ -22,7 +22,7 @@ def clean(spark, *raw):
 
 def test_a_ping_load_rewrites_only_its_dates_and_survives_a_stop(spark, warehouse, monkeypatch):
     pings.merge_pings(warehouse, clean(spark, ping(at(days=-1)), ping(NOON, source_file="first")))
-    untouched = warehouse.table(GPS_DEDUP).read([at(days=-1).date()]).inputFiles()
+    untouched = warehouse.table(GPS_DEDUP).read({"2025-01-07"}).inputFiles()
     late = clean(spark, ping(NOON, ingested_at=at(days=3)), ping(at(1), source_file="late", ingested_at=at(days=3)))
 
     with stopping_before(monkeypatch, "gps_dedup", version=2), pytest.raises(Stopped):
@@ -33,7 +33,14 @@ def test_a_ping_load_rewrites_only_its_dates_and_survives_a_stop(spark, warehous
     assert values(report, *report.columns) == [(NOON.date(), 1, 1, 2)]
     assert pings.merge_pings(warehouse, late).isEmpty()
     assert values(warehouse.read("gps_dedup"), "source_file") == ["first", "late", "made-up"]
-    assert set(untouched) < set(warehouse.read("gps_dedup").inputFiles())
+    assert untouched and set(untouched) < set(warehouse.read("gps_dedup").inputFiles())
+
+
+def test_pings_at_the_ends_of_the_calendar_do_not_stop_a_load(spark, warehouse):
+    extremes = clean(spark, {"ping_ts": "0001-01-01T00:00:00+01:00"}, {"ping_ts": "9999-12-31T23:59:59-05:00"})
+    for _ in range(2):
+        pings.merge_pings(warehouse, extremes)
+    assert values(warehouse.read(GPS_DEDUP).selectExpr("year(event_date) AS year"), "year") == [0, 10_000]
 
 
 def test_restated_pings_equal_a_rebuild_and_a_second_run_adds_nothing(spark, sample_feeds, warehouse):

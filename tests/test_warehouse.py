@@ -29,9 +29,9 @@ def files_in(folder):
 def test_replacing_dates_leaves_other_dates_and_earlier_readers_alone(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path / "a folder with spaces")).table(Layout("t", "day"))
     earlier = table.replace(dated(spark, (MONDAY, 1), (TUESDAY, 2), (None, 3))).read()
-    table.replace_dates(dated(spark, (TUESDAY, 4)), [TUESDAY, None]).append(dated(spark, (MONDAY, 5)))
+    table.replace_dates(dated(spark, (TUESDAY, 4)), {str(TUESDAY), None}).append(dated(spark, (MONDAY, 5)))
     assert values(table.read(), "day", "value") == [(MONDAY, 1), (MONDAY, 5), (TUESDAY, 4)]
-    assert values(table.read([TUESDAY]), "value") == [4]
+    assert values(table.read({str(TUESDAY)}), "value") == [4]
     assert values(earlier, "value") == [1, 2, 3]
     first_version, *replaced = table.unused_paths()
     assert first_version.endswith("00000001.json")

@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from tests.builders import NOON, at, frame, ping, ping_fact, values
+from tests.builders import NOON, at, deliver, frame, ping, ping_fact, values
 from tests.comparison import run_sql
 from tiffinlake.operators import zones
 from tiffinlake.plans.definitions import sql_definition
-from tiffinlake.plans.pings.jobs import gps_supply_zones
+from tiffinlake.plans.pings.jobs import gps_supply_zones, zone_supply_hourly
 
 
 def nearest(points, centres):
@@ -52,6 +52,14 @@ def test_supply_zones_agree_with_k_means_in_numpy(spark, sample_feeds, warehouse
     assert values(stored, "ping_count", by="geo_area_id") == np.bincount(zone_of, minlength=len(centres)).tolist()
 
 
+def test_later_pings_are_placed_by_the_stored_zones(spark, warehouse, tmp_path):
+    areas = [{"geo_area_id": area, "latitude": 1, "longitude": longitude} for area, longitude in [(1, 1), (2, 9)]]
+    history = deliver(tmp_path / "history", geo_areas=areas, gps_pings=[ping(NOON, 1, 4), ping(at(1), 1, 10)])
+    assert values(zone_supply_hourly(spark, history, warehouse.path), "geo_area_id") == [1]
+    later = deliver(tmp_path / "later", gps_pings=[ping(NOON, 1, 6), ping(NOON, 1, 8, driver_id=2)])
+    assert values(zone_supply_hourly(spark, later, warehouse.path), "geo_area_id", "active_drivers") == [(1, 1), (2, 1)]
+
+
 def test_hotspots_join_at_corners_and_cells_round_down(spark):
     dense = [("-0.0005", "0.0005"), ("0.0005", "-0.0005"), ("0.0015", "0.0005"), ("0.003", "0.0005")]
     dense += [("5", "180"), ("5.001", "-180")]

@@ -23,15 +23,15 @@ def load_order_dump(warehouse: Warehouse, dump: DataFrame, snapshot_date: date)
     them. An order missing from a dump stays as it was, and an old dump never overwrites a newer one.
     """
     check_order_dump(dump)
-    today = F.lit(snapshot_date)
+    today, partition = F.lit(snapshot_date), {snapshot_date.isoformat()}
     snapshots = warehouse.table(ORDER_SNAPSHOTS)
-    snapshots.replace_dates(dump.withColumn("source_snapshot_date", today), [snapshot_date])
+    snapshots.replace_dates(dump.withColumn("source_snapshot_date", today), partition)
 
     values = F.struct(*(column for column in dump.columns if column != "order_id"))
     dates = ("first_snapshot_date", "last_changed_snapshot_date", "source_snapshot_date")
     current = warehouse.table(CURRENT_ORDERS)
     stored = current.read(like=dump.withColumns(dict.fromkeys(dates, today)))
-    arriving = snapshots.read([snapshot_date]).select("order_id", values.alias("arriving"))
+    arriving = snapshots.read(partition).select("order_id", values.alias("arriving"))
     both = stored.select("order_id", values.alias("stored"), *dates).join(arriving, "order_id", "full")
 
     listed_on = F.when(F.col("arriving").isNotNull(), today)

@@ -17,6 +17,7 @@ from tiffinlake.operators.ordering import sequence_rows
 from tiffinlake.operators.tracks import first_moves
 
 _OFFER_TIMES = ("assigned_ts", "accepted_ts", "rejected_ts")
+_ACCEPTANCE = ("driver_id", "accepted_ts")
 
 
 def distinct_offers(attempts: DataFrame) -> DataFrame:
@@ -25,12 +26,15 @@ def distinct_offers(attempts: DataFrame) -> DataFrame:
     return offers.dropna(subset=["order_id", "driver_id", "assigned_ts"]).distinct()
 
 
+def _moves_after(offers: DataFrame, pings: DataFrame, rule: GhostingRule) -> DataFrame:
+    acceptances = offers.select(*_ACCEPTANCE).dropna().distinct()
+    positioned = pings.dropna(subset=["latitude", "longitude"])
+    return first_moves(acceptances, positioned, "accepted_ts", rule.window, rule.meters)
+
+
 def with_first_move(offers: DataFrame, pings: DataFrame, rule: GhostingRule = DEFAULT_RULE) -> DataFrame:
     """Add `first_move_ts`: when, after accepting, the driver first got far enough from where they started."""
-    acceptances = offers.select("driver_id", "accepted_ts").dropna().distinct()
-    positioned = pings.dropna(subset=["latitude", "longitude"])
-    moves = first_moves(acceptances, positioned, "accepted_ts", rule.window, rule.meters)
-    return look_up(offers, moves, ["driver_id", "accepted_ts"])
+    return look_up(offers, _moves_after(offers, pings, rule), _ACCEPTANCE)
 
 
 def _offer_order() -> Column:
@@ -58,10 +62,10 @@ def assignment_facts(
         .agg(F.max("offer").alias("offer"))
         .join(first_times(events, ["ARRIVED_AT_VENDOR", "DELIVERED"]), "order_id")
     )
-    moved = with_first_move(offers, pings, rule)
-    numbered = sequence_rows(moved, ["order_id"], "offer", slice_by=slice_start("assigned_ts", HOUR))
+    numbered = sequence_rows(offers, ["order_id"], "offer", slice_by=slice_start("assigned_ts", HOUR))
+    concluded = numbered.join(final_offers, ["order_id", "offer"], "left")
     assignment_id = content_key("order_id", "driver_id", *(key_text(key_time(time)) for time in _OFFER_TIMES))
-    return numbered.join(final_offers, ["order_id", "offer"], "left").select(
+    return look_up(concluded, _moves_after(offers, pings, rule), _ACCEPTANCE).select(
         assignment_id.alias("assignment_id"),
         "order_id",
         "driver_id",

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tiffinlake.functions.geo import distance_meters, is_real_position
 from tiffinlake.functions.measures import or_zero, ratio
-from tiffinlake.functions.time import MINUTE, month_start, slice_start
+from tiffinlake.functions.time import HOUR, MINUTE, elapsed, month_start, slice_start
+from tiffinlake.operators.ordering import sequence_rows
 from tiffinlake.operators.pings import active_days, located_pings
-from tiffinlake.operators.tracks import TRACK_SLICE, point, window_routes
+from tiffinlake.operators.tracks import TRACK_SLICE, open_windows_at_pings, point, window_routes
 
 PING_INTERVAL = timedelta(seconds=30)
 SESSION_GAP = timedelta(minutes=5)
+GPS_ERROR_METERS = 100
 
 FIRST_MONTH_DAYS = 30
 # A driver who sends no ping for this many days has quit.
@@ -66,6 +68,45 @@ def delivery_routes(orders: DataFrame, pings: DataFrame) -> DataFrame:
     return routes.drop("picked_up_at", "delivered_at")
 
 
+def daily_utilization(orders: DataFrame, pings: DataFrame) -> DataFrame:
+    """Per driver and day, the share of time online that is spent on orders; overlapping orders count once.
+
+    An order keeps its driver busy from acceptance until it is delivered or cancelled, whichever comes first.
+    """
+    accepted, ended = F.col("accepted_at"), F.col("ended_at")
+    jobs = orders.select("order_id", "driver_id", accepted, F.least("delivered_at", "cancelled_at").alias("ended_at"))
+    busy_pings, minutes_per_ping = F.count_if(F.col("open_windows") > 0), PING_INTERVAL / MINUTE
+    return (
+        open_windows_at_pings(jobs.dropna().where(accepted < ended), pings, accepted, ended)
+        .groupBy("driver_id", F.to_date("ping_ts").alias("event_date"))
+        .agg(
+            (F.count("*") * minutes_per_ping).alias("active_minutes"),
+            (busy_pings * minutes_per_ping).alias("busy_minutes"),
+            ratio(busy_pings, F.count("*")).alias("utilization"),
+            F.max("open_windows").alias("most_open_orders"),
+        )
+    )
+
+
+def shared_logins(pings: DataFrame, max_kmh: float = 150, min_jumps: int = 20, min_share: float = 0.05) -> DataFrame:
+    """Per driver, how many steps between pings are jumps that no vehicle could make.
+
+    Every phone reports a wrong position now and then. A login whose steps are often jumps is on several
+    phones at once, and its distance, hours and ghosting verdicts describe no single driver.
+    """
+    points = located_pings(pings).select("driver_id", point().alias("point"))
+    steps = sequence_rows(points, ["driver_id"], "point", slice_by=slice_start("point.ping_ts", TRACK_SLICE))
+    here, before = F.col("point"), F.col("previous")
+    reach = GPS_ERROR_METERS + 1000 * max_kmh * elapsed(before.ping_ts, here.ping_ts, HOUR)
+    jumps = F.count_if(distance_meters(before, here) > reach)
+    return steps.groupBy("driver_id").agg(
+        F.count(before).alias("steps"),
+        jumps.alias("jumps"),
+        ratio(jumps, F.count(before)).alias("jump_share"),
+        ((jumps >= min_jumps) & (jumps >= min_share * F.count(before))).alias("is_shared_login"),
+    )
+
+
 def ping_runs(pings: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Pieces of sessions: a driver's pings within one slice of length `gap` can never be split by a pause."""
     return (

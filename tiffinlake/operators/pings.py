@@ -74,6 +74,11 @@ def deduplicate_pings(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFr
     )
 
 
+def ping_identities(clean: DataFrame) -> DataFrame:
+    """The identity of each ping, once. Cheaper than the ping fact where it does not matter which copy came first."""
+    return with_identity(clean).select(*PING_IDENTITY).distinct()
+
+
 def flag_duplicates(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFrame:
     """Every clean row with an `is_duplicate_flag`, which is false on exactly one copy of each ping.
 

@@ -146,25 +146,34 @@ def first_moves(windows: DataFrame, pings: DataFrame, start: str, length: timede
         blocks = index.split(doubtful).unionByName(best_so_far)
 
 
-def window_routes(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Add `ping_count`, `route_meters`, `displacement_meters` and `longest_gap_seconds` to windows of any length.
-
-    All pings must have both coordinates. The last three columns are null with fewer than two pings.
-    """
-    is_ping = F.col("window").isNull()
-    # An edge is a point without coordinates, which sorts it before the pings of its instant.
+def _placed_timeline(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The timeline of windows of any length, with each row's `number` of earlier pings and its `open_windows`."""
+    # An edge has no coordinates, which sorts it before the pings of its instant.
     timeline = _timeline(windows, pings, start, end).select(
         "driver_id",
         "window",
         point().alias("point"),
         F.when(F.col("opens"), 1).when(~F.col("opens"), -1).alias("open_windows"),
     )
-    slices = slice_start("point.ping_ts", TRACK_SLICE)
-    timeline = checkpoint(
-        sequence_rows(timeline, ["driver_id"], "point", slice_by=slices, weight=is_ping, running=["open_windows"])
-        .where(~is_ping | (F.col("open_windows") > 0))
-        .select("driver_id", "window", "point", "previous", F.col("preceding").alias("number"))
-    )
+    slices, is_ping = slice_start("point.ping_ts", TRACK_SLICE), F.col("window").isNull()
+    placed = sequence_rows(timeline, ["driver_id"], "point", slice_by=slices, weight=is_ping, running=["open_windows"])
+    return placed.withColumnRenamed("preceding", "number").drop("following")
+
+
+def open_windows_at_pings(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The `driver_id` and `ping_ts` of each ping, with the number of `open_windows` that it lies in."""
+    anywhere = pings.withColumns({"latitude": F.lit(0), "longitude": F.lit(0)})
+    timeline = _placed_timeline(windows, anywhere, start, end)
+    return timeline.where(F.col("window").isNull()).select("driver_id", "point.ping_ts", "open_windows")
+
+
+def window_routes(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Add `ping_count`, `route_meters`, `displacement_meters` and `longest_gap_seconds` to windows of any length.
+
+    All pings must have both coordinates. The last three columns are null with fewer than two pings.
+    """
+    is_ping = F.col("window").isNull()
+    timeline = checkpoint(_placed_timeline(windows, pings, start, end).where(~is_ping | (F.col("open_windows") > 0)))
     # A ping stands for the step that led to it, so a window's first ping is left out of its span.
     spans = (
         timeline.where(~is_ping)

@@ -40,41 +40,49 @@ def area_centres(areas: DataFrame) -> dict[int, tuple[float, float]]:
     return {area: (float(latitude), float(longitude)) for area, latitude, longitude in placed}
 
 
+def zone_centres(learned: DataFrame) -> dict[int, tuple[float, float]]:
+    """Latitude and longitude of the zones that `supply_zones` learned."""
+    return area_centres(learned.withColumnsRenamed({"centre_latitude": "latitude", "centre_longitude": "longitude"}))
+
+
 def with_nearest_centre(points: DataFrame, axes: Sequence[str], centres: Centres) -> DataFrame:
     """Add the `geo_area_id` of the centre nearest in a straight line along `axes`; ties go to the lowest id."""
+
+    def squared_distance(area: int) -> str:
+        return " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(axes, centres[area]))
+
     areas = sorted(centres)
+    shortest = F.array_min("distances")
     placed = points.withColumn("nearest", F.lit(None).cast("struct<distance: double, area: bigint>"))
     for offset in range(0, len(areas), CENTRES_PER_PASS):
         compared = areas[offset : offset + CENTRES_PER_PASS]
-        squared_distances = [
-            " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(axes, centres[area]))
-            for area in compared
-        ]
-        nearest = f"""named_struct(
-            'distance', array_min(distances),
-            'area', bigint(element_at(array({", ".join(map(str, compared))}),
-                                      int(array_position(distances, array_min(distances))))))"""
-        placed = checkpoint(placed) if offset else placed
-        placed = placed.selectExpr("*", f"array({', '.join(squared_distances)}) AS distances")
-        placed = placed.select(*points.columns, F.least("nearest", F.expr(nearest)).alias("nearest"))
+        winner = F.element_at(F.lit(compared), F.array_position("distances", shortest).cast("int"))
+        best_of_pass = F.struct(shortest.alias("distance"), winner.cast("bigint").alias("area"))
+        placed = (
+            (checkpoint(placed) if offset else placed)
+            .withColumn("distances", F.expr(f"array({', '.join(map(squared_distance, compared))})"))
+            .select(*points.columns, F.least("nearest", best_of_pass).alias("nearest"))
+        )
     return placed.select(*points.columns, F.col("nearest.area").alias("geo_area_id"))
 
 
-def _on_unit_sphere(latitude, longitude, trigonometry=math) -> tuple:
-    """A position as x, y, z. Pass `pyspark.sql.functions` as `trigonometry` to convert columns."""
-    north, east = trigonometry.radians(latitude), trigonometry.radians(longitude)
-    from_axis = trigonometry.cos(north)
-    return from_axis * trigonometry.cos(east), from_axis * trigonometry.sin(east), trigonometry.sin(north)
+def _with_nearest_on_globe(pings: DataFrame, centres: Centres) -> DataFrame:
+    """The nearest centre along the globe is also the nearest straight through it, which is far cheaper to find."""
+
+    def in_space(latitude: float, longitude: float) -> tuple[float, float, float]:
+        north, east = math.radians(latitude), math.radians(longitude)
+        return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+
+    north, east = F.radians("latitude"), F.radians("longitude")
+    axes = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    centres_in_space = {area: in_space(*centre) for area, centre in centres.items()}
+    return with_nearest_centre(pings.withColumns(axes), list(axes), centres_in_space)
 
 
 def area_supply(pings: DataFrame, centres: Centres) -> DataFrame:
     """Active drivers per hour and area. In each hour a driver counts once, where most of their pings are."""
-    # The nearest centre along the globe is also the nearest straight through it, which needs no trigonometry.
-    position = dict(zip("xyz", _on_unit_sphere("latitude", "longitude", F)))
-    points = located_pings(pings).select(
-        hour_start("ping_ts").alias("hour_ts"), "driver_id", *(value.alias(axis) for axis, value in position.items())
-    )
-    placed = with_nearest_centre(points, "xyz", {area: _on_unit_sphere(*centre) for area, centre in centres.items()})
+    located = located_pings(pings).select(hour_start("ping_ts").alias("hour_ts"), "driver_id", "latitude", "longitude")
+    placed = _with_nearest_on_globe(located, centres)
     return (
         placed.groupBy("hour_ts", "driver_id", "geo_area_id")
         .count()

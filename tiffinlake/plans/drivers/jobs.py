@@ -89,6 +89,17 @@ def driver_daily_activity(spark: SparkSession, source: str) -> DataFrame:
     return drivers.daily_activity(StarSchema(spark, source).pings)
 
 
+def driver_utilization_daily(spark: SparkSession, source: str) -> DataFrame:
+    """Per driver and day, how much of the time online is spent on orders rather than waiting for one."""
+    star = StarSchema(spark, source)
+    return drivers.daily_utilization(star.orders, star.pings)
+
+
+def driver_shared_logins(spark: SparkSession, source: str, *, max_kmh: float = 150) -> DataFrame:
+    """Which driver logins are in several places at once, so that their figures describe no single driver."""
+    return drivers.shared_logins(StarSchema(spark, source).pings, max_kmh)
+
+
 def order_delivery_routes(spark: SparkSession, source: str) -> DataFrame:
     """Each delivery's route from pickup to drop-off: its length, its straight line and its longest silence."""
     star = StarSchema(spark, source)

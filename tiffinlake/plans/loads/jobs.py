@@ -19,9 +19,7 @@ from tiffinlake.sources.text_files import read_lines
 from tiffinlake.sources.warehouse import Warehouse, distinct_dates
 
 
-def _dropped_lines(spark: SparkSession, source: str, feed: str, from_files: bool) -> DataFrame:
-    if from_files:
-        return read_lines(spark, source)
+def _landed(spark: SparkSession, source: str, feed: str) -> DataFrame:
     return read_feed(spark, source, "landing_lines").where(F.col("feed") == feed)
 
 
@@ -32,7 +30,8 @@ def gps_log_ingest(
 
     The lines come from the landing table in `source`, or with `from_files` from the log files in `source`.
     """
-    return landing.load_ping_logs(Warehouse(spark, output), _dropped_lines(spark, source, "gps", from_files))
+    lines = read_lines(spark, source) if from_files else _landed(spark, source, "gps")
+    return landing.load_ping_logs(Warehouse(spark, output), lines)
 
 
 def settlement_csv_ingest(
@@ -42,7 +41,7 @@ def settlement_csv_ingest(
 
     The lines come from the landing table in `source`, or with `from_files` from the CSV files in `source`.
     """
-    lines = _dropped_lines(spark, source, "settlement", from_files)
+    lines = read_lines(spark, source) if from_files else _landed(spark, source, "settlement")
     return landing.load_settlement_files(Warehouse(spark, output), lines)
 
 
@@ -54,10 +53,7 @@ def vendor_sheet_ingest(
     The lines come from the landing table in `source`, or with `from_files` from the CSV files in `source`,
     where the files of one folder make up one sync.
     """
-    if from_files:
-        lines = read_lines(spark, source, by_folder=True)
-    else:
-        lines = _dropped_lines(spark, source, "vendor_sheet", from_files)
+    lines = read_lines(spark, source, by_folder=True) if from_files else _landed(spark, source, "vendor_sheet")
     return landing.load_sheet_exports(Warehouse(spark, output), lines)
 
 
@@ -83,9 +79,10 @@ def gps_late_restatement(
 
     recent = checkpoint(clean.where(ingested_at >= F.lit(since)))
     reports = []
-    for load_date in sorted(distinct_dates(recent, F.to_date(ingested_at))) or [since.date()]:
-        added = pings.merge_pings(warehouse, recent.where(F.to_date(ingested_at) == F.lit(load_date)))
-        reports.append(added.select(F.lit(load_date).alias("load_date"), "*"))
+    for day in sorted(distinct_dates(recent, F.to_date(ingested_at))) or [since.date()]:
+        load_date = F.to_date(F.lit(day))
+        added = pings.merge_pings(warehouse, recent.where(F.to_date(ingested_at) == load_date))
+        reports.append(added.select(load_date.alias("load_date"), "*"))
     return reduce(DataFrame.unionByName, reports).withColumn("is_late", F.col("event_date") < F.col("load_date"))
 
 

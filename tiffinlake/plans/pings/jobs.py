@@ -38,6 +38,15 @@ def gps_supply_zones(spark: SparkSession, source: str, output: str | None = None
     return Warehouse(spark, output).publish("gps_supply_zones", learned)
 
 
+def zone_supply_hourly(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store active drivers per hour and supply zone, using the warehouse's zones or else learning them first."""
+    warehouse = Warehouse(spark, output)
+    stored = warehouse.table("gps_supply_zones")
+    learned = stored.read() if stored.exists() else gps_supply_zones(spark, source, warehouse.path)
+    supply = zones.area_supply(StarSchema(spark, source).pings, zones.zone_centres(learned))
+    return warehouse.publish("zone_supply_hourly", supply)
+
+
 def gps_hotspots(spark: SparkSession, source: str, *, density: float = 4) -> DataFrame:
     """The connected patches of the map where pings are unusually dense, found without any given areas."""
     return zones.hotspots(StarSchema(spark, source).pings, density=density)

@@ -45,7 +45,7 @@ class StarSchema:
     @cached_property
     def availability(self) -> DataFrame:
         """Each driver's presence per hour."""
-        return pings.hourly_availability(self.pings)
+        return pings.hourly_availability(pings.ping_identities(self.clean_pings))
 
     @cached_property
     def orders(self) -> DataFrame:

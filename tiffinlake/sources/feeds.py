@@ -46,7 +46,8 @@ def check_feed(spark: SparkSession, source: str, name: str) -> None:
 
     Without this check, a column that the producer dropped or renamed would silently read as null.
     """
-    found = dict(spark.read.parquet(feed_path(source, name)).dtypes)
+    # Timestamps stored without a zone are read as UTC.
+    found = {column: kind.removesuffix("_ntz") for column, kind in spark.read.parquet(feed_path(source, name)).dtypes}
     problems = [
         f"{column} should be {declared} but is {found.get(column, 'missing')}"
         for column, declared in read_feed(spark, source, name).dtypes

@@ -14,9 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +24,8 @@ from tiffinlake.session import configure, scratch_folder
 from tiffinlake.sources.folders import Folder
 from tiffinlake.sources.layout import Layout
 
-Dates = Collection[date | None]
+# Partitions are named by their dates as ISO text. A broken clock can show a year that Python's dates cannot hold.
+Dates = set[str | None]
 
 _VERSIONS = "_versions"
 _WRITE = "_write=w"
@@ -38,9 +37,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
 
 
-def distinct_dates(rows: DataFrame, column: Column | str) -> set[date | None]:
+def distinct_dates(rows: DataFrame, column: Column | str) -> Dates:
     """The values of a date column. The calendar bounds their number, however many rows there are."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+    return {row.day for row in rows.select(column).distinct().toDF("day").selectExpr("string(day)").collect()}
 
 
 @dataclass(frozen=True)
@@ -69,11 +68,11 @@ class Table:
         """Whether anything was ever published, even no rows."""
         return self._version.number > 0
 
-    def dates(self) -> set[date | None]:
+    def dates(self) -> Dates:
         """The dates of the partitions that hold rows."""
         return set(map(self._date_of, self._version.folders))
 
-    def dates_of(self, rows: DataFrame) -> set[date | None]:
+    def dates_of(self, rows: DataFrame) -> Dates:
         """The dates of the partitions in which `rows` belong."""
         return distinct_dates(rows, self.layout.partition_of(rows))
 
@@ -121,11 +120,11 @@ class Table:
                 unused += sorted(partitions - used) if partitions & used else [write]
         return [f"{self._folder.path}/{name}" for name in unused]
 
-    def _date_of(self, folder: str) -> date | None:
+    def _date_of(self, folder: str) -> str | None:
         _, is_partition, value = folder.partition(f"/{self.layout.partition_column}=")
         if not is_partition:
             raise ValueError(f"{self._folder.path} is not stored as {self.layout}.")
-        return None if value == _NULL_PARTITION else date.fromisoformat(value)
+        return None if value == _NULL_PARTITION else value
 
     def _load(self, number: int) -> _Version:
         if number == 0:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ STREAMING_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_LOG = logging.getLogger(__name__)
 _STARTING = threading.Lock()
 
 
@@ -65,6 +67,14 @@ def start_stream(
         )
 
 
+def await_caught_up(query: StreamingQuery) -> None:
+    """Wait for a query that stops by itself, and warn if files came so far out of order that rows were dropped."""
+    query.awaitTermination()
+    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if dropped:
+        _LOG.warning("%d pings arrived behind the watermark; only the batch tables will hold them.", dropped)
+
+
 def settle(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Compute a micro-batch once, for any number of uses.
 
