@@ -6,11 +6,12 @@ from datetime import UTC, date, datetime
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.builders import NOON, at, deliver, feed, frame, ping, values
 from tests.comparison import run_sql
 from tiffinlake.models import churn, delivery_time, demand, surge_fees
-from tiffinlake.models.store import load_model
+from tiffinlake.models.store import newest_model, save_model
 from tiffinlake.plans.definitions import sql_definition
 from tiffinlake.plans.predictions import jobs
 from tiffinlake.plans.pricing.jobs import surge_fee_recommendation
@@ -27,15 +28,19 @@ def test_delivery_times_beat_the_median_and_the_stored_model_scores_odd_orders(s
     unseen = {"vendor_id": -1, "promised_eta_minutes": -5, "order_details": "x" * 50_000}
     outcome = {"delivered_at": at(500), "driver_id": 3, "status": "DELIVERED"}
     odd = feed(spark, "app_orders", [{"order_id": 1}, {"order_id": 2, **unseen}, {"order_id": 3, **unseen, **outcome}])
-    scores = values(load_model(warehouse, "delivery_time").transform(odd), "predicted_minutes", by="order_id")
+    stored = delivery_time.DeliveryTimeModel.load(spark, newest_model(warehouse, "delivery_time"))
+    scores = values(stored.predict(odd), "predicted_minutes", by="order_id")
     assert all(0 < score < math.inf for score in scores)
     assert scores[1] == scores[2]
 
 
-def test_without_history_the_promise_is_the_prediction(spark):
-    model = delivery_time.fit_delivery_time(delivery_time.timed_deliveries(feed(spark, "app_orders")))
+@pytest.mark.parametrize(("history", "expected"), [([], [30, 40]), ([{"delivered_at": at(20)}], [20, 20])])
+def test_delivery_times_with_next_to_no_history(spark, warehouse, history, expected):
+    deliveries = delivery_time.timed_deliveries(feed(spark, "app_orders", history))
+    save_model(warehouse, "delivery_time", delivery_time.DeliveryTimeModel.fit(deliveries))
+    model = delivery_time.DeliveryTimeModel.load(spark, newest_model(warehouse, "delivery_time"))
     orders = feed(spark, "app_orders", [{"promised_eta_minutes": 40}, {}])
-    assert values(model.transform(orders), "predicted_minutes") == [30, 40]
+    assert values(model.predict(orders), "predicted_minutes") == pytest.approx(expected)
 
 
 def test_churn_scores_separate_leavers_from_stayers(spark, large_feeds, warehouse):
@@ -46,7 +51,7 @@ def test_churn_scores_separate_leavers_from_stayers(spark, large_feeds, warehous
     assert [row[:2] for row in scored] == sorted(zip(*run_sql(large_feeds, later).to_pydict().values()))
     leavers, stayers = (np.array([score for _, left, score in scored if left == side]) for side in (True, False))
     assert (1 + np.sign(leavers[:, None] - stayers).mean()) / 2 >= 0.7
-    assert load_model(warehouse, "driver_churn").stages
+    assert PipelineModel.load(newest_model(warehouse, "driver_churn")).stages
 
 
 @pytest.mark.parametrize("cutoff", [NOON.date(), date(2020, 1, 1)], ids=["trained", "untrained"])

@@ -1,36 +1,34 @@
-"""Predicting an order's delivery time from what is known when it is placed."""
+"""Predicting an order's delivery time from what is known when it is placed.
+
+The model is a linear regression on the logarithm of the time. That keeps predictions positive, and aims at
+the typical time rather than at a mean that a few very late orders drag up. Vendors and trips enter through
+their past times, which stay in a table. So the regression is small however many there are, and is solved
+exactly in one pass.
+"""
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffinlake.functions.measures import or_zero, ratio
 from tiffinlake.functions.time import MINUTE, elapsed
+from tiffinlake.operators.joins import look_up
+from tiffinlake.session import checkpoint
+from tiffinlake.sources.folders import Folder
 
-# Times outside this range are recording errors; they are clipped in training and never predicted.
-_SHORTEST_MINUTES, _LONGEST_MINUTES = 1, 24 * 60
-
-_FEATURES = {
-    "vendor": "coalesce(string(vendor_id), 'unknown')",
-    "area": "coalesce(string(dropoff_geo_area_id), 'unknown')",
-    "trip": "concat_ws('>', vendor_id, dropoff_geo_area_id)",
-    "hour_of_day": "string(hour(created_at))",
-    "day_of_week": "string(weekday(created_at))",
-    "has_promise": "promised_eta_minutes IS NOT NULL",
-    "promise": "log2(least(greatest(coalesce(promised_eta_minutes, 30), 5), 240) / 30)",
-    "basket_size": "log2(least(greatest(coalesce(length(order_details), 200), 50), 2000) / 200)",
-}
+_TRIP = ("vendor_id", "dropoff_geo_area_id")
 
-# The ridge penalty on the whole training set. A vendor or trip needs several orders to earn its own effect.
-_PENALTY = 3.0
+# Times outside this range are recording errors; they are clipped in training and never predicted.
+_PLAUSIBLE_MINUTES = (1, 24 * 60)
+_USUAL_PROMISE_MINUTES = 30
 
-# Hashing bounds the model's size, however many vendors and trips there are.
-_MIN_BUCKETS, _MAX_BUCKETS = 2**12, 2**22
+# With this many deliveries, a vendor's or trip's own record counts for half.
+_EVIDENCE_FOR_HALF = 3
 
 
 def timed_deliveries(orders: DataFrame) -> DataFrame:
@@ -39,30 +37,78 @@ def timed_deliveries(orders: DataFrame) -> DataFrame:
     return orders.where(minutes > 0).withColumn("actual_minutes", minutes)
 
 
-def _clipped(minutes: str) -> str:
-    return f"double(least(greatest({minutes}, {_SHORTEST_MINUTES}), {_LONGEST_MINUTES}))"
-
-
-def _predicting(minutes: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {_clipped(minutes)} AS predicted_minutes FROM __THIS__")
-
-
-def fit_delivery_time(deliveries: DataFrame) -> PipelineModel:
-    """Fit on `timed_deliveries`. The model's `transform` adds `predicted_minutes` to rows of the order dump.
-
-    It is a ridge regression on the logarithm of the time. That keeps predictions positive, and aims at the
-    typical time rather than at a mean that a few very late orders drag up. With nothing to learn from,
-    the model repeats the promise made to the customer.
-    """
-    size = deliveries.count()
-    if size == 0:
-        return PipelineModel([_predicting("coalesce(promised_eta_minutes, 30)")])
-    features = ", ".join(f"{expression} AS {name}" for name, expression in _FEATURES.items())
-    buckets = min(max(2 ** math.ceil(math.log2(size)), _MIN_BUCKETS), _MAX_BUCKETS)
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
-        FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=buckets),
-        LinearRegression(regParam=_PENALTY / size, standardization=False, solver="l-bfgs", tol=1e-4),
-        _predicting("exp(prediction)"),
+@dataclass(frozen=True)
+class DeliveryTimeModel:
+    """The past `trips` from each vendor to each area, and the regression; None if there was nothing to learn from."""
+
+    trips: DataFrame
+    regression: LinearRegressionModel | None
+
+    @classmethod
+    def fit(cls, deliveries: DataFrame) -> DeliveryTimeModel:
+        """Learn from `timed_deliveries`."""
+        labelled = deliveries.withColumn("label", F.ln(_clipped(F.col("actual_minutes"), *_PLAUSIBLE_MINUTES)))
+        trips = labelled.groupBy(*_TRIP).agg(F.count("*").alias("trip_count"), F.sum("label").alias("trip_sum"))
+        trips = checkpoint(trips)
+        if trips.isEmpty():
+            return cls(trips, None)
+        # A delivery is taken out of its own history, or the regression would learn to read the answer from it.
+        others = {}
+        for level in ("vendor", "trip"):
+            others[f"{level}_count"] = F.col(f"{level}_count") - 1
+            others[f"{level}_sum"] = F.col(f"{level}_sum") - F.col("label")
+        examples = _with_history(labelled, trips).withColumns(others).select("label", _features().alias("features"))
+        return cls(trips, LinearRegression(solver="normal", regParam=0.001).fit(checkpoint(examples)))
+
+    def predict(self, orders: DataFrame) -> DataFrame:
+        """Add `predicted_minutes` to rows of the order dump. An untrained model repeats the promise."""
+        scored, minutes = orders, _promise()
+        if self.regression is not None:
+            scored = self.regression.transform(_with_history(orders, self.trips).withColumn("features", _features()))
+            minutes = F.exp("prediction")
+        return scored.select(*orders.columns, _clipped(minutes, *_PLAUSIBLE_MINUTES).alias("predicted_minutes"))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.trips.write.parquet(f"{path}/trips")
+        if self.regression is not None:
+            self.regression.save(f"{path}/regression")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> DeliveryTimeModel:
+        """Read a saved model."""
+        is_trained = Folder(spark, path).exists("regression")
+        regression = LinearRegressionModel.load(f"{path}/regression") if is_trained else None
+        return cls(spark.read.parquet(f"{path}/trips"), regression)
+
+
+def _clipped(value: Column, lowest: float, highest: float) -> Column:
+    return F.least(F.greatest(value.cast("double"), F.lit(lowest)), F.lit(highest))
+
+
+def _promise() -> Column:
+    return F.coalesce("promised_eta_minutes", F.lit(_USUAL_PROMISE_MINUTES))
+
+
+def _with_history(orders: DataFrame, trips: DataFrame) -> DataFrame:
+    totals = [F.sum(f"trip_{measure}").alias(f"vendor_{measure}") for measure in ("count", "sum")]
+    return look_up(look_up(orders, trips, _TRIP), trips.groupBy("vendor_id").agg(*totals), ["vendor_id"])
+
+
+def _features() -> Column:
+    def mean_and_trust(level: str) -> tuple[Column, Column]:
+        count = F.col(f"{level}_count")
+        return ratio(f"{level}_sum", count), count / (count + _EVIDENCE_FOR_HALF)
+
+    (vendor_mean, vendor_trust), (trip_mean, trip_trust) = mean_and_trust("vendor"), mean_and_trust("trip")
+    features = [
+        vendor_trust,
+        vendor_trust * vendor_mean,
+        trip_trust * (trip_mean - vendor_mean),
+        F.col("promised_eta_minutes").isNull(),
+        F.ln(_clipped(_promise(), 5, 240)),
+        F.ln(_clipped(F.length("order_details"), 50, 2000)),
+        *(F.hour("created_at") == hour for hour in range(24)),
+        *(F.weekday("created_at") == weekday for weekday in range(7)),
     ]
-    return Pipeline(stages=stages).fit(deliveries.withColumn("label", F.ln(F.expr(_clipped("actual_minutes")))))
+    return array_to_vector(F.array(*(or_zero(feature.cast("double")) for feature in features)))

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import uuid
-
-from pyspark.ml import PipelineModel
+from typing import Protocol
 
 from tiffinlake.sources.folders import Folder
 from tiffinlake.sources.warehouse import Warehouse
 
 
+class Model(Protocol):
+    """Anything that can be stored, such as a Spark ML model."""
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+
+
 def _versions(warehouse: Warehouse, name: str) -> tuple[Folder, list[str]]:
     folder = Folder(warehouse.spark, f"{warehouse.path}/models/{name}")
     return folder, [version for version in folder.names() if version.isdigit()]
 
 
-def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
+def save_model(warehouse: Warehouse, name: str, model: Model) -> None:
     """Store `model` as the newest version of `name`, once it has been written whole."""
     folder, versions = _versions(warehouse, name)
     draft = f"draft-{uuid.uuid4().hex}"
@@ -23,9 +29,9 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
     folder.move(draft, f"{int(versions[-1]) + 1 if versions else 1:08d}")
 
 
-def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
-    """The newest stored version of `name`."""
+def newest_model(warehouse: Warehouse, name: str) -> str:
+    """The folder to load the newest stored version of `name` from."""
     folder, versions = _versions(warehouse, name)
     if not versions:
         raise FileNotFoundError(f"No model has been stored at {folder.path}.")
-    return PipelineModel.load(f"{folder.path}/{versions[-1]}")
+    return f"{folder.path}/{versions[-1]}"
