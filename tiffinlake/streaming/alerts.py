@@ -16,7 +16,7 @@ from tiffinlake.loads.upsert import upsert
 from tiffinlake.operators.events import EVENT_KEY
 from tiffinlake.operators.ghosting import DEFAULT_RULE, GhostingRule, accepted_orders, detect_ghosting
 from tiffinlake.operators.pings import clean_pings, with_identity
-from tiffinlake.session import checkpoint
+from tiffinlake.session import checkpoint, in_parallel
 from tiffinlake.sources.layout import LIVE_GHOSTING_ACCEPTANCES, LIVE_GHOSTING_ALERTS, LIVE_GHOSTING_PINGS
 from tiffinlake.sources.warehouse import Warehouse, distinct_dates
 from tiffinlake.streaming.pings import is_timely
@@ -50,7 +50,7 @@ def start_ghosting_alerts(
     def apply_batch(tables: Warehouse, batch: DataFrame) -> None:
         batch = settle(tables, batch.distinct())
         new_pings = batch.where(F.col("ping_ts").isNotNull()).select(*pings.columns)
-        _update_alerts(tables, new_pings, checkpoint(accepted_orders(orders, batch)), rule)
+        _update_alerts(tables, new_pings, accepted_orders(orders, batch), rule)
 
     both_feeds = pings.unionByName(acceptances, allowMissingColumns=True)
     return start_stream(LIVE_GHOSTING_ALERTS.name, both_feeds, warehouse, apply_batch, every)
@@ -66,15 +66,21 @@ def _standing(alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _update_alerts(tables: Warehouse, new_pings: DataFrame, newly_accepted: DataFrame, rule: GhostingRule) -> None:
-    stored_pings = tables.table(LIVE_GHOSTING_PINGS).append(new_pings)
-    accepted = tables.table(LIVE_GHOSTING_ACCEPTANCES)
-    changed_weeks = upsert(accepted, newly_accepted, _earliest_acceptances, moving_key="order_id")
-    changed = accepted.read(changed_weeks).join(newly_accepted.select("order_id"), "order_id", "semi")
-
-    window_weeks = F.array(week_start(F.col("ping_ts") - F.lit(rule.window)), week_start("ping_ts"))
-    pinged = orders_near(accepted.read(distinct_dates(new_pings, F.explode(window_weeks))), new_pings, rule)
-
-    stale = checkpoint(changed.unionByName(pinged).distinct())
+    stored_pings, accepted = tables.table(LIVE_GHOSTING_PINGS), tables.table(LIVE_GHOSTING_ACCEPTANCES)
+    _, stale = in_parallel(
+        tables.spark,
+        lambda: stored_pings.append(new_pings),
+        lambda: _record_acceptances(accepted, checkpoint(newly_accepted), new_pings, rule),
+    )
     # A retry in a later batch was stored again; dropping it here spares searching the table on every append.
     verdicts = detect_ghosting(stale, pings_near(stored_pings, stale, rule).distinct(), rule).select(*ALERT_COLUMNS)
     upsert(tables.table(LIVE_GHOSTING_ALERTS), checkpoint(verdicts), _standing, moving_key="order_id")
+
+
+def _record_acceptances(accepted: Table, new: DataFrame, new_pings: DataFrame, rule: GhostingRule) -> DataFrame:
+    """Upsert the `new` acceptances, and return the orders whose verdict they or the new pings could change."""
+    changed_weeks = upsert(accepted, new, _earliest_acceptances, moving_key="order_id")
+    changed = accepted.read(changed_weeks).join(new.select("order_id"), "order_id", "semi")
+    window_weeks = F.array(week_start(F.col("ping_ts") - F.lit(rule.window)), week_start("ping_ts"))
+    pinged = orders_near(accepted.read(distinct_dates(new_pings, F.explode(window_weeks))), new_pings, rule)
+    return checkpoint(changed.unionByName(pinged).distinct())

@@ -14,7 +14,7 @@ from tiffinlake.operators.joins import look_up
 from tiffinlake.operators.pings import clean_pings
 from tiffinlake.operators.pricing import DEFAULT_SURGE_RULE, SurgeRule, hourly_demand, platform_supply, surge_signals
 from tiffinlake.operators.vendors import current_vendors
-from tiffinlake.session import checkpoint
+from tiffinlake.session import checkpoint, in_parallel
 from tiffinlake.sources.layout import LIVE_PRICING_DRIVER_HOURS, LIVE_PRICING_ORDERS, LIVE_PRICING_SIGNALS
 from tiffinlake.sources.warehouse import Warehouse
 from tiffinlake.streaming.pings import is_timely
@@ -42,7 +42,7 @@ def start_pricing_signals(
     def apply_batch(tables: Warehouse, batch: DataFrame) -> None:
         batch = settle(tables, batch.distinct())
         mentioned = first_times(batch, CORE_MILESTONES).join(orders.select("order_id", "vendor_id"), "order_id", "left")
-        new_times = checkpoint(look_up(mentioned, neighborhoods, ["vendor_id"]).drop("vendor_id"))
+        new_times = look_up(mentioned, neighborhoods, ["vendor_id"]).drop("vendor_id")
         new_presence = batch.where(F.col("hour_ts").isNotNull()).select(*presence.columns)
         _update_signals(tables, new_times, new_presence, rule)
 
@@ -58,9 +58,12 @@ def _earliest_times(stored: DataFrame, new: DataFrame) -> DataFrame:
 def _update_signals(tables: Warehouse, new_times: DataFrame, new_presence: DataFrame, rule: SurgeRule) -> None:
     # Orders whose PLACED event has not come yet wait in the partition of the null week.
     order_times, driver_hours = tables.table(LIVE_PRICING_ORDERS), tables.table(LIVE_PRICING_DRIVER_HOURS)
-    weeks = upsert(order_times, new_times, _earliest_times, moving_key="order_id")
-    weeks |= upsert(driver_hours, new_presence, lambda stored, new: stored.unionByName(new).distinct())
-    weeks.discard(None)
+    demand_weeks, supply_weeks = in_parallel(
+        tables.spark,
+        lambda: upsert(order_times, checkpoint(new_times), _earliest_times, moving_key="order_id"),
+        lambda: upsert(driver_hours, new_presence, lambda stored, new: stored.unionByName(new).distinct()),
+    )
+    weeks = (demand_weeks | supply_weeks) - {None}
 
     demand = hourly_demand(with_delivery_cycle(order_times.read(weeks)))
     signals = surge_signals(demand, platform_supply(driver_hours.read(weeks)), rule)
