@@ -135,6 +135,16 @@ def test_the_command_line_stores_a_report_and_queries_it(tiny_feeds, warehouse,
     assert "35-70" in capsys.readouterr().out
 
 
+def test_a_table_is_whole_without_the_paths_listed_as_unused(spark, warehouse, capsys):
+    for size in (1, 2, 3):
+        warehouse.for_batch(f"batch {size}").publish("t", spark.range(size))
+    cli.main(["unused", warehouse.path])
+    listed = capsys.readouterr().out.split()
+    needed = warehouse.read("t").inputFiles() + warehouse.for_batch("batch 3").read("t").inputFiles()
+    assert len(listed) == 2
+    assert not [file for file in needed for path in listed if path in file]
+
+
 def test_the_command_line_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -43,22 +43,22 @@ def pings_near(stored_pings: Table, accepted: DataFrame, rule: GhostingRule) ->
 
 
 def replace_verdicts(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The stored verdicts, with those of the judged orders replaced."""
+    """The stored verdicts, with those of the assessed orders replaced."""
     return stored.join(verdicts.select("order_id"), "order_id", "anti").unionByName(verdicts)
 
 
 def refresh_ghosting(
     warehouse: Warehouse, accepted: DataFrame, new_pings: DataFrame, rule: GhostingRule = DEFAULT_RULE
 ) -> None:
-    """Judge again the orders that are new, were accepted at another time after all, or are near `new_pings`.
+    """Reassess the orders that are new, were accepted at another time after all, or are near `new_pings`.
 
     The pings must already be merged into the ping fact. Other orders keep their stored verdicts, and only
     the ping dates and verdict weeks concerned are read and rewritten.
     """
     table = warehouse.table(DRIVER_GHOSTING)
     accepted = accepted.select(*ACCEPTANCE)
-    unjudged = accepted.join(table.read(like=accepted), ACCEPTANCE, "anti")
-    stale = checkpoint(unjudged.unionByName(orders_near(accepted, new_pings, rule)).distinct())
+    unassessed = accepted.join(table.read(like=accepted), ACCEPTANCE, "anti")
+    stale = checkpoint(unassessed.unionByName(orders_near(accepted, new_pings, rule)).distinct())
     verdicts = detect_ghosting(stale, pings_near(warehouse.table(GPS_DEDUP), stale, rule), rule)
     upsert(table, checkpoint(verdicts), replace_verdicts, moving_key="order_id")
 

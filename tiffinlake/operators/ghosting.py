@@ -45,7 +45,7 @@ def accepted_orders(orders: DataFrame, events: DataFrame, *carried: str) -> Data
     return assigned.join(first_times(events, ["ACCEPTED"]), "order_id")
 
 
-def _judge(accepted: DataFrame, pings: DataFrame, rule: GhostingRule) -> DataFrame:
+def _assess(accepted: DataFrame, pings: DataFrame, rule: GhostingRule) -> DataFrame:
     ping_count, first, last = F.col("ping_count"), F.col("first_point"), F.col("last_point")
     status = (
         F.when(ping_count == 0, "NO_GPS_AFTER_ACCEPTED")
@@ -64,35 +64,35 @@ def _judge(accepted: DataFrame, pings: DataFrame, rule: GhostingRule) -> DataFra
 
 
 def detect_ghosting(accepted: DataFrame, pings: DataFrame, rule: GhostingRule = DEFAULT_RULE) -> DataFrame:
-    """Judge each accepted order by its driver's pings in the window after acceptance.
+    """Assess each accepted order by its driver's pings in the window after acceptance.
 
     Movement is the distance from the first ping to the last, so driving in a circle is no movement.
     A driver gets the benefit of the doubt when either of those pings lacks a coordinate.
     """
-    return _judge(accepted.select("order_id", "driver_id", "accepted_ts"), pings, rule).select(*GHOSTING_COLUMNS)
+    return _assess(accepted.select("order_id", "driver_id", "accepted_ts"), pings, rule).select(*GHOSTING_COLUMNS)
 
 
 def with_unaccepted_orders(ghosting: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add the orders that have a driver but cannot be judged, because their acceptance was never logged."""
+    """Add the orders that have a driver but cannot be assessed, because their acceptance was never logged."""
     assigned = orders.where(F.col("driver_id").isNotNull()).select("order_id", "driver_id")
-    unjudged = {"ping_count": 0, "ghosting_status": "NO_ACCEPTED_EVENT"}
+    unassessed = {"ping_count": 0, "ghosting_status": "NO_ACCEPTED_EVENT"}
     movement = F.when(F.col("accepted_ts").isNotNull(), F.col("movement_meters")).otherwise(0.0)
-    judged = assigned.join(ghosting.drop("driver_id"), "order_id", "left")
-    return judged.fillna(unjudged).withColumn("movement_meters", movement)
+    assessed = assigned.join(ghosting.drop("driver_id"), "order_id", "left")
+    return assessed.fillna(unassessed).withColumn("movement_meters", movement)
 
 
 def approach_to_pickup(
     accepted: DataFrame, pings: DataFrame, pickups: DataFrame, rule: GhostingRule = DEFAULT_RULE
 ) -> DataFrame:
     """Refine ghosting: a driver who moves, but ends up no closer to the vendor's `pickup`, counts as well."""
-    judged = look_up(_judge(accepted, pings, rule), pickups, ["vendor_id"]).withColumns(
+    assessed = look_up(_assess(accepted, pings, rule), pickups, ["vendor_id"]).withColumns(
         {
             "start_distance_meters": distance_meters(F.col("first_point"), F.col("pickup")),
             "end_distance_meters": distance_meters(F.col("last_point"), F.col("pickup")),
         }
     )
     came_closer = F.when(F.col("ping_count") > 1, F.col("end_distance_meters") < F.col("start_distance_meters"))
-    return judged.select(
+    return assessed.select(
         "order_id",
         "driver_id",
         "vendor_id",

@@ -13,7 +13,7 @@ from tiffinlake.functions.time import hour_start
 
 @dataclass(frozen=True)
 class SurgeRule:
-    """When an hour is worth judging, when its service counts as degraded, and when drivers count as scarce."""
+    """When an hour is worth assessing, when its service counts as degraded, and when drivers count as scarce."""
 
     min_orders: int = 5
     late_share: float = 0.3

@@ -133,12 +133,12 @@ def first_moves(windows: DataFrame, pings: DataFrame, start: str, length: timede
 
     blocks = index.cover(spans).withColumn("origin", F.min(opening).over(same_window))
     while True:
-        judged = (
+        assessed = (
             blocks.withColumn("moved_at", moved_at)
             .withColumn("first_move_ts", F.min("moved_at").over(same_window))
             .withColumn("is_doubtful", may_hold_move & is_earlier)
         )
-        leads = checkpoint(judged.where(F.col("is_doubtful") | (F.col("moved_at") == F.col("first_move_ts"))))
+        leads = checkpoint(assessed.where(F.col("is_doubtful") | (F.col("moved_at") == F.col("first_move_ts"))))
         doubtful = leads.where("is_doubtful").select(*blocks.columns)
         if doubtful.isEmpty():
             return leads.select("window.*", "first_move_ts").distinct()

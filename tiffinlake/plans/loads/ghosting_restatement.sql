@@ -4,9 +4,9 @@ WITH trails AS (
            (SELECT coalesce(list({'lat': latitude::DOUBLE, 'lon': longitude::DOUBLE}
                                  ORDER BY ping_ts, latitude NULLS FIRST, longitude NULLS FIRST), [])
             FROM gps_dedup AS ping
-            WHERE ping.driver_id = judged.driver_id AND ingested_at < TIMESTAMPTZ '2025-03-09 00:00:00+00'
+            WHERE ping.driver_id = assessed.driver_id AND ingested_at < TIMESTAMPTZ '2025-03-09 00:00:00+00'
               AND ping_ts >= accepted_ts AND ping_ts < accepted_ts + INTERVAL 10 MINUTE) AS trail
-    FROM driver_ghosting AS judged
+    FROM driver_ghosting AS assessed
     WHERE accepted_ts < TIMESTAMPTZ '2025-03-09 00:00:00+00'
 ), earlier AS (
     SELECT order_id, len(trail) AS ping_count_before,

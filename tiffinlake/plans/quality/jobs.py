@@ -28,7 +28,7 @@ def source_quality_checks(spark: SparkSession, source: str, output: str | None =
 
 
 def order_audit_consistency(spark: SparkSession, source: str) -> DataFrame:
-    """Which timestamps of the order dump are reliable, judged by how well they agree with the status log."""
+    """Which timestamps of the order dump are reliable, going by how well they agree with the status log."""
     star = StarSchema(spark, source)
     return quality.milestone_agreement(star.orders, star.events)
 

@@ -1,7 +1,7 @@
 """Standing ghosting alerts from the live ping and status feeds.
 
 A stream-stream join would need a watermark on acceptances, which may come arbitrarily late, and could not
-take an alert back. So both feeds are stored, and each batch judges again the orders it could affect.
+take an alert back. So both feeds are stored, and each batch reassesses the orders it could affect.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tiffinlake.operators.ghosting import DEFAULT_RULE, GhostingRule, accepted_o
 from tiffinlake.operators.pings import clean_pings, with_identity
 from tiffinlake.session import checkpoint, in_parallel
 from tiffinlake.sources.layout import LIVE_GHOSTING_ACCEPTANCES, LIVE_GHOSTING_ALERTS, LIVE_GHOSTING_PINGS
-from tiffinlake.sources.warehouse import Warehouse, distinct_dates
+from tiffinlake.sources.warehouse import Table, Warehouse, distinct_dates
 from tiffinlake.streaming.pings import is_timely
 from tiffinlake.streaming.runner import settle, start_stream
 
@@ -33,10 +33,11 @@ def start_ghosting_alerts(
     every: str | None = None,
     rule: GhostingRule = DEFAULT_RULE,
 ) -> StreamingQuery:
-    """Keep one alert per order that looks ghosted on all evidence so far; the static `orders` name the drivers.
+    """Keep one alert per order that looks ghosted on all evidence so far.
 
     An alert stands from the moment the acceptance arrives, even if no ping ever does, and is withdrawn when
     pings or an earlier acceptance clear the order. It is provisional until its window has passed.
+    The static `orders` name the drivers, so acceptances of orders that it does not hold are ignored.
     """
     pings = with_identity(clean_pings(raw_pings).where(is_timely() & F.col("driver_id").isNotNull())).select(
         "driver_id",
