@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, values
+from tiffinlake.functions.geo import distance_bound_meters, distance_meters, map_place, outline
 from tiffinlake.operators import tracks
 from tiffinlake.operators.blocks import FAN_OUT, BlockIndex
 
@@ -69,6 +70,13 @@ def test_first_moves(spark, pings, starts):
     assert values(found, "driver_id", "start", "first_move_ts") == expected
 
 
+def test_no_block_is_opened_for_a_crowd_that_only_jitters(spark, monkeypatch):
+    ring = [(1, at(seconds=step / 2), 2 + 0.00021 * math.sin(step), 0.00021 * math.cos(step)) for step in range(2400)]
+    windows = frame(spark, "driver_id bigint, start timestamp", [(1, at(seconds=7 * step)) for step in range(80)])
+    monkeypatch.delattr(BlockIndex, "split")
+    assert tracks.first_moves(windows, frame(spark, PINGS, ring), "start", TEN_MINUTES, 50).isEmpty()
+
+
 def test_window_routes_from_a_second_to_centuries(spark, pings, starts):
     chance = random.Random(3)
     spans = [(*start, start[1] + timedelta(seconds=chance.choice([1, 31, 200, 900, 4000]))) for start in starts]
@@ -94,3 +102,17 @@ def test_few_blocks_cover_a_long_span_exactly(spark):
     found = values(totals, "span", "total", "blocks")
     assert [total for _, total, _ in found] == [sum(range(low, high)) for _, low, high in spans[:-1]]
     assert max(count for *_, count in found) < 6 * FAN_OUT
+
+
+def test_the_distance_bound_is_never_too_short_and_is_tight_nearby(spark):
+    chance = random.Random(5)
+    places = [(2.4, 0.0), (78.0, 179.9999), (-60.0, 30.0), (89.9999, 10.0), (95.5, -200.0), (-90.0, 0.0)]
+    pairs = [(*a, *b) for a in places for b in places]
+    pairs += [(*a, *(axis + chance.uniform(-0.0004, 0.0004) for axis in a)) for a in places[:-1] for _ in range(40)]
+    a, b = (F.expr(f"struct({end}_north AS latitude, {end}_east AS longitude)") for end in "ab")
+    rows = frame(spark, "a_north double, a_east double, b_north double, b_east double", pairs)
+    mapped = rows.select(distance_meters(a, b).alias("exact"), map_place(a).alias("a"), map_place(b).alias("b"))
+    measured = mapped.withColumn("bound", distance_bound_meters(F.col("a"), outline(F.col("b"))))
+    for exact, bound in values(measured, "exact", "bound"):
+        assert bound >= exact * (1 - 1e-9)
+        assert exact > 100 or bound <= 1.02 * exact

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_METERS = 6_371_000
 
+# An outline measures a set of points in this many directions, and overstates short distances by at most 2%.
+_OUTLINE_SIDES = 16
+
 
 def distance_meters(start: Column, end: Column) -> Column:
     """The haversine distance between two points; null when either lacks a coordinate."""
@@ -18,16 +24,26 @@ def distance_meters(start: Column, end: Column) -> Column:
     return F.when(haversine.isNotNull(), 2 * EARTH_RADIUS_METERS * F.asin(F.sqrt(clamped)))
 
 
-def distance_bound_meters(point: Column, south: Column, north: Column, west: Column, east: Column) -> Column:
-    """A distance that no position inside the box exceeds, measured from `point`.
+def map_place(point: Column) -> Column:
+    """A point as `x` and `y` on the stereographic map around the North Pole, which keeps all small shapes true."""
+    from_pole, east = F.tan(F.radians(90 - point.latitude) / 2), F.radians(point.longitude)
+    return F.struct((from_pole * F.cos(east)).alias("x"), (from_pole * F.sin(east)).alias("y"))
+
+
+def outline(place: Column) -> list[Column]:
+    """How far a `map_place` lies in each direction. The maxima over many places outline them all."""
+    x, y = place.x, place.y
+    angles = (2 * math.pi * side / _OUTLINE_SIDES for side in range(_OUTLINE_SIDES))
+    return [x * math.cos(angle) + y * math.sin(angle) for angle in angles]
+
 
-    It is the length of a path that is straight in latitude and longitude, taking a degree of longitude
-    at its widest anywhere along the way. A great circle is never longer.
-    """
-    tall = F.radians(F.greatest(north - point.latitude, point.latitude - south))
-    wide = F.radians(F.greatest(east - point.longitude, point.longitude - west))
-    widest = F.abs(F.cos(F.radians(point.latitude))) + tall
-    return EARTH_RADIUS_METERS * F.hypot(tall, wide * widest)
+def distance_bound_meters(place: Column, others_outline: Sequence[Column]) -> Column:
+    """A distance on the globe from a `map_place` that nothing inside an outline exceeds."""
+    beyond = F.greatest(*(others - own for others, own in zip(others_outline, outline(place), strict=True)))
+    on_map, from_pole = beyond / math.cos(math.pi / _OUTLINE_SIDES), F.hypot(place.x, place.y)
+    # A step on the map is longest on the globe where it comes closest to the pole.
+    half_chord = on_map / (F.hypot(1.0, from_pole) * F.hypot(1.0, F.greatest(from_pole - on_map, F.lit(0.0))))
+    return 2 * EARTH_RADIUS_METERS * F.asin(F.least(half_chord, F.lit(1.0)))
 
 
 def is_real_position(latitude: Column, longitude: Column) -> Column:

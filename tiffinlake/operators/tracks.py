@@ -16,7 +16,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tiffinlake.functions.geo import distance_bound_meters, distance_meters
+from tiffinlake.functions.geo import distance_bound_meters, distance_meters, map_place, outline
 from tiffinlake.functions.time import SECOND, elapsed, slice_start
 from tiffinlake.operators.blocks import BlockIndex
 from tiffinlake.operators.ordering import sequence_rows
@@ -93,50 +93,57 @@ def window_ends(windows: DataFrame, pings: DataFrame, start: str, length: timede
     )
 
 
-def first_moves(windows: DataFrame, pings: DataFrame, start: str, length: timedelta, meters: float) -> DataFrame:
-    """The windows with a ping more than `meters` from their first one, and the earliest such `first_move_ts`.
-
-    All pings must have both coordinates. The search starts from the blocks that make up a window, and opens
-    only those whose bounding box could hold an earlier move than the best one found. So a crowd of pings
-    costs little whether it stands still or scatters at once.
-    """
+def _numbered_slices(
+    windows: DataFrame, pings: DataFrame, start: str, length: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """The pings that lie in any window with their `number` in the slice, and each window's two spans of numbers."""
     _, head, whole = _slice_frames()
-    here, opens, number = F.col("point"), F.col("opens"), F.col("number")
+    is_ping, opens, number = F.col("point").isNotNull(), F.col("opens"), F.col("number")
     closings_ahead = F.count_if(~opens).over(whole) - F.count_if(~opens).over(head)
     counts = {
-        "number": F.count(here).over(head) - here.isNotNull().cast("int"),
-        "slice_pings": F.count(here).over(whole),
+        "number": F.count("point").over(head) - is_ping.cast("int"),
+        "slice_pings": F.count("point").over(whole),
         "open_windows": F.count_if(opens).over(head) + closings_ahead,
     }
     timeline = _sliced_timeline(windows, pings, start, length).withColumns(counts)
-    timeline = checkpoint(timeline.where(here.isNull() | (F.col("open_windows") > 0)))
-    spans = timeline.where(here.isNull()).select(
+    timeline = checkpoint(timeline.where(~is_ping | (F.col("open_windows") > 0)))
+    spans = timeline.where(~is_ping).select(
         "slice",
         "driver_id",
         "window",
         F.when(opens, number).otherwise(0).alias("low"),
         F.when(opens, F.col("slice_pings")).otherwise(number).alias("high"),
     )
-    box = {
-        "south": (here.latitude, F.min),
-        "north": (here.latitude, F.max),
-        "west": (here.longitude, F.min),
-        "east": (here.longitude, F.max),
-    }
-    index = BlockIndex(timeline.where(here.isNotNull()), ["slice", "driver_id"], {"opening": (here, F.min), **box})
+    return timeline.where(is_ping), spans
+
+
+def first_moves(windows: DataFrame, pings: DataFrame, start: str, length: timedelta, meters: float) -> DataFrame:
+    """The windows with a ping more than `meters` from their first one, and the earliest such `first_move_ts`.
+
+    All pings must have both coordinates. The search starts from the blocks that make up a window, and opens
+    only those whose outline could hold an earlier move than the best one found. So a crowd of pings
+    costs little whether it stands still or scatters at once.
+    """
+    numbered, spans = _numbered_slices(windows, pings, start, length)
+    sides = {f"side_{side}": (extent, F.max) for side, extent in enumerate(outline(F.col("place")))}
+    index = BlockIndex(
+        numbered.withColumn("place", map_place(F.col("point"))),
+        keys=["slice", "driver_id"],
+        measures={"opening": (F.col("point"), F.min), **sides},
+    )
 
     same_window = Window.partitionBy("window")
     origin, opening = F.col("origin"), F.col("opening")
     moved_at = F.when(distance_meters(origin, opening) > meters, opening.ping_ts)
-    may_hold_move = (F.col("size") > 1) & (distance_bound_meters(origin, *map(F.col, box)) >= meters)
+    reach = distance_bound_meters(F.col("origin_place"), list(map(F.col, sides)))
     is_earlier = F.coalesce(opening.ping_ts < F.col("first_move_ts"), F.lit(True))
 
     blocks = index.cover(spans).withColumn("origin", F.min(opening).over(same_window))
     while True:
         assessed = (
-            blocks.withColumn("moved_at", moved_at)
+            blocks.withColumns({"moved_at": moved_at, "origin_place": map_place(origin)})
             .withColumn("first_move_ts", F.min("moved_at").over(same_window))
-            .withColumn("is_doubtful", may_hold_move & is_earlier)
+            .withColumn("is_doubtful", (F.col("size") > 1) & is_earlier & (reach >= meters))
         )
         leads = checkpoint(assessed.where(F.col("is_doubtful") | (F.col("moved_at") == F.col("first_move_ts"))))
         doubtful = leads.where("is_doubtful").select(*blocks.columns)
