@@ -44,32 +44,34 @@ def vendor_areas(dimension: DataFrame, spellings: DataFrame) -> DataFrame:
 
 
 def _one_letter_apart(spellings: DataFrame) -> DataFrame:
-    """Links that connect all spellings differing by one inserted, deleted or replaced letter.
+    """Links between the `digest`s of spellings that differ by one inserted, deleted or replaced letter.
 
     No two spellings are compared. Dropping a letter either gives another spelling, or gives the same rest
     as dropping another spelling's letter at that place. Digits are never dropped, because 'ward7' and
-    'ward9' are different places. Rests travel as hashes, so long texts do not swell the shuffle.
+    'ward9' are different places. Only digests travel, so long texts do not swell the shuffle.
     """
-    spelling, place = F.col("spelling"), F.col("place")
+    spelling, digest, place = F.col("spelling"), F.col("digest"), F.col("place")
     rests = (
-        spellings.select(spelling, F.explode(F.sequence(F.lit(1), F.length(spelling))).alias("place"))
-        .where(F.substring(spelling, place, 1).between("a", "z"))
-        .select(spelling, place, F.md5(F.overlay(spelling, F.lit(""), place, 1)).alias("rest"))
+        # Spellings are ASCII, and bytes can be cut at a place without counting characters up to it.
+        spellings.select(digest, spelling.cast("binary"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(spelling))))
+        .where(F.substring(spelling, place, 1).between(b"a", b"z"))
+        .select(digest, place, F.md5(F.overlay(spelling, F.lit(b""), place, 1)).alias("rest"))
     )
-    shorter = spellings.select(spelling.alias("other"), F.md5(spelling).alias("rest"))
     # At most 26 spellings share a rest and a place.
-    first_alike = F.min(spelling).over(Window.partitionBy("rest", place))
-    replaced = rests.select(spelling, first_alike.alias("other")).where(spelling != F.col("other"))
-    return replaced.unionByName(rests.join(shorter, "rest").select(spelling, "other"))
+    first_alike = F.min(digest).over(Window.partitionBy("rest", place))
+    replaced = rests.select(digest, first_alike.alias("other")).where(digest != F.col("other"))
+    shortened = rests.join(spellings.select(digest.alias("rest")), "rest", "semi").select(digest, "rest")
+    return replaced.union(shortened)
 
 
 def spelling_groups(typed: DataFrame) -> DataFrame:
     """Group the near-identical values of the `neighborhood` column, each under its most used spelling."""
     spelling = F.replace(neighborhood_form(F.col("neighborhood")), F.lit(" "))
     used = typed.groupBy(spelling.alias("spelling")).agg(F.count("*").alias("uses"))
-    used = checkpoint(used.where(F.col("spelling") != ""))
-    grouped = with_components(used, "spelling", _one_letter_apart(used))
+    used = checkpoint(used.where(F.col("spelling") != "").withColumn("digest", F.md5("spelling")))
+    grouped = with_components(used, "digest", _one_letter_apart(used))
     groups = grouped.groupBy("component").agg(
         F.min(F.struct(-F.col("uses"), "spelling")).spelling.alias("group_spelling"), F.count("*").alias("group_size")
     )
-    return look_up(grouped, groups, ["component"]).drop("component")
+    return look_up(grouped, groups, ["component"]).drop("component", "digest")
