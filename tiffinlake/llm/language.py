@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffinlake.llm.corpus import constant_array, one_per_id, settle
+from tiffinlake.llm.corpus import constant_array, digest, one_per_id, settle
 from tiffinlake.llm.terms import BROADCAST_BYTES, Terms, count_terms, sum_over_terms, whitespace_words
 from tiffinlake.operators.joins import look_up
 
@@ -78,18 +78,19 @@ class LanguageModel:
     def _score_words(self, words: DataFrame) -> DataFrame:
         """Add `scores`: a known word's own, or else the mean over its longest known n-grams, or else zeros."""
         known = self.frequencies.where(F.col("size") == WORD).drop("size")
-        unseen = words.join(known, "term", "left_anti").select(F.col("term").alias("word"))
-        grams = unseen.select("word", F.inline(_grams("word", self.longest_gram)))
+        # A digest stands for the word, which may be as long as a text, in the rows of its n-grams.
+        words = settle(words.join(known, "term", "left").withColumn("word", digest("term")))
+        grams = words.where(F.col("scores").isNull()).select("word", F.inline(_grams("term", self.longest_gram)))
         means = F.array(*(F.avg(F.col("scores")[place]) for place in range(len(self.languages))))
         backed_off = (
             look_up(grams, self.frequencies.where(F.col("size") != WORD), ["size", "term"], "inner")
             .groupBy("word", "size")
-            .agg(means.alias("scores"))
-            .groupBy(F.col("word").alias("term"))
-            .agg(F.max_by("scores", "size").alias("scores"))
+            .agg(means.alias("means"))
+            .groupBy("word")
+            .agg(F.max_by("means", "size").alias("means"))
         )
-        scored = words.join(known.unionByName(backed_off), "term", "left")
-        return scored.withColumn("scores", F.coalesce("scores", F.array_repeat(F.lit(0.0), len(self.languages))))
+        scores = F.coalesce("scores", "means", F.array_repeat(F.lit(0.0), len(self.languages)))
+        return words.join(backed_off, "word", "left").withColumn("scores", scores)
 
 
 def letter_words(texts: pa.Array) -> Terms:
