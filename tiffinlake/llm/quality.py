@@ -25,13 +25,17 @@ from tiffinlake.llm.terms import count_pairs, hash_strings
 
 FEATURE_BUCKETS = 1 << 19
 
-# Before any evidence, a labeller counts as having been right on 8 of 10 votes.
-PRIOR_RIGHT, PRIOR_VOTES = 8, 10
+# The accuracies assumed before any evidence, and as how many votes that assumption counts.
+HEURISTIC_ACCURACY, RATING_ACCURACY = 0.8, 0.98
+PRIOR_VOTES = 10
 EM_STEPS = 200
 
 TRAINING_STEPS = 80
-LEARNING_RATE = 1.0
-SPARSITY = 0.02
+LEARNING_RATE = 4.0
+SPARSITY = 0.05
+
+# The forms of a word mostly share this many first letters, so what is learned of one carries over to the others.
+STEM_LETTERS = 5
 
 # How a token is reduced to its shape: "Hello," becomes "Aa,".
 SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\pM]+", "a"), (r"\p{Lu}{2,}", "AA"), (r"\p{Lu}", "A"), (r"\pN+", "0"))
@@ -71,7 +75,7 @@ class QualityModel:
         labellers: Mapping[str, Sequence[Labeller]] = LABELLERS,
         ratings: DataFrame | None = None,
         training_docs: int = 10_000,
-        training_features: int = 4_000_000,
+        training_tokens: int = 2_000_000,
     ) -> QualityModel:
         """Learn from `docs` and the `labellers` of each aspect.
 
@@ -80,10 +84,11 @@ class QualityModel:
         contradictory ratings abstain.
 
         Accuracies are estimated from the votes on all documents. Only the scorers learn from a sample, drawn by a
-        hash of the text: at most `training_docs` distinct texts with about `training_features` features at most.
+        hash of the text: at most `training_docs` distinct texts, whose distinct tokens add up to at most
+        `training_tokens`.
         """
         ballots = settle(_ballots(docs, labellers, ratings))
-        sample = _training_sample(docs, ballots, list(labellers), training_docs, training_features)
+        sample = _training_sample(docs, ballots, list(labellers), training_docs, training_tokens)
         lists = sample["buckets"]
         values = sample["values"].flatten().to_numpy()
         features = Features(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), values)
@@ -94,7 +99,8 @@ class QualityModel:
             # There are at most three to the power of the number of labellers of these patterns.
             patterns = ballots.groupBy(aspect).count().orderBy(aspect).toArrow()
             votes = patterns[aspect].combine_chunks().flatten().to_numpy().reshape(-1, len(names))
-            accuracy, prior = estimate_accuracies(votes, patterns["count"].to_numpy())
+            assumed = np.array([*[HEURISTIC_ACCURACY] * len(voters), RATING_ACCURACY])
+            accuracy, prior = estimate_accuracies(votes, patterns["count"].to_numpy(), assumed)
             votes = sample[aspect].flatten().to_numpy().reshape(-1, len(names))
             accuracies[aspect] = dict(zip(names, accuracy.tolist()))
             scorers[aspect] = train_scorer(features, posterior(votes, accuracy, prior), votes.any(axis=1))
@@ -122,13 +128,15 @@ class QualityModel:
         return docs.withColumn("score", scores).withColumns(by_aspect | verdict)
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+def estimate_accuracies(
+    votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray | float = HEURISTIC_ACCURACY
+) -> tuple[np.ndarray, float]:
     """Each labeller's accuracy and the share of good documents, from how often each row of `votes` occurred."""
-    accuracies, prior = np.full(votes.shape[1], PRIOR_RIGHT / PRIOR_VOTES), 0.5
+    accuracies, prior = np.full(votes.shape[1], assumed), 0.5
     for _ in range(EM_STEPS):
         good = posterior(votes, accuracies, prior)
         right = (counts * good) @ (votes == ACCEPT) + (counts * (1 - good)) @ (votes == REJECT)
-        accuracies = (right + PRIOR_RIGHT) / (counts @ (votes != ABSTAIN) + PRIOR_VOTES)
+        accuracies = (right + assumed * PRIOR_VOTES) / (counts @ (votes != ABSTAIN) + PRIOR_VOTES)
         prior = (counts @ good + 1) / (counts.sum() + 2)
     return accuracies, prior
 
@@ -139,19 +147,17 @@ def posterior(votes: np.ndarray, accuracies: np.ndarray, prior: float) -> np.nda
 
 
 def hashed_features(tokens: Tokens) -> Features:
-    """The root of each word's and each token shape's share of a text, and how much of the text repeats itself."""
+    """The root of each word's, stem's and token shape's share of a text, and how much of the text repeats itself."""
     shapes = tokens.distinct
     for pattern, replacement in SHAPE_RULES:
         encoded = shapes.dictionary_encode()
         shapes = pc.replace_substring_regex(encoded.dictionary, pattern, replacement).take(encoded.indices)
-    shapes = shapes.dictionary_encode()
-    shape_buckets = _buckets(shapes.dictionary, "shape")[shapes.indices.to_numpy()]
     echo_bucket, repetition_bucket = _buckets(pa.array(["echo", "repetition"]), "trait")
 
-    rows = np.concatenate([tokens.rows, tokens.rows])
     words = _buckets(tokens.words, "word")[tokens.codes]
-    forms = np.where(tokens.echoes, echo_bucket, shape_buckets[tokens.codes])
-    rows, buckets, counts = count_pairs(rows, np.concatenate([words, forms]))
+    stems = _buckets(pc.utf8_slice_codeunits(tokens.words, 0, STEM_LETTERS), "stem")[tokens.codes]
+    forms = np.where(tokens.echoes, echo_bucket, _buckets(shapes, "shape")[tokens.codes])
+    rows, buckets, counts = count_pairs(np.tile(tokens.rows, 3), np.concatenate([words, stems, forms]))
     texts = np.arange(len(tokens.lengths))
     places = np.searchsorted(rows, texts)
     return Features(
@@ -196,14 +202,14 @@ def _ballots(docs: DataFrame, labellers: Mapping[str, Sequence[Labeller]], ratin
 
 
 def _training_sample(
-    docs: DataFrame, ballots: DataFrame, aspects: list[str], max_docs: int, max_features: int
+    docs: DataFrame, ballots: DataFrame, aspects: list[str], max_docs: int, max_tokens: int
 ) -> dict[str, pa.Array]:
     """The `buckets`, `values` and votes of the texts with the lowest draws. Texts are picked as they are read."""
     # Equal texts get equal votes but for the rating, and a rated copy speaks for all.
     votes = [F.max_by(name, F.struct(F.abs(F.element_at(name, -1)), name)).alias(name) for name in aspects]
     texts = ballots.groupBy("draw").agg(F.max("distinct_tokens").alias("size"), *votes)
     lowest = texts.orderBy("draw").limit(max_docs).toArrow()
-    lowest = lowest[: np.searchsorted(np.cumsum(lowest["size"].to_numpy()), max_features, side="right")]
+    lowest = lowest[: np.searchsorted(np.cumsum(lowest["size"].to_numpy()), max_tokens, side="right")]
 
     highest_draw = lowest["draw"].to_numpy().max(initial=-1)
     chosen = docs.select(uniform("text").alias("draw"), "text").where(F.col("draw") <= float(highest_draw))
@@ -232,7 +238,9 @@ def _score(scorers: list[Scorer], tokens: Tokens) -> np.ndarray:
 
 
 def _buckets(strings: pa.Array, kind: str) -> np.ndarray:
-    return (hash_strings(pc.binary_join_element_wise(kind, strings, " ")) % FEATURE_BUCKETS).astype(np.int64)
+    encoded = strings.dictionary_encode()
+    buckets = hash_strings(pc.binary_join_element_wise(kind, encoded.dictionary, " ")) % FEATURE_BUCKETS
+    return buckets.astype(np.int64)[encoded.indices.to_numpy()]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
