@@ -7,7 +7,7 @@ import os
 import string
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise, permutations
+from itertools import chain, pairwise, permutations
 from pathlib import Path
 
 import numpy as np
@@ -15,11 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tiffinlake.llm.terms import Terms
+from tiffinlake.llm.terms import Terms, hash_strings
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 16 << 20
+CACHE_SLOTS = 1 << 22
+PRETOKENS_PER_CALL = 512
 
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -46,13 +48,8 @@ class ByteLevelTokenizer:
         beyond ASCII, a stretch may therefore hold a few of the tokenizer's pre-tokens, which it separates itself.
         """
         data, starts = _bytes_of(texts.fill_null(""))
-        neighbors = data[:-1].astype(np.uint16) << 8 | data[1:]
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        is_cut[1:-1] = _encoder(self.definition).boundaries.take(neighbors)
-        after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
-        is_cut[after_wide] = ~np.isin(data[after_wide - 2], WIDE_SPACE_BYTES)
+        is_cut = _encoder(self.definition).proven_boundaries(data)
         is_cut[starts] = True
-
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         encoded = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
         rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, starts)))
@@ -79,24 +76,55 @@ class _Encoder:
     """A worker's loaded tokenizer, with the ids of the first `CACHE_BYTES` of pre-tokens that it met."""
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs one worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        self.boundaries = _boundaries([token.content for token in self._tokenizer.get_added_tokens_decoder().values()])
+        special = {number: token.content for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._boundaries = _boundaries(list(special.values()))
+        # An ordinary token is spelled with one character per byte.
+        spellings = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
+        self._token_bytes[list(special)] = [len(content.encode()) for content in special.values()]
+
+        # Per slot of a hash table, a place in the cache. Free slots point at the empty string, which matches nothing.
+        self._places = np.zeros(CACHE_SLOTS, dtype=np.int32)
+        self._known, self._ids = pa.array([""]), pa.array([b""])
+
+    def proven_boundaries(self, data: np.ndarray) -> np.ndarray:
+        """For each position from before the first byte to after the last, whether a pre-token must end there."""
+        is_boundary = np.zeros(len(data) + 1, dtype=bool)
+        is_boundary[1:-1] = self._boundaries[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        after_wide = np.flatnonzero(is_boundary[1:] & (data >= 0x80)) + 1
+        is_boundary[after_wide] = ~np.isin(data[after_wide - 2], WIDE_SPACE_BYTES)
+        return is_boundary
 
     def ids_of(self, pretokens: pa.Array) -> pa.Array:
         """The ids of each pre-token, as bytes."""
-        places = pc.index_in(pretokens, value_set=self._known).fill_null(-1).to_numpy().copy()
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._known) + np.arange(len(missing))
-        new = pretokens.take(missing)
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in new.to_pylist())
-        new_ids = pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
-        known, ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._ids, new_ids])
-        if known.nbytes + ids.nbytes <= CACHE_BYTES:
-            self._known, self._ids = known, ids
-        return ids.take(places)
+        slots = hash_strings(pretokens) % CACHE_SLOTS
+        places = self._places[slots]
+        is_new = pc.not_equal(self._known.take(places), pretokens)
+        new, new_slots = pretokens.filter(is_new), slots[is_new.to_numpy(zero_copy_only=False)]
+        new_ids = self._merge(new)
+        if self._known.nbytes + self._ids.nbytes < CACHE_BYTES:
+            free = np.flatnonzero(self._places[new_slots] == 0)
+            self._places[new_slots[free]] = len(self._known) + np.arange(len(free))
+            self._known = pa.concat_arrays([self._known, new.take(free)])
+            self._ids = pa.concat_arrays([self._ids, new_ids.take(free)])
+        return pc.replace_with_mask(self._ids.take(places), is_new, new_ids)
+
+    def _merge(self, pretokens: pa.Array) -> pa.Array:
+        """Run BPE. Calls are costly, so pre-tokens go in end to end wherever that keeps the boundary between them."""
+        data, starts = _bytes_of(pretokens)
+        is_break = ~self.proven_boundaries(data)[starts]
+        is_break[::PRETOKENS_PER_CALL] = True
+        texts = (data[start:stop].tobytes().decode() for start, stop in pairwise(starts[is_break]))
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), starts, side="right") * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(pretokens), buffers)
 
 
 @lru_cache(maxsize=1)
