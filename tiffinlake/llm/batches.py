@@ -94,5 +94,7 @@ def _map(rows: DataFrame, rebatch: Callable, function: BatchFunction, schema: st
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, rebatch(batches)):
             yield pa.RecordBatch.from_pydict(function(batch), schema=arrow_schema)
+            # Arrow's allocator would otherwise hold on to the sum of all its peaks.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)

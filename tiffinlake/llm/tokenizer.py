@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import string
+import zlib
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, pairwise, permutations
@@ -29,17 +30,17 @@ WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 @dataclass(frozen=True)
 class ByteLevelTokenizer:
-    """The definition of a `tokenizers` tokenizer. It travels with the tasks, so executors need no file."""
+    """The compressed definition of a `tokenizers` tokenizer. It travels with each task, so executors need no file."""
 
-    definition: str
+    definition: bytes
 
     @classmethod
     def from_file(cls, path: str | None = None) -> ByteLevelTokenizer:
         """Read a tokenizer's JSON file; by default `DEFAULT_FILE` in the folder that `TOKENIZER_DIR` names."""
-        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
+        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes()
         if not _splits_like_byte_level(json.loads(definition)):
             raise ValueError(f"{path} must use the plain ByteLevel pre-tokenizer, without normalizer or prefix space.")
-        return cls(definition)
+        return cls(zlib.compress(definition))
 
     def pretokens(self, texts: pa.Array) -> Terms:
         """Cut texts into the stretches that BPE never merges across. A null text has none.
@@ -128,8 +129,8 @@ class _Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
+def _encoder(definition: bytes) -> _Encoder:
+    return _Encoder(zlib.decompress(definition).decode())
 
 
 def _splits_like_byte_level(definition: dict) -> bool:
