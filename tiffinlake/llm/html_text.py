@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.llm.batches import prepare_workers
-from tiffinlake.llm.html_tree import BLOCKS, LISTS, PARAGRAPHS, PREFORMATTED, ROW_GROUPS, TABLE_PARTS, Element, parse_html
+from tiffinlake.llm.html_tree import (
+    BLOCKS,
+    LISTS,
+    PARAGRAPHS,
+    PREFORMATTED,
+    ROW_GROUPS,
+    TABLE_PARTS,
+    Element,
+    parse_html,
+)
 
 OWN_LINE = BLOCKS | TABLE_PARTS | {"optgroup", "option", "textarea"}
 BLOCK_DISPLAYS = frozenset({"block", "flex", "flow-root", "grid", "list-item", "table", "table-row"})

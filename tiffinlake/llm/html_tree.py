@@ -27,6 +27,7 @@ CELLS = frozenset({"td", "th"})
 ROW_GROUPS = frozenset({"tbody", "tfoot", "thead"})
 TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
 TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
+FOREIGN = ("math", "svg")
 SCOPES = ("caption", "table", "td", "template", "th")
 
 # Per start tag: the open elements that it ends, and those beyond which it does not look for them.
@@ -72,7 +73,7 @@ class Element:
 
 def parse_html(html: str) -> Element:
     """The root of the tree of all that `html` shows."""
-    html = html.removeprefix("﻿").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
     builder, position = _TreeBuilder(), 0
     while markup := MARKUP.search(html, position):
         builder.text(_decode(html[position : markup.start()]))
@@ -128,7 +129,8 @@ class _TreeBuilder:
                 self._open[self._innermost(("table",))].holds_table = True
 
         element = self._create(tag, attribute_text)
-        if tag in VOID or (attribute_text.endswith("/") and (tag in ("math", "svg") or self._innermost(("math", "svg")))):
+        closes_itself = attribute_text.endswith("/") and (tag in FOREIGN or self._innermost(FOREIGN))
+        if tag in VOID or closes_itself:
             return False
         self._depths[tag].append(len(self._open))
         if tag in BLOCKS:

@@ -140,7 +140,8 @@ def one_token(tokens: Tokens) -> np.ndarray:
 def varied_insults(tokens: Tokens) -> np.ndarray:
     """One such word may be meant literally, but several different ones in a few hundred words are abuse."""
     found = tokens.among(INSULTS)
-    rows, _, _ = count_pairs(tokens.rows[found], tokens.words.dictionary_encode().indices.to_numpy()[tokens.codes[found]])
+    word_codes = tokens.words.dictionary_encode().indices.to_numpy()
+    rows, _, _ = count_pairs(tokens.rows[found], word_codes[tokens.codes[found]])
     return vote(reject=(np.bincount(rows, minlength=len(tokens.lengths)) >= 2) & (tokens.share(found) >= 0.002))
 
 

@@ -50,8 +50,9 @@ def near_duplicate_groups(
     schema = "doc_id bigint, n_shingles bigint, digest binary, signature array<int>, sketch binary"
     signed = settle(map_texts(docs, partial(_sign, shingle_words), schema))
 
-    copied = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    copies = look_up(signed.select("digest", "doc_id"), copied.where("n > 1"), ["digest"], "inner")
+    classes = signed.where("n_shingles > 0").groupBy("digest")
+    copied = classes.agg(F.min("doc_id").alias("original"), F.count("*").alias("members")).where("members > 1")
+    copies = look_up(signed.select("digest", "doc_id"), copied, ["digest"], "inner")
     copies = settle(copies.where("doc_id != original").select("doc_id", "original"))
     sets = settle(signed.where("n_shingles > 0").join(copies, "doc_id", "left_anti").drop("digest"))
 
@@ -109,7 +110,8 @@ def _remaining_tiles(connected: DataFrame, groups: DataFrame) -> DataFrame:
     )
     sided = settle(sided)
 
-    present = groups.join(sided, "doc_id").select("group", F.struct("side", "core", "compared_in").alias("own")).distinct()
+    side = F.struct("side", "core", "compared_in")
+    present = groups.join(sided, "doc_id").select("group", side.alias("own")).distinct()
     settled = (F.col("own.core") == F.col("other.core")) | (F.col("own.compared_in") == F.col("other.compared_in"))
     meetings = (
         present.join(present.withColumnRenamed("own", "other"), "group")

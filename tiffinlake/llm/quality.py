@@ -220,7 +220,7 @@ def _training_sample(
 
 def _vote(labellers: Mapping[str, Sequence[Labeller]], batch: pa.RecordBatch) -> dict:
     tokens = Tokens(batch["text"])
-    votes = {aspect: np.column_stack([vote(tokens) for vote in voters]).tolist() for aspect, voters in labellers.items()}
+    votes = {name: np.column_stack([vote(tokens) for vote in voters]).tolist() for name, voters in labellers.items()}
     distinct_tokens = np.bincount(count_pairs(tokens.rows, tokens.codes)[0], minlength=len(batch))
     return {"doc_id": batch["doc_id"], "draw": batch["draw"], "distinct_tokens": distinct_tokens, **votes}
 
