@@ -74,27 +74,47 @@ def test_what_a_driver_does_after_the_first_month_does_not_change_their_score(sp
     assert 0 <= idler[1] <= 1
 
 
-def test_the_planted_cause_of_churn_ranks_first(spark):
-    chance, drivers, pickups = random.Random(4), [], []
-    for number in range(300):
-        wait = chance.uniform(0, 20)
-        pickups += [(number, NOON, wait), (number, at(days=40), chance.uniform(0, 200))]
-        vehicle, days = chance.choice(["Bicycle", " bicycle", "car", None]), chance.randrange(1, 30)
-        work = (chance.uniform(20, 40), 15.0, 15.0, chance.uniform(100, 200), 0.0)
-        drivers.append((number, NOON.date(), vehicle, days, wait + chance.gauss(0, 3) > 10, *work))
+def churn_ranking(spark, drivers, pickups=()):
+    """The factors in order, for drivers given as (vehicle, active days, last active day, whether they quit)."""
+    chance = random.Random(5)
     work = frame(
         spark,
-        "driver_id bigint, onboarding_date date, vehicle_type string, active_days bigint, churned boolean,"
-        "offers double, accepted_offers double, payouts double, pay double, bonus double",
-        drivers,
+        "driver_id bigint, onboarding_date date, vehicle_type string, active_days bigint, last_active_day int,"
+        "churned boolean, offers double, accepted_offers double, payouts double, pay double, bonus double",
+        [
+            (number, NOON.date(), *driver, offers, offers * chance.random(), 15.0, chance.uniform(100, 200), 0.0)
+            for number, driver in enumerate(drivers)
+            for offers in [driver[1] * chance.uniform(2, 4)]
+        ],
     )
     staged = frame(spark, "driver_id bigint, created_at timestamp, wait_until_ready_minutes double", pickups)
-    ranking = churn.churn_factors(work, staged).orderBy("effect_rank").collect()
+    return churn.churn_factors(work, staged).orderBy("effect_rank").collect()
+
+
+def test_the_planted_cause_of_churn_ranks_first_although_leavers_also_stop_early(spark):
+    chance, drivers, pickups = random.Random(4), [], []
+    for number in range(300):
+        wait = chance.uniform(0, 20)
+        pickups += [(number, NOON, wait), (number, at(days=40), chance.uniform(0, 200))]
+        quits = wait + chance.gauss(0, 3) > 10
+        last_day = chance.randrange(4, 12) if quits else 29
+        days = 1 + sum(chance.random() < 0.6 for _ in range(last_day))
+        drivers.append((chance.choice(["Bicycle", " bicycle", "car", None]), days, last_day, quits))
+    ranking = churn_ranking(spark, drivers, pickups)
     assert ranking[0].factor == "minutes_waited_per_pickup"
     assert ranking[0].odds_ratio > 2 and ranking[0].avg_churned > ranking[0].avg_retained
     assert {row.factor for row in ranking if row.factor_group == "vehicle"} == {"bicycle", "car", "unknown"}
 
 
+def test_a_cause_in_the_rarest_of_ten_vehicles_ranks_first_and_idle_drivers_have_their_own_row(spark):
+    common = [(f"vehicle {number % 9}", 15, 29, number % 5 == 0) for number in range(360)]
+    ranking = churn_ranking(spark, common + [("handcart", 15, 29, True)] * 20 + [("car", 0, None, True)] * 8)
+    assert (ranking[0].factor, ranking[0].avg_churned, ranking[0].avg_retained) == ("handcart", 20 / 92, 0)
+    assert sum(row.factor_group == "vehicle" for row in ranking) == 10
+    assert tuple(ranking[-1]) == (17, "workload", "never_worked", None, 0.08, 0, 388)
+    assert [row.measured_drivers for row in churn_ranking(spark, [])] == [0] * 7
+
+
 def test_churn_factors_cover_pay_waiting_workload_and_vehicle(spark, sample_feeds):
     ranking = jobs.driver_churn_factors(spark, sample_feeds).collect()
     assert {row.factor_group for row in ranking} == {"pay", "waiting", "workload", "vehicle"}
@@ -127,6 +147,14 @@ def test_the_forecast_ignores_its_own_week_and_damps_a_promotion(spark):
         assert predicted == pytest.approx(2 if (area, hour.hour) == (1, 12) else 0, rel=0.3)
 
 
+def test_an_order_of_any_age_moves_the_forecast_but_less_than_a_recent_one(spark):
+    rows = [{"dropoff_geo_area_id": area, "created_at": at(weeks=-age)} for area, age in [(1, 1), (2, 13)]]
+    areas = feed(spark, "geo_areas", [{"geo_area_id": 1}, {"geo_area_id": 2}])
+    forecast = demand.forecast_week(feed(spark, "app_orders", rows), areas, datetime(2025, 1, 6, tzinfo=UTC))
+    recent, old = values(forecast.where("predicted_orders > 0"), "predicted_orders", by="geo_area_id")
+    assert old == pytest.approx(recent / 16)
+
+
 def test_fee_increases_grow_with_the_shortage_up_to_the_cap(spark):
     hours = [(1, 10, 9, "NORMAL"), (1, 4, 0, "LOW_VOLUME"), (1, 10, 5, "DRIVER_SCARCITY")]
     hours += [(1, 20, 5, "DRIVER_SCARCITY"), (1, 10, 0, "NO_SUPPLY"), (2, 10, 0, "NO_SUPPLY")]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +31,9 @@ _PREDICTORS = {
     "pay_per_payout": "coalesce(try_divide(pay + bonus, payouts), 0)",
 }
 
-# Vehicles beyond the most common few are too rare to measure and count as 'other'.
-_VEHICLES_COMPARED = 8
+FactorName = tuple[str, str]
+_FACTOR_NAME = ["factor_group", "factor"]
+_NEVER_WORKED = ("workload", "never_worked")
 
 
 def _first_month_sums(drivers: DataFrame, rows: DataFrame, dated_by: str, **values: Column) -> DataFrame:
@@ -85,59 +88,82 @@ def predict_churn(model: PipelineModel, work: DataFrame) -> DataFrame:
     return model.transform(work).select(*work.columns, probability.alias("churn_probability"))
 
 
-def _common_vehicles(drivers: DataFrame) -> Sequence[str]:
-    ranked = drivers.groupBy("vehicle").count().orderBy(F.desc("count"), "vehicle")
-    return [row.vehicle for row in ranked.take(_VEHICLES_COMPARED)]
-
-
 def churn_factors(work: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """Rank first-month conditions by how strongly they go with quitting, each with the others held fixed.
 
-    One logistic regression is fitted on all factors, standardized so that their weights compare.
+    One logistic regression is fitted on all factors and all vehicles, standardized so that their weights compare.
     `odds_ratio` is the change in the odds of quitting per standard deviation of a factor; above 1, more of
-    it means more quitting. Drivers who never worked met none of the conditions and are left out. An unknown
-    value counts as average. These are associations, not proven causes.
+    it means more quitting. An unknown value counts as average. These are associations, not proven causes.
+
+    Workload is measured up to a driver's last day of work, since fewer days in all would be the quitting itself.
+    Drivers who never worked met none of the conditions. Their share has a last row of its own, without odds.
     """
-    wait = F.col("wait_until_ready_minutes")
-    drivers = _first_month_sums(work, staged_orders, "created_at", waits=wait.isNotNull(), minutes_waited=wait)
-    drivers = checkpoint(
-        drivers.where(F.col("active_days") > 0).withColumn(
-            "vehicle", F.coalesce(F.lower(trim_to_null("vehicle_type")), F.lit("unknown"))
-        )
-    )
+    wait, has_worked = F.col("wait_until_ready_minutes"), F.col("active_days") > 0
+    everyone = _first_month_sums(work, staged_orders, "created_at", waits=wait.isNotNull(), minutes_waited=wait)
+    vehicle = F.coalesce(F.lower(trim_to_null("vehicle_type")), F.lit("unknown"))
+    everyone = checkpoint(everyone.withColumn("vehicle", vehicle))
+    drivers = everyone.where(has_worked)
     factors = {
         ("pay", "pay_per_order"): ratio("pay", "payouts"),
         ("pay", "surge_bonus_per_order"): ratio("bonus", "payouts"),
         ("waiting", "minutes_waited_per_pickup"): ratio("minutes_waited", "waits"),
-        ("workload", "active_days"): F.col("active_days"),
+        ("workload", "share_of_days_worked"): ratio(F.col("active_days") - 1, "last_active_day"),
         ("workload", "offers_per_active_day"): ratio("offers", "active_days"),
         ("workload", "share_of_offers_accepted"): ratio("accepted_offers", "offers"),
-        **{("vehicle", vehicle): F.col("vehicle") == vehicle for vehicle in _common_vehicles(drivers)},
     }
-    values = [value.cast("double") for value in factors.values()]
-
-    def summary(group: str, factor: str, value: Column, weight: float, rank: int) -> Column:
-        return F.struct(
-            F.lit(rank).alias("effect_rank"),
-            F.lit(group).alias("factor_group"),
-            F.lit(factor).alias("factor"),
-            F.exp(F.lit(weight)).alias("odds_ratio"),
+    weights = _standardized_weights(drivers, factors)
+    ranked = sorted(weights, key=lambda name: -abs(weights[name]))
+    ranking = {
+        "effect_rank": pa.array(range(1, len(ranked) + 2), pa.int32()),
+        **dict(zip(_FACTOR_NAME, zip(*ranked, _NEVER_WORKED))),
+        "odds_ratio": [*(math.exp(weights[name]) for name in ranked), None],
+    }
+    summaries = _summaries(drivers, factors).union(_summaries(everyone, {_NEVER_WORKED: (~has_worked).cast("double")}))
+    summaries = summaries.union(_vehicle_summaries(drivers))
+    ranked_summaries = work.sparkSession.createDataFrame(pa.table(ranking)).join(summaries, _FACTOR_NAME)
+    return ranked_summaries.select(*ranking, *summaries.columns[2:])
+
+
+def _summaries(drivers: DataFrame, factors: Mapping[FactorName, Column]) -> DataFrame:
+    """Each factor's mean among leavers and among stayers."""
+    summaries = [
+        F.struct(
+            *(F.lit(part).alias(column) for column, part in zip(_FACTOR_NAME, name)),
             F.avg(F.when(F.col("churned"), value)).alias("avg_churned"),
             F.avg(F.when(~F.col("churned"), value)).alias("avg_retained"),
             F.count(value).alias("measured_drivers"),
         )
-
-    ranked = sorted(zip(factors, values, _standardized_weights(drivers, values)), key=lambda entry: -abs(entry[2]))
-    summaries = [summary(*name, value, weight, rank) for rank, (name, value, weight) in enumerate(ranked, start=1)]
+        for name, value in factors.items()
+    ]
     return drivers.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def _standardized_weights(drivers: DataFrame, values: Sequence[Column]) -> list[float]:
-    """The weight of each value in a logistic regression of `churned`; all 0 unless both outcomes occur."""
-    moments = [F.struct(F.avg(value).alias("mean"), F.stddev_pop(value).alias("spread")) for value in values]
+def _vehicle_summaries(drivers: DataFrame) -> DataFrame:
+    """The same for every vehicle, where the mean is its share of the drivers."""
+    counts = [F.count_if("churned").alias("leavers"), F.count_if(~F.col("churned")).alias("stayers")]
+    leavers, stayers = drivers.agg(*counts).first()
+    shares = [ratio("leavers", F.lit(leavers)), ratio("stayers", F.lit(stayers))]
+    vehicles = drivers.groupBy("vehicle").agg(*counts)
+    return vehicles.select(F.lit("vehicle"), "vehicle", *shares, F.lit(leavers + stayers))
+
+
+def _standardized_weights(drivers: DataFrame, factors: Mapping[FactorName, Column]) -> dict[FactorName, float]:
+    """The weight of each factor and vehicle in a logistic regression of `churned`; all 0 unless both outcomes occur."""
+    moments = [F.struct(F.avg(value).alias("mean"), F.stddev_pop(value).alias("spread")) for value in factors.values()]
     outcomes, *scales = drivers.agg(F.count_distinct("churned"), *moments).first()
+    indexer = StringIndexer(inputCol="vehicle", outputCol="vehicle_number", handleInvalid="keep").fit(drivers)
+    names = [*factors, *(("vehicle", vehicle) for vehicle in indexer.labels)]
     if outcomes < 2:
-        return [0.0] * len(values)
-    scores = [or_zero(ratio(value - F.lit(mean), F.lit(spread))) for value, (mean, spread) in zip(values, scales)]
-    scored = _labelled(drivers).select("label", array_to_vector(F.array(*scores)).alias("features"))
-    return LogisticRegression(regParam=_PENALTY, standardization=False).fit(scored).coefficients.toArray().tolist()
+        return dict.fromkeys(names, 0.0)
+
+    scaled = zip(factors.values(), scales)
+    scores = [or_zero(ratio(value - F.lit(mean), F.lit(spread))) for value, (mean, spread) in scaled]
+    stages = [
+        indexer,
+        OneHotEncoder(inputCol="vehicle_number", outputCol="vehicle_flags"),
+        StandardScaler(inputCol="vehicle_flags", outputCol="vehicle_scores"),
+        VectorAssembler(inputCols=["scores", "vehicle_scores"], outputCol="features"),
+        LogisticRegression(regParam=_PENALTY, standardization=False),
+    ]
+    fitted = Pipeline(stages=stages).fit(_labelled(drivers).withColumn("scores", array_to_vector(F.array(*scores))))
+    return dict(zip(names, fitted.stages[-1].coefficients.toArray().tolist(), strict=True))

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffinlake.functions.measures import or_zero
+from tiffinlake.functions.measures import or_zero, ratio
 from tiffinlake.functions.time import HOUR, elapsed, hour_start
 from tiffinlake.session import checkpoint
 
@@ -17,34 +17,38 @@ WEEK = timedelta(weeks=1)
 _PROMOTION_FACTOR = 3
 
 
-def hourly_orders(orders: DataFrame, areas: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The number of `orders` per known drop-off area and hour, from `start` to before `end`."""
+def hourly_orders(orders: DataFrame, areas: DataFrame) -> DataFrame:
+    """The number of `orders` per known drop-off area and hour."""
     return (
-        orders.where((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
-        .groupBy(F.col("dropoff_geo_area_id").alias("geo_area_id"), hour_start("created_at").alias("hour_ts"))
+        orders.groupBy(F.col("dropoff_geo_area_id").alias("geo_area_id"), hour_start("created_at").alias("hour_ts"))
         .agg(F.count("*").alias("orders"))
         .join(areas, "geo_area_id", "semi")
     )
 
 
-def forecast_week(orders: DataFrame, areas: DataFrame, start: datetime, history: timedelta = 8 * WEEK) -> DataFrame:
+def forecast_week(orders: DataFrame, areas: DataFrame, start: datetime, half_life: timedelta = 3 * WEEK) -> DataFrame:
     """`predicted_orders` for every area and each of the 168 hours from `start`, using only earlier orders.
 
     A single area-hour has too few orders to learn from. So the forecast is the platform's weekly volume
-    times three shares, each learned from all of `history`: the area's, the weekday's and the hour of day's.
+    times three shares: the area's, the weekday's and the hour of day's. All are learned from all history. Volume
+    and areas drift, so for those a week counts half as much as the one `half_life` later.
     """
     factors = {"geo_area_id": F.col("geo_area_id"), "weekday": F.weekday("hour_ts"), "hour": F.hour("hour_ts")}
-    past = hourly_orders(orders, areas, start - history, start).withColumns(factors)
-    past = checkpoint(_without_promotions(past))
-    total = past.select(F.sum("orders")).scalar()
-    weeks_seen = past.select(F.greatest(elapsed(F.min("hour_ts"), F.lit(start), WEEK), F.lit(1.0))).scalar()
+    decay, age = 0.5 ** (WEEK / half_life), elapsed("hour_ts", F.lit(start), WEEK)
+    past = hourly_orders(orders.where(F.col("created_at") < F.lit(start)), areas).withColumns(factors)
+    past = checkpoint(_without_promotions(past).withColumn("recent", F.col("orders") * decay ** (F.ceil(age) - 1)))
+    totals = {measure: past.select(F.sum(measure)).scalar() for measure in ("orders", "recent")}
+    # The weights of the whole weeks of history, and that of the oldest week for the part of it that was seen.
+    weeks = F.greatest(F.max(age), F.lit(1.0))
+    oldest_weight = decay ** F.floor(weeks)
+    weeks_seen = past.select((1 - oldest_weight) / (1 - decay) + weeks % 1 * oldest_weight).scalar()
 
     hours = F.sequence(F.lit(start), F.lit(start + WEEK - HOUR), F.lit(HOUR))
     forecast = areas.select("geo_area_id", F.explode(hours).alias("hour_ts")).withColumns(factors)
-    prediction = total / weeks_seen
-    for factor in factors:
-        forecast = forecast.join(past.groupBy(factor).agg(F.sum("orders").alias(f"by_{factor}")), factor, "left")
-        prediction *= F.col(f"by_{factor}") / total
+    prediction = totals["recent"] / weeks_seen
+    for factor, measure in {"geo_area_id": "recent", "weekday": "orders", "hour": "orders"}.items():
+        forecast = forecast.join(past.groupBy(factor).agg(F.sum(measure).alias(f"by_{factor}")), factor, "left")
+        prediction *= ratio(f"by_{factor}", totals[measure])
     return forecast.select("geo_area_id", "hour_ts", or_zero(prediction).alias("predicted_orders"))
 
 

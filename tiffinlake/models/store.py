@@ -29,6 +29,11 @@ def save_model(warehouse: Warehouse, name: str, model: Model) -> None:
     folder.move(draft, f"{int(versions[-1]) + 1 if versions else 1:08d}")
 
 
+def has_model(warehouse: Warehouse, name: str) -> bool:
+    """Whether any version of `name` is stored."""
+    return bool(_versions(warehouse, name)[1])
+
+
 def newest_model(warehouse: Warehouse, name: str) -> str:
     """The folder to load the newest stored version of `name` from."""
     folder, versions = _versions(warehouse, name)
