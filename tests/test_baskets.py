@@ -85,6 +85,28 @@ def test_field_history_reaches_any_depth(spark):
     assert values(history.where("json_type = 'number'"), "json_path") == ["$" + ".k" * 150]
 
 
+def test_field_history_goes_deeper_than_the_parser_and_still_tells_invalid_documents(spark):
+    def nested(innermost, ending="}"):
+        return '{"a": ' + "[" * 12_000 + innermost + "]" * 12_000 + ending
+
+    broken = ["1 2", "1,", "01", "NaN", '{"b" 1}', "{1: 1}", '{"b": 1,}', '"open', "{]"]
+    documents = [nested('{"b\\u0041": null, "c": {}}, -1.5e+3, "]", true'), nested("", ""), nested("", "} x")]
+    history = baskets.field_history(orders_with(spark, documents + list(map(nested, broken))))
+    shortened = history.selectExpr("replace(json_path, '[]') AS path", "json_type", "order_count")
+    found = shortened.groupBy("path", "json_type").sum()
+    assert values(found, *found.columns) == [
+        ("$", "object", 1),
+        ("$", "unreadable", 11),
+        ("$.a", "array", 12_000),
+        ("$.a", "boolean", 1),
+        ("$.a", "number", 1),
+        ("$.a", "object", 1),
+        ("$.a", "string", 1),
+        ("$.a.bA", "null", 1),
+        ("$.a.c", "object", 1),
+    ]
+
+
 def test_field_history_survives_half_a_surrogate_pair_and_a_huge_number(spark):
     history = baskets.field_history(orders_with(spark, ['{"\\ud800": ' + "9" * 5000 + "}"]))
     assert values(history, "json_path", "json_type") == [("$", "object"), ("$.?", "number")]

@@ -32,6 +32,7 @@ def test_times_are_read_in_every_allowed_shape_and_no_other(spark):
 
 def test_bad_numbers_become_null_and_the_ping_stays(spark):
     levels = {" 64 ": "64", "1.00005": "1.0001", "-1.00005": "-1.0001", "5e-1": "0.5", "1e-99999999": None}
+    levels |= {"1e-0001": "0.1", "-1234e-2": "-12.34"}
     levels |= dict.fromkeys(["", " ", "NaN", "Infinity", "64%", "1000", None])
     cleaned = clean(spark, [ping(NOON, battery_level=text) for text in levels])
     expected = [number and Decimal(number) for number in levels.values()]

@@ -68,3 +68,11 @@ def test_hotspots_join_at_corners_and_cells_round_down(spark):
     found = zones.hotspots(ping_fact(spark, raw))
     expected = [(-1, 0, 3, 36, 2), (3, 0, 1, 12, 2), (5000, 180000, 1, 12, 2), (5001, -180000, 1, 12, 2)]
     assert values(found, *found.columns) == expected
+
+
+@pytest.mark.parametrize("place", [(2, 2), (5.5, -0.25), (-33, 151), (0, 1)])
+def test_a_ping_midway_between_two_centres_goes_to_the_lowest_id_either_way_round(spark, place):
+    fact = ping_fact(spark, [ping(NOON, *place)])
+    east, west = (float(place[0]), place[1] + 1.0), (float(place[0]), place[1] - 1.0)
+    for centres in ({1: east, 2: west}, {1: west, 2: east}):
+        assert values(zones.area_supply(fact, centres), "geo_area_id") == [1]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,28 @@ def distance_meters(start: Column, end: Column) -> Column:
     return F.when(haversine.isNotNull(), 2 * EARTH_RADIUS_METERS * F.asin(F.sqrt(clamped)))
 
 
+def in_space(point: Column) -> list[Column]:
+    """A point's three coordinates on the sphere of radius 1."""
+    north, east = F.radians(point.latitude), F.radians(point.longitude)
+    return [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
+
+
+def cell_of(point: Column, meters: float) -> Column:
+    """A key for joining on nearness: the point's cube in a grid through space, which has no poles or date line."""
+    return F.xxhash64(*(F.floor(axis) for axis in _in_cells(point, meters)))
+
+
+def cells_within(point: Column, meters: float) -> Column:
+    """The eight values of `cell_of` that points up to `meters` away can have."""
+    lows = [F.floor(axis - 0.5) for axis in _in_cells(point, meters)]
+    return F.array(*(F.xxhash64(*corner) for corner in product(*((low, low + 1) for low in lows))))
+
+
+def _in_cells(point: Column, meters: float) -> list[Column]:
+    # The extra metre leaves room for rounding.
+    return [axis * (EARTH_RADIUS_METERS / (2 * meters + 1)) for axis in in_space(point)]
+
+
 def map_place(point: Column) -> Column:
     """A point as `x` and `y` on the stereographic map around the North Pole, which keeps all small shapes true."""
     from_pole, east = F.tan(F.radians(90 - point.latitude) / 2), F.radians(point.longitude)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,6 +15,7 @@ def json_object(text: Column) -> Column:
 
     Spark stops parsing after the first value and would accept `{} junk`. So the text is parsed as the
     first element of an array, which counts only if the text's own checksum turns up as the second.
+    Spark's parser takes a document nested about 1,000 deep or more for invalid.
     """
     checksum = F.xxhash64(text).cast("string")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
@@ -38,23 +40,53 @@ def json_fields(text: Column) -> Column:
     field_type = pa.struct({"json_path": pa.string(), "json_type": pa.string()})
 
     # These are nested so that they travel with the task, and executors need not have the library installed.
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON.")
+    def refuse(token: str) -> None:
+        raise ValueError(f"{token} cannot stand there in JSON.")
 
-    def fields_of(document: str | None) -> list[tuple[bytes, str]] | None:
-        try:
-            root = json.loads(document or "", parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return None
-        if not isinstance(root, dict):
-            return None
-        nodes = [("$", root)]
+    def walk_parsed(document: str) -> set[tuple[str, type]]:
+        nodes = [("$", json.loads(document, parse_int=float, parse_constant=refuse))]
         for path, value in nodes:
             if isinstance(value, dict):
                 nodes += [(f"{path}.{key}", member) for key, member in value.items()]
             elif isinstance(value, list):
                 nodes += [(f"{path}[]", element) for element in value]
-        return list({(path.encode(errors="replace"), type_names[type(value)]) for path, value in nodes})
+        return {(path, type(value)) for path, value in nodes}
+
+    def walk_text(document: str) -> set[tuple[str, type]]:
+        """The same without recursion, for a document nested more deeply than the parser goes."""
+        scalars, kinds = json.JSONDecoder(parse_int=float, parse_constant=refuse), {"{": dict, "[": list}
+        tokens = iter(re.findall(r'"(?:[^"\\]++|\\.)*+"|[\w.+-]+|[^ \t\n\r]', document))
+        fields, enclosing, path, token = set(), [], "$", next(tokens)
+        while True:
+            kind = kinds.get(token) or type(scalars.decode(token))
+            fields.add((path, kind))
+            if is_first := token in kinds:
+                enclosing.append((path, "}" if kind is dict else "]"))
+            token = next(tokens, "")
+            while enclosing and token == enclosing[-1][1]:
+                enclosing.pop()
+                is_first, token = False, next(tokens, "")
+            if not enclosing:
+                return refuse(token) if token else fields
+            if not is_first:
+                token = next(tokens, "") if token == "," else refuse(token)
+            parent, closer = enclosing[-1]
+            path = f"{parent}[]"
+            if closer == "}":
+                is_member = token.startswith('"') and next(tokens, "") == ":"
+                path, token = f"{parent}.{scalars.decode(token) if is_member else refuse(token)}", next(tokens, "")
+
+    def fields_of(document: str | None) -> list[tuple[bytes, str]] | None:
+        try:
+            try:
+                fields = walk_parsed(document or "")
+            except RecursionError:
+                fields = walk_text(document)
+        except ValueError:
+            return None
+        if ("$", dict) not in fields:
+            return None
+        return list({(path.encode(errors="replace"), type_names[kind]) for path, kind in fields})
 
     @F.arrow_udf("array<struct<json_path: string, json_type: string>>")
     def fields_of_batch(documents: pa.Array) -> pa.Array:

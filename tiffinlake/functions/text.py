@@ -31,7 +31,7 @@ def read_decimal(text: Column, data_type: str) -> Column:
     """A number rounded half away from zero to `data_type`; null when it does not fit."""
     # The cast is strict enough by itself, and twice as fast without a pattern before it. It is spared blanks,
     # on which it fails slowly, and absurd exponents, on which it would compute for minutes.
-    is_absurd = (text.contains("e-") | text.contains("E-")) & text.rlike(r"-\d{4}")
+    is_absurd = (text.contains("e-") | text.contains("E-")) & text.rlike(r"[eE]-0*[1-9]\d{3}")
     return F.when((text != "") & ~is_absurd, text.try_cast(data_type))
 
 

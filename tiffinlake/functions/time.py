@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -14,7 +15,7 @@ HOUR = timedelta(hours=1)
 
 def micros(duration: timedelta) -> int:
     """The length of a duration in whole microseconds."""
-    return duration // timedelta(microseconds=1)
+    return duration // MICROSECOND
 
 
 def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffinlake.functions.geo import distance_meters, in_space
 from tiffinlake.functions.time import hour_start
 from tiffinlake.operators.components import with_components
 from tiffinlake.operators.joins import look_up
@@ -24,6 +25,9 @@ MAX_AREAS = 100_000
 # One generated expression compares this many centres. More centres take more passes over the points.
 CENTRES_PER_PASS = 64
 
+# Squared distances through the unit sphere that differ by less than this may be equal but for rounding.
+_ROUNDING = 1e-13
+
 _ZONE_SCHEMA = pa.schema(
     {"geo_area_id": "int64", "centre_latitude": "double", "centre_longitude": "double", "ping_count": "int64"}
 )
@@ -45,44 +49,67 @@ def zone_centres(learned: DataFrame) -> dict[int, tuple[float, float]]:
     return area_centres(learned.withColumnsRenamed({"centre_latitude": "latitude", "centre_longitude": "longitude"}))
 
 
-def with_nearest_centre(points: DataFrame, axes: Sequence[str], centres: Centres) -> DataFrame:
+def _shortest(areas: Sequence[int]) -> Column:
+    """The least of the `distances` to `areas`, and its area."""
+    shortest = F.array_min("distances")
+    winner = F.element_at(F.lit(areas), F.array_position("distances", shortest).cast("int"))
+    return F.struct(shortest.alias("distance"), winner.cast("bigint").alias("area"))
+
+
+def with_nearest_centre(
+    points: DataFrame, axes: Sequence[str], centres: Centres, best_of: Callable[[Sequence[int]], Column] = _shortest
+) -> DataFrame:
     """Add the `geo_area_id` of the centre nearest in a straight line along `axes`; ties go to the lowest id."""
 
     def squared_distance(area: int) -> str:
         return " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(axes, centres[area]))
 
     areas = sorted(centres)
-    shortest = F.array_min("distances")
     placed = points.withColumn("nearest", F.lit(None).cast("struct<distance: double, area: bigint>"))
     for offset in range(0, len(areas), CENTRES_PER_PASS):
         compared = areas[offset : offset + CENTRES_PER_PASS]
-        winner = F.element_at(F.lit(compared), F.array_position("distances", shortest).cast("int"))
-        best_of_pass = F.struct(shortest.alias("distance"), winner.cast("bigint").alias("area"))
         placed = (
             (checkpoint(placed) if offset else placed)
             .withColumn("distances", F.expr(f"array({', '.join(map(squared_distance, compared))})"))
-            .select(*points.columns, F.least("nearest", best_of_pass).alias("nearest"))
+            .select(*points.columns, F.least("nearest", best_of(compared)).alias("nearest"))
         )
     return placed.select(*points.columns, F.col("nearest.area").alias("geo_area_id"))
 
 
-def _with_nearest_on_globe(pings: DataFrame, centres: Centres) -> DataFrame:
-    """The nearest centre along the globe is also the nearest straight through it, which is far cheaper to find."""
+def with_nearest_on_globe(pings: DataFrame, centres: Centres) -> DataFrame:
+    """Add the `geo_area_id` of the centre nearest along the globe; ties go to the lowest id.
 
-    def in_space(latitude: float, longitude: float) -> tuple[float, float, float]:
+    That centre is also the nearest straight through the globe, which is far cheaper to find. But rounding would
+    settle its ties, so all centres within rounding of the nearest are compared by the true distance.
+    """
+    here = F.struct(*(F.col(axis).cast("double").alias(axis) for axis in ("latitude", "longitude")))
+
+    def centre_in_space(latitude: float, longitude: float) -> tuple[float, float, float]:
         north, east = math.radians(latitude), math.radians(longitude)
         return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
 
-    north, east = F.radians("latitude"), F.radians("longitude")
-    axes = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
-    centres_in_space = {area: in_space(*centre) for area, centre in centres.items()}
-    return with_nearest_centre(pings.withColumns(axes), list(axes), centres_in_space)
+    def best_of(areas: Sequence[int]) -> Column:
+        listed = ", ".join(f"struct({area}L, {centres[area][0]!r}D, {centres[area][1]!r}D)" for area in areas)
+        listed = F.expr(f"array({listed})").cast("array<struct<area: bigint, latitude: double, longitude: double>>")
+
+        def within(limit: Column) -> Column:
+            return F.filter(listed, lambda _, place: F.col("distances")[place] <= limit)
+
+        def measured(centre: Column) -> Column:
+            return F.struct(distance_meters(here, centre).alias("distance"), centre.area.alias("area"))
+
+        closest = F.flatten(F.transform(F.array(F.array_min("distances") + _ROUNDING), within))
+        return F.array_min(F.transform(closest, measured))
+
+    axes = dict(zip("xyz", in_space(here)))
+    centres_in_space = {area: centre_in_space(*centre) for area, centre in centres.items()}
+    return with_nearest_centre(pings.withColumns(axes), list(axes), centres_in_space, best_of)
 
 
 def area_supply(pings: DataFrame, centres: Centres) -> DataFrame:
     """Active drivers per hour and area. In each hour a driver counts once, where most of their pings are."""
     located = located_pings(pings).select(hour_start("ping_ts").alias("hour_ts"), "driver_id", "latitude", "longitude")
-    placed = _with_nearest_on_globe(located, centres)
+    placed = with_nearest_on_globe(located, centres)
     return (
         placed.groupBy("hour_ts", "driver_id", "geo_area_id")
         .count()
