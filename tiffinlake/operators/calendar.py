@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,14 @@ SECONDS_PER_DAY = 86_400
 # The four six-hour parts of a day, from midnight.
 PARTS_OF_DAY = ["NIGHT", "MORNING", "AFTERNOON", "EVENING"]
 
+# Per fact: the time or date by which it is keyed, and the prefix of its keys.
+CALENDAR_KEYED = {
+    "order_events_audit": ("status_ts", "status"),
+    "driver_assignment_facts": ("assigned_ts", "assigned"),
+    "gps_dedup": ("ping_ts", "ping"),
+    "settlement_facts": ("settlement_date", "settlement"),
+}
+
 
 def calendar_days(facts: DataFrame, instant: str) -> DataFrame:
     """One row per date from the earliest to the latest `instant`, with ISO weekday and week."""
@@ -43,8 +54,34 @@ def seconds_of_day(spark: SparkSession) -> DataFrame:
 
 
 def with_calendar_keys(facts: DataFrame, instant: str, prefix: str) -> DataFrame:
-    """Key any fact to both dimensions by one of its timestamps, as `<prefix>_date_id` and `<prefix>_time_id`."""
-    return facts.withColumns({f"{prefix}_date_id": date_key(instant), f"{prefix}_time_id": time_key(instant)})
+    """Key any fact by a timestamp, as `<prefix>_date_id` and `<prefix>_time_id`. A date gives only the first."""
+    keyed = facts.withColumn(f"{prefix}_date_id", date_key(instant))
+    return keyed if dict(facts.dtypes)[instant] == "date" else keyed.withColumn(f"{prefix}_time_id", time_key(instant))
+
+
+def keyed_fact(name: str, facts: DataFrame) -> DataFrame:
+    """One of the facts of `CALENDAR_KEYED`, with all its rows and columns and its keys."""
+    return with_calendar_keys(facts, *CALENDAR_KEYED[name])
+
+
+def calendar_coverage(keyed: Mapping[str, DataFrame], days: DataFrame, seconds: DataFrame) -> DataFrame:
+    """The rows of each keyed fact per date and part of day, and whether the calendar `days` has that date."""
+
+    def keys_of(name: str) -> DataFrame:
+        prefix = CALENDAR_KEYED[name][1]
+        present = [key for key in ("date_id", "time_id") if f"{prefix}_{key}" in keyed[name].columns]
+        keys = [F.col(f"{prefix}_{key}").alias(key) for key in present]
+        return keyed[name].select(F.lit(name).alias("fact_name"), *keys)
+
+    keys = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), map(keys_of, keyed))
+    parts = with_time_of_day(keys.withColumnRenamed("time_id", "time_key"), seconds, "time_key")
+    counts = parts.groupBy("fact_name", "date_id", "part_of_day").agg(
+        F.count("*").alias("fact_rows"),
+        F.min("time_key").alias("first_time_id"),
+        F.max("time_key").alias("last_time_id"),
+    )
+    in_calendar = F.col("calendar_date").isNotNull().alias("in_calendar")
+    return counts.join(days, "date_id", "left").select(*counts.columns, in_calendar)
 
 
 def with_time_of_day(facts: DataFrame, seconds: DataFrame, time_id: str) -> DataFrame:

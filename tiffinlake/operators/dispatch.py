@@ -47,6 +47,13 @@ def _offer_order() -> Column:
     return F.struct("assigned_ts", "driver_id", *answers)
 
 
+def numbered_offers(attempts: DataFrame) -> DataFrame:
+    """`distinct_offers` with their `assignment_attempt`, counted from 1 within each order."""
+    offers = distinct_offers(attempts).withColumn("offer", _offer_order())
+    numbered = sequence_rows(offers, ["order_id"], "offer", slice_by=slice_start("assigned_ts", HOUR))
+    return numbered.select(*offers.columns, (F.col("preceding") + 1).cast("int").alias("assignment_attempt"))
+
+
 def assignment_facts(
     attempts: DataFrame, pings: DataFrame, events: DataFrame, rule: GhostingRule = DEFAULT_RULE
 ) -> DataFrame:
@@ -62,14 +69,13 @@ def assignment_facts(
         .agg(F.max("offer").alias("offer"))
         .join(first_times(events, ["ARRIVED_AT_VENDOR", "DELIVERED"]), "order_id")
     )
-    numbered = sequence_rows(offers, ["order_id"], "offer", slice_by=slice_start("assigned_ts", HOUR))
-    concluded = numbered.join(final_offers, ["order_id", "offer"], "left")
+    concluded = numbered_offers(attempts).join(final_offers, ["order_id", "offer"], "left")
     assignment_id = content_key("order_id", "driver_id", *(key_text(key_time(time)) for time in _OFFER_TIMES))
     return look_up(concluded, _moves_after(offers, pings, rule), _ACCEPTANCE).select(
         assignment_id.alias("assignment_id"),
         "order_id",
         "driver_id",
-        (F.col("preceding") + 1).cast("int").alias("assignment_attempt"),
+        "assignment_attempt",
         *_OFFER_TIMES,
         "first_move_ts",
         F.col("arrived_at_vendor_ts").alias("pickup_arrival_ts"),

@@ -26,6 +26,12 @@ def _with_event_times(orders: DataFrame, events: DataFrame | None, statuses: Seq
     return orders.join(first_times(events, statuses), "order_id", "left")
 
 
+def _with_milestones(timed: DataFrame) -> DataFrame:
+    """Where the log lacks a placement, delivery or cancellation, take the order's own time."""
+    logged = {time_column(status): own for status, own in CORE_MILESTONES.items()}
+    return timed.withColumns({name: F.coalesce(name, own) for name, own in logged.items()})
+
+
 def _stage_measures() -> dict[str, Column]:
     wait_until_ready = elapsed("arrived_at_vendor_ts", "ready_ts", MINUTE)
     return {
@@ -57,9 +63,8 @@ def fulfillment_mart(
     stage times are unknown.
     """
     timed = _with_event_times(orders, events, ["PLACED", "DELIVERED", *_STAGE_STATUSES]).withColumns(_stage_measures())
-    fallbacks = {time_column(status): column for status, column in CORE_MILESTONES.items()}
-    timed = timed.withColumns({logged: F.coalesce(logged, own) for logged, own in fallbacks.items()})
-    placed = look_up(timed, current_vendors(vendors, "neighborhood_canonical", "cuisine_type"), ["vendor_id"])
+    attributes = current_vendors(vendors, "neighborhood_canonical", "cuisine_type")
+    placed = look_up(_with_milestones(timed), attributes, ["vendor_id"])
 
     cycle = F.col("delivery_cycle_minutes")
     bucket = (
@@ -73,7 +78,7 @@ def fulfillment_mart(
         *ORDER_IDS,
         "neighborhood_canonical",
         "cuisine_type",
-        *fallbacks,
+        *map(time_column, CORE_MILESTONES),
         cycle,
         "is_late_delivery_45m",
         bucket.alias("delivery_time_bucket"),
@@ -96,6 +101,23 @@ def late_rates(fulfillment: DataFrame, by: Sequence[Column | str] = ()) -> DataF
     )
 
 
+def promise_accuracy(orders: DataFrame, events: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """How often and by how much deliveries take longer than promised. `by` may refer to `placed_ts`."""
+    timed = with_delivery_cycle(_with_milestones(_with_event_times(orders, events, list(CORE_MILESTONES))))
+    error = F.col("delivery_cycle_minutes") - F.col("promised_eta_minutes")
+    miss = F.when(error > 0, error)
+    return timed.groupBy(*by).agg(
+        F.count("*").alias("total_orders"),
+        F.count("delivery_cycle_minutes").alias("delivered_orders"),
+        F.count(error).alias("measured_orders"),
+        F.count(miss).alias("missed_orders"),
+        ratio(F.count(miss), F.count(error)).alias("miss_rate"),
+        F.avg(error).alias("avg_error_minutes"),
+        F.avg(miss).alias("avg_miss_minutes"),
+        F.max(miss).alias("max_miss_minutes"),
+    )
+
+
 def lateness_by_stage(
     orders: DataFrame, events: DataFrame, by: Sequence[Column | str] = (), late_minutes: float = LATE_MINUTES
 ) -> DataFrame:

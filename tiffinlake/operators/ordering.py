@@ -19,6 +19,7 @@ def sequence_rows(
     slice_by: Column,
     weight: Column | None = None,
     running: Sequence[str] = (),
+    peaks: Sequence[str] = (),
 ) -> DataFrame:
     """Place each row in its group, sorted by the non-null column `order_by` (often a struct). Adds:
 
@@ -26,7 +27,7 @@ def sequence_rows(
     - `previous`: the `order_by` value of the last row before it that has any weight;
     - `following`: the `order_by` value of the row after it.
 
-    Each column named in `running` is replaced by its sum over the rows before.
+    Each column named in `running` is replaced by its sum over the rows before, and each in `peaks` by its maximum.
 
     A plain window would sort a whole group in one task. Here a group is cut into slices by `slice_by`,
     which must not decrease along the order and must take a bounded number of values (hours, say). Only
@@ -38,11 +39,13 @@ def sequence_rows(
     sliced = rows.withColumns({"_slice": slice_by, "_side": F.lit(0), "preceding": weight.cast("bigint")})
     weighted_value = F.when(F.col("preceding") > 0, F.col(order_by))
 
-    def sums_before(window: WindowSpec) -> dict[str, Column]:
-        return {name: or_zero(F.sum(name).over(_before(window))) for name in summed}
+    def totals_before(window: WindowSpec) -> dict[str, Column]:
+        sums = {name: or_zero(F.sum(name).over(_before(window))) for name in summed}
+        return sums | {name: F.max(name).over(_before(window)) for name in peaks}
 
     summaries = sliced.groupBy("_slice", *keys).agg(
         *(F.sum(name).alias(name) for name in summed),
+        *(F.max(name).alias(name) for name in peaks),
         F.min(order_by).alias("_first"),
         F.max(weighted_value).alias("_last"),
     )
@@ -54,10 +57,10 @@ def sequence_rows(
         "_first": F.lead("_first").over(slices),
     }
     stand_ins = (
-        summaries.withColumns({**sums_before(slices), **surroundings})
+        summaries.withColumns({**totals_before(slices), **surroundings})
         .withColumn("_side", F.explode("_sides"))
         .where(F.col("_side").isNotNull())
-        .select("_slice", "_side", *keys, *summed, F.expr("if(_side < 0, _last, _first)").alias(order_by))
+        .select("_slice", "_side", *keys, *summed, *peaks, F.expr("if(_side < 0, _last, _first)").alias(order_by))
     )
 
     in_slice = Window.partitionBy("_slice", *keys).orderBy("_side", order_by)
@@ -67,7 +70,7 @@ def sequence_rows(
     }
     return (
         sliced.unionByName(stand_ins, allowMissingColumns=True)
-        .withColumns({**sums_before(in_slice), **neighbors})
+        .withColumns({**totals_before(in_slice), **neighbors})
         .where(F.col("_side") == 0)
         .drop("_slice", "_side")
     )

@@ -36,17 +36,18 @@ def typed_readings() -> dict[str, Column]:
     }
 
 
-def clean_pings(raw: DataFrame) -> DataFrame:
-    """Type raw pings, in batch or on a stream. Only rows without a readable time are dropped.
+def typed_pings(raw: DataFrame) -> DataFrame:
+    """Type raw pings, in batch or on a stream.
 
     `event_date` is the date of the ping's own time, so an upload that is days late lands on the right day.
     """
-    return (
-        raw.withColumn("ping_ts", parsed_once(read_timestamp(F.col("ping_ts"))))
-        .where(F.col("ping_ts").isNotNull())
-        .withColumns({**typed_readings(), "event_date": F.to_date("ping_ts")})
-        .select(*CLEAN_COLUMNS)
-    )
+    timed = raw.withColumn("ping_ts", parsed_once(read_timestamp(F.col("ping_ts"))))
+    return timed.withColumns({**typed_readings(), "event_date": F.to_date("ping_ts")}).select(*CLEAN_COLUMNS)
+
+
+def clean_pings(raw: DataFrame) -> DataFrame:
+    """`typed_pings` without the rows that have no readable time. No other row is dropped."""
+    return typed_pings(raw).where(F.col("ping_ts").isNotNull())
 
 
 def with_identity(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFrame:
@@ -79,6 +80,12 @@ def ping_identities(clean: DataFrame) -> DataFrame:
     return with_identity(clean).select(*PING_IDENTITY).distinct()
 
 
+def keyed_identities(identities: DataFrame) -> DataFrame:
+    """Identities as the live table of unique pings stores them, with their date and key."""
+    keys = [F.to_date("ping_ts").alias("event_date"), ping_id().alias("ping_id")]
+    return identities.select("driver_id", "ping_ts", "latitude_rounded", "longitude_rounded", *keys)
+
+
 def flag_duplicates(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFrame:
     """Every clean row with an `is_duplicate_flag`, which is false on exactly one copy of each ping.
 

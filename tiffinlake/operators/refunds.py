@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.measures import money_total, or_zero
 from tiffinlake.operators.joins import look_up
-from tiffinlake.operators.settlements import with_referenced_order
+from tiffinlake.operators.settlements import propose_orders, with_referenced_order
 from tiffinlake.sources.schemas import LINEAGE
 
 _AMOUNT_KEY = ["currency", "size", "settlement_date"]
@@ -33,6 +35,7 @@ def link_refunds(settlements: DataFrame, orders: DataFrame, max_days: int = 30)
     The evidence tried, in order: the refund's own reference; charges with its transaction id; charges of
     its amount in the `max_days` days before it. Evidence that points at several references is AMBIGUOUS.
     Charges are reduced per transaction and per amount and day before they meet any refund.
+    `settlements` is read several times, so it should be stored or checkpointed.
     """
     lines = settlements.withColumn("size", F.abs("gross_amount"))
     reference = F.col("reference_clean")
@@ -68,6 +71,32 @@ def link_refunds(settlements: DataFrame, orders: DataFrame, max_days: int = 30)
     return with_referenced_order(linked, orders.select("order_id"), "original_reference")
 
 
+def backlog_resolutions(backlog: DataFrame, settlements: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+    """The best that is known of each line of a `backlog` that was matched anew, going by all `settlements`.
+
+    Only a line whose own order has arrived is settled. A traced or proposed order is a suggestion, and the line
+    keeps ageing.
+    """
+    traced = link_refunds(settlements, orders).select(*LINEAGE, F.col("order_id").alias("traced_order_id"))
+    proposed = propose_orders(settlements, orders).select(*LINEAGE, "proposed_order_id")
+    evidence = {"ORDER_ARRIVED": "order_id", "REFUND_TRACED": "traced_order_id", "PROPOSED": "proposed_order_id"}
+    holding = (F.when(F.col(order).isNotNull(), name) for name, order in evidence.items())
+    resolution = F.coalesce(*holding, F.lit("OPEN"))
+    return (
+        backlog.join(traced, list(LINEAGE), "left")
+        .join(proposed, list(LINEAGE), "left")
+        .select(
+            *LINEAGE,
+            "reference_clean",
+            "is_refund",
+            "net_amount",
+            resolution.alias("resolution"),
+            F.coalesce(*evidence.values()).alias("order_id"),
+            F.when(F.col("order_id").isNull(), F.datediff(F.lit(as_of), "ingested_at")).alias("days_open"),
+        )
+    )
+
+
 def refund_recovery(links: DataFrame, orders: DataFrame, clawbacks: DataFrame) -> DataFrame:
     """Refunded, recovered and unrecovered money per vendor; refunds without a vendor share the null row.
 

@@ -15,6 +15,7 @@ from tiffinlake.functions.measures import MONEY_TOTAL, money_total, or_zero, rat
 from tiffinlake.functions.time import month_start
 from tiffinlake.operators.orders import ORDER_HEADER, app_total
 from tiffinlake.operators.vendors import vendors_as_of
+from tiffinlake.session import checkpoint
 
 
 def settled_per_order(settlements: DataFrame) -> DataFrame:
@@ -108,6 +109,38 @@ def reconciled_revenue(
     )
 
 
+def waste_liability(
+    staged: DataFrame, settlements: DataFrame, refunds: DataFrame, clawbacks: DataFrame, payouts: DataFrame
+) -> DataFrame:
+    """Who pays for the food and the driver of each order that was cancelled after preparation.
+
+    The customer bears what was collected and not refunded, the vendor what was clawed back, and the platform the
+    rest. Of equal shares, the platform's counts as the largest, then the vendor's.
+    """
+    wasted = staged.where("cancelled_after_food_prepared")
+    wasted = checkpoint(wasted.select("order_id", "vendor_id", "order_value_app"))
+    flows = (rows.join(wasted, "order_id", "semi") for rows in (settlements, refunds, clawbacks, payouts))
+    food, vendor = or_zero("order_value_app"), F.col("recovered_amount")
+    customer = (F.col("collected_amount") - F.col("refunded_amount")).cast(MONEY_TOTAL)
+    platform = (food + F.col("driver_cost") - customer - vendor).cast(MONEY_TOTAL)
+    main_payer = F.when(platform >= F.greatest(vendor, customer), "PLATFORM").when(vendor >= customer, "VENDOR")
+    return (
+        reconciled_revenue(wasted, *flows)
+        .join(wasted.drop("vendor_id"), "order_id")
+        .select(
+            "order_id",
+            "vendor_id",
+            food.alias("food_value"),
+            "driver_cost",
+            "refunded_amount",
+            customer.alias("borne_by_customer"),
+            vendor.alias("borne_by_vendor"),
+            platform.alias("borne_by_platform"),
+            main_payer.otherwise("CUSTOMER").alias("main_payer"),
+        )
+    )
+
+
 def _value_band(value: Column, edges: Sequence[float]) -> Column:
     if not edges or any(low >= high for low, high in pairwise(edges)):
         raise ValueError(f"Band edges must be given in rising order, not as {edges}.")
