@@ -1,4 +1,7 @@
-"""Every job that has a SQL definition returns what the definition states, on the sample feeds and on odd ones."""
+"""Every job that has a SQL definition returns what the definition states, on the sample feeds and on odd ones.
+
+Along the way, the plan of every step is held to the rules of `tests.plan_rules`.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,6 +9,7 @@ import pytest
 
 from tests.comparison import assert_matches_definition, assert_same_table, run_sql
 from tests.odd_feeds import write_odd_feeds
+from tests.plan_rules import refuse_costly_plan, refusing_costly_plans
 from tiffinlake.plans.catalog import all_jobs
 from tiffinlake.plans.definitions import has_sql_definition, sql_definition
 
@@ -23,13 +27,14 @@ def comparisons(request, spark, sources):
 
     def compare(name, feeds):
         expected = run_sql(sources[feeds], sql_definition(name))
-        assert_same_table(JOBS[name](spark, sources[feeds]), expected)
+        assert_same_table(refuse_costly_plan(JOBS[name](spark, sources[feeds])), expected)
         return expected.num_rows
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["feeds"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with refusing_costly_plans(spark):
+        pool = ThreadPoolExecutor(4)
+        yield {(case["name"], case["feeds"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("feeds", ["sample", "odd"])
@@ -40,9 +45,9 @@ def test_job_matches_its_definition(comparisons, name, feeds):
 
 
 @pytest.mark.parametrize("feeds", ["sample", "odd"])
-@pytest.mark.parametrize("name", ["vendor_dimension", "stream_vendor_history"])
-def test_vendor_dimension_holds_the_defined_versions_under_unique_keys(spark, sources, name, feeds):
-    dimension = JOBS[name](spark, sources[feeds])
+@pytest.mark.parametrize(("name", "options"), [("vendor_dimension", {}), ("stream_vendor_history", {"complete": True})])
+def test_vendor_dimension_holds_the_defined_versions_under_unique_keys(spark, sources, name, options, feeds):
+    dimension = JOBS[name](spark, sources[feeds], **options)
     assert_matches_definition(dimension.drop("vendor_sk"), sources[feeds], "vendor_versions")
     assert dimension.select("vendor_sk").dropna().distinct().count() == dimension.count()
 

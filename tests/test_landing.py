@@ -1,6 +1,7 @@
 """Parsing and loading dropped files. The broken lines here are made up for the tests."""
 
 import csv
+import gzip
 import os
 from collections import defaultdict
 from datetime import UTC, datetime
@@ -8,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import NOON, Stopped, feed, settings, stopping_before, values
+from tests.builders import NOON, Stopped, at, feed, settings, stopping_before, values
 from tests.comparison import run_sql
 from tiffinlake.loads.vendors import merge_syncs
 from tiffinlake.operators import landing
@@ -139,7 +140,7 @@ def test_log_files_load_once_even_when_a_load_stops_midway(spark, warehouse, tmp
         jobs.gps_log_ingest(spark, str(drop), warehouse.path, from_files=True)
     assert values(warehouse.read("raw_pings"), "source_row_number") == [1, 1, 2]
     assert values(warehouse.read("raw_pings_quarantine"), "source_row_number", "line_text") == [(3, "broken")]
-    assert warehouse.table(RAW_PINGS).dates() == {"2025-01-08"}
+    assert warehouse.table(RAW_PINGS).partitions() == {"2025-01-08"}
 
 
 def test_a_new_file_under_a_reused_name_is_loaded(spark, warehouse, tmp_path):
@@ -163,3 +164,41 @@ def test_the_tabs_in_one_folder_are_one_sync_for_the_dimension(spark, warehouse,
     opened = values(touched.where("merge_action = 'INSERTED'"), "vendor_id", "change_type")
     assert opened == [(1, "NEW"), (2, "DEACTIVATED"), (2, "NEW")]
     assert values(warehouse.read("raw_vendor_sheet_quarantine"), "load_status") == ["NO_VENDOR_ID"] * 3
+
+
+def drop_export(drop, name, vendor_ids, day):
+    file = drop / name
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(f"{line}\n" for line in ["vendor_id", *vendor_ids]))
+    os.utime(file, (0, at(days=day).timestamp()))
+
+
+def test_exports_side_by_side_are_separate_syncs_that_load_once(spark, warehouse, tmp_path):
+    for day, vendor_ids in enumerate([[1, 2], [1], [1]]):
+        drop_export(tmp_path / "drop", f"export {day}.csv", vendor_ids, day)
+        loaded = jobs.vendor_sheet_ingest(spark, str(tmp_path / "drop"), warehouse.path, from_files=True)
+    assert values(loaded, "ingested_at", "vendor_id") == [(NOON, 1), (NOON, 2), (at(days=1), 1), (at(days=2), 1)]
+    merge_syncs(warehouse, clean_vendors(warehouse.read("raw_vendor_sheet")))
+    current = warehouse.read("vendor_dimension").where("is_current")
+    assert values(current, "vendor_id", "is_active", "valid_from") == [(1, True, NOON), (2, False, at(days=1))]
+
+
+def test_a_tab_that_arrives_late_joins_its_sync_and_restamps_nothing(spark, warehouse, tmp_path):
+    for vendor_id, day in enumerate([1, 2, 0]):
+        drop_export(tmp_path / "drop", f"sync/tab {vendor_id}.csv", [vendor_id], day)
+        loaded = jobs.vendor_sheet_ingest(spark, str(tmp_path / "drop"), warehouse.path, from_files=True)
+    assert values(loaded, "vendor_id", "ingested_at") == [(vendor_id, at(days=1)) for vendor_id in range(3)]
+
+
+def test_files_load_once_under_their_own_names_whatever_those_are(spark, warehouse, tmp_path):
+    names = ["_a.csv", ".b.csv", "week 2025-01-06T08:00.csv", "50%+ [final]*.csv", "_old/c.csv", "é d.csv", "_e.csv.gz"]
+    drop = tmp_path / "drop + 100%"
+    (drop / "_old").mkdir(parents=True)
+    for name in names:
+        content = f"reference_id\n{name}\n".encode()
+        (drop / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    (drop / "plain name.csv").write_text("reference_id\nplain name.csv")
+    for _ in range(2):
+        loaded = jobs.settlement_csv_ingest(spark, str(drop), warehouse.path, from_files=True)
+    expected = [(name, name) for name in sorted([*names, "plain name.csv"])]
+    assert values(loaded, "source_file", "reference_id") == expected

@@ -157,3 +157,22 @@ def test_restatement_corrects_the_table_that_the_ghosting_job_stored(spark, ware
     changes = jobs.ghosting_restatement(spark, source, warehouse.path, since=at(days=9))
     assert values(changes, "merge_action") == ["UPDATED"]
     assert values(warehouse.read("driver_ghosting"), "is_ghosting_candidate") == [False]
+
+
+def test_a_late_ping_is_appended_and_only_an_earlier_copy_rewrites_its_date(spark, warehouse):
+    pings.merge_pings(warehouse, clean(spark, ping(NOON, None, None, None, source_file="second copy")))
+    first_files = set(warehouse.read(GPS_DEDUP).inputFiles())
+    pings.merge_pings(warehouse, clean(spark, ping(at(1), source_file="late", ingested_at=at(days=9))))
+    assert first_files < set(warehouse.read(GPS_DEDUP).inputFiles())
+    earlier = clean(spark, ping(NOON, None, None, None, source_file="first copy", ingested_at=at(5)))
+    assert pings.merge_pings(warehouse, earlier).isEmpty()
+    assert values(warehouse.read(GPS_DEDUP), "source_file") == ["first copy", "late"]
+
+
+def test_an_earlier_acceptance_that_arrives_late_moves_the_verdict_to_its_day(spark, warehouse, tmp_path):
+    feeds = {"app_orders": [{"order_id": 1, "driver_id": 1}], "gps_pings": [ping(NOON)]}
+    source = deliver(tmp_path, order_status_audit=[event(1, "ACCEPTED", NOON)], **feeds)
+    driver_ghosting(spark, source, warehouse.path)
+    deliver(tmp_path, order_status_audit=[event(1, "ACCEPTED", at(days=-20), ingested_at=at(days=30))])
+    jobs.ghosting_restatement(spark, source, warehouse.path, since=at(days=30))
+    assert values(warehouse.read(DRIVER_GHOSTING), "accepted_ts", "ping_count") == [(at(days=-20), 0)]

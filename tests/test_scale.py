@@ -1,18 +1,17 @@
 """The properties of query plans that keep the jobs sound on large and skewed data."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import settings
+from tests.plan_rules import refuse_costly_plan, refusing_costly_plans
 from tiffinlake.operators.joins import look_up
 from tiffinlake.plans.catalog import all_jobs
+from tiffinlake.plans.definitions import has_sql_definition
 from tiffinlake.plans.growth.jobs import cuisine_trends
 from tiffinlake.plans.star import StarSchema
 
-REPORTS = {name: job for name, job in all_jobs().items() if "output" not in inspect.signature(job).parameters}
-
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -21,11 +20,14 @@ def plan_of(rows, capsys, mode="simple"):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_needs_a_broadcast_a_cross_join_or_python_per_row(spark, tiny_feeds, capsys, name):
-    with settings(spark, NO_BROADCAST):
-        plan = plan_of(REPORTS[name](spark, tiny_feeds), capsys)
-    assert not [node for node in ("Broadcast", "CartesianProduct", "BatchEvalPython") if node in plan]
+def test_jobs_without_a_definition_have_sound_plans_too(spark, tiny_feeds):
+    others = [job for name, job in all_jobs().items() if not has_sql_definition(name)]
+    with refusing_costly_plans(spark), ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda job: refuse_costly_plan(job(spark, tiny_feeds)), others))
+
+
+def test_refunds_are_traced_without_cleaning_the_lines_again(spark, tiny_feeds, capsys):
+    assert "settlement_lines" not in plan_of(StarSchema(spark, tiny_feeds).refunds, capsys, "formatted")
 
 
 def test_copies_of_a_ping_collapse_before_the_shuffle(spark, tiny_feeds, capsys):

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
@@ -29,13 +30,26 @@ def files_in(folder):
 def test_replacing_dates_leaves_other_dates_and_earlier_readers_alone(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path / "a folder with spaces")).table(Layout("t", "day"))
     earlier = table.replace(dated(spark, (MONDAY, 1), (TUESDAY, 2), (None, 3))).read()
-    table.replace_dates(dated(spark, (TUESDAY, 4)), {str(TUESDAY), None}).append(dated(spark, (MONDAY, 5)))
+    table.replace_partitions(dated(spark, (TUESDAY, 4)), {str(TUESDAY), None}).append(dated(spark, (MONDAY, 5)))
     assert values(table.read(), "day", "value") == [(MONDAY, 1), (MONDAY, 5), (TUESDAY, 4)]
     assert values(table.read({str(TUESDAY)}), "value") == [4]
     assert values(earlier, "value") == [1, 2, 3]
-    first_version, *replaced = table.unused_paths()
-    assert first_version.endswith("00000001.json")
-    assert sorted(spark.read.parquet(folder).first().value for folder in replaced) == [2, 3]
+
+
+def test_reading_a_table_by_its_path_fails_instead_of_counting_every_version(spark, warehouse):
+    for _ in range(2):
+        warehouse.publish("t", spark.range(3))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(f"{warehouse.path}/t")
+
+
+@pytest.mark.parametrize("layout", [Layout("t"), Layout("t", "day")])
+def test_appending_for_ever_leaves_a_bounded_number_of_folders(spark, warehouse, monkeypatch, layout):
+    monkeypatch.setattr("tiffinlake.sources.warehouse.MAX_FOLDERS_PER_PARTITION", 3)
+    for number in range(8):
+        stored = warehouse.table(layout).append(dated(spark, (MONDAY, number))).read()
+    assert values(stored, "value") == list(range(8))
+    assert len({Path(file).parent for file in stored.inputFiles()}) <= 3
 
 
 def test_a_failed_write_is_never_visible(spark, warehouse):
@@ -135,14 +149,14 @@ def test_the_command_line_stores_a_report_and_queries_it(tiny_feeds, warehouse,
     assert "35-70" in capsys.readouterr().out
 
 
-def test_a_table_is_whole_without_the_paths_listed_as_unused(spark, warehouse, capsys):
-    for size in (1, 2, 3):
-        warehouse.for_batch(f"batch {size}").publish("t", spark.range(size))
-    cli.main(["unused", warehouse.path])
-    listed = capsys.readouterr().out.split()
-    needed = warehouse.read("t").inputFiles() + warehouse.for_batch("batch 3").read("t").inputFiles()
-    assert len(listed) == 2
-    assert not [file for file in needed for path in listed if path in file]
+@pytest.mark.parametrize(
+    ("command", "option"),
+    [("order_dump_load", "--snapshot-date"), ("warehouse_build", "--dumped-at"), ("ghosting_restatement", "--since")],
+)
+def test_no_command_falls_back_on_a_date(capsys, command, option):
+    with pytest.raises(SystemExit):
+        cli.main([command, "feeds"])
+    assert f"required: {option}" in capsys.readouterr().err
 
 
 def test_the_command_line_describes_every_job(capsys):

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.time import slice_start
-from tiffinlake.loads.upsert import upsert
+from tiffinlake.loads.upsert import replace_orders
 from tiffinlake.operators.ghosting import DEFAULT_RULE, GhostingRule, detect_ghosting
 from tiffinlake.session import checkpoint
 from tiffinlake.sources.layout import DRIVER_GHOSTING, GPS_DEDUP
-from tiffinlake.sources.warehouse import Table, Warehouse, distinct_dates
+from tiffinlake.sources.warehouse import Partitions, Table, Warehouse, distinct_partitions
 
 ACCEPTANCE = ["order_id", "driver_id", "accepted_ts"]
 _SLICE = ["slice", "driver_id"]
@@ -38,29 +38,35 @@ def orders_near(accepted: DataFrame, pings: DataFrame, rule: GhostingRule) -> Da
 def pings_near(stored_pings: Table, accepted: DataFrame, rule: GhostingRule) -> DataFrame:
     """The stored pings that may lie in the orders' windows. Only the dates that the windows touch are read."""
     days = F.sequence(F.to_date("accepted_ts"), F.to_date(F.col("accepted_ts") + F.lit(rule.window)))
-    pings = stored_pings.read(distinct_dates(accepted, F.explode(days)))
+    pings = stored_pings.read(distinct_partitions(accepted, F.explode(days)))
     return _ping_slices(pings, rule).join(_window_slices(accepted, rule).select(*_SLICE).distinct(), _SLICE, "semi")
 
 
-def replace_verdicts(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The stored verdicts, with those of the assessed orders replaced."""
-    return stored.join(verdicts.select("order_id"), "order_id", "anti").unionByName(verdicts)
+def acceptance_days(pings: DataFrame, rule: GhostingRule) -> Partitions:
+    """The days on which an order can have been accepted if one of `pings` is in its window."""
+    days = F.sequence(F.to_date(F.col("ping_ts") - F.lit(rule.window)), F.to_date("ping_ts"))
+    return distinct_partitions(pings, F.explode(days))
 
 
 def refresh_ghosting(
-    warehouse: Warehouse, accepted: DataFrame, new_pings: DataFrame, rule: GhostingRule = DEFAULT_RULE
+    warehouse: Warehouse, acceptances: DataFrame, new_pings: DataFrame, rule: GhostingRule = DEFAULT_RULE
 ) -> None:
-    """Reassess the orders that are new, were accepted at another time after all, or are near `new_pings`.
+    """Reassess the orders that are new, have another driver or acceptance after all, or are near `new_pings`.
 
-    The pings must already be merged into the ping fact. Other orders keep their stored verdicts, and only
-    the ping dates and verdict weeks concerned are read and rewritten.
+    `acceptances` holds every acceptance of each order that may have changed, so one of them tells on which day its
+    verdict is stored. The pings must already be merged into the ping fact. Only the days concerned are read, and
+    only those with a stale verdict are rewritten.
     """
-    table = warehouse.table(DRIVER_GHOSTING)
-    accepted = accepted.select(*ACCEPTANCE)
-    unassessed = accepted.join(table.read(like=accepted), ACCEPTANCE, "anti")
-    stale = checkpoint(unassessed.unionByName(orders_near(accepted, new_pings, rule)).distinct())
-    verdicts = detect_ghosting(stale, pings_near(warehouse.table(GPS_DEDUP), stale, rule), rule)
-    upsert(table, checkpoint(verdicts), replace_verdicts, moving_key="order_id")
+    table, acceptances = warehouse.table(DRIVER_GHOSTING), acceptances.select(*ACCEPTANCE)
+    days = table.partitions_of(acceptances) | acceptance_days(new_pings, rule)
+    stored = table.read(days, like=acceptances).select(*ACCEPTANCE)
+    earliest = acceptances.groupBy("order_id", "driver_id").agg(F.min("accepted_ts").alias("accepted_ts"))
+    pinged = orders_near(replace_orders(stored, earliest), new_pings, rule)
+    stale = checkpoint(earliest.join(stored, ACCEPTANCE, "anti").unionByName(pinged).distinct())
+
+    verdicts = checkpoint(detect_ghosting(stale, pings_near(warehouse.table(GPS_DEDUP), stale, rule), rule))
+    days = table.partitions_of(stored.join(stale, "order_id", "semi").unionByName(stale))
+    table.replace_partitions(replace_orders(table.read(days, like=verdicts), verdicts), days)
 
 
 def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
-"""Loading dropped files into raw tables. Lines that cannot be loaded go to `<table>_quarantine` with their text.
-
-Each loader takes numbered lines, from a landing table or from `sources.text_files.read_lines`.
-"""
+"""Loading dropped files into raw tables. Lines that cannot be loaded go to `<table>_quarantine` with their text."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,28 +11,54 @@ from pyspark.sql import functions as F
 from tiffinlake.operators.joins import look_up
 from tiffinlake.operators.landing import LOADED, parse_ping_logs, parse_settlement_files, parse_sheet_exports
 from tiffinlake.session import checkpoint
-from tiffinlake.sources.layout import RAW_PINGS, Layout
+from tiffinlake.sources.feeds import read_feed
+from tiffinlake.sources.layout import RAW_PINGS, RAW_SETTLEMENTS, RAW_VENDOR_SHEET, Layout, by_arrival
 from tiffinlake.sources.schemas import FILE_KEY
+from tiffinlake.sources.text_files import read_lines
 from tiffinlake.sources.warehouse import Table, Warehouse
 
 
-def load_ping_logs(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Append JSON ping logs to `raw_pings`, by event date. Returns every line loaded so far with its status."""
-    return _load(warehouse, RAW_PINGS, lines, parse_ping_logs)
+class DroppedFeed(NamedTuple):
+    """A kind of dropped file: its name in the landing table, how to parse it, and the raw table that it fills."""
+
+    name: str
+    parse: Callable[[DataFrame], DataFrame]
+    raw_table: Layout
+    # Whether the files in a subfolder make up one delivery.
+    by_folder: bool = False
 
 
-def load_settlement_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Append settlement CSV files to `raw_settlements`. Returns every line loaded so far with its status."""
-    return _load(warehouse, Layout("raw_settlements"), lines, parse_settlement_files)
+PING_LOGS = DroppedFeed("gps", parse_ping_logs, RAW_PINGS)
+SETTLEMENT_FILES = DroppedFeed("settlement", parse_settlement_files, RAW_SETTLEMENTS)
+SHEET_EXPORTS = DroppedFeed("vendor_sheet", parse_sheet_exports, RAW_VENDOR_SHEET, by_folder=True)
 
 
-def load_sheet_exports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Append CSV exports of the vendor sheet to `raw_vendor_sheet`. Returns every line loaded so far with its status.
+def load_dropped(warehouse: Warehouse, feed: DroppedFeed, source: str, from_files: bool) -> DataFrame:
+    """Append the feed's new files to its raw table, and return every line loaded so far with its status.
 
-    Pass all files of a sync together. They are published in one step, because readers would take the
-    vendors missing from half a sync for deleted.
+    The lines come from the landing table in `source`, or with `from_files` from the files in `source`. All new
+    files are published in one step, because readers would take the vendors missing from half a sync for deleted.
     """
-    return _load(warehouse, Layout("raw_vendor_sheet"), lines, parse_sheet_exports)
+    loaded = warehouse.table(feed.raw_table)
+    quarantine = warehouse.table(by_arrival(f"{feed.raw_table.name}_quarantine"))
+    if from_files:
+        lines = read_lines(warehouse.spark, source, feed.by_folder, loaded.read() if loaded.exists() else None)
+    else:
+        landed = read_feed(warehouse.spark, source, "landing_lines").where(F.col("feed") == feed.name)
+        lines = from_new_files(landed, loaded)
+
+    is_loaded = F.col("load_status") == LOADED
+    parsed = checkpoint(feed.parse(lines).withColumn("line_text", F.when(~is_loaded, F.col("line_text"))))
+    # The quarantine comes first, because a file that has reached the loaded table is not parsed again.
+    append_new_files(quarantine, parsed.where(~is_loaded))
+    _append_any(loaded, parsed.where(is_loaded).drop("load_status", "line_text"))
+    refused = quarantine.read().drop("line_text")
+    return refused.unionByName(loaded.read().withColumn("load_status", F.lit(LOADED)).select(*refused.columns))
+
+
+def append_new_files(table: Table, rows: DataFrame) -> None:
+    """Append the rows of the files that `table` has nothing of yet."""
+    _append_any(table, from_new_files(rows, table))
 
 
 def from_new_files(rows: DataFrame, table: Table) -> DataFrame:
@@ -47,12 +71,7 @@ def from_new_files(rows: DataFrame, table: Table) -> DataFrame:
     return look_up(rows, known_files, FILE_KEY, "anti").select(*rows.columns)
 
 
-def _load(warehouse: Warehouse, layout: Layout, lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    loaded, quarantine = warehouse.table(layout), warehouse.table(f"{layout.name}_quarantine")
-    is_loaded = F.col("load_status") == LOADED
-    parsed = parse(from_new_files(lines, loaded))
-    parsed = checkpoint(parsed.withColumn("line_text", F.when(~is_loaded, F.col("line_text"))))
-    # The quarantine comes first, because a file that has reached the loaded table is not parsed again.
-    quarantine.append(from_new_files(parsed.where(~is_loaded), quarantine))
-    loaded.append(parsed.where(is_loaded).drop("load_status", "line_text"))
-    return quarantine.read().drop("line_text").unionByName(loaded.read().withColumn("load_status", F.lit(LOADED)))
+def _append_any(table: Table, rows: DataFrame) -> None:
+    """Without rows, an existing table keeps its version, which tells later steps that nothing changed."""
+    if not (table.exists() and rows.isEmpty()):
+        table.append(rows)

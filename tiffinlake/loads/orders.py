@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tiffinlake.operators.events import EVENT_KEY, is_complete_event, logged_events
 from tiffinlake.operators.quality import check_order_dump
-from tiffinlake.sources.layout import ORDER_EVENTS, ORDER_SNAPSHOTS
+from tiffinlake.sources.layout import INCOMPLETE_EVENTS, ORDER_EVENTS, ORDER_SNAPSHOTS
 from tiffinlake.sources.warehouse import Warehouse
 
 CURRENT_ORDERS = "orders_current"
-INCOMPLETE_EVENTS = "order_events_incomplete"
 
 
 def load_order_dump(warehouse: Warehouse, dump: DataFrame, snapshot_date: date) -> DataFrame:
@@ -25,7 +24,7 @@ def load_order_dump(warehouse: Warehouse, dump: DataFrame, snapshot_date: date)
     check_order_dump(dump)
     today, partition = F.lit(snapshot_date), {snapshot_date.isoformat()}
     snapshots = warehouse.table(ORDER_SNAPSHOTS)
-    snapshots.replace_dates(dump.withColumn("source_snapshot_date", today), partition)
+    snapshots.replace_partitions(dump.withColumn("source_snapshot_date", today), partition)
 
     values = F.struct(*(column for column in dump.columns if column != "order_id"))
     dates = ("first_snapshot_date", "last_changed_snapshot_date", "source_snapshot_date")
@@ -50,11 +49,11 @@ def load_order_dump(warehouse: Warehouse, dump: DataFrame, snapshot_date: date)
 def append_events(warehouse: Warehouse, log: DataFrame) -> None:
     """Add the events among new log rows that are not stored yet, and set the incomplete rows aside.
 
-    Copies of an event share its time, so only the weeks of the new events are searched, however old they are.
+    Copies of an event share its time, so only the days of the new events are searched, however old they are.
     """
     table, events = warehouse.table(ORDER_EVENTS), logged_events(log)
     if table.exists():
-        stored = table.read(table.dates_of(log)).select(*EVENT_KEY)
+        stored = table.read(table.partitions_of(log)).select(*EVENT_KEY)
         events = events.join(stored, list(EVENT_KEY), "anti").select(*events.columns)
     table.append(events)
     warehouse.table(INCOMPLETE_EVENTS).append(log.where(~is_complete_event()))

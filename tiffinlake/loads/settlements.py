@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffinlake.operators.settlements import LINE_IDENTITY, first_deliveries
+from tiffinlake.loads.upsert import add_missing, upsert
+from tiffinlake.operators.refunds import backlog_resolutions
+from tiffinlake.operators.revenue import settled_per_order
+from tiffinlake.operators.settlements import LINE_IDENTITY, clean_settlements, first_deliveries, match_settlements
 from tiffinlake.session import checkpoint
-from tiffinlake.sources.warehouse import Table
+from tiffinlake.sources.layout import LIVE_BOOKED_LINES, LIVE_ORDER_SETTLEMENTS, LIVE_SETTLEMENT_LEDGER, UNMATCHED_LINES
+from tiffinlake.sources.schemas import LINEAGE
+from tiffinlake.sources.warehouse import Table, Warehouse
 
 
 def append_settlements(ledger: Table, raw: DataFrame) -> DataFrame:
@@ -19,8 +26,45 @@ def append_settlements(ledger: Table, raw: DataFrame) -> DataFrame:
     if ledger.exists():
         # Inside a struct, null fields equal each other.
         identity = F.struct(*LINE_IDENTITY)
-        stored = ledger.read(ledger.dates_of(raw)).select(identity.alias("stored"))
+        stored = ledger.read(ledger.partitions_of(raw)).select(identity.alias("stored"))
         lines = lines.join(stored, identity == F.col("stored"), "anti")
     lines = checkpoint(lines)
     ledger.append(lines)
     return lines
+
+
+def book_files(warehouse: Warehouse, raw: DataFrame, orders: DataFrame) -> None:
+    """Add the lines not seen before to the totals of their `orders`, and set those without an order aside.
+
+    The warehouse must be tied to a batch, so that a repeat after a stop finds the same lines new.
+    """
+    new_lines = append_settlements(warehouse.table(LIVE_SETTLEMENT_LEDGER), raw)
+    matched = checkpoint(match_settlements(clean_settlements(new_lines), orders))
+    _book(warehouse, matched.where(F.col("order_id").isNotNull()))
+    upsert(warehouse.table(UNMATCHED_LINES), matched.where(F.col("order_id").isNull()), add_missing)
+
+
+def book_arrived_orders(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Book the lines set aside whose order is among `orders` now. Returns all that were aside, matched anew."""
+    backlog = warehouse.table(UNMATCHED_LINES)
+    rematched = checkpoint(match_settlements(backlog.read().drop("order_id", "app_total_amount"), orders))
+    arrived = rematched.where(F.col("order_id").isNotNull())
+    if weeks := backlog.partitions_of(arrived):
+        _book(warehouse, arrived)
+        backlog.replace_partitions(backlog.read(weeks).join(arrived, list(LINEAGE), "anti"), weeks)
+    return rematched
+
+
+def reconcile_backlog(warehouse: Warehouse, orders: DataFrame, as_of: date) -> DataFrame:
+    """Book what can be booked of the lines set aside, and return each of them with its `resolution`."""
+    backlog = book_arrived_orders(warehouse, orders)
+    ledger = checkpoint(match_settlements(clean_settlements(warehouse.read(LIVE_SETTLEMENT_LEDGER)), orders))
+    return backlog_resolutions(backlog, ledger, orders, as_of)
+
+
+def _book(warehouse: Warehouse, matched: DataFrame) -> None:
+    """Keep the lines under their orders and add those up anew, so that booking a line again changes nothing."""
+    booked = warehouse.table(LIVE_BOOKED_LINES)
+    ranges = upsert(booked, matched.select("order_id", "is_refund", "net_amount", *LINEAGE), add_missing)
+    totals = settled_per_order(booked.read(ranges)).drop("refund_settlement_lines", "non_refund_settlement_lines")
+    warehouse.table(LIVE_ORDER_SETTLEMENTS).replace_partitions(totals, ranges)

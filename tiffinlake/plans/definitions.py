@@ -1,7 +1,7 @@
 """The plain SQL definitions that lie beside the jobs.
 
 Each `<name>.sql` states a result in DuckDB's dialect, as directly as possible and with no care for scale. It
-reads the raw feeds by name, and other definitions if it lists them in a first line `-- uses: a, b`.
+reads the raw feeds by name, and other definitions if it lists them in lines `-- uses: a, b`.
 """
 
 from __future__ import annotations
@@ -26,9 +26,10 @@ def sql_definition(name: str) -> str:
 
     def include(needed: str) -> None:
         text = files[needed].read_text(encoding="utf-8")
-        if text.startswith(_USES):
-            for used in text.splitlines()[0].removeprefix(_USES).split(","):
-                include(used.strip())
+        for line in text.splitlines():
+            if line.startswith(_USES):
+                for used in line.removeprefix(_USES).split(","):
+                    include(used.strip())
         statements.setdefault(needed, text)
 
     include(name)

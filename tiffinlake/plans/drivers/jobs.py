@@ -7,7 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinlake.operators import dispatch, drivers, ghosting, pings
-from tiffinlake.operators.vendors import pickup_positions
+from tiffinlake.operators.events import combined_events
+from tiffinlake.operators.nearest_drivers import nearest_driver_audit
+from tiffinlake.operators.visits import pickup_visits
 from tiffinlake.plans.star import AS_OF, StarSchema
 from tiffinlake.session import checkpoint
 from tiffinlake.sources.layout import DRIVER_GHOSTING
@@ -32,17 +34,25 @@ def driver_ghosting(
 def driver_ghosting_all_assigned(spark: SparkSession, source: str) -> DataFrame:
     """Ghosting verdicts for every order with a driver, showing as NO_ACCEPTED_EVENT those the log lets escape."""
     star = StarSchema(spark, source)
-    return ghosting.with_unaccepted_orders(ghosting.detect_ghosting(star.accepted_orders, star.pings), star.orders)
+    return ghosting.with_unaccepted_orders(star.ghosting, star.orders)
 
 
 def pickup_approach(spark: SparkSession, source: str) -> DataFrame:
     """Ghosting refined by direction: whether the driver ended up closer to the vendor than they started."""
     star = StarSchema(spark, source)
-    return ghosting.approach_to_pickup(star.accepted_orders, star.pings, pickup_positions(star.feed("vendor_sheet")))
+    return ghosting.approach_to_pickup(star.accepted_orders, star.pings, star.pickups)
+
+
+def gps_pickup_visits(spark: SparkSession, source: str, *, meters: float = 50) -> DataFrame:
+    """When each driver reached and left the vendor according to their pings, to complete and check the status log."""
+    star = StarSchema(spark, source)
+    return pickup_visits(star.orders, combined_events(star.events, star.orders), star.pings, star.pickups, meters)
 
 
 def _availability_and_ghosting(star: StarSchema) -> tuple[DataFrame, DataFrame]:
-    """Both inputs of the scorecard, from one pass over the raw pings."""
+    """Both inputs of the scorecard: as a warehouse stores them, or else from one pass over the raw pings."""
+    if star.stores("gps_dedup"):
+        return star.availability, star.ghosting
     unique = checkpoint(star.pings.select("driver_id", "ping_ts", "latitude", "longitude"))
     return pings.hourly_availability(unique), ghosting.detect_ghosting(star.accepted_orders, unique)
 
@@ -72,16 +82,23 @@ def repeat_ghosters(spark: SparkSession, source: str, *, min_weeks: int = 2) ->
 
 def driver_assignment_facts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the dispatch fact: each offer with its answer, the driver's first move, arrival and drop-off."""
-    star = StarSchema(spark, source)
-    facts = dispatch.assignment_facts(star.feed("assignment_attempts"), star.pings, star.events)
-    return Warehouse(spark, output).publish("driver_assignment_facts", facts)
+    return Warehouse(spark, output).publish("driver_assignment_facts", StarSchema(spark, source).assignments)
 
 
 def dispatch_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Per driver: how many offers they accept, how fast, and how often they then stay put."""
     star = StarSchema(spark, source)
-    offers = dispatch.distinct_offers(star.feed("assignment_attempts"))
-    return dispatch.offer_metrics(dispatch.with_first_move(offers, star.pings), by=["driver_id"])
+    offers = star.feed("assignment_attempts")
+    if not star.stores("driver_assignment_facts"):
+        offers = dispatch.with_first_move(dispatch.distinct_offers(offers), star.pings)
+    return dispatch.offer_metrics(offers, by=["driver_id"])
+
+
+def dispatch_nearest_driver_audit(spark: SparkSession, source: str) -> DataFrame:
+    """For every offer, whether a free driver was closer to the vendor than the one who got it."""
+    star = StarSchema(spark, source)
+    offers = dispatch.numbered_offers(star.feed("assignment_attempts"))
+    return nearest_driver_audit(offers, star.orders, star.pings, star.pickups)
 
 
 def driver_daily_activity(spark: SparkSession, source: str) -> DataFrame:

@@ -1,10 +1,4 @@
--- uses: acceptance_windows, driver_ghosting
-WITH pickups AS (
-    SELECT DISTINCT ON (vendor_id) vendor_id, {'lat': pickup_latitude::DOUBLE, 'lon': pickup_longitude::DOUBLE} AS v
-    FROM vendor_sheet
-    WHERE pickup_latitude IS NOT NULL AND pickup_longitude IS NOT NULL
-    ORDER BY ingested_at DESC, source_row_number DESC, source_file DESC
-)
+-- uses: acceptance_windows, driver_ghosting, pickups
 SELECT order_id, driver_id, vendor_id, ghosting_status,
        2 * 6371000 * asin(sqrt(sin(radians(v.lat - a.lat) / 2) ** 2
            + sin(radians(v.lon - a.lon) / 2) ** 2 * cos(radians(a.lat)) * cos(radians(v.lat))

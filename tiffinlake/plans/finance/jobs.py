@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffinlake.functions.time import week_start
 from tiffinlake.operators import refunds, revenue, settlements
 from tiffinlake.plans.star import AS_OF, StarSchema
-from tiffinlake.session import checkpoint
 from tiffinlake.sources.warehouse import Warehouse
 
 
@@ -46,7 +45,7 @@ def settlement_discrepancies(spark: SparkSession, source: str, *, tolerance: Dec
 def settlement_amount_match(spark: SparkSession, source: str, *, max_days: int = 7) -> DataFrame:
     """Propose an order, by amount and date, for each payment whose reference is missing or unknown."""
     star = StarSchema(spark, source)
-    return settlements.propose_orders(star.settlements, star.orders, max_days)
+    return settlements.propose_orders(star.reusable_settlements, star.orders, max_days)
 
 
 def settlement_control_totals(spark: SparkSession, source: str) -> DataFrame:
@@ -80,11 +79,19 @@ def order_net_revenue(spark: SparkSession, source: str, output: str | None = Non
 def order_reconciled_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Each order's revenue with every known correction: re-sent lines once, refunds traced, clawbacks added."""
     star = StarSchema(spark, source)
-    lines = settlements.clean_settlements(settlements.first_deliveries(star.feed("settlement_lines")))
-    matched = checkpoint(settlements.match_settlements(lines, star.orders))
-    traced = refunds.link_refunds(matched, star.orders)
-    clawbacks, payouts = star.feed("refund_clawbacks"), star.feed("driver_payouts")
-    return revenue.reconciled_revenue(star.orders, matched, traced, clawbacks, payouts)
+    return revenue.reconciled_revenue(star.orders, *_money_flows(star))
+
+
+def wasted_food_liability(spark: SparkSession, source: str) -> DataFrame:
+    """Who pays for food cancelled after preparation: each order's cost split among customer, vendor and platform."""
+    star = StarSchema(spark, source)
+    return revenue.waste_liability(star.staged_orders, *_money_flows(star))
+
+
+def _money_flows(star: StarSchema) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Settlement lines counted once, their refunds traced to orders, clawbacks and payouts."""
+    lines = star.unique_settlements
+    return lines, refunds.link_refunds(lines, star.orders), star.feed("refund_clawbacks"), star.feed("driver_payouts")
 
 
 def margin_by_order_size(spark: SparkSession, source: str, *, edges: Sequence[float] = (20, 50, 100)) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinlake.functions.time import week_start
-from tiffinlake.operators import fulfillment
+from tiffinlake.operators import fulfillment, traffic
+from tiffinlake.operators.zones import area_centres
 from tiffinlake.plans.star import StarSchema
 from tiffinlake.sources.feeds import has_feed
 from tiffinlake.sources.warehouse import Warehouse
@@ -34,10 +35,30 @@ def late_rate_by_neighborhood(spark: SparkSession, source: str) -> DataFrame:
 
 
 def late_delivery_causes(spark: SparkSession, source: str) -> DataFrame:
-    """Per curated area, whether late deliveries lose their time in dispatch, until pickup or on the road."""
+    """Per curated area, whether late deliveries lose their time in dispatch, until pickup or on the road.
+
+    The orders of vendors that map to no curated area share one row, with a null area.
+    """
+    star = StarSchema(spark, source)
+    orders = star.with_vendor_area(star.orders, "geo_area_id")
+    causes = fulfillment.lateness_by_stage(orders, star.events, by=["geo_area_id"])
+    return star.feed("geo_areas").select("geo_area_id", "neighborhood_canonical").join(causes, "geo_area_id", "right")
+
+
+def delivery_promise_accuracy(spark: SparkSession, source: str) -> DataFrame:
+    """Per vendor and week, how often and by how much deliveries miss the time that the customer was promised."""
+    star = StarSchema(spark, source)
+    week = week_start("placed_ts").alias("week_start_date")
+    return fulfillment.promise_accuracy(star.orders, star.events, by=["vendor_id", week])
+
+
+def area_traffic_hourly(
+    spark: SparkSession, source: str, *, max_seconds: float = 120, max_kmh: float = 120
+) -> DataFrame:
+    """How fast drivers with an order move per area and hour, against the area's usual speed."""
     star = StarSchema(spark, source)
-    orders = star.with_vendor_area(star.orders, "neighborhood_canonical")
-    return fulfillment.lateness_by_stage(orders, star.events, by=["neighborhood_canonical"])
+    steps = traffic.delivery_steps(star.orders, star.pings)
+    return traffic.hourly_traffic(steps, area_centres(star.feed("geo_areas")), max_seconds, max_kmh)
 
 
 def delivery_time_percentiles(spark: SparkSession, source: str) -> DataFrame:

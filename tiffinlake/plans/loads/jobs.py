@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinlake.loads import ghosting, landing, orders, pings, settlements, vendors
+from tiffinlake.operators.events import is_complete_event
 from tiffinlake.operators.ghosting import detect_ghosting
+from tiffinlake.operators.joins import look_up
 from tiffinlake.operators.pings import deduplicate_pings
 from tiffinlake.plans.star import AS_OF, StarSchema
 from tiffinlake.session import checkpoint
 from tiffinlake.sources.feeds import read_feed
 from tiffinlake.sources.layout import DRIVER_GHOSTING, GPS_DEDUP, SETTLEMENT_LEDGER
-from tiffinlake.sources.text_files import read_lines
-from tiffinlake.sources.warehouse import Warehouse, distinct_dates
+from tiffinlake.sources.warehouse import Warehouse, distinct_partitions
 
-
-def _landed(spark: SparkSession, source: str, feed: str) -> DataFrame:
-    return read_feed(spark, source, "landing_lines").where(F.col("feed") == feed)
+# An order reaches the daily dump, and may still get another driver there, up to this long after its acceptance.
+_DUMP_LAG = timedelta(days=2)
 
 
 def gps_log_ingest(
@@ -30,8 +30,7 @@ def gps_log_ingest(
 
     The lines come from the landing table in `source`, or with `from_files` from the log files in `source`.
     """
-    lines = read_lines(spark, source) if from_files else _landed(spark, source, "gps")
-    return landing.load_ping_logs(Warehouse(spark, output), lines)
+    return landing.load_dropped(Warehouse(spark, output), landing.PING_LOGS, source, from_files)
 
 
 def settlement_csv_ingest(
@@ -41,8 +40,7 @@ def settlement_csv_ingest(
 
     The lines come from the landing table in `source`, or with `from_files` from the CSV files in `source`.
     """
-    lines = read_lines(spark, source) if from_files else _landed(spark, source, "settlement")
-    return landing.load_settlement_files(Warehouse(spark, output), lines)
+    return landing.load_dropped(Warehouse(spark, output), landing.SETTLEMENT_FILES, source, from_files)
 
 
 def vendor_sheet_ingest(
@@ -50,11 +48,10 @@ def vendor_sheet_ingest(
 ) -> DataFrame:
     """Load CSV exports of the vendor sheet as whole syncs, keeping hand-typed values as text.
 
-    The lines come from the landing table in `source`, or with `from_files` from the CSV files in `source`,
-    where the files of one folder make up one sync.
+    The lines come from the landing table in `source`, or with `from_files` from the CSV files in `source`.
+    Each of those is a sync of its own, except that the files in a subfolder are the tabs of one sync.
     """
-    lines = read_lines(spark, source, by_folder=True) if from_files else _landed(spark, source, "vendor_sheet")
-    return landing.load_sheet_exports(Warehouse(spark, output), lines)
+    return landing.load_dropped(Warehouse(spark, output), landing.SHEET_EXPORTS, source, from_files)
 
 
 def order_dump_load(
@@ -79,7 +76,7 @@ def gps_late_restatement(
 
     recent = checkpoint(clean.where(ingested_at >= F.lit(since)))
     reports = []
-    for day in sorted(distinct_dates(recent, F.to_date(ingested_at))) or [since.date()]:
+    for day in sorted(distinct_partitions(recent, F.to_date(ingested_at))) or [since.date()]:
         load_date = F.to_date(F.lit(day))
         added = pings.merge_pings(warehouse, recent.where(F.to_date(ingested_at) == load_date))
         reports.append(added.select(load_date.alias("load_date"), "*"))
@@ -96,20 +93,27 @@ def ghosting_restatement(
     """
     warehouse, star = Warehouse(spark, output), StarSchema(spark, source)
     is_recent = F.col("ingested_at") >= F.lit(since)
-    accepted = checkpoint(star.accepted_orders)
     fact, verdicts = warehouse.table(GPS_DEDUP), warehouse.table(DRIVER_GHOSTING)
     if not fact.exists():
         fact.replace(deduplicate_pings(star.clean_pings.where(~is_recent)))
     if not verdicts.exists():
-        verdicts.replace(detect_ghosting(accepted.where(F.col("accepted_ts") < F.lit(since)), fact.read()))
+        verdicts.replace(detect_ghosting(star.accepted_orders.where(F.col("accepted_ts") < F.lit(since)), fact.read()))
     before = verdicts.read()
 
     recent = checkpoint(star.clean_pings.where(is_recent))
     pings.merge_pings(warehouse, recent)
-    ghosting.refresh_ghosting(warehouse, accepted, recent)
+    ghosting.refresh_ghosting(warehouse, checkpoint(_recent_acceptances(star, since - _DUMP_LAG)), recent)
     return ghosting.verdict_changes(before, warehouse.read(DRIVER_GHOSTING))
 
 
+def _recent_acceptances(star: StarSchema, since: datetime) -> DataFrame:
+    """All acceptances of the orders that have a driver and an acceptance made or ingested `since`."""
+    logged = star.feed("order_status_audit").where(is_complete_event() & (F.col("status") == "ACCEPTED"))
+    recent = logged.where((F.col("ingested_at") >= F.lit(since)) | (F.col("status_ts") >= F.lit(since)))
+    assigned = star.orders.select("order_id", "driver_id").dropna().join(recent, "order_id", "semi")
+    return look_up(logged.select("order_id", F.col("status_ts").alias("accepted_ts")), assigned, ["order_id"], "inner")
+
+
 def _split_newest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of all deliveries but the newest, and those of the newest."""
     arrival = F.unix_micros("ingested_at")

@@ -78,3 +78,24 @@ def order_date_time_keys(spark: SparkSession, source: str, output: str | None =
     created = read_feed(spark, source, "app_orders").select("order_id", "created_at")
     keyed = calendar.with_calendar_keys(created, "created_at", prefix="created").drop("created_at")
     return calendar.with_time_of_day(keyed, seconds, "created_time_id")
+
+
+def fact_calendar_keys(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Key the event, dispatch, ping and settlement facts to the calendar, and count the rows that fall outside it.
+
+    The two dimensions are stored. They and the keyed facts, as `<fact>_keyed`, become readable by name in SQL.
+    """
+    star, warehouse = StarSchema(spark, source), Warehouse(spark, output)
+    days = warehouse.publish("date_dimension", calendar.calendar_days(star.orders, "created_at"))
+    seconds = warehouse.publish("time_dimension", calendar.seconds_of_day(spark))
+    facts = {
+        "order_events_audit": star.events,
+        "driver_assignment_facts": star.assignments,
+        "gps_dedup": star.pings,
+        "settlement_facts": star.settlements,
+    }
+    keyed = {name: calendar.keyed_fact(name, rows) for name, rows in facts.items()}
+    views = {"date_dimension": days, "time_dimension": seconds} | {f"{name}_keyed": keyed[name] for name in keyed}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return calendar.calendar_coverage(keyed, days, seconds)

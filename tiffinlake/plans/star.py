@@ -1,48 +1,85 @@
-"""How the facts, dimensions and marts derive from the raw feeds."""
+"""How the facts, dimensions and marts derive from the raw feeds, and under which names a warehouse stores them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffinlake.operators import areas, customers, events, fulfillment, ghosting, pings, refunds, revenue, settlements
 from tiffinlake.operators import vendors as vendor_steps
+from tiffinlake.operators.dispatch import assignment_facts
 from tiffinlake.operators.joins import look_up
 from tiffinlake.operators.orders import order_headers
-from tiffinlake.sources.feeds import read_feed
+from tiffinlake.session import checkpoint
+from tiffinlake.sources.feeds import CORE_FEEDS, has_feed, read_feed
+from tiffinlake.sources.layout import RAW_PINGS, RAW_SETTLEMENTS, RAW_VENDOR_SHEET
+from tiffinlake.sources.warehouse import Warehouse
 
 # When the order dump was taken, unless a job is told otherwise. Reports are as of its date.
 DUMPED_AT = datetime(2025, 3, 10, 2, tzinfo=UTC)
 AS_OF: date = DUMPED_AT.date()
 
+# The feeds that need no cleaning, and the tables that stand in for them in a warehouse.
+STORED_FEEDS = {
+    "app_orders": "order_headers",
+    "app_customers": "customer_dimension",
+    "assignment_attempts": "driver_assignment_facts",
+    "driver_payouts": "payout_facts",
+    "refund_clawbacks": "clawback_facts",
+    "geo_areas": "geo_area_dimension",
+}
+
+
+def _stored_as(name: str) -> Callable[[Callable[[StarSchema], DataFrame]], cached_property]:
+    """Make a property that reads the table `name` if the source has it, and derives its rows otherwise."""
+
+    def decorate(derive: Callable[[StarSchema], DataFrame]) -> cached_property:
+        @wraps(derive)
+        def rows(star: StarSchema) -> DataFrame:
+            return Warehouse(star.spark, star.source).read(name) if star.stores(name) else derive(star)
+
+        return cached_property(rows)
+
+    return decorate
+
 
 class StarSchema:
-    """The warehouse's core tables as lazy DataFrames over an input folder.
+    """The core tables as DataFrames, over a `source` that holds either the raw feeds or a built warehouse.
 
-    Nothing is computed or stored here, so a report that uses one of them reads only the columns it needs.
+    Over feeds the tables are derived, and a report reads only the columns it needs. Over a warehouse they are read
+    as stored, so nothing is cleaned again.
     """
 
     def __init__(self, spark: SparkSession, source: str) -> None:
         self.spark = spark
         self.source = source
+        self._has_feeds = any(has_feed(spark, source, feed) for feed in CORE_FEEDS)
+
+    def stores(self, name: str) -> bool:
+        """Whether the source is a warehouse that has the table."""
+        return not self._has_feeds and Warehouse(self.spark, self.source).table(name).exists()
 
     def feed(self, name: str) -> DataFrame:
-        """A raw feed, read with its declared schema."""
+        """A raw feed, read with its declared schema, or the stored table that stands in for it."""
+        if name in STORED_FEEDS and self.stores(STORED_FEEDS[name]):
+            return Warehouse(self.spark, self.source).read(STORED_FEEDS[name])
         return read_feed(self.spark, self.source, name)
 
-    @cached_property
+    @_stored_as("gps_clean")
     def clean_pings(self) -> DataFrame:
         """Typed pings, retries included."""
         return pings.clean_pings(self.feed("gps_pings"))
 
-    @cached_property
+    @_stored_as("gps_dedup")
     def pings(self) -> DataFrame:
         """The ping fact: each ping once."""
         return pings.deduplicate_pings(self.clean_pings)
 
-    @cached_property
+    @_stored_as("driver_availability_hourly")
     def availability(self) -> DataFrame:
         """Each driver's presence per hour."""
         return pings.hourly_availability(pings.ping_identities(self.clean_pings))
@@ -52,7 +89,7 @@ class StarSchema:
         """Every column of the order dump, under the names of the order fact."""
         return order_headers(self.feed("app_orders"))
 
-    @cached_property
+    @_stored_as("order_events_audit")
     def events(self) -> DataFrame:
         """The status event fact, from the status log."""
         return events.logged_events(self.feed("order_status_audit"))
@@ -62,6 +99,16 @@ class StarSchema:
         """The orders that a driver accepted, with their vendor and the time."""
         return ghosting.accepted_orders(self.orders, self.events, "vendor_id")
 
+    @_stored_as("driver_ghosting")
+    def ghosting(self) -> DataFrame:
+        """The ghosting verdict of each accepted order."""
+        return ghosting.detect_ghosting(self.accepted_orders, self.pings)
+
+    @_stored_as("driver_assignment_facts")
+    def assignments(self) -> DataFrame:
+        """The dispatch fact."""
+        return assignment_facts(self.feed("assignment_attempts"), self.pings, self.events)
+
     @cached_property
     def staged_orders(self) -> DataFrame:
         """`orders` with kitchen time, driver wait and cancellation after preparation."""
@@ -77,11 +124,16 @@ class StarSchema:
         """New, changed and deleted vendors from sync to sync."""
         return vendor_steps.detect_changes(self.clean_vendors)
 
-    @cached_property
+    @_stored_as("vendor_dimension")
     def vendors(self) -> DataFrame:
         """The type 2 vendor dimension."""
         return vendor_steps.vendor_history(self.vendor_changes)
 
+    @cached_property
+    def pickups(self) -> DataFrame:
+        """Each vendor's position."""
+        return vendor_steps.pickup_positions(self.feed("vendor_sheet"))
+
     @cached_property
     def vendor_areas(self) -> DataFrame:
         """Each vendor's curated area."""
@@ -91,33 +143,66 @@ class StarSchema:
         """Add a column of `vendor_areas` to rows that have a `vendor_id`."""
         return look_up(orders, self.vendor_areas.select("vendor_id", column), ["vendor_id"])
 
-    @cached_property
+    @_stored_as("customer_dimension")
     def customers(self) -> DataFrame:
         """The customer dimension."""
         return customers.customer_profiles(self.feed("app_customers"), self.orders)
 
-    @cached_property
+    @_stored_as("order_fulfillment")
     def fulfillment(self) -> DataFrame:
         """Timing, neighborhood and cuisine per order."""
         return fulfillment.fulfillment_mart(self.orders, self.events, self.vendors)
 
-    @cached_property
+    @_stored_as("settlement_clean")
     def clean_settlements(self) -> DataFrame:
         """Typed settlement lines."""
         return settlements.clean_settlements(self.feed("settlement_lines"))
 
-    @cached_property
+    @_stored_as("settlement_facts")
     def settlements(self) -> DataFrame:
         """The settlement fact: every line, matched to its order where possible."""
         return settlements.match_settlements(self.clean_settlements, self.orders)
 
+    @_stored_as("settlement_facts")
+    def reusable_settlements(self) -> DataFrame:
+        """`settlements` computed once, for steps that read it several times."""
+        return checkpoint(self.settlements)
+
     @cached_property
+    def unique_settlements(self) -> DataFrame:
+        """The settlement fact without the lines of re-sent files, computed once."""
+        lines = settlements.clean_settlements(settlements.first_deliveries(self.feed("settlement_lines")))
+        return checkpoint(settlements.match_settlements(lines, self.orders))
+
+    @_stored_as("refund_facts")
     def refunds(self) -> DataFrame:
         """Refund lines traced to their payments."""
-        return refunds.link_refunds(self.settlements, self.orders)
+        return refunds.link_refunds(self.reusable_settlements, self.orders)
+
+    @_stored_as("order_profitability")
+    def profitability(self) -> DataFrame:
+        """App price against settled money per order."""
+        return revenue.profitability_mart(self.orders, self.settlements)
 
     @cached_property
     def net_revenue(self) -> DataFrame:
         """Revenue per order after refunds and driver pay."""
-        profitability = revenue.profitability_mart(self.orders, self.settlements)
-        return revenue.net_revenue(profitability, self.feed("driver_payouts"))
+        return revenue.net_revenue(self.profitability, self.feed("driver_payouts"))
+
+
+class LandedSchema(StarSchema):
+    """The core tables over a warehouse's raw tables of dropped files. The other feeds come from `source`."""
+
+    def __init__(self, warehouse: Warehouse, source: str) -> None:
+        super().__init__(warehouse.spark, source)
+        self._warehouse = warehouse
+
+    def feed(self, name: str) -> DataFrame:
+        """A raw table, or a feed that does not come as dropped files."""
+        raw_table = {"settlement_lines": RAW_SETTLEMENTS, "vendor_sheet": RAW_VENDOR_SHEET}.get(name)
+        return self._warehouse.read(raw_table) if raw_table else super().feed(name)
+
+    @cached_property
+    def clean_pings(self) -> DataFrame:
+        """The raw pings that have a time. They were typed when they were loaded."""
+        return self._warehouse.read(RAW_PINGS).where(F.col("ping_ts").isNotNull()).select(*pings.CLEAN_COLUMNS)

@@ -1,19 +1,22 @@
-"""Building all staging tables, facts, the vendor dimension and the marts in one run that can be resumed."""
+"""Building all staging tables, facts, dimensions, marts and reports, in runs that can be resumed."""
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import reduce
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffinlake.functions.measures import or_zero
+from tiffinlake.loads import landing
 from tiffinlake.operators import events, fulfillment, ghosting, pings, pricing, quality, revenue, settlements
 from tiffinlake.operators.orders import order_fact
 from tiffinlake.operators.vendors import vendor_history
-from tiffinlake.plans.star import DUMPED_AT, StarSchema
+from tiffinlake.plans.star import AS_OF, DUMPED_AT, LandedSchema, StarSchema
+from tiffinlake.plans.warehouse import reports
 from tiffinlake.session import checkpoint, in_parallel
-from tiffinlake.sources.feeds import CORE_FEEDS, check_feed, feeds_fingerprint
+from tiffinlake.sources.feeds import CORE_FEEDS, check_feed, feeds_fingerprint, has_feed, read_feed
 from tiffinlake.sources.layout import DRIVER_GHOSTING, GPS_CLEAN, GPS_DEDUP, Layout
 from tiffinlake.sources.schemas import LINEAGE
 from tiffinlake.sources.warehouse import Warehouse
@@ -38,6 +41,24 @@ TABLE_GRAINS = {
     "pricing_signals_hourly": ("hour_ts", "neighborhood_canonical"),
 }
 
+# The column whose sum stands for a table's content when two builds are compared.
+CONTROL_COLUMNS = {
+    "settlement_facts": "net_amount",
+    "vendor_dimension": "commission_rate_decimal",
+    "driver_availability_hourly": "ping_count",
+    "driver_ghosting": "ping_count",
+    "driver_scorecard_weekly": "total_pings",
+    "order_profitability": "net_revenue_provisional",
+    "pricing_signals_hourly": "active_drivers",
+}
+
+# The feeds that also come as dropped files.
+DROPPED_FEEDS = {
+    "gps_pings": landing.PING_LOGS,
+    "settlement_lines": landing.SETTLEMENT_FILES,
+    "vendor_sheet": landing.SHEET_EXPORTS,
+}
+
 BUILD_REPORT = "build_report"
 
 
@@ -62,15 +83,89 @@ def warehouse_build(
 
     build = f"build/{feeds_fingerprint(spark, source, CORE_FEEDS)}/{dumped_at.isoformat()}"
     warehouse = Warehouse(spark, output, batch=None if rebuild else build)
+    return _build(star, warehouse, dumped_at).select("table_name", "row_count")
+
+
+def warehouse_from_dropped_files(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    drops: str | None = None,
+    start_empty: bool = False,
+    dumped_at: datetime = DUMPED_AT,
+) -> DataFrame:
+    """Load dropped ping logs, settlement files and sheet exports, and build the sixteen core tables from all loaded.
+
+    The files come from the landing table in `source`, or from the subfolders `gps`, `settlement` and `vendor_sheet`
+    of `drops`. Each raw table starts as the feed of its kind, unless `source` lacks that or `start_empty` is set.
+    Orders and the status log come from `source`. A run that finds nothing new builds only what an earlier one did
+    not finish. Returns each table's rows and a control total.
+    """
+    app_feeds = [feed for feed in CORE_FEEDS if feed not in DROPPED_FEEDS]
+    for feed in app_feeds:
+        check_feed(spark, source, feed)
+    warehouse = Warehouse(spark, output)
+    star = LandedSchema(warehouse, source)
+    quality.check_order_dump(star.orders)
+
+    def load(feed: str, dropped: landing.DroppedFeed) -> int:
+        if not start_empty and has_feed(spark, source, feed):
+            check_feed(spark, source, feed)
+            history = read_feed(spark, source, feed)
+            history = pings.typed_pings(history) if dropped is landing.PING_LOGS else history
+            landing.append_new_files(warehouse.table(dropped.raw_table), history)
+        landing.load_dropped(warehouse, dropped, f"{drops}/{dropped.name}" if drops else source, bool(drops))
+        return warehouse.table(dropped.raw_table).version()
+
+    versions = in_parallel(spark, *(partial(load, *feed) for feed in DROPPED_FEEDS.items()))
+    build = f"build/{versions}/{feeds_fingerprint(spark, source, app_feeds)}/{dumped_at.isoformat()}"
+    _build(star, warehouse.for_batch(build), dumped_at)
+    controls = {name: CONTROL_COLUMNS.get(name) for name in TABLE_GRAINS}
+    return _control_totals(warehouse, controls, "decimal(38,6)").withColumnRenamed("name", "table_name")
+
+
+def warehouse_reports(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    dumped_at: datetime = DUMPED_AT,
+) -> DataFrame:
+    """Store the answers to the business questions and the standard metrics, from the stored facts alone.
+
+    A warehouse that has been built is not built again. The further facts and dimensions that reports need are
+    stored once per build, and only that takes the feeds in `source`. Returns each report's rows and a control total.
+    """
+    warehouse = Warehouse(spark, output)
+    if not warehouse.table(BUILD_REPORT).exists():
+        warehouse_build(spark, source, warehouse.path, dumped_at=dumped_at)
+    reports.store_report_inputs(warehouse.for_batch(f"inputs/{warehouse.table(BUILD_REPORT).version()}"), source)
+    controls = reports.publish_reports(warehouse, as_of)
+    return _control_totals(warehouse, controls, "decimal(38,4)").withColumnRenamed("name", "report_name")
+
+
+def _control_totals(warehouse: Warehouse, columns: dict[str, str | None], total_type: str) -> DataFrame:
+    """Per stored table, its `row_count` and the sum of the column named for it, if any."""
+
+    def totals(name: str, column: str | None) -> DataFrame:
+        total = (or_zero(F.sum(column)) if column else F.lit(None)).cast(total_type).alias("control_total")
+        return warehouse.read(name).agg(F.lit(name).alias("name"), F.count("*").alias("row_count"), total)
+
+    return reduce(DataFrame.unionByName, (totals(*table) for table in columns.items()))
+
+
+def _build(star: StarSchema, warehouse: Warehouse, dumped_at: datetime) -> DataFrame:
+    """Store the core tables, make them readable by name, and store and return the report on their grains."""
     tables = _build_tables(star, warehouse, dumped_at)
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-
     counts = [
         quality.grain_counts(tables[name], grain).select(F.lit(name).alias("table_name"), "*")
         for name, grain in TABLE_GRAINS.items()
     ]
-    return warehouse.publish(BUILD_REPORT, reduce(DataFrame.unionByName, counts)).select("table_name", "row_count")
+    return warehouse.publish(BUILD_REPORT, reduce(DataFrame.unionByName, counts))
 
 
 def _build_tables(star: StarSchema, warehouse: Warehouse, dumped_at: datetime) -> dict[str, DataFrame]:

@@ -36,9 +36,13 @@ def read_feed(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """A stream of the feed's Parquet files as they arrive anywhere under `inbox`."""
-    reader = configure(spark).readStream.schema(FEED_SCHEMAS[name])
-    return reader.option("recursiveFileLookup", True).parquet(inbox)
+    """A stream of the feed's Parquet files as they arrive anywhere under `inbox`, which may also be a single file."""
+    # By default, Spark would ignore a file that arrives with a modification time over a week before the newest.
+    options = {"recursiveFileLookup": True, "maxFileAge": "9999d"}
+    reader = configure(spark).readStream.schema(FEED_SCHEMAS[name]).options(**options)
+    # A stream takes a single file only as the match of a pattern.
+    inbox = inbox.rstrip("/")
+    return reader.parquet(f"{inbox[:-1]}[{inbox[-1]}]")
 
 
 def check_feed(spark: SparkSession, source: str, name: str) -> None:

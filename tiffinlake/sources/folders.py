@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,9 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._files = self._hadoop_path(self.path).getFileSystem(self._settings)
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -28,6 +31,27 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
 
+    def files(self, prefix: str = "") -> Iterator[tuple[str, int]]:
+        """The name of every finished file at any depth, and when it was modified, in milliseconds from the epoch."""
+        for entry in self._files.listStatus(self._at(prefix)):
+            name = prefix + entry.getPath().getName()
+            if entry.isDirectory():
+                yield from self.files(f"{name}/")
+            elif not name.endswith("._COPYING_"):
+                yield name, entry.getModificationTime()
+
+    def qualified_path(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._files.makeQualified(self._at("")).toString()
+
+    def copy(self, name: str, path: str) -> None:
+        """Copy a file to a new `path` on any file system."""
+        # The local file system cannot name the checksum file of a file with a colon, so that layer is bypassed.
+        files = self._files.getRawFileSystem() if self._files.getScheme() == "file" else self._files
+        target = self._hadoop_path(path)
+        target_files = target.getFileSystem(self._settings)
+        self._file_tools.copy(files, self._at(name), target_files, target, False, self._settings)
+
     def make(self, subfolder: str) -> None:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._at(subfolder))

@@ -2,42 +2,64 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.text import read_date
 from tiffinlake.functions.time import week_start
 
-# The partition column of weekly tables. It exists only in folder names; readers do not see it.
-WEEK = "_week"
+# The partition column of tables with a `grain`. It exists only in folder names; readers do not see it.
+DERIVED_PARTITION = "_part"
+
+# Orders that change together were created together, so they share a few ranges of ids. The ranges wrap around,
+# which bounds their number even if ids are scattered.
+IDS_PER_RANGE = 10_000
+ID_RANGES = 50_000
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name and its partitions: by the date column `dated_by`, or if `weekly` by that column's week.
+    """A table's name and its partitions: one per value of the column `by`, or per `grain` of it.
 
     Before a write, a shuffle gathers each small partition into one file and spreads each large one over many
-    tasks. Turn `gather` off for rows that already come roughly in order of their dates.
+    tasks. Turn `gather` off for rows that already come roughly in order of their partitions.
     """
 
     name: str
-    dated_by: str | None = None
-    weekly: bool = False
+    by: str | None = None
+    grain: Callable[[Column], Column] | None = None
     gather: bool = True
 
     @property
     def partition_column(self) -> str | None:
         """The column that the partition folders are named after."""
-        return WEEK if self.weekly else self.dated_by
+        return DERIVED_PARTITION if self.grain else self.by
+
+    def partition(self) -> Column:
+        """The partition in which a row belongs."""
+        return self.grain(F.col(self.by)) if self.grain else F.col(self.by)
+
+
+def by_day(name: str, instant: str) -> Layout:
+    """For rows that are looked up by time."""
+    return Layout(name, instant, F.to_date)
+
 
-    def partition_of(self, rows: DataFrame) -> Column:
-        """The date of the partition in which each of `rows` belongs."""
-        dated = F.col(self.dated_by)
-        if dict(rows.dtypes)[self.dated_by] == "string":
-            dated = read_date(dated)
-        return week_start(dated) if self.weekly else dated
+def by_order(name: str) -> Layout:
+    """For rows that are looked up by order. An id never changes, so a batch names the partitions that it concerns."""
+    return Layout(name, "order_id", lambda order_id: F.pmod(F.floor(order_id / IDS_PER_RANGE), F.lit(ID_RANGES)))
+
+
+def by_arrival(name: str) -> Layout:
+    """For rows that are appended as they come."""
+    return Layout(name, "ingested_at", week_start, gather=False)
+
+
+def _by_settlement_week(name: str) -> Layout:
+    return Layout(name, "settlement_date", lambda text: week_start(read_date(text)))
 
 
 # Pings make up nearly all the data, and are stored by day.
@@ -47,21 +69,36 @@ GPS_AUDIT = Layout("gps_audit", "event_date")
 RAW_PINGS = Layout("raw_pings", "event_date")
 LIVE_GPS_CLEAN = Layout("live_gps_clean", "event_date", gather=False)
 LIVE_GPS_DEDUP = Layout("live_gps_dedup", "event_date")
+LIVE_GPS_MERGED_EARLY = Layout("live_gps_merged_early", "event_date")
 LIVE_GHOSTING_PINGS = Layout("live_ghosting_pings", "event_date")
 
+RAW_SETTLEMENTS = by_arrival("raw_settlements")
+RAW_VENDOR_SHEET = by_arrival("raw_vendor_sheet")
 ORDER_SNAPSHOTS = Layout("order_snapshots", "source_snapshot_date")
 
-# Smaller tables that loads search or upsert into. Changes mostly concern recent rows, so most weeks stay untouched.
-DRIVER_GHOSTING = Layout("driver_ghosting", "accepted_ts", weekly=True)
-ORDER_EVENTS = Layout("order_events", "status_ts", weekly=True)
-SETTLEMENT_LEDGER = Layout("settlement_ledger", "settlement_date", weekly=True)
-LIVE_AVAILABILITY = Layout("live_driver_availability", "hour_ts", weekly=True)
-LIVE_SESSIONS = Layout("live_driver_sessions", "session_end", weekly=True)
-LIVE_ORDER_STATE = Layout("live_order_state", "first_event_ts", weekly=True)
-LIVE_SETTLEMENT_LEDGER = Layout("live_settlement_ledger", "settlement_date", weekly=True)
-LIVE_ORDER_SETTLEMENTS = Layout("live_order_settlements", "last_ingested_at", weekly=True)
-LIVE_GHOSTING_ACCEPTANCES = Layout("live_ghosting_acceptances", "accepted_ts", weekly=True)
-LIVE_GHOSTING_ALERTS = Layout("live_ghosting_alerts", "accepted_ts", weekly=True)
-LIVE_PRICING_ORDERS = Layout("live_pricing_orders", "placed_ts", weekly=True)
-LIVE_PRICING_DRIVER_HOURS = Layout("live_pricing_driver_hours", "hour_ts", weekly=True)
-LIVE_PRICING_SIGNALS = Layout("live_pricing_signals", "hour_ts", weekly=True)
+# Smaller tables that loads search or upsert into.
+DRIVER_GHOSTING = by_day("driver_ghosting", "accepted_ts")
+ORDER_EVENTS = by_day("order_events", "status_ts")
+SETTLEMENT_LEDGER = _by_settlement_week("settlement_ledger")
+LIVE_AVAILABILITY = by_day("live_driver_availability", "hour_ts")
+LIVE_SESSIONS = by_day("live_driver_sessions", "session_end")
+LIVE_ORDER_STATE = by_order("live_order_state")
+LIVE_DELIVERY_WARNINGS = by_order("live_delivery_warnings")
+LIVE_SETTLEMENT_LEDGER = _by_settlement_week("live_settlement_ledger")
+LIVE_BOOKED_LINES = by_order("live_booked_settlements")
+LIVE_ORDER_SETTLEMENTS = by_order("live_order_settlements")
+LIVE_GHOSTING_ACCEPTANCES = by_order("live_ghosting_acceptances")
+LIVE_GHOSTING_ACCEPTANCES_BY_DAY = by_day("live_ghosting_acceptances_by_day", "accepted_ts")
+LIVE_GHOSTING_ALERTS = by_order("live_ghosting_alerts")
+LIVE_PRICING_ORDERS = by_order("live_pricing_orders")
+LIVE_PRICING_ORDERS_BY_DAY = by_day("live_pricing_orders_by_day", "placed_ts")
+LIVE_PRICING_DRIVER_HOURS = by_day("live_pricing_driver_hours", "hour_ts")
+LIVE_PRICING_SIGNALS = by_day("live_pricing_signals", "hour_ts")
+
+# Rows that a stream or load sets aside.
+INCOMPLETE_EVENTS = by_arrival("order_events_incomplete")
+REFUSED_VENDOR_ROWS = by_arrival("vendor_rows_refused")
+UNMATCHED_LINES = by_arrival("live_unmatched_settlements")
+UNTIMELY_PINGS = by_arrival("live_gps_untimely")
+AVAILABILITY_MISSED_PINGS = by_arrival("live_driver_availability_missed")
+SESSIONS_MISSED_PINGS = by_arrival("live_driver_sessions_missed")

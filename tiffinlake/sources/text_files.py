@@ -2,35 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections import defaultdict
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinlake.operators.joins import look_up
 from tiffinlake.operators.ordering import sequence_rows
-from tiffinlake.session import configure
+from tiffinlake.session import configure, scratch_folder
+from tiffinlake.sources.folders import Folder
+
+# Spark skips names that start with '_' or '.', and takes some characters for a scheme or a pattern.
+_AWKWARD_NAME = re.compile(r"(^|/)[_.]|[^\w ./=,()-]", re.ASCII)
+_COMPRESSION_SUFFIX = re.compile(r"(\.(bz2|deflate|gz|lz4|snappy|zst))?\Z")
 
 
-def read_lines(spark: SparkSession, folder: str, by_folder: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, by_folder: bool = False, loaded: DataFrame | None = None) -> DataFrame:
     """One row per line of every file under `folder`: source_file, line_number, ingested_at, line_text.
 
-    `ingested_at` is the file's modification time, so an untouched file is recognized when the folder is read
-    again, while a new file under a reused name is not mistaken for it. With `by_folder`, the files that lie
-    side by side are one delivery, such as the tabs of a sheet sync, and share the time of the newest.
+    `source_file` is the file's name relative to `folder`, whatever that name is. `ingested_at` is its modification
+    time, so an untouched file is recognized when the folder is read again, while a new file under a reused name is
+    not mistaken for it. Files that the rows `loaded` already name in this way are not read.
+
+    With `by_folder`, the files in each subfolder are one delivery, such as the tabs of a sheet sync. They share the
+    time under which any of them was loaded, or else that of the oldest. Files outside subfolders stand alone.
 
     A large file is read in parallel splits; lines are numbered within each and offset by the splits before.
-    As everywhere in Spark, names starting with '_' or '.' mark files that are not ready, and are skipped.
     """
-    reader = configure(spark).read.option("recursiveFileLookup", True)
-    file = [
-        F.col("_metadata.file_path").alias("source_file"),
-        F.regexp_extract("_metadata.file_path", "^(.*)/", 1).alias("parent"),
-        F.col("_metadata.file_modification_time").alias("ingested_at"),
-    ]
+    drop = Folder(configure(spark), folder)
+    modified = dict(drop.files())
+    known = set() if loaded is None else _known_files(loaded, modified)
+    stamps = _delivery_times(modified, known) if by_folder else modified
+    new = {name: stamp for name, stamp in stamps.items() if (name, stamp) not in known}
+    paths = _readable_paths(spark, drop, new)
+    files = spark.createDataFrame(_listing(new).append_column("path", pa.array(paths, pa.string())))
+
+    def without_scheme(path: Column) -> Column:
+        return F.regexp_replace(path, "^[^/]*(//[^/]*)?", "").alias("path")
+
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("scan_order"))
-    lines = reader.text(folder).select(*file, F.col("value").alias("line_text"), place.alias("place"))
-    lines = sequence_rows(lines, ["source_file"], "place", slice_by=F.col("place.file_block_start"))
-    if by_folder:
-        files = reader.format("binaryFile").load(folder).select(*file)
-        deliveries = files.groupBy("parent").agg(F.max("ingested_at").alias("ingested_at"))
-        lines = look_up(lines.drop("ingested_at"), deliveries, ["parent"])
-    return lines.select("source_file", (F.col("preceding") + 1).alias("line_number"), "ingested_at", "line_text")
+    path = without_scheme(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
+    lines = spark.read.text(paths).select(path, F.col("value").alias("line_text"), place.alias("place"))
+    lines = sequence_rows(lines, ["path"], "place", slice_by=F.col("place.file_block_start"))
+    return look_up(lines, files.withColumn("path", without_scheme(F.col("path"))), ["path"]).select(
+        F.coalesce("source_file", F.raise_error(F.concat(F.lit("Not listed: "), "path"))).alias("source_file"),
+        (F.col("preceding") + 1).alias("line_number"),
+        F.timestamp_millis("stamp").alias("ingested_at"),
+        "line_text",
+    )
+
+
+def _listing(stamps: dict[str, int]) -> pa.Table:
+    return pa.table({"source_file": pa.array(stamps, pa.string()), "stamp": pa.array(stamps.values(), pa.int64())})
+
+
+def _known_files(loaded: DataFrame, modified: dict[str, int]) -> set[tuple[str, int]]:
+    """The name and time, in milliseconds, under which each file that is still in the folder may have been loaded."""
+    listed = loaded.sparkSession.createDataFrame(_listing(modified))
+    recent = loaded.where(F.col("ingested_at") >= F.timestamp_millis(F.lit(min(modified.values(), default=0))))
+    files = recent.select("source_file", F.unix_millis("ingested_at").alias("stamp")).distinct()
+    still_listed = files.join(listed, "source_file", "semi").join(listed, "stamp", "semi")
+    return {(file.source_file, file.stamp) for file in still_listed.collect()}
+
+
+def _delivery_times(modified: dict[str, int], known: set[tuple[str, int]]) -> dict[str, int]:
+    def delivery_of(name: str) -> str:
+        return name.rpartition("/")[0] or name
+
+    times, loaded_at = defaultdict(set), defaultdict(set)
+    for name, time in modified.items():
+        times[delivery_of(name)].add(time)
+    for name, time in known:
+        loaded_at[delivery_of(name)].add(time)
+    stamps = {delivery: min(own & loaded_at[delivery] or own) for delivery, own in times.items()}
+    return {name: stamps[delivery_of(name)] for name in modified}
+
+
+def _readable_paths(spark: SparkSession, drop: Folder, names: Iterable[str]) -> list[str]:
+    """Where Spark can read each file: in place, or else as a plainly named copy in the scratch space."""
+    paths, root, staging = [], drop.qualified_path(), Folder(spark, scratch_folder(spark, "dropped")).qualified_path()
+    for number, name in enumerate(names):
+        paths.append(f"{root}/{name}")
+        if _AWKWARD_NAME.search(name):
+            paths[-1] = f"{staging}/{number}{_COMPRESSION_SUFFIX.search(name)[0]}"
+            drop.copy(name, paths[-1])
+    return paths

@@ -4,16 +4,18 @@ Overwriting Parquet in place loses data when a job stops midway. Here every writ
 and a small version file, written last, names the folders that make up the table:
 
     gps_dedup/_versions/00000002.json
-    gps_dedup/_write=w3fa1.../event_date=2025-03-06/part-....parquet
-    gps_dedup/_write=w90bc.../event_date=2025-03-07/part-....parquet
+    gps_dedup/_data/_write=w3fa1.../event_date=2025-03-06/part-....parquet
+    gps_dedup/_data/_write=w90bc.../event_date=2025-03-07/part-....parquet
 
-Nothing is overwritten or deleted. A table has one writing job at a time.
+Nothing is overwritten or deleted. Spark's readers skip both top folders, so reading a table by its path fails
+rather than counting every version. A table has one writing job at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +26,14 @@ from tiffinlake.session import configure, scratch_folder
 from tiffinlake.sources.folders import Folder
 from tiffinlake.sources.layout import Layout
 
-# Partitions are named by their dates as ISO text. A broken clock can show a year that Python's dates cannot hold.
-Dates = set[str | None]
+# Partitions are named by their values as text. A broken clock can show a year that Python's dates cannot hold.
+Partitions = set[str | None]
+
+# A partition that has been appended to this often is written anew as one folder.
+MAX_FOLDERS_PER_PARTITION = 48
 
 _VERSIONS = "_versions"
-_WRITE = "_write=w"
+_DATA = "_data"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -37,9 +42,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
 
 
-def distinct_dates(rows: DataFrame, column: Column | str) -> Dates:
-    """The values of a date column. The calendar bounds their number, however many rows there are."""
-    return {row.day for row in rows.select(column).distinct().toDF("day").selectExpr("string(day)").collect()}
+def distinct_partitions(rows: DataFrame, partition: Column) -> Partitions:
+    """The values of a date or a range number, of which there are few however many rows there are."""
+    return {row.value for row in rows.select(partition).distinct().toDF("value").selectExpr("string(value)").collect()}
 
 
 @dataclass(frozen=True)
@@ -68,16 +73,24 @@ class Table:
         """Whether anything was ever published, even no rows."""
         return self._version.number > 0
 
-    def dates(self) -> Dates:
-        """The dates of the partitions that hold rows."""
-        return set(map(self._date_of, self._version.folders))
+    def version(self) -> int:
+        """How many times the table has been published."""
+        return self._version.number
+
+    def is_written(self) -> bool:
+        """Whether an earlier attempt at the warehouse's batch has written this table already."""
+        return self._earlier_attempt is not None
 
-    def dates_of(self, rows: DataFrame) -> Dates:
-        """The dates of the partitions in which `rows` belong."""
-        return distinct_dates(rows, self.layout.partition_of(rows))
+    def partitions(self) -> Partitions:
+        """The partitions that hold rows."""
+        return set(map(self._partition_of, self._version.folders))
 
-    def read(self, dates: Dates | None = None, *, like: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now, or only the partitions of `dates`; later writes do not change the result.
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions in which `rows` belong."""
+        return distinct_partitions(rows, self.layout.partition())
+
+    def read(self, partitions: Partitions | None = None, *, like: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, or only those of some `partitions`; later writes do not change the result.
 
         A table that does not exist yet reads as empty with the columns of `like`.
         """
@@ -85,11 +98,12 @@ class Table:
             if like is None:
                 raise FileNotFoundError(f"No table has been published at {self._folder.path}.")
             return no_rows(self.spark, like.schema)
-        schema = StructType.fromJson(self._version.schema)
-        folders = [folder for folder in self._version.folders if dates is None or self._date_of(folder) in dates]
+        schema, folders = StructType.fromJson(self._version.schema), self._version.folders
+        if partitions is not None:
+            folders = [folder for folder in folders if self._partition_of(folder) in partitions]
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self._folder.path}/{_DATA}")
         return reader.parquet(*(f"{self._folder.path}/{folder}" for folder in folders)).select(*schema.names)
 
     def replace(self, rows: DataFrame) -> Table:
@@ -97,34 +111,22 @@ class Table:
         return self._publish(rows, kept=[])
 
     def append(self, rows: DataFrame) -> Table:
-        """Add `rows`, leaving all stored rows as they are."""
-        return self._publish(rows, kept=self._version.folders)
-
-    def replace_dates(self, rows: DataFrame, dates: Dates) -> Table:
-        """Put `rows` in place of the partitions of `dates`. A date without rows becomes empty."""
-        if self.exists() and not dates:
-            return self
-        others = [folder for folder in self._version.folders if self._date_of(folder) not in dates]
-        return self._publish(rows, kept=others)
-
-    def unused_paths(self) -> list[str]:
-        """The files and folders that may be removed while no job is running.
-
-        Those of the version before the current one are still needed, in case its batch is tried again.
-        """
-        used = {*self._version.folders, *self._load(max(self._version.number - 1, 0)).folders}
-        unused = [f"{_VERSIONS}/{name}" for name in self._folder.names(_VERSIONS)[:-2]]
-        for write in self._folder.names():
-            if write.startswith(_WRITE) and write not in used:
-                partitions = {f"{write}/{name}" for name in self._folder.names(write) if "=" in name}
-                unused += sorted(partitions - used) if partitions & used else [write]
-        return [f"{self._folder.path}/{name}" for name in unused]
-
-    def _date_of(self, folder: str) -> str | None:
-        _, is_partition, value = folder.partition(f"/{self.layout.partition_column}=")
-        if not is_partition:
+        """Add `rows`, leaving all stored rows as they are. Columns that either lack are null."""
+        return self.replace_partitions(rows, set())
+
+    def replace_partitions(self, rows: DataFrame, partitions: Partitions) -> Table:
+        """Drop the stored rows of `partitions` and add `rows`, in one step."""
+        sizes = Counter(map(self._partition_of, self._version.folders))
+        scattered = {partition for partition, size in sizes.items() if size >= MAX_FOLDERS_PER_PARTITION} - partitions
+        rewritten = partitions | scattered
+        kept = [folder for folder in self._version.folders if self._partition_of(folder) not in rewritten]
+        return self._publish(self.read(scattered, like=rows).unionByName(rows, allowMissingColumns=True), kept)
+
+    def _partition_of(self, folder: str) -> str | None:
+        column, _, value = "".join(folder.split("/")[2:]).partition("=")
+        if column != (self.layout.partition_column or ""):
             raise ValueError(f"{self._folder.path} is not stored as {self.layout}.")
-        return None if value == _NULL_PARTITION else value
+        return None if value in ("", _NULL_PARTITION) else value
 
     def _load(self, number: int) -> _Version:
         if number == 0:
@@ -141,13 +143,13 @@ class Table:
         return self
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"{_WRITE}{uuid.uuid4().hex}"
+        folder = f"{_DATA}/_write=w{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
         column = self.layout.partition_column
         if column is None:
             rows.write.parquet(path)
             return [folder]
-        rows = rows.withColumn(column, self.layout.partition_of(rows))
+        rows = rows.withColumn(column, self.layout.partition())
         if self.layout.gather:
             rows = rows.hint("rebalance", column)
         rows.write.partitionBy(column).parquet(path)

@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffinlake.functions.time import week_start
-from tiffinlake.loads.ghosting import orders_near, pings_near, replace_verdicts
-from tiffinlake.loads.upsert import upsert
+from tiffinlake.loads.ghosting import acceptance_days, orders_near, pings_near
+from tiffinlake.loads.upsert import replace_orders, upsert, upsert_timed_orders
 from tiffinlake.operators.events import EVENT_KEY
 from tiffinlake.operators.ghosting import DEFAULT_RULE, GhostingRule, accepted_orders, detect_ghosting
 from tiffinlake.operators.pings import clean_pings, with_identity
 from tiffinlake.session import checkpoint, in_parallel
-from tiffinlake.sources.layout import LIVE_GHOSTING_ACCEPTANCES, LIVE_GHOSTING_ALERTS, LIVE_GHOSTING_PINGS
-from tiffinlake.sources.warehouse import Table, Warehouse, distinct_dates
+from tiffinlake.sources import layout
+from tiffinlake.sources.warehouse import Warehouse
 from tiffinlake.streaming.pings import is_timely
 from tiffinlake.streaming.runner import settle, start_stream
 
 ALERT_COLUMNS = ("order_id", "driver_id", "accepted_ts", "ping_count", "movement_meters", "ghosting_status")
 
+WAITING_ACCEPTANCES = "live_ghosting_waiting"
+
 
 def start_ghosting_alerts(
     warehouse: Warehouse,
@@ -37,7 +38,7 @@ def start_ghosting_alerts(
 
     An alert stands from the moment the acceptance arrives, even if no ping ever does, and is withdrawn when
     pings or an earlier acceptance clear the order. It is provisional until its window has passed.
-    The static `orders` name the drivers, so acceptances of orders that it does not hold are ignored.
+    The static `orders` name the drivers. Acceptances of other orders wait for `assess_arrived_orders`.
     """
     pings = with_identity(clean_pings(raw_pings).where(is_timely() & F.col("driver_id").isNotNull())).select(
         "driver_id",
@@ -51,10 +52,25 @@ def start_ghosting_alerts(
     def apply_batch(tables: Warehouse, batch: DataFrame) -> None:
         batch = settle(tables, batch.distinct())
         new_pings = batch.where(F.col("ping_ts").isNotNull()).select(*pings.columns)
+        unknown = batch.select(*EVENT_KEY).dropna().join(_assigned(orders), "order_id", "anti")
+        tables.table(WAITING_ACCEPTANCES).append(unknown)
         _update_alerts(tables, new_pings, accepted_orders(orders, batch), rule)
 
     both_feeds = pings.unionByName(acceptances, allowMissingColumns=True)
-    return start_stream(LIVE_GHOSTING_ALERTS.name, both_feeds, warehouse, apply_batch, every)
+    return start_stream(layout.LIVE_GHOSTING_ALERTS.name, both_feeds, warehouse, apply_batch, every)
+
+
+def assess_arrived_orders(warehouse: Warehouse, orders: DataFrame, rule: GhostingRule = DEFAULT_RULE) -> None:
+    """Assess the waiting acceptances whose driver a newer dump names. Call it while the stream is stopped."""
+    waiting = warehouse.table(WAITING_ACCEPTANCES)
+    arrived = accepted_orders(orders, waiting.read())
+    if not arrived.isEmpty():
+        _update_alerts(warehouse, warehouse.table(layout.LIVE_GHOSTING_PINGS).read(set()), arrived, rule)
+        waiting.replace(waiting.read().join(_assigned(orders), "order_id", "anti"))
+
+
+def _assigned(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("driver_id").isNotNull()).select("order_id")
 
 
 def _earliest_acceptances(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -63,25 +79,24 @@ def _earliest_acceptances(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _standing(alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return replace_verdicts(alerts, verdicts).where(F.col("ghosting_status") != "MOVED")
+    return replace_orders(alerts, verdicts).where(F.col("ghosting_status") != "MOVED")
 
 
 def _update_alerts(tables: Warehouse, new_pings: DataFrame, newly_accepted: DataFrame, rule: GhostingRule) -> None:
-    stored_pings, accepted = tables.table(LIVE_GHOSTING_PINGS), tables.table(LIVE_GHOSTING_ACCEPTANCES)
+    stored_pings = tables.table(layout.LIVE_GHOSTING_PINGS)
     _, stale = in_parallel(
         tables.spark,
         lambda: stored_pings.append(new_pings),
-        lambda: _record_acceptances(accepted, checkpoint(newly_accepted), new_pings, rule),
+        lambda: _record_acceptances(tables, checkpoint(newly_accepted), new_pings, rule),
     )
     # A retry in a later batch was stored again; dropping it here spares searching the table on every append.
     verdicts = detect_ghosting(stale, pings_near(stored_pings, stale, rule).distinct(), rule).select(*ALERT_COLUMNS)
-    upsert(tables.table(LIVE_GHOSTING_ALERTS), checkpoint(verdicts), _standing, moving_key="order_id")
+    upsert(tables.table(layout.LIVE_GHOSTING_ALERTS), checkpoint(verdicts), _standing)
 
 
-def _record_acceptances(accepted: Table, new: DataFrame, new_pings: DataFrame, rule: GhostingRule) -> DataFrame:
+def _record_acceptances(tables: Warehouse, new: DataFrame, new_pings: DataFrame, rule: GhostingRule) -> DataFrame:
     """Upsert the `new` acceptances, and return the orders whose verdict they or the new pings could change."""
-    changed_weeks = upsert(accepted, new, _earliest_acceptances, moving_key="order_id")
-    changed = accepted.read(changed_weeks).join(new.select("order_id"), "order_id", "semi")
-    window_weeks = F.array(week_start(F.col("ping_ts") - F.lit(rule.window)), week_start("ping_ts"))
-    pinged = orders_near(accepted.read(distinct_dates(new_pings, F.explode(window_weeks))), new_pings, rule)
+    by_day = tables.table(layout.LIVE_GHOSTING_ACCEPTANCES_BY_DAY)
+    _, changed = upsert_timed_orders(tables.table(layout.LIVE_GHOSTING_ACCEPTANCES), by_day, new, _earliest_acceptances)
+    pinged = orders_near(by_day.read(acceptance_days(new_pings, rule)), new_pings, rule)
     return checkpoint(changed.unionByName(pinged).distinct())

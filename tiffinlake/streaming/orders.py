@@ -7,22 +7,16 @@ tables themselves, where it can grow, and not in Spark's state store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffinlake.functions.measures import money_total
 from tiffinlake.loads.orders import append_events
-from tiffinlake.loads.settlements import append_settlements
+from tiffinlake.loads.settlements import book_files
 from tiffinlake.loads.upsert import upsert
 from tiffinlake.operators.events import merge_order_states, order_states
-from tiffinlake.operators.revenue import settled_per_order
-from tiffinlake.operators.settlements import clean_settlements, match_settlements
-from tiffinlake.sources.layout import LIVE_ORDER_SETTLEMENTS, LIVE_ORDER_STATE, LIVE_SETTLEMENT_LEDGER, ORDER_EVENTS
+from tiffinlake.sources.layout import LIVE_ORDER_SETTLEMENTS, LIVE_ORDER_STATE, ORDER_EVENTS
 from tiffinlake.sources.warehouse import Warehouse
 from tiffinlake.streaming.runner import settle, start_stream
 
-UNMATCHED_LINES = "live_unmatched_settlements"
-
 
 def start_order_events(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Store each event of the status log once, and set incomplete rows aside."""
@@ -36,37 +30,21 @@ def start_order_state(warehouse: Warehouse, log: DataFrame, every: str | None =
         return merge_order_states(stored.unionByName(changes))
 
     def apply_batch(tables: Warehouse, events: DataFrame) -> None:
-        upsert(tables.table(LIVE_ORDER_STATE), settle(tables, order_states(events)), merge, moving_key="order_id")
+        upsert(tables.table(LIVE_ORDER_STATE), settle(tables, order_states(events)), merge)
 
     return start_stream(LIVE_ORDER_STATE.name, log, warehouse, apply_batch, every)
 
 
-def _add_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(additions)
-        .groupBy("order_id")
-        .agg(
-            money_total("settled_net_amount").alias("settled_net_amount"),
-            money_total("refund_net_amount").alias("refund_net_amount"),
-            F.sum("matched_settlement_lines").alias("matched_settlement_lines"),
-            F.max("last_ingested_at").alias("last_ingested_at"),
-        )
-    )
-
-
 def start_order_settlements(
     warehouse: Warehouse, raw_lines: DataFrame, orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Add the lines not seen before to their orders in the static order fact; keep those without one apart.
 
-    The lines of a file must arrive in one batch, because equal lines are counted within their file.
+    The lines of a file must arrive in one batch, because equal lines are counted within their file. After a
+    new dump, `loads.settlements.book_arrived_orders` books the lines that were waiting for it.
     """
 
     def apply_batch(tables: Warehouse, files: DataFrame) -> None:
-        new_lines = append_settlements(tables.table(LIVE_SETTLEMENT_LEDGER), files)
-        matched = settle(tables, match_settlements(clean_settlements(new_lines), orders))
-        additions = settled_per_order(matched).drop("refund_settlement_lines", "non_refund_settlement_lines")
-        upsert(tables.table(LIVE_ORDER_SETTLEMENTS), additions, _add_up, moving_key="order_id")
-        tables.table(UNMATCHED_LINES).append(matched.where(F.col("order_id").isNull()))
+        book_files(tables, settle(tables, files), orders)
 
     return start_stream(LIVE_ORDER_SETTLEMENTS.name, raw_lines, warehouse, apply_batch, every)

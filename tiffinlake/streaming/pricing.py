@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffinlake.functions.time import hour_start
-from tiffinlake.loads.upsert import upsert
+from tiffinlake.loads.upsert import add_missing, upsert, upsert_timed_orders
 from tiffinlake.operators.events import CORE_MILESTONES, EVENT_KEY, first_times, time_column
 from tiffinlake.operators.fulfillment import with_delivery_cycle
 from tiffinlake.operators.joins import look_up
@@ -15,11 +15,13 @@ from tiffinlake.operators.pings import clean_pings
 from tiffinlake.operators.pricing import DEFAULT_SURGE_RULE, SurgeRule, hourly_demand, platform_supply, surge_signals
 from tiffinlake.operators.vendors import current_vendors
 from tiffinlake.session import checkpoint, in_parallel
-from tiffinlake.sources.layout import LIVE_PRICING_DRIVER_HOURS, LIVE_PRICING_ORDERS, LIVE_PRICING_SIGNALS
+from tiffinlake.sources import layout
 from tiffinlake.sources.warehouse import Warehouse
 from tiffinlake.streaming.pings import is_timely
 from tiffinlake.streaming.runner import settle, start_stream
 
+WAITING_ORDERS = "live_pricing_waiting"
+
 
 def start_pricing_signals(
     warehouse: Warehouse,
@@ -33,21 +35,38 @@ def start_pricing_signals(
     """Keep the signals current. The static `orders` and `vendors` dimension only supply neighborhoods.
 
     A late event can move an order to another hour, so counts cannot just be added to. Instead the job keeps
-    each order's earliest times and each hour's drivers, and derives the signals of the weeks that changed.
+    each order's earliest times and each hour's drivers, and derives the signals of the hours that changed.
+    Orders that `orders` lacks have no neighborhood until `place_arrived_orders` finds them in a newer dump.
     """
     events = log.where(F.col("status").isin(*CORE_MILESTONES)).select(*EVENT_KEY)
     presence = clean_pings(raw_pings).where(is_timely()).select(hour_start("ping_ts").alias("hour_ts"), "driver_id")
-    neighborhoods = current_vendors(vendors, "neighborhood_canonical")
 
     def apply_batch(tables: Warehouse, batch: DataFrame) -> None:
         batch = settle(tables, batch.distinct())
-        mentioned = first_times(batch, CORE_MILESTONES).join(orders.select("order_id", "vendor_id"), "order_id", "left")
-        new_times = look_up(mentioned, neighborhoods, ["vendor_id"]).drop("vendor_id")
+        mentioned = first_times(batch, CORE_MILESTONES)
+        tables.table(WAITING_ORDERS).append(mentioned.join(orders, "order_id", "anti"))
         new_presence = batch.where(F.col("hour_ts").isNotNull()).select(*presence.columns)
-        _update_signals(tables, new_times, new_presence, rule)
+        _update_signals(tables, _with_neighborhood(mentioned, orders, vendors), new_presence, rule)
 
     both_feeds = events.unionByName(presence, allowMissingColumns=True)
-    return start_stream(LIVE_PRICING_SIGNALS.name, both_feeds, warehouse, apply_batch, every)
+    return start_stream(layout.LIVE_PRICING_SIGNALS.name, both_feeds, warehouse, apply_batch, every)
+
+
+def place_arrived_orders(
+    warehouse: Warehouse, orders: DataFrame, vendors: DataFrame, rule: SurgeRule = DEFAULT_SURGE_RULE
+) -> None:
+    """Move the waiting orders that a newer dump holds to their neighborhoods. Call it while the stream is stopped."""
+    waiting = warehouse.table(WAITING_ORDERS)
+    arrived = waiting.read().join(orders, "order_id", "semi")
+    if not arrived.isEmpty():
+        no_presence = warehouse.table(layout.LIVE_PRICING_DRIVER_HOURS).read(set())
+        _update_signals(warehouse, _with_neighborhood(arrived, orders, vendors), no_presence, rule)
+        waiting.replace(waiting.read().join(orders, "order_id", "anti"))
+
+
+def _with_neighborhood(times: DataFrame, orders: DataFrame, vendors: DataFrame) -> DataFrame:
+    with_vendor = times.join(orders.select("order_id", "vendor_id"), "order_id", "left")
+    return look_up(with_vendor, current_vendors(vendors, "neighborhood_canonical"), ["vendor_id"]).drop("vendor_id")
 
 
 def _earliest_times(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -56,15 +75,19 @@ def _earliest_times(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _update_signals(tables: Warehouse, new_times: DataFrame, new_presence: DataFrame, rule: SurgeRule) -> None:
-    # Orders whose PLACED event has not come yet wait in the partition of the null week.
-    order_times, driver_hours = tables.table(LIVE_PRICING_ORDERS), tables.table(LIVE_PRICING_DRIVER_HOURS)
-    demand_weeks, supply_weeks = in_parallel(
+    by_order, by_day = tables.table(layout.LIVE_PRICING_ORDERS), tables.table(layout.LIVE_PRICING_ORDERS_BY_DAY)
+    driver_hours, signals = tables.table(layout.LIVE_PRICING_DRIVER_HOURS), tables.table(layout.LIVE_PRICING_SIGNALS)
+    (before, after), _ = in_parallel(
         tables.spark,
-        lambda: upsert(order_times, checkpoint(new_times), _earliest_times, moving_key="order_id"),
-        lambda: upsert(driver_hours, new_presence, lambda stored, new: stored.unionByName(new).distinct()),
+        lambda: upsert_timed_orders(by_order, by_day, checkpoint(new_times), _earliest_times),
+        lambda: upsert(driver_hours, new_presence, add_missing),
     )
-    weeks = (demand_weeks | supply_weeks) - {None}
+    placed_in = before.unionByName(after).select(hour_start("placed_ts").alias("hour_ts"))
+    hours = checkpoint(placed_in.unionByName(new_presence.select("hour_ts")).dropna().distinct())
+    days = signals.partitions_of(hours)
 
-    demand = hourly_demand(with_delivery_cycle(order_times.read(weeks)))
-    signals = surge_signals(demand, platform_supply(driver_hours.read(weeks)), rule)
-    tables.table(LIVE_PRICING_SIGNALS).replace_dates(signals, weeks)
+    placed = by_day.read(days).join(hours, hour_start("placed_ts") == F.col("hour_ts"), "semi")
+    supply = platform_supply(driver_hours.read(days).join(hours, "hour_ts", "semi"))
+    renewed = surge_signals(hourly_demand(with_delivery_cycle(placed)), supply, rule)
+    unchanged = signals.read(days, like=renewed).join(hours, "hour_ts", "anti")
+    signals.replace_partitions(unchanged.unionByName(renewed), days)

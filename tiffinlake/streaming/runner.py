@@ -68,11 +68,11 @@ def start_stream(
 
 
 def await_caught_up(query: StreamingQuery) -> None:
-    """Wait for a query that stops by itself, and warn if files came so far out of order that rows were dropped."""
+    """Wait for a query that stops by itself, and warn if files came so far out of order that pings were set aside."""
     query.awaitTermination()
     dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
     if dropped:
-        _LOG.warning("%d pings arrived behind the watermark; only the batch tables will hold them.", dropped)
+        _LOG.warning("%d pings arrived behind the watermark and were set aside for reconciliation.", dropped)
 
 
 def settle(warehouse: Warehouse, batch: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffinlake.loads.vendors import ensure_dimension, merge_syncs
 from tiffinlake.operators.vendors import clean_vendors
+from tiffinlake.sources.layout import REFUSED_VENDOR_ROWS
 from tiffinlake.sources.warehouse import Warehouse
 from tiffinlake.streaming.runner import start_stream
 
 PENDING_SYNC = "vendor_sync_pending"
-REFUSED_ROWS = "vendor_rows_refused"
 
 
 def start_vendor_history(warehouse: Warehouse, sheet: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -37,7 +37,7 @@ def start_vendor_history(warehouse: Warehouse, sheet: DataFrame, every: str | No
         else:
             ensure_dimension(tables, unapplied.limit(0))
         pending.replace(unapplied.where(sync == F.lit(newest)))
-        tables.table(REFUSED_ROWS).append(arrived.where(~has_id))
+        tables.table(REFUSED_VENDOR_ROWS).append(arrived.where(~has_id))
 
     return start_stream("vendor_history", clean_vendors(sheet), warehouse, apply_batch, every)
 
