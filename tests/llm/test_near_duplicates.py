@@ -65,18 +65,20 @@ def test_short_blank_and_very_long_texts(spark):
     assert values(found, *found.columns) == groups_by_brute_force(texts, 4)
 
 
-def test_a_huge_group_of_near_copies_is_compared_in_small_tiles_and_at_most_twice_per_member(spark, monkeypatch):
+@pytest.mark.parametrize(("own_words", "components"), [(1, 1), (45, 3000)], ids=["near copies", "filled-in template"])
+def test_a_huge_group_is_compared_in_small_tiles_and_a_few_times_per_member(spark, monkeypatch, own_words, components):
     chance, map_groups, tiles = random.Random(9), near_duplicates.map_groups, []
-    original = " ".join(words(chance, 300))
-    texts = [with_replaced_words(chance, original, 1) for _ in range(3000)]
+    common = words(chance, 300)
+    texts = [" ".join(common + words(chance, own_words)) for _ in range(3000)]
 
     def recording(rows, *arguments):
         tiles.extend(values(rows, "tile"))
         return map_groups(rows, *arguments)
 
     monkeypatch.setattr(near_duplicates, "map_groups", recording)
-    assert set(values(near_duplicate_groups(documents(spark, texts), block_docs=100), "component_id")) == {0}
-    assert len(tiles) <= 2 * len(texts) and max(Counter(tiles).values()) <= 250
+    found = near_duplicate_groups(documents(spark, texts), block_docs=100)
+    assert len(set(values(found, "component_id"))) == components
+    assert len(tiles) <= (2 if components == 1 else 3) * len(texts) and max(Counter(tiles).values()) <= 250
 
 
 def test_a_higher_recall_or_a_lower_threshold_takes_more_trees():

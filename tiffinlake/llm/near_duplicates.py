@@ -37,8 +37,8 @@ def near_duplicate_groups(
     Two documents are linked if the Jaccard similarity of their shingle sets is at least `threshold`. Equal sets
     collapse first. Chosen-path trees then propose groups of candidates, with enough trees to find a pair of just
     that similarity with chance `recall`. Every link is confirmed on the full sets, in tiles of about twice
-    `block_docs` documents. Candidates that are already connected are not compared, so a huge group of near copies
-    costs in proportion to its size.
+    `block_docs` documents. Candidates are not compared if they are already connected, or if both have too much text
+    of their own, so a huge group of near copies or of filled-in templates costs in proportion to its size.
 
     A text of fewer than `shingle_words` words is one shingle. One that is null or has no word has none and links
     with nothing. Texts of any length count whole. Rows without `doc_id` are left out, rows sharing one count as the
@@ -58,19 +58,9 @@ def near_duplicate_groups(
 
     groups = settle(candidate_groups(sets, threshold, recall, leaf_size))
     load = (1 + F.col("n_shingles") / LONG_DOCUMENT_SHINGLES) / block_docs
-    families = groups.groupBy("doc_id").agg(F.min("head").alias("family"))
-    suspects = settle(families.join(sets.select("doc_id", load.alias("load")), "doc_id"))
+    suspects = settle(_families(groups, sets.select("doc_id", "n_shingles", load.alias("load"))))
     texts = settle(docs.join(suspects, "doc_id", "left_semi"))
-    compare = partial(_confirm, shingle_words, Fraction(threshold).limit_denominator(10**6))
-
-    def links_in(tiles: DataFrame) -> DataFrame:
-        return map_groups(tiles.join(texts, "doc_id"), "tile", ["doc_id"], compare, "doc_id bigint, component bigint")
-
-    connected = settle(with_components(suspects, "doc_id", links_in(_family_tiles(suspects))))
-    remaining = settle(_remaining_tiles(connected, groups))
-    if not remaining.isEmpty():
-        known = connected.select("doc_id", "component")
-        connected = with_components(suspects, "doc_id", known.unionByName(links_in(remaining)))
+    connected = _connect(suspects, groups, texts, shingle_words, Fraction(threshold).limit_denominator(10**6))
 
     originals = signed.join(copies, "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
     labelled = look_up(originals, connected.select(F.col("doc_id").alias("original"), "component"), ["original"])
@@ -79,47 +69,80 @@ def near_duplicate_groups(
     return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
-def _family_tiles(suspects: DataFrame) -> DataFrame:
-    """Tiles that connect the bulk of each `family`: the documents whose lowest candidate is the same.
+def _families(groups: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each candidate with its `family`, named by the lowest id it shares a group with, and that family's `blocks`."""
+    suspects = groups.groupBy("doc_id").agg(F.min("head").alias("family")).join(loads, "doc_id")
+    return look_up(suspects, suspects.groupBy("family").agg(_blocks()), ["family"], "inner")
 
-    A family is dealt into blocks, and each block meets only the next, so no document is in more than two tiles.
-    """
-    sizes = suspects.groupBy("family").agg(_blocks().alias("blocks"))
+
+def _connect(suspects: DataFrame, groups: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """Add each suspect's `component`. A cheap first round connects the bulk, and a second compares what is left."""
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        confirm = partial(_confirm, words, threshold)
+        return map_groups(tiles.join(texts, "doc_id"), "tile", ["doc_id"], confirm, "doc_id bigint, component bigint")
+
+    connected = settle(with_components(suspects, "doc_id", links_in(_family_tiles(suspects))))
+    parts = connected.groupBy("family", "component").count()
+    cores = parts.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("core"))
+    cored = look_up(connected, cores, ["family"], "inner")
+    loners = _loners(cored.where("component != core and blocks > 2"), texts, words, threshold)
+    remaining = settle(_remaining_tiles(cored.join(loners, "doc_id", "left"), groups))
+    if remaining.isEmpty():
+        return connected
+    return with_components(suspects, "doc_id", connected.select("doc_id", "component").union(links_in(remaining)))
+
+
+def _family_tiles(suspects: DataFrame) -> DataFrame:
+    """Each block of a family meets only the next, so no document is in more than two tiles."""
     block, last_tile = F.pmod(F.xxhash64("doc_id"), "blocks"), F.greatest(F.col("blocks") - 2, F.lit(0))
     numbers = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, last_tile))
-    dealt = look_up(suspects, sizes, ["family"], "inner").withColumn("number", F.explode(numbers))
+    dealt = suspects.withColumn("number", F.explode(numbers))
     return dealt.select("doc_id", F.xxhash64("family", "number").alias("tile"))
 
 
-def _remaining_tiles(connected: DataFrame, groups: DataFrame) -> DataFrame:
+def _loners(outsiders: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """The `outsiders` with so many shingles that no other of them has that no two can reach the threshold."""
+    unique = map_texts(
+        texts.join(outsiders, "doc_id", "left_semi"),
+        partial(_sole_owners, words),
+        "shingle bigint, doc_id bigint, n_shingles bigint, owners bigint",
+    )
+    owner = [F.min(name).alias(name) for name in ("doc_id", "n_shingles")]
+    private = unique.groupBy("shingle").agg(F.sum("owners").alias("owners"), *owner).where("owners = 1")
+    limit = (1 - threshold) / (1 + threshold)
+    is_loner = F.count("*") * limit.denominator > F.min("n_shingles") * limit.numerator
+    return private.groupBy("doc_id").agg(is_loner.alias("is_loner")).where("is_loner")
+
+
+def _remaining_tiles(suspects: DataFrame, groups: DataFrame) -> DataFrame:
     """Tiles for all candidates that the families' tiles have neither compared nor connected.
 
-    Each family has two sides: its largest `component`, and the rest. Two sides meet block by block if some group of
-    candidates has members of both, unless both are one component or a single tile has held them before.
+    A family has up to three sides: its largest component, its loners, and the rest. Two sides meet block by block
+    if some group of candidates has members of both, unless both are one component, both are loners, or a single
+    tile has held them before.
     """
-    parts = connected.groupBy("family", "component").agg(F.sum("load").alias("load"), F.count("*").alias("docs"))
-    largest = F.max_by("component", F.struct("docs", "component"))
-    families = parts.groupBy("family").agg(largest.alias("core"), (F.sum("load") < 1.99).alias("is_compared"))
     in_core = F.col("component") == F.col("core")
-    sided = look_up(connected, families, ["family"], "inner").select(
+    sided = suspects.select(
         "doc_id",
         "load",
-        F.xxhash64("family", in_core).alias("side"),
+        "is_loner",
+        F.xxhash64("family", in_core, "is_loner").alias("side"),
         F.when(in_core, F.col("core")).alias("core"),
-        F.when(F.col("is_compared"), F.col("family")).alias("compared_in"),
+        F.when(F.col("blocks") <= 2, F.col("family")).alias("compared_in"),
     )
     sided = settle(sided)
 
-    side = F.struct("side", "core", "compared_in")
-    present = groups.join(sided, "doc_id").select("group", side.alias("own")).distinct()
-    settled = (F.col("own.core") == F.col("other.core")) | (F.col("own.compared_in") == F.col("other.compared_in"))
+    traits = ("core", "is_loner", "compared_in")
+    present = groups.join(sided, "doc_id").select("group", F.struct("side", *traits).alias("own")).distinct()
+    settled = F.greatest(*(F.col("own")[trait] == F.col("other")[trait] for trait in traits), F.lit(False))
     meetings = (
         present.join(present.withColumnRenamed("own", "other"), "group")
-        .where(~F.coalesce(settled, F.lit(False)))
+        .where(~settled)
         .select("own.side", F.col("other.side").alias("facing"))
         .distinct()
     )
-    sizes = settle(sided.groupBy("side").agg(_blocks().alias("blocks")))
+    sizes = settle(sided.groupBy("side").agg(_blocks()))
     meetings = meetings.join(sizes, "side").join(sizes.toDF("facing", "facing_blocks"), "facing")
     facing_blocks = F.explode(F.sequence(F.lit(0), F.col("facing_blocks") - 1))
     dealt = sided.join(meetings, "side").withColumn("facing_block", facing_blocks)
@@ -128,7 +151,7 @@ def _remaining_tiles(connected: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _blocks() -> Column:
-    return F.ceil(F.sum("load"))
+    return F.ceil(F.sum("load")).alias("blocks")
 
 
 def _sign(shingle_words: int, batch: pa.RecordBatch) -> dict:
@@ -143,6 +166,15 @@ def _sign(shingle_words: int, batch: pa.RecordBatch) -> dict:
     }
 
 
+def _sole_owners(shingle_words: int, batch: pa.RecordBatch) -> dict:
+    """Each shingle of the batch once, with its number of `owners` and the first of them."""
+    sets = shingle_sets(batch["text"], shingle_words)
+    sizes = np.array([len(shingles) for shingles in sets])
+    shingles, places, owners = np.unique(np.concatenate(sets).view(np.int64), return_index=True, return_counts=True)
+    rows = np.searchsorted(np.cumsum(sizes), places, side="right")
+    return {"shingle": shingles, "doc_id": batch["doc_id"].take(rows), "n_shingles": sizes[rows], "owners": owners}
+
+
 def _confirm(shingle_words: int, threshold: Fraction, batch: pa.RecordBatch) -> dict:
     """Compare the full sets in each tile, and link each document to the lowest one that it is connected to there."""
     doc_ids, texts = batch["doc_id"].to_numpy(), batch["text"]
