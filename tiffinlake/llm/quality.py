@@ -205,9 +205,11 @@ def _training_sample(
     docs: DataFrame, ballots: DataFrame, aspects: list[str], max_docs: int, max_tokens: int
 ) -> dict[str, pa.Array]:
     """The `buckets`, `values` and votes of the texts with the lowest draws. Texts are picked as they are read."""
+    # Draws are uniform, so only about twice the wanted number need to be sorted.
+    low = ballots.where(F.col("draw") * ballots.agg(F.approx_count_distinct("draw")).first()[0] < 2 * max_docs)
     # Equal texts get equal votes but for the rating, and a rated copy speaks for all.
     votes = [F.max_by(name, F.struct(F.abs(F.element_at(name, -1)), name)).alias(name) for name in aspects]
-    texts = ballots.groupBy("draw").agg(F.max("distinct_tokens").alias("size"), *votes)
+    texts = low.groupBy("draw").agg(F.max("distinct_tokens").alias("size"), *votes)
     lowest = texts.orderBy("draw").limit(max_docs).toArrow()
     lowest = lowest[: np.searchsorted(np.cumsum(lowest["size"].to_numpy()), max_tokens, side="right")]
 
