@@ -25,11 +25,13 @@ TUNING_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_B
 BatchFunction = Callable[[pa.RecordBatch], Mapping[str, Sequence]]
 
 
-def map_texts(rows: DataFrame, function: BatchFunction, schema: str, text: str = "text") -> DataFrame:
-    """Apply `function` to slices of `rows` with about `SLICE_BYTES` of text. It returns the columns of `schema`."""
+def map_texts(
+    rows: DataFrame, function: BatchFunction, schema: str, text: str = "text", slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Apply `function` to slices of `rows` with about `slice_bytes` of text. It returns the columns of `schema`."""
 
     def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch[span] for batch in batches for span in text_spans(batch[text]))
+        return (batch[span] for batch in batches for span in text_spans(batch[text], slice_bytes))
 
     return _map(rows.withColumn(text, rows[text].cast("string")), slices, function, schema)
 
@@ -64,10 +66,23 @@ def runs(values: np.ndarray) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([0, *changes.tolist(), len(values)]) if stop > start]
 
 
-def text_spans(texts: pa.Array) -> list[slice]:
-    """Stretches of whole texts that together hold about `SLICE_BYTES`."""
+def text_spans(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Stretches of whole texts that together hold about `slice_bytes`."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return runs((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES)
+    return runs((np.cumsum(sizes, dtype=np.int64) - sizes) // slice_bytes)
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values end to end, and where each value starts, followed by where the last one ends."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    starts = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]], starts - starts[0]
+
+
+def strings_between(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The strings from each cut in some UTF-8 bytes to the next, without copying them."""
+    return pa.StringArray.from_buffers(max(len(cuts) - 1, 0), pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
 
 
 def prepare_workers(spark: SparkSession) -> None:

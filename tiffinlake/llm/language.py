@@ -6,15 +6,17 @@ The method is that of Jauhiainen et al., "HeLI, a Word-Based Backoff Method for
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffinlake.llm.corpus import constant_array, digest, one_per_id, settle
+from tiffinlake.llm.batches import SLICE_BYTES, bytes_of, strings_between
+from tiffinlake.llm.corpus import constant_array, one_per_id, settle
 from tiffinlake.llm.terms import BROADCAST_BYTES, Terms, count_terms, sum_over_terms, whitespace_words
-from tiffinlake.operators.joins import look_up
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -25,10 +27,13 @@ WORD = 0
 # A term that a language lacks counts as this many occurrences in the language with the most text.
 UNSEEN_OCCURRENCES = 0.1
 
+# Words have many times more n-grams than a text of the same length has words.
+GRAM_SLICE_BYTES = SLICE_BYTES // 16
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`frequencies` holds per `size` and `term` its `scores`: its log frequency in each of the `languages`."""
+    """`frequencies` has per `size` and `term` its `occurrences`, and as `scores` its log frequency per language."""
 
     languages: list[str]
     frequencies: DataFrame
@@ -43,9 +48,9 @@ class LanguageModel:
             raise ValueError(f"`lang` has over {MAX_LANGUAGES} values, so it cannot be naming languages.")
         languages = languages or [UNDETERMINED]
 
-        whole = F.array(F.struct(F.lit(WORD).alias("size"), "term"))
-        counts = words.select("lang", "occurrences", F.inline(F.concat(whole, _grams("term", longest_gram))))
-        counts = settle(counts.groupBy("size", "term", "lang").agg(F.sum("occurrences").alias("occurrences")))
+        spelled, split = words.withColumnRenamed("term", "text"), partial(character_grams, longest_gram)
+        grams = settle(count_terms(spelled, split, "lang", "occurrences", GRAM_SLICE_BYTES))
+        counts = words.withColumn("size", F.lit(WORD)).unionByName(grams.withColumn("size", F.length("term")))
         return cls(languages, settle(_log_frequencies(counts, languages, longest_gram)), longest_gram)
 
     def predict(self, docs: DataFrame, *, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -60,7 +65,7 @@ class LanguageModel:
         docs = one_per_id(docs.select("doc_id", "text"))
         # A leading 1 makes the first sum the number of words.
         values = F.array_prepend("scores", 1.0).alias("values")
-        words = self._score_words(settle(count_terms(docs, letter_words)))
+        words = self._score_words(count_terms(docs, letter_words), broadcast_bytes)
         table = settle(words.select("term", "occurrences", values))
         totals = sum_over_terms(docs, letter_words, table, len(self.languages) + 1, broadcast_bytes)
 
@@ -75,22 +80,27 @@ class LanguageModel:
             F.when(decided, 1 / odds).otherwise(0.0).alias("score"),
         )
 
-    def _score_words(self, words: DataFrame) -> DataFrame:
+    def _score_words(self, words: DataFrame, broadcast_bytes: int) -> DataFrame:
         """Add `scores`: a known word's own, or else the mean over its longest known n-grams, or else zeros."""
-        known = self.frequencies.where(F.col("size") == WORD).drop("size")
-        # A digest stands for the word, which may be as long as a text, in the rows of its n-grams.
-        words = settle(words.join(known, "term", "left").withColumn("word", digest("term")))
-        grams = words.where(F.col("scores").isNull()).select("word", F.inline(_grams("term", self.longest_gram)))
-        means = F.array(*(F.avg(F.col("scores")[place]) for place in range(len(self.languages))))
-        backed_off = (
-            look_up(grams, self.frequencies.where(F.col("size") != WORD), ["size", "term"], "inner")
-            .groupBy("word", "size")
-            .agg(means.alias("means"))
-            .groupBy("word")
-            .agg(F.max_by("means", "size").alias("means"))
-        )
-        scores = F.coalesce("scores", "means", F.array_repeat(F.lit(0.0), len(self.languages)))
-        return words.join(backed_off, "word", "left").withColumn("scores", scores)
+        known = self.frequencies.where(F.col("size") == WORD).select("term", "scores")
+        words = settle(words.join(known, "term", "left"))
+        # An unseen word is scored like a tiny document whose terms are its n-grams.
+        unseen = words.where("scores IS NULL").withColumns({"doc_id": F.xxhash64("term"), "text": F.col("term")})
+
+        # Each size of n-gram has its own block of sums: how many are known, then their scores.
+        sizes, block = range(self.longest_gram, 0, -1), len(self.languages) + 1
+        zeros = F.array_repeat(F.lit(0.0), block)
+        blocks = (F.when(F.col("size") == size, F.array_prepend("scores", 1.0)).otherwise(zeros) for size in sizes)
+        grams = self.frequencies.where(F.col("size") != WORD).withColumn("values", F.concat(*blocks))
+        split = partial(character_grams, self.longest_gram)
+        totals = sum_over_terms(unseen, split, grams, len(sizes) * block, broadcast_bytes, GRAM_SLICE_BYTES)
+
+        def mean(language: int) -> Column:
+            starts, sums = range(0, len(sizes) * block, block), F.col("sums")
+            return F.coalesce(*(F.try_divide(sums[start + language], sums[start]) for start in starts), F.lit(0.0))
+
+        backed_off = unseen.join(totals, "doc_id").withColumn("scores", F.array(*map(mean, range(1, block))))
+        return words.where(F.col("scores").isNotNull()).unionByName(backed_off.select(*words.columns))
 
 
 def letter_words(texts: pa.Array) -> Terms:
@@ -99,15 +109,21 @@ def letter_words(texts: pa.Array) -> Terms:
     return words.split_into(pc.split_pattern_regex(pc.utf8_lower(words.distinct), r"\PL+"))
 
 
-def _grams(word: str, longest: int) -> Column:
-    """All n-grams of a word, as structs of `size` and `term`. Those of several characters show its edges as spaces."""
-
-    def of_size(size: int) -> Column:
-        text = F.col(word) if size == 1 else F.concat(F.lit(" "), word, F.lit(" "))
-        grams = F.regexp_extract_all(text, F.lit(rf"(?=([\p{{L}} ]{{{size}}}))"))
-        return F.transform(grams, lambda gram: F.struct(F.lit(size).alias("size"), gram.alias("term")))
-
-    return F.concat(*map(of_size, range(1, longest + 1)))
+def character_grams(longest: int, words: pa.Array) -> Terms:
+    """The n-grams of each word, of up to `longest` characters. Those of several show the word's edges as spaces."""
+    data, starts = bytes_of(pc.binary_join_element_wise("", words, "", " "))
+    is_continuation = data & 0xC0 == 0x80
+    edges = np.append(np.flatnonzero(~is_continuation), len(data))
+    owners = np.repeat(np.arange(len(words)), np.diff(np.searchsorted(edges, starts)))
+    grams, rows = [], []
+    for size in range(1, longest + 1):
+        for offset in range(size):
+            firsts = np.arange(offset, len(owners) - size + 1, size)
+            is_gram = owners[firsts] == owners[firsts + size - 1] if size > 1 else data[edges[firsts]] != ord(" ")
+            grams.append(strings_between(data, edges[offset::size]).filter(is_gram))
+            rows.append(owners[firsts[is_gram]])
+    encoded = pa.concat_arrays(grams).dictionary_encode()
+    return Terms(encoded.dictionary, encoded.indices.to_numpy(), np.concatenate(rows))
 
 
 def _log_frequencies(counts: DataFrame, languages: list[str], longest_gram: int) -> DataFrame:
@@ -119,4 +135,5 @@ def _log_frequencies(counts: DataFrame, languages: list[str], longest_gram: int)
         occurrences = F.sum(F.when(F.col("lang") == lang, F.col("occurrences")))
         return F.log(F.coalesce(occurrences / constant_array(by_size[lang], "bigint")[F.col("size")], unseen))
 
-    return counts.groupBy("size", "term").agg(F.array(*map(score, languages)).alias("scores"))
+    scores = F.array(*map(score, languages)).alias("scores")
+    return counts.groupBy("size", "term").agg(F.sum("occurrences").alias("occurrences"), scores)

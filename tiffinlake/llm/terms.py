@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffinlake.llm.batches import map_texts
+from tiffinlake.llm.batches import SLICE_BYTES, map_texts
 from tiffinlake.llm.corpus import settle
 from tiffinlake.operators.joins import look_up
 
@@ -22,7 +22,7 @@ BROADCAST_BYTES = 16 << 20
 
 @dataclass(frozen=True)
 class Terms:
-    """The terms of some texts. Per occurrence, in reading order, `rows` names its text and `codes` its term."""
+    """The terms of some texts. Per occurrence, `rows` names its text and `codes` its place among the `distinct`."""
 
     distinct: pa.Array
     codes: np.ndarray
@@ -66,26 +66,40 @@ def count_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.nda
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def count_terms(docs: DataFrame, split: Splitter, by: str | None = None) -> DataFrame:
-    """How often each `term` occurs in the corpus, as `occurrences`; per value of the text column `by`, if given."""
+def count_terms(
+    docs: DataFrame, split: Splitter, by: str | None = None, weight: str | None = None, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """How often each `term` occurs in the corpus, as `occurrences`.
+
+    If they are named, the counts are per value of the text column `by`, and each text counts `weight` times.
+    """
 
     def count(batch: pa.RecordBatch) -> dict:
         terms, labels = split(batch["text"]), batch["label"].dictionary_encode(null_encoding="encode")
-        groups, codes, counts = count_pairs(labels.indices.to_numpy()[terms.rows], terms.codes)
-        return {"label": labels.dictionary.take(groups), "term": terms.distinct.take(codes), "occurrences": counts}
-
-    labelled = docs.select((F.col(by) if by else F.lit(None)).cast("string").alias("label"), "text")
-    counted = map_texts(labelled, count, "label string, term string, occurrences bigint")
+        cells = terms.codes.astype(np.int64) * len(labels.dictionary) + labels.indices.to_numpy()[terms.rows]
+        counts = np.bincount(cells, batch["weight"].to_numpy()[terms.rows]).astype(np.int64)
+        codes, groups = np.divmod(np.flatnonzero(counts), len(labels.dictionary))
+        found = {"label": labels.dictionary.take(groups), "term": terms.distinct.take(codes)}
+        return found | {"occurrences": counts[counts > 0]}
+
+    label = (F.col(by) if by else F.lit(None)).cast("string").alias("label")
+    labelled = docs.select(label, (F.col(weight) if weight else F.lit(1)).alias("weight"), "text")
+    counted = map_texts(labelled, count, "label string, term string, occurrences bigint", slice_bytes=slice_bytes)
     keys = ["term", F.col("label").alias(by)] if by else ["term"]
     return counted.groupBy(*keys).agg(F.sum("occurrences").alias("occurrences"))
 
 
 def sum_over_terms(
-    docs: DataFrame, split: Splitter, table: DataFrame, width: int, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame,
+    split: Splitter,
+    table: DataFrame,
+    width: int,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Per `doc_id`, the `sums` of the `values` of its terms, each weighted by its frequency in the document.
 
-    `table` has a row for every `term` of the corpus, with its `occurrences` and an array of `width` `values`.
+    `table` has per `term` its `occurrences` and an array of `width` `values`. Terms that it lacks add nothing.
     Term frequencies are as skewed as data gets, so the join has two halves. The most frequent terms, as many as
     fit in `broadcast_bytes`, are joined where the text is read. Only the frequencies of the others are shuffled.
     """
@@ -106,7 +120,7 @@ def sum_over_terms(
         }
 
     schema = "doc_id bigint, sums array<double>, rare array<struct<term: string, frequency: bigint>>"
-    halves = settle(map_texts(docs.select("doc_id", "text"), join_frequent, schema))
+    halves = settle(map_texts(docs.select("doc_id", "text"), join_frequent, schema, slice_bytes=slice_bytes))
     frequent_half = halves.select("doc_id", F.col("sums").alias("values"), F.lit(1).alias("frequency"))
     rare_half = look_up(halves.select("doc_id", F.inline("rare")), table, ["term"], "inner")
     sums = [F.sum(F.col("values")[place] * F.col("frequency")) for place in range(width)]

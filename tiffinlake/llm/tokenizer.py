@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tiffinlake.llm.batches import bytes_of, strings_between
 from tiffinlake.llm.terms import Terms, hash_strings
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -48,11 +49,11 @@ class ByteLevelTokenizer:
         Cuts are made only where two bytes prove a boundary. Around special tokens, contractions and characters
         beyond ASCII, a stretch may therefore hold a few of the tokenizer's pre-tokens, which it separates itself.
         """
-        data, starts = _bytes_of(texts.fill_null(""))
+        data, starts = bytes_of(texts.fill_null(""))
         is_cut = _encoder(self.definition).proven_boundaries(data)
         is_cut[starts] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        encoded = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        cuts = np.flatnonzero(is_cut)
+        encoded = strings_between(data, cuts).dictionary_encode()
         rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, starts)))
         return Terms(encoded.dictionary, encoded.indices.to_numpy(), rows)
 
@@ -68,7 +69,7 @@ class ByteLevelTokenizer:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, without added special tokens."""
         terms = self.pretokens(texts)
-        data, starts = _bytes_of(_encoder(self.definition).ids_of(terms.distinct).take(terms.codes))
+        data, starts = bytes_of(_encoder(self.definition).ids_of(terms.distinct).take(terms.codes))
         text_starts = starts[np.searchsorted(terms.rows, np.arange(len(texts) + 1))]
         return [data[start:stop].view(ID_TYPE) for start, stop in pairwise(text_starts)]
 
@@ -117,7 +118,7 @@ class _Encoder:
 
     def _merge(self, pretokens: pa.Array) -> pa.Array:
         """Run BPE. Calls are costly, so pre-tokens go in end to end wherever that keeps the boundary between them."""
-        data, starts = _bytes_of(pretokens)
+        data, starts = bytes_of(pretokens)
         is_break = ~self.proven_boundaries(data)[starts]
         is_break[::PRETOKENS_PER_CALL] = True
         texts = (data[start:stop].tobytes().decode() for start, stop in pairwise(starts[is_break]))
@@ -155,11 +156,3 @@ def _boundaries(special_tokens: list[str]) -> np.ndarray:
         for pair in pairwise(token.encode()):
             table[pair] = False
     return table.ravel()
-
-
-def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values end to end, and where each value starts, followed by where the last one ends."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    starts = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]], starts - starts[0]
