@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinlake.operators.joins import look_up
-from tiffinlake.session import checkpoint, configure
+from tiffinlake.session import checkpoint, configure, scratch_folder
 from tiffinlake.sources.feeds import feed_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -38,17 +39,31 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Recovery starts from the checkpoint, so a chain of such steps needs the disk of its largest step only.
     """
-    settings = rows.sparkSession.conf
-    previous = settings.get(RELEASE_SHUFFLES)
-    settings.set(RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         # A DataFrame keeps the setting that it was created under.
         releasing = rows.select("*")
-    finally:
-        settings.set(RELEASE_SHUFFLES, previous)
     return checkpoint(releasing)
 
 
+def settle_compactly(rows: DataFrame) -> DataFrame:
+    """Like `settle`, but as a Parquet table, in which many short, repetitive rows take a fraction of the space."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "terms")
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    previous = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, previous)
+
+
 def digest(value: Column | str) -> Column:
     """128 bits that stand for a value. With 64, different values would collide in a corpus of billions."""
     return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit("digest"), value).alias("low"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.llm.batches import SLICE_BYTES, bytes_of, strings_between
-from tiffinlake.llm.corpus import constant_array, one_per_id, settle
+from tiffinlake.llm.corpus import constant_array, one_per_id, settle_compactly
 from tiffinlake.llm.terms import BROADCAST_BYTES, Terms, count_terms, sum_over_terms, whitespace_words
 
 UNDETERMINED = "und"
@@ -42,16 +42,16 @@ class LanguageModel:
     @classmethod
     def fit(cls, docs: DataFrame, *, longest_gram: int = 4) -> LanguageModel:
         """Count every word, and every n-gram in a word, of all rows that have a `lang`. No other column is read."""
-        words = settle(count_terms(docs.where(F.col("lang").isNotNull()), letter_words, by="lang"))
+        words = settle_compactly(count_terms(docs.where(F.col("lang").isNotNull()), letter_words, by="lang"))
         languages = sorted(lang for (lang,) in words.select("lang").distinct().take(MAX_LANGUAGES + 1))
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"`lang` has over {MAX_LANGUAGES} values, so it cannot be naming languages.")
         languages = languages or [UNDETERMINED]
 
         spelled, split = words.withColumnRenamed("term", "text"), partial(character_grams, longest_gram)
-        grams = settle(count_terms(spelled, split, "lang", "occurrences", GRAM_SLICE_BYTES))
+        grams = settle_compactly(count_terms(spelled, split, "lang", "occurrences", GRAM_SLICE_BYTES))
         counts = words.withColumn("size", F.lit(WORD)).unionByName(grams.withColumn("size", F.length("term")))
-        return cls(languages, settle(_log_frequencies(counts, languages, longest_gram)), longest_gram)
+        return cls(languages, settle_compactly(_log_frequencies(counts, languages, longest_gram)), longest_gram)
 
     def predict(self, docs: DataFrame, *, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """Per `doc_id`, the language `lang_pred` under which its words are likeliest, and a `score` from 0 to 1.
@@ -66,7 +66,7 @@ class LanguageModel:
         # A leading 1 makes the first sum the number of words.
         values = F.array_prepend("scores", 1.0).alias("values")
         words = self._score_words(count_terms(docs, letter_words), broadcast_bytes)
-        table = settle(words.select("term", "occurrences", values))
+        table = settle_compactly(words.select("term", "occurrences", values))
         totals = sum_over_terms(docs, letter_words, table, len(self.languages) + 1, broadcast_bytes)
 
         n_words, scores = F.col("sums")[0], F.slice("sums", 2, len(self.languages))
@@ -83,7 +83,7 @@ class LanguageModel:
     def _score_words(self, words: DataFrame, broadcast_bytes: int) -> DataFrame:
         """Add `scores`: a known word's own, or else the mean over its longest known n-grams, or else zeros."""
         known = self.frequencies.where(F.col("size") == WORD).select("term", "scores")
-        words = settle(words.join(known, "term", "left"))
+        words = settle_compactly(words.join(known, "term", "left"))
         # An unseen word is scored like a tiny document whose terms are its n-grams.
         unseen = words.where("scores IS NULL").withColumns({"doc_id": F.xxhash64("term"), "text": F.col("term")})
 

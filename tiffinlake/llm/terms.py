@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.llm.batches import SLICE_BYTES, map_texts
-from tiffinlake.llm.corpus import settle
-from tiffinlake.operators.joins import look_up
+from tiffinlake.llm.corpus import settle_compactly
 
 BROADCAST_BYTES = 16 << 20
 
@@ -99,7 +98,7 @@ def sum_over_terms(
 ) -> DataFrame:
     """Per `doc_id`, the `sums` of the `values` of its terms, each weighted by its frequency in the document.
 
-    `table` has per `term` its `occurrences` and an array of `width` `values`. Terms that it lacks add nothing.
+    `table` stores per `term` its `occurrences` and an array of `width` `values`. Terms that it lacks add nothing.
     Term frequencies are as skewed as data gets, so the join has two halves. The most frequent terms, as many as
     fit in `broadcast_bytes`, are joined where the text is read. Only the frequencies of the others are shuffled.
     """
@@ -120,9 +119,9 @@ def sum_over_terms(
         }
 
     schema = "doc_id bigint, sums array<double>, rare array<struct<term: string, frequency: bigint>>"
-    halves = settle(map_texts(docs.select("doc_id", "text"), join_frequent, schema, slice_bytes=slice_bytes))
+    halves = settle_compactly(map_texts(docs.select("doc_id", "text"), join_frequent, schema, slice_bytes=slice_bytes))
     frequent_half = halves.select("doc_id", F.col("sums").alias("values"), F.lit(1).alias("frequency"))
-    rare_half = look_up(halves.select("doc_id", F.inline("rare")), table, ["term"], "inner")
+    rare_half = halves.select("doc_id", F.inline("rare")).join(table, "term")
     sums = [F.sum(F.col("values")[place] * F.col("frequency")) for place in range(width)]
     both = frequent_half.unionByName(rare_half.select(*frequent_half.columns))
     return both.groupBy("doc_id").agg(F.array(*sums).alias("sums"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinlake.llm.batches import map_texts
-from tiffinlake.llm.corpus import one_per_id, settle
+from tiffinlake.llm.corpus import one_per_id, settle_compactly
 from tiffinlake.llm.terms import BROADCAST_BYTES, count_terms, sum_over_terms
 from tiffinlake.llm.tokenizer import ByteLevelTokenizer
 
@@ -37,7 +37,7 @@ def count_tokens(
     """
     docs = one_per_id(docs.select("doc_id", "text"))
     values = F.array(F.octet_length("term"), "pieces").cast("array<double>")
-    table = settle(pretoken_table(docs, tokenizer).select("term", "occurrences", values.alias("values")))
+    table = settle_compactly(pretoken_table(docs, tokenizer).select("term", "occurrences", values.alias("values")))
     sums = F.col("sums").cast("array<bigint>")
     totals = sum_over_terms(docs, tokenizer.pretokens, table, 2, broadcast_bytes)
     return totals.select("doc_id", sums[0].alias("n_bytes"), sums[1].alias("n_tokens"))
