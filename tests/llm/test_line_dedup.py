@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.builders import values
-from tests.llm.corpora import documents
+from tests.builders import frame, values
+from tests.llm.corpora import documents, lowest_connected
 from tiffinlake.llm.edit_distance import within_edits
 from tiffinlake.llm.line_dedup import deduplicate_lines, repeated_lines
 
@@ -50,16 +50,19 @@ def test_the_join_finds_what_comparing_all_lines_finds(spark, max_edits, block_l
     originals += [f"Common_opening_words_then_{number:04}" for number in range(0, 9000, 600)]
     texts = [[mistyped(chance, chance.choice(originals), chance.randint(0, 4)) for _ in range(8)] for _ in range(70)]
 
-    firsts, expected = {}, []
-    for doc_id, lines in enumerate(texts):
-        for number, line in enumerate(lines):
-            fuzzy = (other for other in firsts if min(len(line), len(other)) >= 20)
-            similar = [line] if line in firsts else [other for other in fuzzy if within_edits(line, other, max_edits)]
-            if similar and len(line) >= 10:
-                expected.append((doc_id, number, *firsts[similar[0]]))
-            firsts.setdefault(line, (doc_id, number))
-    found = repeated_lines(documents(spark, map("\n".join, texts)), max_edits, block_lines=block_lines)
-    assert values(found, *found.columns) == expected
+    # The ids reach both ends of their range.
+    doc_ids = [-(2**63), *range(-34, 34), 2**63 - 1]
+    places = {(doc_id, number): line for doc_id, lines in zip(doc_ids, texts) for number, line in enumerate(lines)}
+    firsts = {line: place for place, line in reversed(places.items()) if len(line) >= 10}
+
+    def is_linked(one, other):
+        return min(len(places[one]), len(places[other])) >= 20 and within_edits(places[one], places[other], max_edits)
+
+    lowest = lowest_connected(firsts.values(), is_linked)
+    classes = {place: lowest[firsts[line]] for place, line in places.items() if line in firsts}
+    docs = frame(spark, "doc_id bigint, text string", zip(doc_ids, map("\n".join, texts)))
+    found = repeated_lines(docs, max_edits, block_lines=block_lines)
+    assert values(found, *found.columns) == [(*place, *first) for place, first in classes.items() if place != first]
 
 
 def test_only_repeats_go_and_the_rest_keeps_its_bytes(spark):
@@ -81,5 +84,5 @@ def test_only_repeats_go_and_the_rest_keeps_its_bytes(spark):
     texts, line_counts, removed = zip(*values(cleaned, "text", "n_lines", "removed_lines", by="doc_id"))
     assert list(texts) == [after for _, after in cases]
     assert line_counts == (6, 4, 1, 1, 1, 2, 1, 0)
-    assert removed[1] == [{"line_number": 1, "earlier_doc_id": 0, "earlier_line_number": 0}]
+    assert removed[1] == [{"line_number": 1, "first_doc_id": 0, "first_line_number": 0}]
     assert removed[-1] == []

@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or but for a few edits.
+"""Keeping only the first of the lines of a corpus that are the same, exactly or but for a few edits.
 
 Similar lines are found as in Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011): cut a
 line into one segment more than the edits allowed, and any similar line holds one of them unchanged, close to its
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from tiffinlake.llm.batches import map_groups, map_texts, runs
 from tiffinlake.llm.corpus import digest, one_per_id, settle, tile_groups
 from tiffinlake.llm.edit_distance import within_edits
+from tiffinlake.operators.components import with_components
 from tiffinlake.operators.joins import look_up
 
 PLACE = ["doc_id", "line_number"]
-REPEAT = [*PLACE, "earlier_doc_id", "earlier_line_number"]
-REPEAT_SCHEMA = "doc_id bigint, line_number int, earlier_doc_id bigint, earlier_line_number int"
+REPEAT = [*PLACE, "first_doc_id", "first_line_number"]
+MAX_LINES = 1 << 31
+RANK = "decimal(29,0)"
 
 # In a block of lines to compare, each this many characters count as one more line.
 LONG_LINE_CHARS = 4096
@@ -35,7 +37,7 @@ def deduplicate_lines(
 ) -> DataFrame:
     """Remove from `text` the lines that `repeated_lines` finds, and add `n_lines` and `removed_lines`.
 
-    `removed_lines` lists each `line_number` with the `earlier_doc_id` and `earlier_line_number` that it repeats.
+    `removed_lines` lists each `line_number` with its class, named by `first_doc_id` and `first_line_number`.
     The other lines keep their order and bytes. A null text stays null and has no lines, a document that loses all
     its lines stays with an empty text, and lines and texts of any length are compared whole. Rows without `doc_id`
     are left out, and of rows sharing one the greatest text stays. Other columns pass through, unless they are named
@@ -61,12 +63,12 @@ def deduplicate_lines(
 def repeated_lines(
     docs: DataFrame, max_edits: int = 2, min_chars: int = 10, min_fuzzy_chars: int = 20, block_lines: int = 512
 ) -> DataFrame:
-    """One row per line that repeats an earlier one, in the order of a unique `doc_id` and `line_number` (from 0).
+    """One row per line that is not the first of its class, in the order of a unique `doc_id` and `line_number`.
 
-    Lines are compared without the blanks around them. Those under `min_chars` are too plain to count as repeats.
-    Two lines that both have `min_fuzzy_chars` may differ by `max_edits`; shorter ones must be equal. A copy points
-    at the first line of its text, and that one at the earliest similar line, if there is one before it. No task
-    compares more than about twice `block_lines` lines at once.
+    Lines are numbered from 0 and compared without the blanks around them. Those under `min_chars` are too plain to
+    count as repeats. Two lines are linked if they are equal, or if both have `min_fuzzy_chars` and they differ by
+    at most `max_edits`. A class is all that chains of links connect. No task compares more than about twice
+    `block_lines` lines at once.
     """
     if not 0 <= max_edits < min_fuzzy_chars or min_chars < 1:
         raise ValueError("max_edits must be from 0 to below min_fuzzy_chars, and min_chars at least 1.")
@@ -84,16 +86,30 @@ def repeated_lines(
     )
     firsts = settle(firsts.select("high", "low", "place.*", "copies", "keys"))
 
-    copied = firsts.where("copies > 1").select("high", "low", *(F.col(name).alias(f"earlier_{name}") for name in PLACE))
+    copied = firsts.where("copies > 1").select("high", "low", *(F.col(name).alias(f"first_{name}") for name in PLACE))
     copies = look_up(lines.select("digest.*", *PLACE), copied, ["high", "low"], "inner")
-    copies = copies.where("doc_id != earlier_doc_id or line_number != earlier_line_number").select(*REPEAT)
+    copies = copies.select(_rank(*PLACE).alias("rank"), _rank(*REPEAT[2:]).alias("original")).where("rank != original")
 
     meetings = settle(_probe(firsts, max_edits + 1, block_lines))
-    members = settle(lines.join(meetings, PLACE).select(*PLACE, "line", F.inline("meetings")))
+    members = settle(lines.join(meetings, PLACE).select(_rank(*PLACE).alias("rank"), "line", F.inline("meetings")))
     tiles = _bounded_tiles(members, max_edits, block_lines)
-    similar = map_groups(tiles, "tile", PLACE, partial(_match_earlier, max_edits), REPEAT_SCHEMA)
-    earliest = similar.groupBy(*PLACE).agg(F.min(F.struct(*REPEAT[2:])).alias("earliest"))
-    return copies.unionByName(earliest.select(*PLACE, "earliest.*"))
+    links = settle(map_groups(tiles, "tile", ["rank"], partial(_link, max_edits), f"rank {RANK}, root {RANK}"))
+    linked = links.select(F.explode(F.array("rank", "root")).alias("rank")).distinct()
+    variants = settle(with_components(linked, "rank", links).where("rank != component"))
+
+    copies = look_up(copies, variants.withColumnRenamed("rank", "original"), ["original"])
+    repeats = variants.union(copies.select("rank", F.coalesce("component", "original")))
+    return repeats.select(*_place("rank"), *_place("component")).toDF(*REPEAT)
+
+
+def _rank(doc_id: str, line_number: str) -> Column:
+    """A line's place as one number that sorts the same way."""
+    return (F.col(doc_id).cast("decimal(19,0)") * MAX_LINES + F.col(line_number)).cast(RANK)
+
+
+def _place(rank: str) -> tuple[Column, Column]:
+    line_number = F.pmod(rank, F.lit(MAX_LINES))
+    return F.call_function("div", F.col(rank) - line_number, F.lit(MAX_LINES)), line_number.cast("int")
 
 
 def _any(name: str) -> Column:
@@ -147,12 +163,13 @@ def _bounded_tiles(members: DataFrame, max_edits: int, block_lines: int) -> Data
     A crowded key, such as a common opening, is first split by a second pigeonhole. Divide the alphabet into
     2 * `max_edits` + 1 classes: an edit touches at most two, so similar lines agree on all characters of some class.
     """
-    schema = "doc_id bigint, line_number int, line string, key bigint, projections array<bigint>"
+    schema = f"rank {RANK}, line string, key bigint, projections array<bigint>"
     projected = map_texts(members.where("crowded"), partial(_project, 2 * max_edits + 1), schema, text="line")
     finer_keys = F.transform("projections", lambda projection, number: F.xxhash64("key", number, projection))
-    split = settle(projected.select(*PLACE, "line", F.explode(finer_keys).alias("key")))
+    split = settle(projected.select("rank", "line", F.explode(finer_keys).alias("key")))
     keyed = members.where("not crowded").drop("crowded").unionByName(split)
-    return tile_groups(keyed, "key", PLACE, (1 + F.octet_length("line") / LONG_LINE_CHARS) / block_lines).drop("key")
+    load = (1 + F.octet_length("line") / LONG_LINE_CHARS) / block_lines
+    return tile_groups(keyed, "key", ["rank"], load).drop("key")
 
 
 def _project(classes: int, batch: pa.RecordBatch) -> dict:
@@ -163,25 +180,28 @@ def _project(classes: int, batch: pa.RecordBatch) -> dict:
     return {**dict(zip(batch.column_names, batch.columns)), "projections": projections}
 
 
-def _match_earlier(max_edits: int, batch: pa.RecordBatch) -> dict:
-    """For each line of each tile, the first line before it that is within `max_edits`."""
+def _link(max_edits: int, batch: pa.RecordBatch) -> dict:
+    """Link each line to the first that it is connected to in its tile. Connected lines are not verified again."""
     lines = batch["line"].to_numpy(zero_copy_only=False)
     blocks, crossing = batch["block"].to_numpy(), batch["crossing"].to_numpy(zero_copy_only=False)
     # An edit changes a line's character counts by at most two, which rules out most candidates at a glance.
     counts = [np.bincount(_code_points(line) % CHARACTER_BINS, minlength=CHARACTER_BINS) for line in lines]
     counts = np.array(counts, dtype=np.int32)
-    matches = []
+    roots = np.arange(len(batch))
     for tile in runs(batch["tile"].to_numpy()):
         for later in range(tile.start + 1, tile.stop):
             plausible = np.abs(counts[tile.start : later] - counts[later]).sum(axis=1) <= 2 * max_edits
             if crossing[later]:
                 plausible &= blocks[tile.start : later] != blocks[later]
-            for earlier in plausible.nonzero()[0] + tile.start:
+            candidates = plausible.nonzero()[0] + tile.start
+            while len(candidates):
+                earlier, candidates = candidates[0], candidates[1:]
                 if within_edits(lines[earlier], lines[later], max_edits):
-                    matches.append((later, earlier))
-                    break
-    sides = np.array(matches, dtype=np.int64).reshape(-1, 2).T
-    return dict(zip(REPEAT, (batch[name].take(side) for side in sides for name in PLACE)))
+                    low, high = sorted((roots[earlier], roots[later]))
+                    roots[tile][roots[tile] == high] = low
+                    candidates = candidates[roots[candidates] != low]
+    moved = np.flatnonzero(roots != np.arange(len(batch)))
+    return {"rank": batch["rank"].take(moved), "root": batch["rank"].take(roots[moved])}
 
 
 def _code_points(line: str) -> np.ndarray:

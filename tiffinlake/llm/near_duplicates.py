@@ -76,7 +76,7 @@ def _families(groups: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def _connect(suspects: DataFrame, groups: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Add each suspect's `component`. A cheap first round connects the bulk, and a second compares what is left."""
+    """Add each suspect's `component`. A cheap first pass connects the bulk, and a second compares what is left."""
 
     def links_in(tiles: DataFrame) -> DataFrame:
         confirm = partial(_confirm, words, threshold)
@@ -85,7 +85,7 @@ def _connect(suspects: DataFrame, groups: DataFrame, texts: DataFrame, words: in
     connected = settle(with_components(suspects, "doc_id", links_in(_family_tiles(suspects))))
     parts = connected.groupBy("family", "component").count()
     cores = parts.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("core"))
-    cored = look_up(connected, cores, ["family"], "inner")
+    cored = settle(look_up(connected, cores, ["family"], "inner"))
     loners = _loners(cored.where("component != core and blocks > 2"), texts, words, threshold)
     remaining = settle(_remaining_tiles(cored.join(loners, "doc_id", "left"), groups))
     if remaining.isEmpty():
