@@ -25,6 +25,8 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Feeds are highly compressed text that is costly to type, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "262144",
+    # A small table kept by day is many files, which one task would write one after another.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "65536",
     # The default INT96 has no min/max statistics, which would defeat filters on time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
