@@ -75,11 +75,11 @@ def count_terms(
 
     def count(batch: pa.RecordBatch) -> dict:
         terms, labels = split(batch["text"]), batch["label"].dictionary_encode(null_encoding="encode")
-        cells = terms.codes.astype(np.int64) * len(labels.dictionary) + labels.indices.to_numpy()[terms.rows]
-        counts = np.bincount(cells, batch["weight"].to_numpy()[terms.rows]).astype(np.int64)
-        codes, groups = np.divmod(np.flatnonzero(counts), len(labels.dictionary))
-        found = {"label": labels.dictionary.take(groups), "term": terms.distinct.take(codes)}
-        return found | {"occurrences": counts[counts > 0]}
+        pairs = terms.codes.astype(np.int64) * len(labels.dictionary) + labels.indices.to_numpy()[terms.rows]
+        pairs = pa.array(pairs).dictionary_encode()
+        counts = np.bincount(pairs.indices.to_numpy(), batch["weight"].to_numpy()[terms.rows]).astype(np.int64)
+        codes, groups = np.divmod(pairs.dictionary.to_numpy(), len(labels.dictionary))
+        return {"label": labels.dictionary.take(groups), "term": terms.distinct.take(codes), "occurrences": counts}
 
     label = (F.col(by) if by else F.lit(None)).cast("string").alias("label")
     labelled = docs.select(label, (F.col(weight) if weight else F.lit(1)).alias("weight"), "text")
