@@ -47,36 +47,37 @@ def trees_for(recall: float, threshold: float, levels: int = PLANNED_LEVELS) ->
 
 
 def candidate_groups(sets: DataFrame, threshold: float, recall: float, leaf_size: int) -> DataFrame:
-    """Groups of sets that may be similar, as rows of `group`, `doc_id` and the group's lowest id `head`.
+    """Groups of sets that may be similar, as rows of `doc_id` and the lowest id of its group, the `head`.
 
     `sets` has a `doc_id`, a `signature` and, as `sketch`, one byte of each of its values. A node of at most
     `leaf_size` sets is compared exhaustively by sketch, which yields the groups within it. A larger node branches
     again, unless it is a crowd of sets so alike that it is one group as it stands. No pair is ever listed.
     """
     roots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(trees_for(recall, threshold))))
-    branching = sets.select(roots.alias("node"), "doc_id", "signature")
+    # Nearly all sets are alone in their first nodes, so signatures join in only after those have dropped out.
+    first = _branch(sets.select(roots.alias("node"), "doc_id", "signature"), threshold).drop("signature")
+    shared = look_up(first, first.groupBy("node").count().where("count > 1"), ["node"], "left_semi")
+    members = settle(shared.join(sets.select("doc_id", "signature", "sketch"), "doc_id"))
+
+    size, is_dense = F.count("*"), _mean_similarity() >= CROWD_SIMILARITY * threshold
+    kind = F.when(size == 1, None).when(size <= leaf_size, "leaf").when(is_dense, "crowd").otherwise("fork")
     leaves, crowds = [], []
     while True:
-        members = _branch(branching, threshold)
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        members = settle(look_up(members, sizes, ["node"], "inner"))
-        leaves.append(members.where(F.col("size") <= leaf_size).select("node", "doc_id"))
-        large = members.where(F.col("size") > leaf_size)
-        if large.isEmpty():
+        nodes = members.groupBy("node").agg(kind.alias("kind"), F.min("doc_id").alias("head")).dropna()
+        needed = F.when(F.col("kind") == "fork", F.col("signature"))
+        placed = settle(look_up(members, nodes, ["node"], "inner").withColumn("signature", needed))
+        leaves.append(placed.where("kind = 'leaf'").select("node", "doc_id", "sketch"))
+        crowds.append(placed.where("kind = 'crowd'").select("doc_id", "head"))
+        forks = placed.where("kind = 'fork'").drop("kind", "head")
+        if forks.isEmpty():
             break
-        large = large.join(sets, "doc_id").select("node", "doc_id", "signature")
-        is_crowd = _mean_similarity() >= CROWD_SIMILARITY * threshold
-        kinds = large.groupBy("node").agg(is_crowd.alias("is_crowd"), F.min("doc_id").alias("head"))
-        large = settle(look_up(large, kinds, ["node"], "inner"))
-        crowds.append(large.where("is_crowd").select("node", "doc_id", "head"))
-        branching = large.where("not is_crowd")
-
-    sketched = reduce(DataFrame.unionByName, leaves).join(sets.select("doc_id", "sketch"), "doc_id")
+        members = _branch(forks, threshold)
+
     least_agreement = SIGNATURE_SIZE * threshold - SKETCH_TOLERANCE * sqrt(SIGNATURE_SIZE * threshold * (1 - threshold))
     compare = partial(_compare_sketches, least_agreement)
-    found = map_groups(sketched, "node", ["doc_id"], compare, "node bigint, doc_id bigint, head bigint")
-    groups = reduce(DataFrame.unionByName, crowds, found)
-    return groups.select(F.xxhash64("node", "head").alias("group"), "doc_id", "head")
+    found = map_groups(reduce(DataFrame.union, leaves), "node", ["doc_id"], compare, "doc_id bigint, head bigint")
+    # Most trees find the same groups.
+    return reduce(DataFrame.union, crowds, found).distinct()
 
 
 def _branch(members: DataFrame, threshold: float) -> DataFrame:
@@ -85,7 +86,7 @@ def _branch(members: DataFrame, threshold: float) -> DataFrame:
     selected = members.withColumn("selection", F.explode(F.sequence(F.lit(1), selections)))
     hashes = (F.xxhash64("node", "selection", F.lit(token)) for token in range(TOKENS_PER_LEVEL))
     tokens = (F.col("signature")[F.pmod(value, F.lit(SIGNATURE_SIZE)).cast("int")] for value in hashes)
-    return selected.select(F.xxhash64("node", "selection", *tokens).alias("node"), "doc_id")
+    return selected.withColumn("node", F.xxhash64("node", "selection", *tokens)).drop("selection")
 
 
 def _mean_similarity() -> Column:
@@ -104,4 +105,4 @@ def _compare_sketches(least_agreement: float, batch: pa.RecordBatch) -> dict:
         agreement = (sketches[leaf, None] == sketches[None, leaf]).sum(axis=2, dtype=np.uint8)
         heads[leaf] = leaf.start + first_connected(agreement >= least_agreement)
     grouped = np.bincount(heads, minlength=len(batch))[heads] > 1
-    return {"node": nodes[grouped], "doc_id": doc_ids[grouped], "head": doc_ids[heads[grouped]]}
+    return {"doc_id": doc_ids[grouped], "head": doc_ids[heads[grouped]]}

@@ -134,10 +134,10 @@ def _remaining_tiles(suspects: DataFrame, groups: DataFrame) -> DataFrame:
     sided = settle(sided)
 
     traits = ("core", "is_loner", "compared_in")
-    present = groups.join(sided, "doc_id").select("group", F.struct("side", *traits).alias("own")).distinct()
+    present = groups.join(sided, "doc_id").select("head", F.struct("side", *traits).alias("own")).distinct()
     settled = F.greatest(*(F.col("own")[trait] == F.col("other")[trait] for trait in traits), F.lit(False))
     meetings = (
-        present.join(present.withColumnRenamed("own", "other"), "group")
+        present.join(present.withColumnRenamed("own", "other"), "head")
         .where(~settled)
         .select("own.side", F.col("other.side").alias("facing"))
         .distinct()
