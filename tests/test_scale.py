@@ -4,13 +4,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
-from tests.builders import settings
+from tests.builders import settings, values
 from tests.plan_rules import refuse_costly_plan, refusing_costly_plans
 from tiffinlake.operators.joins import look_up
 from tiffinlake.plans.catalog import all_jobs
 from tiffinlake.plans.definitions import has_sql_definition
 from tiffinlake.plans.growth.jobs import cuisine_trends
 from tiffinlake.plans.star import StarSchema
+from tiffinlake.session import checkpoint
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -30,6 +31,12 @@ def test_refunds_are_traced_without_cleaning_the_lines_again(spark, tiny_feeds,
     assert "settlement_lines" not in plan_of(StarSchema(spark, tiny_feeds).refunds, capsys, "formatted")
 
 
+def test_a_small_checkpoint_is_not_read_by_a_task_per_file(spark):
+    stored = checkpoint(spark.range(0, 1000, numPartitions=5 * spark.sparkContext.defaultParallelism))
+    tasks = values(stored.select(F.spark_partition_id().alias("task")), "task")
+    assert (len(tasks), len(set(tasks))) == (1000, spark.sparkContext.defaultParallelism)
+
+
 def test_copies_of_a_ping_collapse_before_the_shuffle(spark, tiny_feeds, capsys):
     before_shuffle = plan_of(StarSchema(spark, tiny_feeds).pings, capsys).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle

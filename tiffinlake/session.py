@@ -11,8 +11,12 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffinlake.sources.folders import Folder
+
 Result = TypeVar("Result")
 
+MIN_TASK_BYTES = 4 << 20
+
 # Results depend on these, so they replace whatever the session had.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -87,9 +91,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in shared storage, where they outlive any executor."""
-    scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once and keep them in shared storage, where they outlive any executor.
+
+    Unlike a table's files, those of a checkpoint get a task each however small they are. So small ones are read
+    several to a task, as long as that leaves every core some work.
+    """
+    spark = rows.sparkSession
+    scratch_root(spark)
+    stored = rows.checkpoint()
+    files, size = Folder(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get()).usage()
+    tasks = max(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    return stored.coalesce(tasks) if files > 2 * tasks else stored
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

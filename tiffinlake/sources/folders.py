@@ -40,6 +40,11 @@ class Folder:
             elif not name.endswith("._COPYING_"):
                 yield name, entry.getModificationTime()
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files at any depth, and their bytes."""
+        summary = self._files.getContentSummary(self._at(""))
+        return summary.getFileCount(), summary.getLength()
+
     def qualified_path(self) -> str:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._at("")).toString()
