@@ -87,12 +87,13 @@ def _grow_forest(vectors: DataFrame, trees: int, margin: float, leaf_size: int,
     while True:
         size = F.count("*")
         divisible = (size > leaf_size) & (size <= USEFUL_SHARE * F.min("parent_size"))
-        overfull = settle(members.groupBy("node").agg(size.alias("size"), divisible.alias("open")).where("open"))
-        leaves.append(look_up(members, overfull, ["node"], "left_anti").select("node", "vec_id"))
-        if overfull.isEmpty():
-            return settle(reduce(DataFrame.unionByName, leaves))
+        overfull = members.groupBy("node").agg(F.when(divisible, size).alias("size")).dropna()
+        members = settle(look_up(members, overfull, ["node"]).select("node", "size", "vec_id"))
+        leaves.append(members.where(F.col("size").isNull()).drop("size"))
+        inside = members.where(F.col("size").isNotNull())
+        if inside.isEmpty():
+            return reduce(DataFrame.unionByName, leaves)
 
-        inside = look_up(members, overfull, ["node"], "inner").select("node", "size", "vec_id")
         sample = inside.where(uniform("node", "vec_id") * F.col("size") < sample_size).join(vectors, "vec_id")
         fit = partial(_fit_cuts, margin, leaf_size)
         cuts = map_groups(sample.select("node", "size", "embedding"), "node", [], fit, "node bigint, cuts array<float>")
