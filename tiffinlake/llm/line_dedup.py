@@ -23,6 +23,8 @@ from tiffinlake.operators.joins import look_up
 
 PLACE = ["doc_id", "line_number"]
 REPEAT = [*PLACE, "first_doc_id", "first_line_number"]
+
+# The two parts of a place fit in one number of this type.
 MAX_LINES = 1 << 31
 RANK = "decimal(29,0)"
 
