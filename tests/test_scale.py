@@ -9,6 +9,7 @@ from tests.plan_rules import refuse_costly_plan, refusing_costly_plans
 from tiffinlake.operators.joins import look_up
 from tiffinlake.plans.catalog import all_jobs
 from tiffinlake.plans.definitions import has_sql_definition
+from tiffinlake.plans.finance.jobs import settlement_control_totals
 from tiffinlake.plans.growth.jobs import cuisine_trends
 from tiffinlake.plans.star import StarSchema
 from tiffinlake.session import checkpoint
@@ -31,6 +32,10 @@ def test_refunds_are_traced_without_cleaning_the_lines_again(spark, tiny_feeds,
     assert "settlement_lines" not in plan_of(StarSchema(spark, tiny_feeds).refunds, capsys, "formatted")
 
 
+def test_control_totals_read_the_raw_lines_once(spark, tiny_feeds, capsys):
+    assert plan_of(settlement_control_totals(spark, tiny_feeds), capsys, "formatted").count("settlement_lines") == 1
+
+
 def test_a_small_checkpoint_is_not_read_by_a_task_per_file(spark):
     stored = checkpoint(spark.range(0, 1000, numPartitions=5 * spark.sparkContext.defaultParallelism))
     tasks = values(stored.select(F.spark_partition_id().alias("task")), "task")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.keys import content_key, key_text
@@ -30,8 +30,8 @@ LINE_IDENTITY = (*SETTLEMENT_FIELDS, "occurrence")
 _ROWS_PER_SLICE = 10_000
 
 
-def clean_settlements(raw: DataFrame) -> DataFrame:
-    """One typed row per raw line.
+def clean_settlements(raw: DataFrame, *carried: str) -> DataFrame:
+    """One typed row per raw line, followed by its `carried` columns.
 
     Amounts keep only digits, '.' and '-', which removes currency signs and thousands separators. The
     texts that were read stay beside the numbers for audit.
@@ -49,6 +49,7 @@ def clean_settlements(raw: DataFrame) -> DataFrame:
             for amount, field in _AMOUNTS.items()
         ),
         *LINEAGE,
+        *carried,
     )
     typed = texts.withColumns({amount: F.col(f"{amount}_text").try_cast(MONEY) for amount in _AMOUNTS})
     is_refund = F.col("transaction_type").rlike("(?i)refund") | (F.least("gross_amount", "net_amount") < 0)
@@ -58,6 +59,7 @@ def clean_settlements(raw: DataFrame) -> DataFrame:
         *_AMOUNTS,
         is_refund.eqNullSafe(True).alias("is_refund"),
         *LINEAGE,
+        *carried,
     )
 
 
@@ -72,7 +74,7 @@ def with_referenced_order(lines: DataFrame, orders: DataFrame, reference: str) -
     return named.join(orders, (join_key == F.col("order_id")) & F.col("named_id").isNotNull(), "left").drop("named_id")
 
 
-def match_settlements(clean: DataFrame, orders: DataFrame) -> DataFrame:
+def match_settlements(clean: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
     """The settlement fact: every clean line, with its order if it has one and how far the amounts differ.
 
     An order without a delivery fee has no trustworthy total, so its lines show no discrepancy.
@@ -95,6 +97,7 @@ def match_settlements(clean: DataFrame, orders: DataFrame) -> DataFrame:
             for side in ("gross", "net")
         ),
         *LINEAGE,
+        *carried,
     )
 
 
@@ -197,23 +200,35 @@ def propose_orders(settlements: DataFrame, orders: DataFrame, max_days: int = 7)
     )
 
 
-def control_totals(settlements: DataFrame, first_delivered: DataFrame) -> DataFrame:
-    """Per delivered file: its lines and money by match status, and how much of it had been sent before."""
-    marks = first_delivered.select(*LINEAGE, F.lit(True).alias("is_first"))
-    is_resent, is_matched, status = F.col("is_first").isNull(), F.col("order_id").isNotNull(), F.col("match_status")
+def control_totals(raw: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per delivered file: its lines and money by match status, and how much of it had been sent before.
+
+    Equal lines of a file are counted first, and cleaned and matched as one. As many of them are re-sent as any
+    earlier file held, which are just those that `first_deliveries` drops. So the raw lines are read only once.
+    """
+    first_row = F.min("source_row_number").alias("source_row_number")
+    counted = raw.groupBy(*SETTLEMENT_FIELDS, *FILE_KEY).agg(F.count("*").alias("lines"), first_row)
+    files = Window.partitionBy(*SETTLEMENT_FIELDS).orderBy(*ARRIVAL_ORDER)
+    sent_before = or_zero(F.max("lines").over(files.rowsBetween(Window.unboundedPreceding, -1)))
+    clean = clean_settlements(counted.withColumn("resent", F.least("lines", sent_before)), "lines", "resent")
+
+    def lines(where: Column) -> Column:
+        return F.sum(F.when(where, F.col("lines")).otherwise(0))
+
+    net, status = F.col("net_amount") * F.col("lines"), F.col("match_status")
     return (
-        settlements.join(marks, list(LINEAGE), "left")
+        match_settlements(clean, orders, "lines", "resent")
         .groupBy(*FILE_KEY)
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(is_matched).alias("matched_lines"),
-            F.count_if(status == "NO_REFERENCE").alias("no_reference_lines"),
-            F.count_if(status == "NO_ORDER_MATCH").alias("no_order_lines"),
-            F.count_if(F.col("net_amount").isNull()).alias("unreadable_net_lines"),
-            money_total("net_amount").alias("total_net"),
-            money_total("net_amount", where=is_matched).alias("matched_net"),
-            money_total("net_amount", where=~is_matched).alias("unmatched_net"),
-            F.count_if(is_resent).alias("resent_lines"),
-            money_total("net_amount", where=is_resent).alias("resent_net"),
+            F.sum("lines").alias("line_count"),
+            lines(status == "MATCHED").alias("matched_lines"),
+            lines(status == "NO_REFERENCE").alias("no_reference_lines"),
+            lines(status == "NO_ORDER_MATCH").alias("no_order_lines"),
+            lines(F.col("net_amount").isNull()).alias("unreadable_net_lines"),
+            money_total(net).alias("total_net"),
+            money_total(net, where=status == "MATCHED").alias("matched_net"),
+            money_total(net, where=status != "MATCHED").alias("unmatched_net"),
+            F.sum("resent").alias("resent_lines"),
+            money_total(F.col("net_amount") * F.col("resent")).alias("resent_net"),
         )
     )

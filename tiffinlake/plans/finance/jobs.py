@@ -51,7 +51,7 @@ def settlement_amount_match(spark: SparkSession, source: str, *, max_days: int =
 def settlement_control_totals(spark: SparkSession, source: str) -> DataFrame:
     """Per settlement file, proof that matching lost no line and no money, and how much of it was sent twice."""
     star = StarSchema(spark, source)
-    return settlements.control_totals(star.settlements, settlements.first_deliveries(star.feed("settlement_lines")))
+    return settlements.control_totals(star.feed("settlement_lines"), star.orders)
 
 
 def unsettled_orders_weekly(spark: SparkSession, source: str, *, as_of: date = AS_OF, due_days: int = 14) -> DataFrame:
