@@ -9,7 +9,7 @@ from tests.builders import frame, settings, values
 from tests.llm.corpora import documents, with_replaced_words, words
 from tiffinlake.llm import jobs
 from tiffinlake.llm.corpus import read_table
-from tiffinlake.llm.decontamination import with_benchmark_matches
+from tiffinlake.llm.decontamination import candidate_items, with_benchmark_matches
 
 FINDINGS = ("contaminated", "benchmark_items", "containment")
 
@@ -60,6 +60,24 @@ def test_the_threshold_disguises_and_odd_items(spark):
     assert values(with_benchmark_matches(documents(spark, texts), benchmark(spark, [])), *FINDINGS) == [clean] * 6
 
 
+def test_a_prompt_that_all_items_and_documents_share_does_not_pair_them_all(spark):
+    chance = random.Random(21)
+    prompt = " ".join(words(chance, 25))
+    texts = [" ".join([prompt, str(number), *words(chance, 24)]) for number in range(400)]
+    items, docs = list(enumerate(texts[:200])), documents(spark, [texts[7], *texts[200:]])
+    candidates = candidate_items(docs, benchmark(spark, items).withColumnRenamed("item_id", "item"), 5, 0.8, 10**6)
+    assert values(candidates, "doc_id", "item") == [(0, 7)]
+
+
+def test_items_with_little_or_no_text_besides_their_prompt_are_still_found(spark):
+    chance = random.Random(22)
+    prompt = " ".join(words(chance, 40))
+    items = [(number, " ".join([prompt, *words(chance, number)])) for number in range(30)]
+    texts = [with_replaced_words(chance, text, changes) for _, text in items for changes in range(4)]
+    searched = with_benchmark_matches(documents(spark, texts), benchmark(spark, items))
+    assert values(searched, *FINDINGS, by="doc_id") == findings_by_brute_force(texts, items)
+
+
 def test_the_sample_has_the_matches_of_brute_force(spark, sample_feeds):
     texts = values(read_table(spark, sample_feeds, "documents"), "text", by="doc_id")
     expected = findings_by_brute_force(texts, values(read_table(spark, sample_feeds, "benchmark"), "item_id", "text"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from math import ceil, sqrt
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tiffinlake.llm.corpus import constant_array, digest, one_per_id, settle
@@ -23,6 +23,9 @@ UPPER_BOUNDS = [ceil(PARTITION_RATIO**partition) for partition in range(118)]
 # Keeps a product such as 0.8 * 15 from rounding up to the next whole shingle.
 ROUNDING = 1e-9
 
+# A shingle that more items than this have is part of a template, such as a prompt that opens every question.
+TEMPLATE_ITEMS = 8
+
 
 def with_benchmark_matches(
     docs: DataFrame,
@@ -42,6 +45,7 @@ def with_benchmark_matches(
     may lack, and a document's reaches as high as that of any item which could fit in it. The two therefore share a
     value whenever the item is contained, and no match is missed. Candidates are verified on the shingles' texts.
     The items' signatures are broadcast if they have at most `broadcast_rows` values, and are shuffled otherwise.
+    They pass over the shingles of templates, so quoting a common prompt makes a document no candidate.
 
     Documents and items that are null or shorter than one shingle match nothing, and texts of any length are
     searched whole. A repeated item counts once, and one without an id is listed as null. Rows without `doc_id` are
@@ -55,7 +59,7 @@ def with_benchmark_matches(
     items = settle(items.select(digest(F.to_json(F.struct("item_id", "shingles"))).alias("item"), "*"))
     items = items.where(F.size("shingles") > 0).dropDuplicates(["item"])
 
-    candidates = _candidates(docs, items, shingle_words, containment, broadcast_rows)
+    candidates = candidate_items(docs, items, shingle_words, containment, broadcast_rows)
     suspected = (
         look_up(candidates, items.drop("text"), ["item"], "inner")
         .groupBy("doc_id")
@@ -80,18 +84,18 @@ def with_benchmark_matches(
     return searched.withColumn("benchmark_items", verified).withColumns(findings)
 
 
-def _candidates(docs: DataFrame, items: DataFrame, words: int, containment: float, broadcast_rows: int) -> DataFrame:
-    """The distinct pairs of a `doc_id` and an `item` whose signatures share a value."""
+def candidate_items(
+    docs: DataFrame, items: DataFrame, words: int, containment: float, broadcast_rows: int
+) -> DataFrame:
+    """The distinct pairs of a `doc_id` and an `item` whose signatures, made from each one's `text`, share a value."""
     hashes = F.sort_array(_shingles(words, F.xxhash64)).alias("hashes")
     size = F.size("hashes")
     partition = F.ceil(F.log(PARTITION_RATIO, F.greatest(size, F.lit(1)))).cast("int")
 
-    item_lengths = [bound - ceil(containment * bound - ROUNDING) + 1 for bound in UPPER_BOUNDS]
-    item_signature = F.slice("hashes", 1, constant_array(item_lengths, "int")[partition])
-    index = items.select("item", hashes).select(
-        "item", partition.alias("partition"), size.alias("size"), F.explode(item_signature).alias("hash")
+    item_hashes = items.select("item", hashes).select(
+        "item", partition.alias("partition"), size.alias("size"), F.explode("hashes").alias("hash")
     )
-    index = settle(index)
+    index = settle(_item_signatures(settle(item_hashes), containment))
     summary = [F.min("size").alias("smallest"), F.max("hash").alias("highest"), F.count("*").alias("rows")]
     partitions = index.groupBy("partition").agg(*summary).collect()
     index = index.select("hash", "item")
@@ -106,6 +110,18 @@ def _candidates(docs: DataFrame, items: DataFrame, words: int, containment: floa
     return probes.join(index, "hash").select("doc_id", "item").distinct()
 
 
+def _item_signatures(item_hashes: DataFrame, containment: float) -> DataFrame:
+    """Each item's lowest hashes, as many as its `partition` needs. Those of templates serve only if no others are left.
+
+    A document that contains the item has one of any so many shingles, so the choice among them costs no match.
+    """
+    lengths = [bound - ceil(containment * bound - ROUNDING) + 1 for bound in UPPER_BOUNDS]
+    templates = item_hashes.groupBy("hash").count().where(F.col("count") > TEMPLATE_ITEMS)
+    preference = Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "hash")
+    ranked = look_up(item_hashes, templates, ["hash"]).withColumn("rank", F.row_number().over(preference))
+    return ranked.where(F.col("rank") <= constant_array(lengths, "int")[F.col("partition")]).drop("count", "rank")
+
+
 def _tune(upper_bound: int, item_partitions: list[Row], containment: float) -> tuple[int, int]:
     """For documents of up to `upper_bound` shingles: the hash that signatures must reach, and the length that does."""
     fitting = [row.highest for row in item_partitions if containment * row.smallest - ROUNDING <= upper_bound]
