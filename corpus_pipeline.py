@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one, and the documents of which that leaves nothing."""
+    """Remove the lines that repeat an earlier one, and the documents of which that leaves only blanks."""
     cleaned = deduplicate_lines(docs.select(*DOCUMENT_COLUMNS))
     changed = F.size("removed_lines") > 0
     remaining = cleaned.where(~changed | F.col("text").rlike(r"\S"))

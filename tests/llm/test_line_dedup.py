@@ -53,7 +53,7 @@ def test_the_join_finds_what_comparing_all_lines_finds(spark, max_edits, block_l
     # The ids reach both ends of their range.
     doc_ids = [-(2**63), *range(-34, 34), 2**63 - 1]
     places = {(doc_id, number): line for doc_id, lines in zip(doc_ids, texts) for number, line in enumerate(lines)}
-    firsts = {line: place for place, line in reversed(places.items()) if len(line) >= 10}
+    firsts = {line: place for place, line in reversed(places.items()) if line}
 
     def is_linked(one, other):
         return min(len(places[one]), len(places[other])) >= 20 and within_edits(places[one], places[other], max_edits)
@@ -72,7 +72,7 @@ def test_only_repeats_go_and_the_rest_keeps_its_bytes(spark):
             "Copyright 2023 Made-up Press\nSign in here\nYes.\n\nSign in here\n",
             "Copyright 2023 Made-up Press\nSign in here\nYes.\n\n",
         ),
-        ("Own line \r\n  Copyright 2031 Made-up Press\r\nYes.\nSign up here", "Own line \r\nYes.\nSign up here"),
+        ("Own line \r\n  Copyright 2031 Made-up Press\r\nYes.\nSign up here", "Own line \r\nSign up here"),
         ("Copyright 1990 Made-up Press", "Copyright 1990 Made-up Press"),
         ("Sign in here", ""),
         (long_line, long_line),
@@ -84,5 +84,8 @@ def test_only_repeats_go_and_the_rest_keeps_its_bytes(spark):
     texts, line_counts, removed = zip(*values(cleaned, "text", "n_lines", "removed_lines", by="doc_id"))
     assert list(texts) == [after for _, after in cases]
     assert line_counts == (6, 4, 1, 1, 1, 2, 1, 0)
-    assert removed[1] == [{"line_number": 1, "first_doc_id": 0, "first_line_number": 0}]
+    assert removed[1] == [
+        {"line_number": 1, "first_doc_id": 0, "first_line_number": 0},
+        {"line_number": 2, "first_doc_id": 0, "first_line_number": 2},
+    ]
     assert removed[-1] == []

@@ -65,3 +65,13 @@ def test_a_stage_on_odd_documents_and_on_none(spark, source, name, kept):
     assert values(result.where("start = 0") if name == "packing" else result, "doc_id") == kept
     assert name == "packing" or result.dtypes == docs.select(*DOCUMENT_COLUMNS).dtypes
     assert nothing.dtypes == result.dtypes and nothing.isEmpty()
+
+
+def test_a_copy_with_short_lines_leaves_no_stub(spark, source):
+    text = f"Menu\n\n{prose(random.Random(24))}\n \n*"
+    texts = [text, text, "*\nMenu", "Menu\n\nOwn"]
+    docs = frame(spark, SCHEMA, [(doc_id, text, "en", None, len(text)) for doc_id, text in enumerate(texts)])
+    assert values(corpus_pipeline.remove_repeated_lines(spark, docs, source), "doc_id", "text") == [
+        (0, text),
+        (3, "\nOwn"),
+    ]

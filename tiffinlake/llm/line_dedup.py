@@ -35,7 +35,7 @@ CHARACTER_BINS = 64
 
 
 def deduplicate_lines(
-    docs: DataFrame, *, max_edits: int = 2, min_chars: int = 10, min_fuzzy_chars: int = 20, block_lines: int = 512
+    docs: DataFrame, *, max_edits: int = 2, min_fuzzy_chars: int = 20, block_lines: int = 512
 ) -> DataFrame:
     """Remove from `text` the lines that `repeated_lines` finds, and add `n_lines` and `removed_lines`.
 
@@ -46,7 +46,7 @@ def deduplicate_lines(
     like the added ones. An empty table gives an empty result.
     """
     docs = one_per_id(docs).drop("n_lines", "removed_lines")
-    repeats = repeated_lines(docs, max_edits, min_chars, min_fuzzy_chars, block_lines)
+    repeats = repeated_lines(docs, max_edits, min_fuzzy_chars, block_lines)
     removals = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*REPEAT[1:]))).alias("removed_lines"))
 
     def without_removed(lines: Column) -> Column:
@@ -62,18 +62,16 @@ def deduplicate_lines(
     return docs.join(settle(removals), "doc_id", "left").withColumns(outcome)
 
 
-def repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = 10, min_fuzzy_chars: int = 20, block_lines: int = 512
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 20, block_lines: int = 512) -> DataFrame:
     """One row per line that is not the first of its class, in the order of a unique `doc_id` and `line_number`.
 
-    Lines are numbered from 0 and compared without the blanks around them. Those under `min_chars` are too plain to
-    count as repeats. Two lines are linked if they are equal, or if both have `min_fuzzy_chars` and they differ by
+    Lines are numbered from 0 and compared without the blanks around them. Blank lines are layout and never
+    repeats. Two others are linked if they are equal, however short, or if both have `min_fuzzy_chars` and differ by
     at most `max_edits`. A class is all that chains of links connect. No task compares more than about twice
     `block_lines` lines at once.
     """
-    if not 0 <= max_edits < min_fuzzy_chars or min_chars < 1:
-        raise ValueError("max_edits must be from 0 to below min_fuzzy_chars, and min_chars at least 1.")
+    if not 0 <= max_edits < min_fuzzy_chars:
+        raise ValueError("max_edits must be from 0 to below min_fuzzy_chars.")
     lines = (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         .withColumn("line", F.btrim("line", F.lit(" \t\r")))
@@ -84,7 +82,7 @@ def repeated_lines(
         lines.select("digest.*", "length", F.struct(*PLACE).alias("place"), keys.alias("keys"))
         .groupBy("high", "low")
         .agg(F.min("place").alias("place"), F.count("*").alias("copies"), *map(_any, ("length", "keys")))
-        .where(F.col("length") >= min_chars)
+        .where(F.col("length") > 0)
     )
     firsts = settle(firsts.select("high", "low", "place.*", "copies", "keys"))
 
