@@ -4,11 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.builders import values
 from tests.llm.corpora import documents, lowest_connected, with_replaced_words, words
-from tiffinlake.llm import jobs, near_duplicates
+from tiffinlake.llm import chosen_path, jobs, near_duplicates
 from tiffinlake.llm.chosen_path import trees_for
 from tiffinlake.llm.corpus import read_table
 from tiffinlake.llm.near_duplicates import near_duplicate_groups
@@ -85,6 +86,30 @@ def test_a_higher_recall_or_a_lower_threshold_takes_more_trees():
     assert trees_for(0.99, 1) < trees_for(0.99, 0.8) < trees_for(0.9999, 0.8) < trees_for(0.9999, 0.5)
 
 
+def test_the_trees_reach_the_recall_although_they_share_one_signature():
+    size = chosen_path.SIGNATURE_SIZE
+    agreement = (np.random.default_rng(10).binomial(size, 0.8, 1_000_000) / size) ** 2
+    survival, second_selection = 1, 1 / 0.8**2 - 1
+    for _ in range(chosen_path.PLANNED_LEVELS):
+        survival = 1 - (1 - agreement * survival) * (1 - second_selection * agreement * survival)
+    assert np.mean((1 - survival) ** trees_for(0.9999, 0.8)) <= 0.0001
+
+
+def test_a_frequent_passage_does_not_lead_pairs_below_the_planned_depth(spark, monkeypatch):
+    chance, branch, levels = random.Random(11), chosen_path._branch, []
+    passage = words(chance, 84)
+    texts = [" ".join(passage + words(chance, own)) for own in [40] * 400 + [10] * 2]
+
+    def recording(members, threshold):
+        levels.append(members)
+        return branch(members, threshold)
+
+    monkeypatch.setattr(chosen_path, "_branch", recording)
+    found = near_duplicate_groups(documents(spark, texts), leaf_size=16)
+    assert values(found.where("not kept"), "doc_id", "component_id") == [(401, 400)]
+    assert len(levels) == chosen_path.PLANNED_LEVELS
+
+
 def test_the_sample_has_the_groups_of_comparing_all_pairs(spark, sample_feeds):
     texts = values(read_table(spark, sample_feeds, "documents"), "text", by="doc_id")
     found = jobs.near_duplicate_documents(spark, sample_feeds)

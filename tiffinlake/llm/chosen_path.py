@@ -9,7 +9,8 @@ survive any depth fairly often, while less similar sets soon part.
 from __future__ import annotations
 
 from functools import partial, reduce
-from math import ceil, log, sqrt
+from itertools import count
+from math import comb, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tiffinlake.operators.joins import look_up
 # Every level is a shuffle, so each selection takes several minwise tokens at once.
 TOKENS_PER_LEVEL = 2
 
-# The depth down to which the number of trees guarantees the recall. Nearly all nodes end at the first level.
+# The depth of the trees, for which their number is planned. Nearly all nodes end at the first level.
 PLANNED_LEVELS = 4
 
 # Branching hardly thins a node whose members are on average this similar, as a share of the threshold.
@@ -37,13 +38,22 @@ SKETCH_TOLERANCE = 5
 
 
 def trees_for(recall: float, threshold: float, levels: int = PLANNED_LEVELS) -> int:
-    """How many trees keep a pair of just the `threshold` similarity together for `levels` with chance `recall`."""
-    agreement = threshold**TOKENS_PER_LEVEL
-    selections, extra = divmod(1 / agreement, 1)
-    survival = 1.0
+    """How many trees keep a pair of just the `threshold` similarity together for `levels` with chance `recall`.
+
+    All trees select from one signature, so a pair that happens to agree on few of its values fares badly in them all.
+    They are independent only given the number of such values, so the chance of a miss is summed over that number.
+    """
+    agreeing = np.arange(SIGNATURE_SIZE + 1)
+    ways = np.array([comb(SIGNATURE_SIZE, number) for number in agreeing], dtype=float)
+    chances = ways * threshold**agreeing * (1 - threshold) ** (SIGNATURE_SIZE - agreeing)
+    agreement = (agreeing / SIGNATURE_SIZE) ** TOKENS_PER_LEVEL
+    selections, extra = divmod(threshold**-TOKENS_PER_LEVEL, 1)
+    survival = agreeing >= _least_agreement(threshold)
     for _ in range(levels):
         survival = 1 - (1 - agreement * survival) ** selections * (1 - extra * agreement * survival)
-    return 1 if survival >= recall else ceil(log(1 - recall) / log(1 - survival))
+    if chances @ (survival == 0) >= 1 - recall:
+        raise ValueError(f"No number of trees reaches a recall of {recall} at a threshold of {threshold}.")
+    return next(trees for trees in count(1) if chances @ (1 - survival) ** trees <= 1 - recall)
 
 
 def candidate_groups(sets: DataFrame, threshold: float, recall: float, leaf_size: int) -> DataFrame:
@@ -51,7 +61,8 @@ def candidate_groups(sets: DataFrame, threshold: float, recall: float, leaf_size
 
     `sets` has a `doc_id`, a `signature` and, as `sketch`, one byte of each of its values. A node of at most
     `leaf_size` sets is compared exhaustively by sketch, which yields the groups within it. A larger node branches
-    again, unless it is a crowd of sets so alike that it is one group as it stands. No pair is ever listed.
+    again, unless it is a crowd, which is one group as it stands: its sets are too alike to part, or it is at the
+    last level, below which branching would lose more pairs than `recall` allows. No pair is ever listed.
     """
     roots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(trees_for(recall, threshold))))
     # Nearly all sets are alone in their first nodes, so signatures join in only after those have dropped out.
@@ -60,9 +71,10 @@ def candidate_groups(sets: DataFrame, threshold: float, recall: float, leaf_size
     members = settle(shared.join(sets.select("doc_id", "signature", "sketch"), "doc_id"))
 
     size, is_dense = F.count("*"), _mean_similarity() >= CROWD_SIMILARITY * threshold
-    kind = F.when(size == 1, None).when(size <= leaf_size, "leaf").when(is_dense, "crowd").otherwise("fork")
+    ending = F.when(size == 1, None).when(size <= leaf_size, "leaf").when(is_dense, "crowd")
     leaves, crowds = [], []
-    while True:
+    for level in range(1, PLANNED_LEVELS + 1):
+        kind = ending.otherwise("fork" if level < PLANNED_LEVELS else "crowd")
         nodes = members.groupBy("node").agg(kind.alias("kind"), F.min("doc_id").alias("head")).dropna()
         needed = F.when(F.col("kind") == "fork", F.col("signature"))
         placed = settle(look_up(members, nodes, ["node"], "inner").withColumn("signature", needed))
@@ -73,13 +85,16 @@ def candidate_groups(sets: DataFrame, threshold: float, recall: float, leaf_size
             break
         members = _branch(forks, threshold)
 
-    least_agreement = SIGNATURE_SIZE * threshold - SKETCH_TOLERANCE * sqrt(SIGNATURE_SIZE * threshold * (1 - threshold))
-    compare = partial(_compare_sketches, least_agreement)
+    compare = partial(_compare_sketches, _least_agreement(threshold))
     found = map_groups(reduce(DataFrame.union, leaves), "node", ["doc_id"], compare, "doc_id bigint, head bigint")
     # Most trees find the same groups.
     return reduce(DataFrame.union, crowds, found).distinct()
 
 
+def _least_agreement(threshold: float) -> float:
+    return SIGNATURE_SIZE * threshold - SKETCH_TOLERANCE * sqrt(SIGNATURE_SIZE * threshold * (1 - threshold))
+
+
 def _branch(members: DataFrame, threshold: float) -> DataFrame:
     """Send each member of a `node` to the children that its `signature` has at the node's selected positions."""
     selections = F.floor(threshold**-TOKENS_PER_LEVEL + uniform("node"))
