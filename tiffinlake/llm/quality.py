@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffinlake.llm.batches import map_texts, prepare_workers, text_spans
@@ -83,16 +83,12 @@ class QualityModel:
         is true for good. They count as one more labeller, whose accuracy is estimated like the others'. Null and
         contradictory ratings abstain.
 
-        Accuracies are estimated from the votes on all documents. Only the scorers learn from a sample, drawn by a
-        hash of the text: at most `training_docs` distinct texts, whose distinct tokens add up to at most
-        `training_tokens`.
+        Accuracies are estimated from the votes on all documents. Only the scorers learn from a sample, one per
+        aspect and drawn by a hash of the text: at most `training_docs` distinct texts, whose distinct tokens add up
+        to at most `training_tokens`. Texts rated good and bad enter it first, in turns, however few of the corpus
+        they are. The other texts that have a vote fill the rest.
         """
         ballots = settle(_ballots(docs, labellers, ratings))
-        sample = _training_sample(docs, ballots, list(labellers), training_docs, training_tokens)
-        lists = sample["buckets"]
-        values = sample["values"].flatten().to_numpy()
-        features = Features(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), values)
-
         accuracies, scorers = {}, {}
         for aspect, voters in labellers.items():
             names = [*(voter.__name__ for voter in voters), "ratings"]
@@ -101,6 +97,11 @@ class QualityModel:
             votes = patterns[aspect].combine_chunks().flatten().to_numpy().reshape(-1, len(names))
             assumed = np.array([*[HEURISTIC_ACCURACY] * len(voters), RATING_ACCURACY])
             accuracy, prior = estimate_accuracies(votes, patterns["count"].to_numpy(), assumed)
+
+            sample = _training_sample(docs, ballots, aspect, training_docs, training_tokens)
+            lists = sample["buckets"]
+            values = sample["values"].flatten().to_numpy()
+            features = Features(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), values)
             votes = sample[aspect].flatten().to_numpy().reshape(-1, len(names))
             accuracies[aspect] = dict(zip(names, accuracy.tolist()))
             scorers[aspect] = train_scorer(features, posterior(votes, accuracy, prior), votes.any(axis=1))
@@ -202,19 +203,24 @@ def _ballots(docs: DataFrame, labellers: Mapping[str, Sequence[Labeller]], ratin
 
 
 def _training_sample(
-    docs: DataFrame, ballots: DataFrame, aspects: list[str], max_docs: int, max_tokens: int
+    docs: DataFrame, ballots: DataFrame, aspect: str, max_docs: int, max_tokens: int
 ) -> dict[str, pa.Array]:
-    """The `buckets`, `values` and votes of the texts with the lowest draws. Texts are picked as they are read."""
-    # Draws are uniform, so only about twice the wanted number need to be sorted.
-    low = ballots.where(F.col("draw") * ballots.agg(F.approx_count_distinct("draw")).first()[0] < 2 * max_docs)
+    """The `buckets`, `values` and votes of the texts that teach an `aspect`. Texts are picked as they are read."""
+    rating = F.element_at(aspect, -1)
+    voted = ballots.where(F.exists(aspect, lambda vote: vote != ABSTAIN))
+    sizes = dict(voted.groupBy(rating).agg(F.approx_count_distinct("draw")).collect())
+    peers = F.create_map(*(F.lit(value) for vote in (REJECT, ABSTAIN, ACCEPT) for value in (vote, sizes.get(vote, 0))))
+    # Draws are uniform, so of each rating only about twice the wanted number need to be sorted.
+    low = voted.where(F.col("draw") * peers[rating] < 2 * max_docs)
     # Equal texts get equal votes but for the rating, and a rated copy speaks for all.
-    votes = [F.max_by(name, F.struct(F.abs(F.element_at(name, -1)), name)).alias(name) for name in aspects]
-    texts = low.groupBy("draw").agg(F.max("distinct_tokens").alias("size"), *votes)
-    lowest = texts.orderBy("draw").limit(max_docs).toArrow()
-    lowest = lowest[: np.searchsorted(np.cumsum(lowest["size"].to_numpy()), max_tokens, side="right")]
-
-    highest_draw = lowest["draw"].to_numpy().max(initial=-1)
-    chosen = docs.select(uniform("text").alias("draw"), "text").where(F.col("draw") <= float(highest_draw))
+    votes = F.max_by(aspect, F.struct(F.abs(rating), aspect)).alias(aspect)
+    texts = low.groupBy("draw").agg(F.max("distinct_tokens").alias("size"), votes)
+    texts = texts.withColumn("turn", F.row_number().over(Window.partitionBy(rating).orderBy("draw")))
+    lowest = texts.orderBy(rating == ABSTAIN, "turn", "draw").limit(max_docs).toArrow()
+    lowest = lowest[: np.searchsorted(np.cumsum(lowest["size"].to_numpy()), max_tokens, side="right")].sort_by("draw")
+
+    draws = docs.sparkSession.createDataFrame(pa.table({"draw": lowest["draw"].to_numpy()}))
+    chosen = docs.select(uniform("text").alias("draw"), "text").join(F.broadcast(draws), "draw", "left_semi")
     schema = "draw double, buckets array<int>, values array<float>"
     described = map_texts(chosen.dropDuplicates(["draw"]), _describe, schema).toArrow().sort_by("draw")
     return {name: table[name].combine_chunks() for table in (lowest, described) for name in table.column_names}
