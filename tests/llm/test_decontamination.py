@@ -55,11 +55,23 @@ def test_the_threshold_disguises_and_odd_items(spark):
     items = [(1, " ".join(item)), (1, " ".join(item)), (None, other), (2, other), (3, "too short"), (4, None), (5, "")]
     clean = (False, [], None)
     searched = with_benchmark_matches(documents(spark, texts), benchmark(spark, items))
-    expected = [(True, [1], 0.8), clean, (True, [1], 1), (True, [2, None], 1), clean, clean]
+    expected = [(True, [1], 0.8), clean, (True, [1], 1), (True, [2, None], 1), (True, [3], 1), clean]
     assert values(searched, *FINDINGS, by="doc_id") == expected
     assert values(with_benchmark_matches(documents(spark, texts), benchmark(spark, [])), *FINDINGS) == [clean] * 6
 
 
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
+def test_items_shorter_than_a_shingle_are_found_where_they_are_quoted_whole(spark, broadcast_rows):
+    items = list(enumerate(["zebra", "red fox", "one two three", "to be or not", "a rather longer item of seven words"]))
+    filler = " ".join(words(random.Random(15), 2000))
+    quoting = [text for _, item in items for text in (item, f"{filler} {item.upper()}, {filler}")]
+    missing = ["zebras", "fox red", "red old fox", f"{filler} one two", "to be or"]
+    docs = documents(spark, quoting + missing)
+    searched = with_benchmark_matches(docs, benchmark(spark, items), broadcast_rows=broadcast_rows)
+    expected = [(True, [number // 2], 1) for number in range(10)] + [(False, [], None)] * 5
+    assert values(searched, *FINDINGS, by="doc_id") == expected
+
+
 def test_a_prompt_that_all_items_and_documents_share_does_not_pair_them_all(spark):
     chance = random.Random(21)
     prompt = " ".join(words(chance, 25))

@@ -7,7 +7,7 @@ by size, and each partition gets the parameters that its upper bound calls for.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -47,7 +47,10 @@ def with_benchmark_matches(
     The items' signatures are broadcast if they have at most `broadcast_rows` values, and are shuffled otherwise.
     They pass over the shingles of templates, so quoting a common prompt makes a document no candidate.
 
-    Documents and items that are null or shorter than one shingle match nothing, and texts of any length are
+    An item of fewer than `shingle_words` words is one shingle, which a document must have whole. Documents are
+    searched with shingles of each such width that the benchmark has.
+
+    Documents and items that are null or have no word match nothing, and texts of any length are
     searched whole. A repeated item counts once, and one without an id is listed as null. Rows without `doc_id` are
     left out, and of rows sharing one the greatest text stays. Other columns pass through, unless they are named
     like the added ones. No documents give an empty result, and no items leave all documents clean.
@@ -55,11 +58,13 @@ def with_benchmark_matches(
     if not 0 < containment <= 1:
         raise ValueError("The containment must be above 0 and at most 1.")
     docs = one_per_id(docs)
-    items = benchmark.select("item_id", _shingles(shingle_words, _joined).alias("shingles"), "text")
+    items = benchmark.select("item_id", _item_shingles(shingle_words, _joined).alias("shingles"), "text")
     items = settle(items.select(digest(F.to_json(F.struct("item_id", "shingles"))).alias("item"), "*"))
     items = items.where(F.size("shingles") > 0).dropDuplicates(["item"])
+    widths = benchmark.select(F.size(_words()).alias("width")).where(F.col("width").between(1, shingle_words - 1))
+    short_widths = sorted(row.width for row in widths.distinct().collect())
 
-    candidates = candidate_items(docs, items, shingle_words, containment, broadcast_rows)
+    candidates = candidate_items(docs, items, shingle_words, containment, broadcast_rows, short_widths)
     suspected = (
         look_up(candidates, items.drop("text"), ["item"], "inner")
         .groupBy("doc_id")
@@ -74,7 +79,7 @@ def with_benchmark_matches(
         return F.filter(F.transform("benchmark_items", measure), lambda item: item.share >= containment - ROUNDING)
 
     matches = F.col("benchmark_items")
-    verified = F.when(matches.isNotNull(), _using(_shingles(shingle_words, _joined), verify))
+    verified = F.when(matches.isNotNull(), _using(_shingles([shingle_words, *short_widths], _joined), verify))
     findings = {
         "contaminated": F.coalesce(F.size(matches) > 0, F.lit(False)),
         "containment": F.array_max(matches.share),
@@ -85,14 +90,22 @@ def with_benchmark_matches(
 
 
 def candidate_items(
-    docs: DataFrame, items: DataFrame, words: int, containment: float, broadcast_rows: int
+    docs: DataFrame,
+    items: DataFrame,
+    words: int,
+    containment: float,
+    broadcast_rows: int,
+    short_widths: Sequence[int] = (),
 ) -> DataFrame:
-    """The distinct pairs of a `doc_id` and an `item` whose signatures, made from each one's `text`, share a value."""
-    hashes = F.sort_array(_shingles(words, F.xxhash64)).alias("hashes")
+    """The distinct pairs of a `doc_id` and an `item` whose signatures, made from each one's `text`, share a value.
+
+    `short_widths` are the numbers of words of the items that have fewer than a shingle's `words`.
+    """
+    hashes = F.sort_array(_shingles([words, *short_widths], F.xxhash64)).alias("hashes")
     size = F.size("hashes")
     partition = F.ceil(F.log(PARTITION_RATIO, F.greatest(size, F.lit(1)))).cast("int")
 
-    item_hashes = items.select("item", hashes).select(
+    item_hashes = items.select("item", _item_shingles(words, F.xxhash64).alias("hashes")).select(
         "item", partition.alias("partition"), size.alias("size"), F.explode("hashes").alias("hash")
     )
     index = settle(_item_signatures(settle(item_hashes), containment))
@@ -130,16 +143,30 @@ def _tune(upper_bound: int, item_partitions: list[Row], containment: float) -> t
     return reach, min(upper_bound, ceil(expected + 2 * sqrt(expected)))
 
 
-def _shingles(width: int, combine: Callable[..., Column]) -> Column:
-    """The distinct results of `combine` on each `width` consecutive words of `text`."""
+def _shingles(widths: Sequence[int], combine: Callable[..., Column]) -> Column:
+    """The distinct results of `combine` on each run of consecutive words of `text` that has one of the `widths`."""
+    runs = _using(_words(), lambda words: F.concat(*(_runs(words, width, combine) for width in widths)))
+    return F.array_distinct(runs)
+
+
+def _item_shingles(width: int, combine: Callable[..., Column]) -> Column:
+    """Like `_shingles` of one `width`, but a `text` of fewer words has its whole sequence as its one shingle."""
 
     def of_words(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - width)
-        shingles = F.transform(starts, lambda start: combine(*(F.get(words, start + step) for step in range(width))))
-        return F.when(F.size(words) >= width, shingles).otherwise(F.array())
+        whole = (F.when(F.size(words) == fewer, _runs(words, fewer, combine)) for fewer in range(1, width))
+        return F.coalesce(*whole, _runs(words, width, combine))
+
+    return F.array_distinct(_using(_words(), of_words))
+
+
+def _runs(words: Column, width: int, combine: Callable[..., Column]) -> Column:
+    starts = F.sequence(F.lit(0), F.size(words) - width)
+    shingles = F.transform(starts, lambda start: combine(*(F.get(words, start + step) for step in range(width))))
+    return F.when(F.size(words) >= width, shingles).otherwise(F.array())
+
 
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(_using(words, of_words))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _joined(*words: Column) -> Column:
