@@ -176,3 +176,20 @@ def test_an_earlier_acceptance_that_arrives_late_moves_the_verdict_to_its_day(sp
     deliver(tmp_path, order_status_audit=[event(1, "ACCEPTED", at(days=-20), ingested_at=at(days=30))])
     jobs.ghosting_restatement(spark, source, warehouse.path, since=at(days=30))
     assert values(warehouse.read(DRIVER_GHOSTING), "accepted_ts", "ping_count") == [(at(days=-20), 0)]
+
+
+def test_verdicts_follow_a_dump_that_changes_drivers_long_after_the_acceptance(spark, warehouse, tmp_path):
+    def dump(name, drivers):
+        orders = [{"order_id": order, "driver_id": driver} for order, driver in drivers.items()]
+        log = [event(order, "ACCEPTED", NOON, ingested_at=NOON) for order in range(1, 7)]
+        sent = [ping(at(1), driver_id=2, ingested_at=at(1))]
+        return deliver(tmp_path / name, app_orders=orders, order_status_audit=log, gps_pings=sent)
+
+    driver_ghosting(spark, dump("first", {1: 1, 2: None, 3: 1, 4: 1, 5: 1}), warehouse.path)
+    later = dump("later", {1: 2, 2: 2, 3: None, 4: 1, 6: 2})
+    jobs.ghosting_restatement(spark, later, warehouse.path, since=at(days=30))
+    stored = warehouse.read(DRIVER_GHOSTING)
+    expected = [(1, 2, 1), (2, 2, 1), (4, 1, 0), (5, 1, 0), (6, 2, 1)]
+    assert values(stored, "order_id", "driver_id", "ping_count") == expected
+    jobs.ghosting_restatement(spark, later, warehouse.path, since=at(days=30))
+    assert set(warehouse.read(DRIVER_GHOSTING).inputFiles()) == set(stored.inputFiles())

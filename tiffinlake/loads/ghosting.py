@@ -55,7 +55,7 @@ def refresh_ghosting(
 
     `acceptances` holds every acceptance of each order that may have changed, so one of them tells on which day its
     verdict is stored. The pings must already be merged into the ping fact. Only the days concerned are read, and
-    only those with a stale verdict are rewritten.
+    only those with a stale verdict are rewritten. An order whose `driver_id` is now null loses its verdict.
     """
     table, acceptances = warehouse.table(DRIVER_GHOSTING), acceptances.select(*ACCEPTANCE)
     days = table.partitions_of(acceptances) | acceptance_days(new_pings, rule)
@@ -64,9 +64,11 @@ def refresh_ghosting(
     pinged = orders_near(replace_orders(stored, earliest), new_pings, rule)
     stale = checkpoint(earliest.join(stored, ACCEPTANCE, "anti").unionByName(pinged).distinct())
 
-    verdicts = checkpoint(detect_ghosting(stale, pings_near(warehouse.table(GPS_DEDUP), stale, rule), rule))
+    assigned = stale.dropna(subset=["driver_id"])
+    verdicts = checkpoint(detect_ghosting(assigned, pings_near(warehouse.table(GPS_DEDUP), assigned, rule), rule))
     days = table.partitions_of(stored.join(stale, "order_id", "semi").unionByName(stale))
-    table.replace_partitions(replace_orders(table.read(days, like=verdicts), verdicts), days)
+    kept = table.read(days, like=verdicts).join(stale.select("order_id"), "order_id", "anti")
+    table.replace_partitions(kept.unionByName(verdicts), days)
 
 
 def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:

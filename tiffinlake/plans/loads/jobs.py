@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tiffinlake.loads import ghosting, landing, orders, pings, settlements, vendors
 from tiffinlake.operators.events import is_complete_event
 from tiffinlake.operators.ghosting import detect_ghosting
-from tiffinlake.operators.joins import look_up
 from tiffinlake.operators.pings import deduplicate_pings
 from tiffinlake.plans.star import AS_OF, StarSchema
 from tiffinlake.session import checkpoint
@@ -19,9 +18,6 @@ from tiffinlake.sources.feeds import read_feed
 from tiffinlake.sources.layout import DRIVER_GHOSTING, GPS_DEDUP, SETTLEMENT_LEDGER
 from tiffinlake.sources.warehouse import Warehouse, distinct_partitions
 
-# An order reaches the daily dump, and may still get another driver there, up to this long after its acceptance.
-_DUMP_LAG = timedelta(days=2)
-
 
 def gps_log_ingest(
     spark: SparkSession, source: str, output: str | None = None, *, from_files: bool = False
@@ -88,7 +84,8 @@ def ghosting_restatement(
 ) -> DataFrame:
     """Refresh the stored ghosting verdicts with what was ingested `since`, clearing drivers whose pings were late.
 
-    If the warehouse has no verdicts yet, they are first built as they stood at that time. Returns every
+    If the warehouse has no verdicts yet, they are first built as they stood at that time. Verdicts follow the
+    dump when an order gets, changes or loses its driver there, however long ago it was accepted. Returns every
     verdict beside its earlier values.
     """
     warehouse, star = Warehouse(spark, output), StarSchema(spark, source)
@@ -102,16 +99,23 @@ def ghosting_restatement(
 
     recent = checkpoint(star.clean_pings.where(is_recent))
     pings.merge_pings(warehouse, recent)
-    ghosting.refresh_ghosting(warehouse, checkpoint(_recent_acceptances(star, since - _DUMP_LAG)), recent)
+    ghosting.refresh_ghosting(warehouse, checkpoint(_changed_acceptances(star, before)), recent)
     return ghosting.verdict_changes(before, warehouse.read(DRIVER_GHOSTING))
 
 
-def _recent_acceptances(star: StarSchema, since: datetime) -> DataFrame:
-    """All acceptances of the orders that have a driver and an acceptance made or ingested `since`."""
+def _changed_acceptances(star: StarSchema, verdicts: DataFrame) -> DataFrame:
+    """The first logged and the stored acceptance of each order on which the dump or the log contradicts `verdicts`.
+
+    Each comes with the driver that the dump names now, or null. An order missing from the dump stays as it was.
+    """
     logged = star.feed("order_status_audit").where(is_complete_event() & (F.col("status") == "ACCEPTED"))
-    recent = logged.where((F.col("ingested_at") >= F.lit(since)) | (F.col("status_ts") >= F.lit(since)))
-    assigned = star.orders.select("order_id", "driver_id").dropna().join(recent, "order_id", "semi")
-    return look_up(logged.select("order_id", F.col("status_ts").alias("accepted_ts")), assigned, ["order_id"], "inner")
+    earliest = logged.groupBy("order_id").agg(F.min("status_ts").alias("logged_ts"))
+    stored = verdicts.select(*ghosting.ACCEPTANCE).toDF("order_id", "stored_driver_id", "stored_ts")
+    dumped = star.orders.select("order_id", "driver_id")
+    both = dumped.join(earliest, "order_id", "left").join(stored, "order_id", "left")
+    changed = both.where("driver_id IS DISTINCT FROM stored_driver_id OR logged_ts < stored_ts")
+    times = F.array_compact(F.array("logged_ts", "stored_ts"))
+    return changed.select("order_id", "driver_id", F.explode(times).alias("accepted_ts"))
 
 
 def _split_newest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
