@@ -15,6 +15,7 @@ from tiffinlake.loads.vendors import merge_syncs
 from tiffinlake.operators import landing
 from tiffinlake.operators.vendors import clean_vendors
 from tiffinlake.plans.loads import jobs
+from tiffinlake.sources.folders import Folder
 from tiffinlake.sources.layout import RAW_PINGS
 from tiffinlake.sources.schemas import LINEAGE, SETTLEMENT_FIELDS
 from tiffinlake.sources.text_files import read_lines
@@ -202,3 +203,17 @@ def test_files_load_once_under_their_own_names_whatever_those_are(spark, warehou
         loaded = jobs.settlement_csv_ingest(spark, str(drop), warehouse.path, from_files=True)
     expected = [(name, name) for name in sorted([*names, "plain name.csv"])]
     assert values(loaded, "source_file", "reference_id") == expected
+
+
+def test_only_files_hidden_from_spark_are_copied_and_tasks_copy_them(spark, tmp_path, monkeypatch):
+    in_place = ["08:00.log", "09:00/a.log", "a+b&c", "é#?", "[a]*.log", "{a,b}", "a\\b", "50%20", "_old/c", ".old/c"]
+    hidden, drop = ["_a.log", "_old/.08:00 é%20.log", "[08:00].log"], tmp_path / "drop"
+    for name in in_place + hidden:
+        (drop / name).parent.mkdir(parents=True, exist_ok=True)
+        (drop / name).write_text(name)
+    read_text, paths = type(spark.read).text, []
+    monkeypatch.setattr(type(spark.read), "text", lambda reader, files: paths.extend(files) or read_text(reader, files))
+    monkeypatch.delattr(Folder, "copy")
+    lines = read_lines(spark, str(drop))
+    assert values(lines, "source_file", "line_text") == [(name, name) for name in sorted(in_place + hidden)]
+    assert sum(str(drop) not in path for path in paths) == len(hidden)

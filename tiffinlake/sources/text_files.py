@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import re
+import shutil
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinlake.operators.joins import look_up
@@ -15,8 +18,11 @@ from tiffinlake.operators.ordering import sequence_rows
 from tiffinlake.session import configure, scratch_folder
 from tiffinlake.sources.folders import Folder
 
-# Spark skips names that start with '_' or '.', and takes some characters for a scheme or a pattern.
-_AWKWARD_NAME = re.compile(r"(^|/)[_.]|[^\w ./=,()-]", re.ASCII)
+# Spark skips a file whose own name starts with '_' or '.'. It takes some characters for a pattern, and cannot follow
+# a path in which they are escaped if that also has a colon.
+_HIDDEN_NAME = re.compile(r"(^|/)[_.][^/]*\Z")
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 _COMPRESSION_SUFFIX = re.compile(r"(\.(bz2|deflate|gz|lz4|snappy|zst))?\Z")
 
 
@@ -41,11 +47,11 @@ def read_lines(spark: SparkSession, folder: str, by_folder: bool = False, loaded
     files = spark.createDataFrame(_listing(new).append_column("path", pa.array(paths, pa.string())))
 
     def without_scheme(path: Column) -> Column:
-        return F.regexp_replace(path, "^[^/]*(//[^/]*)?", "").alias("path")
+        return F.regexp_replace(path, _SCHEME_AND_HOST, "").alias("path")
 
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("scan_order"))
     path = without_scheme(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
-    lines = spark.read.text(paths).select(path, F.col("value").alias("line_text"), place.alias("place"))
+    lines = _read_text(spark, paths).select(path, F.col("value").alias("line_text"), place.alias("place"))
     lines = sequence_rows(lines, ["path"], "place", slice_by=F.col("place.file_block_start"))
     return look_up(lines, files.withColumn("path", without_scheme(F.col("path"))), ["path"]).select(
         F.coalesce("source_file", F.raise_error(F.concat(F.lit("Not listed: "), "path"))).alias("source_file"),
@@ -81,12 +87,43 @@ def _delivery_times(modified: dict[str, int], known: set[tuple[str, int]]) -> di
     return {name: stamps[delivery_of(name)] for name in modified}
 
 
+def _read_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of exactly these files: no character in a path is taken for a pattern."""
+    reader = spark.read
+    if any(path.startswith("file:") and ":" in path.rpartition("/")[2] for path in paths):
+        # The local file system cannot name the checksum file of a file with a colon, so that layer is bypassed.
+        reader = reader.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        reader = reader.option("fs.file.impl.disable.cache", "true")
+    return reader.text([_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths])
+
+
 def _readable_paths(spark: SparkSession, drop: Folder, names: Iterable[str]) -> list[str]:
     """Where Spark can read each file: in place, or else as a plainly named copy in the scratch space."""
-    paths, root, staging = [], drop.qualified_path(), Folder(spark, scratch_folder(spark, "dropped")).qualified_path()
+    root, staging = drop.qualified_path(), Folder(spark, scratch_folder(spark, "dropped"))
+    paths, copies, staging_root = [], {}, staging.qualified_path()
     for number, name in enumerate(names):
-        paths.append(f"{root}/{name}")
-        if _AWKWARD_NAME.search(name):
-            paths[-1] = f"{staging}/{number}{_COMPRESSION_SUFFIX.search(name)[0]}"
-            drop.copy(name, paths[-1])
+        path = re.sub(_SCHEME_AND_HOST, "", f"{root}/{name}")
+        if _HIDDEN_NAME.search(path) or (":" in path and _PATTERN_CHARACTER.search(path)):
+            copies[name] = f"{staging_root}/{number}{_COMPRESSION_SUFFIX.search(name)[0]}"
+        paths.append(copies.get(name, f"{root}/{name}"))
+
+    if copies and root.startswith("file:") and staging_root.startswith("file:"):
+        staging.make("")
+        _copy_in_tasks(spark, [(f"{root}/{name}", path) for name, path in copies.items()])
+    else:
+        # Python tasks can open mounted folders only, not the session's other file systems.
+        for name, path in copies.items():
+            drop.copy(name, path)
     return paths
+
+
+def _copy_in_tasks(spark: SparkSession, copies: list[tuple[str, str]]) -> None:
+    """Copy each source to its target, both `file:` paths in folders that all executors share."""
+
+    def copy(rows: Iterator[Row]) -> None:
+        for source, target in rows:
+            # A second attempt at the task must not cut short a copy that is already being read.
+            target = target.removeprefix("file:")
+            os.replace(shutil.copyfile(source.removeprefix("file:"), f"{target}-{uuid.uuid4().hex}"), target)
+
+    spark.createDataFrame(copies, "source string, target string").foreachPartition(copy)
