@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import frame, values
-from tests.llm.corpora import documents, lowest_connected
+from tests.llm.corpora import documents, lowest_connected, with_replaced_words, words
 from tiffinlake.llm.edit_distance import within_edits
 from tiffinlake.llm.line_dedup import deduplicate_lines, repeated_lines
 
@@ -89,3 +89,23 @@ def test_only_repeats_go_and_the_rest_keeps_its_bytes(spark):
         {"line_number": 2, "first_doc_id": 0, "first_line_number": 2},
     ]
     assert removed[-1] == []
+
+
+def test_long_lines_may_differ_in_one_word_of_up_to_a_fifth_of_their_length(spark):
+    chance = random.Random(6)
+    originals = [" ".join(words(chance, count)) for count in (8, 14, 15, 30, 200)]
+    lines = [with_replaced_words(chance, line, chance.randint(0, 2)) for line in originals for _ in range(30)]
+    lines += [f"{'a' * 39} {word} {'b' * 39}" for word in ("c" * 20, "d" * 20, "e" * 21, "f" * 19)]
+    lines += [f"{word} {originals[3]}" for word in ("Opening", "Start")]
+    lines += [f"{originals[3]} {word}" for word in ("closing", "𝄞")]
+
+    def is_linked(one, other):
+        pair = lines[one], lines[other]
+        first, second = (line.split(" ") for line in pair)
+        changes = [both for both in zip(first, second) if both[0] != both[1]]
+        in_one_word = len(first) == len(second) and len(changes) == 1
+        is_reworded = in_one_word and all(len(line) >= max(100, 5 * len(word)) for line, word in zip(pair, changes[0]))
+        return is_reworded or within_edits(*pair, 2)
+
+    expected = [pair for pair in lowest_connected(range(len(lines)), is_linked).items() if pair[0] != pair[1]]
+    assert values(repeated_lines(documents(spark, lines)), "doc_id", "first_doc_id") == expected

@@ -48,7 +48,7 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Every document without its repeated lines, allowing two edits, and the class of each line that went."""
+    """Every document without its repeated lines, allowing two edits or one word of a long line, and their classes."""
     cleaned = deduplicate_lines(read_table(spark, source, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines")
 

@@ -2,7 +2,7 @@
 
 Similar lines are found as in Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011): cut a
 line into one segment more than the edits allowed, and any similar line holds one of them unchanged, close to its
-own position.
+own position. Long lines may also differ in one word, and those are equal once that word is masked.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ LONG_LINE_CHARS = 4096
 
 CHARACTER_BINS = 64
 
+# From this length, a line is still the same with one word replaced, if that is at most this share of its characters.
+MIN_REWORDED_CHARS = 100
+REWORDED_SHARE = 0.2
+
 
 def deduplicate_lines(
     docs: DataFrame, *, max_edits: int = 2, min_fuzzy_chars: int = 20, block_lines: int = 512
@@ -67,8 +71,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 2
 
     Lines are numbered from 0 and compared without the blanks around them. Blank lines are layout and never
     repeats. Two others are linked if they are equal, however short, or if both have `min_fuzzy_chars` and differ by
-    at most `max_edits`. A class is all that chains of links connect. No task compares more than about twice
-    `block_lines` lines at once.
+    at most `max_edits`. Unless that is 0, lines of 100 characters or more are also linked if they differ in just one
+    word, which may be up to a fifth of each. A class is all that chains of links connect. No task compares more than
+    about twice `block_lines` lines at once.
     """
     if not 0 <= max_edits < min_fuzzy_chars:
         raise ValueError("max_edits must be from 0 to below min_fuzzy_chars.")
@@ -78,22 +83,25 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 2
         .withColumns({"length": F.length("line"), "digest": digest("line")})
     )
     keys = F.when(F.col("length") >= min_fuzzy_chars, _substring_keys(max_edits))
+    halves = F.when((F.col("length") >= MIN_REWORDED_CHARS) & F.lit(max_edits > 0), _half_keys()).alias("halves")
     firsts = (
-        lines.select("digest.*", "length", F.struct(*PLACE).alias("place"), keys.alias("keys"))
+        lines.select("digest.*", "length", F.struct(*PLACE).alias("place"), keys.alias("keys"), halves)
         .groupBy("high", "low")
-        .agg(F.min("place").alias("place"), F.count("*").alias("copies"), *map(_any, ("length", "keys")))
+        .agg(F.min("place").alias("place"), F.count("*").alias("copies"), *map(_any, ("length", "keys", "halves")))
         .where(F.col("length") > 0)
     )
-    firsts = settle(firsts.select("high", "low", "place.*", "copies", "keys"))
+    firsts = settle(firsts.select("high", "low", "place.*", "copies", "keys", "halves"))
 
     copied = firsts.where("copies > 1").select("high", "low", *(F.col(name).alias(f"first_{name}") for name in PLACE))
     copies = look_up(lines.select("digest.*", *PLACE), copied, ["high", "low"], "inner")
     copies = copies.select(_rank(*PLACE).alias("rank"), _rank(*REPEAT[2:]).alias("original")).where("rank != original")
 
-    meetings = settle(_probe(firsts, max_edits + 1, block_lines))
-    members = settle(lines.join(meetings, PLACE).select(_rank(*PLACE).alias("rank"), "line", F.inline("meetings")))
-    tiles = _bounded_tiles(members, max_edits, block_lines)
-    links = settle(map_groups(tiles, "tile", ["rank"], partial(_link, max_edits), f"rank {RANK}, root {RANK}"))
+    meetings = settle(_probe(firsts, max_edits + 1, block_lines).join(_sharing_a_half(firsts), PLACE, "full"))
+    suspects = lines.join(meetings, PLACE).withColumn("rank", _rank(*PLACE))
+    suspects = settle(suspects.select("rank", "line", "meetings", "shared_sides"))
+    tiles = _bounded_tiles(suspects.select("rank", "line", F.inline("meetings")), max_edits, block_lines)
+    edited = map_groups(tiles, "tile", ["rank"], partial(_link, max_edits), f"rank {RANK}, root {RANK}")
+    links = settle(edited.union(_reworded_links(suspects.where("shared_sides is not null"))))
     linked = links.select(F.explode(F.array("rank", "root")).alias("rank")).distinct()
     variants = settle(with_components(linked, "rank", links).where("rank != component"))
 
@@ -139,6 +147,47 @@ def _substring_keys(max_edits: int) -> Column:
     return F.array(*(key(*probe) for probe in sorted(probes, key=lambda probe: (probe[0], abs(probe[2])))))
 
 
+def _half_keys() -> Column:
+    """Keys for the first and the second half of the words of a `line`. A replaced word leaves one of them as it is."""
+    words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
+    first = F.shiftright(words, 1)
+    halves = (F.call_function("substring_index", "line", F.lit(" "), count) for count in (first, first - words))
+    return F.array(*(F.xxhash64(words, F.lit(side), half) for side, half in enumerate(halves)))
+
+
+def _sharing_a_half(firsts: DataFrame) -> DataFrame:
+    """The long lines that have a half in common with another, and in `shared_sides` which: 0, 1 or both."""
+    halves = firsts.select(*PLACE, F.posexplode("halves").alias("side", "half"))
+    sharing = look_up(halves, halves.groupBy("half").count().where("count > 1"), ["half"], "left_semi")
+    return sharing.groupBy(*PLACE).agg(F.collect_list("side").alias("shared_sides"))
+
+
+def _reworded_links(lines: DataFrame) -> DataFrame:
+    """Link each `rank` to the first, its `root`, that differs from it in one word. No two lines are compared.
+
+    A line's digest is the exclusive or of those of its numbered words, so masking a word takes one step.
+    """
+
+    def describe(word: Column, number: Column) -> Column:
+        return digest(F.struct(number, word)).withField("chars", F.length(word))
+
+    def total(part: str) -> Column:
+        return F.aggregate(f"words.{part}", F.lit(0).cast("bigint"), lambda one, other: one.bitwiseXOR(other))
+
+    parts = ["high", "low"]
+    totals = {f"line_{part}": total(part) for part in parts} | {"length": F.length("line"), "size": F.size("words")}
+    other_side = (F.col("number") < F.shiftright("size", 1)).cast("int")
+    masks = (
+        lines.withColumn("words", F.transform(F.split("line", " "), describe))
+        .withColumns(totals)
+        .select("rank", "shared_sides", *totals, F.posexplode_outer("words").alias("number", "word"))
+        .where(F.array_contains("shared_sides", other_side) & (F.col("word.chars") <= F.col("length") * REWORDED_SHARE))
+        .select("rank", *(F.col("word")[part].bitwiseXOR(F.col(f"line_{part}")).alias(part) for part in parts))
+    )
+    shared = masks.groupBy(*parts).agg(F.min("rank").alias("root"), F.count("*").alias("lines")).where("lines > 1")
+    return look_up(masks, shared, parts, "inner").where("rank != root").select("rank", "root")
+
+
 def _probe(firsts: DataFrame, segments: int, block_lines: int) -> DataFrame:
     """Per line that meets another in the index, its `meetings`: each such `key`, and whether that is `crowded`."""
     index = (
