@@ -109,3 +109,15 @@ def test_long_lines_may_differ_in_one_word_of_up_to_a_fifth_of_their_length(spar
 
     expected = [pair for pair in lowest_connected(range(len(lines)), is_linked).items() if pair[0] != pair[1]]
     assert values(repeated_lines(documents(spark, lines)), "doc_id", "first_doc_id") == expected
+
+
+def test_the_longest_replaceable_word_is_found_at_every_place_in_the_shortest_line(spark):
+    chance, lines = random.Random(7), []
+    for start in range(81):
+        rest = "a" + "".join(chance.choices("abcé𝄞 ", k=78)) + "z"
+        before = rest[: start - 1] + " " if start else ""
+        after = " " + rest[start + 1 :] if start < 80 else ""
+        if " " not in (before, after):
+            lines += [before + letter * 20 + after for letter in "xy"]
+    expected = [(first + 1, first) for first in range(0, len(lines), 2)]
+    assert values(repeated_lines(documents(spark, lines)), "doc_id", "first_doc_id") == expected

@@ -37,6 +37,9 @@ CHARACTER_BINS = 64
 MIN_REWORDED_CHARS = 100
 REWORDED_SHARE = 0.2
 
+# Such a word leaves at least this many characters as they are, at the start of the line or at its end.
+END_CHARS = int(MIN_REWORDED_CHARS * (1 - REWORDED_SHARE) / 2)
+
 
 def deduplicate_lines(
     docs: DataFrame, *, max_edits: int = 2, min_fuzzy_chars: int = 20, block_lines: int = 512
@@ -83,20 +86,20 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 2
         .withColumns({"length": F.length("line"), "digest": digest("line")})
     )
     keys = F.when(F.col("length") >= min_fuzzy_chars, _substring_keys(max_edits))
-    halves = F.when((F.col("length") >= MIN_REWORDED_CHARS) & F.lit(max_edits > 0), _half_keys()).alias("halves")
+    ends = F.when((F.col("length") >= MIN_REWORDED_CHARS) & F.lit(max_edits > 0), _end_keys()).alias("ends")
     firsts = (
-        lines.select("digest.*", "length", F.struct(*PLACE).alias("place"), keys.alias("keys"), halves)
+        lines.select("digest.*", "length", F.struct(*PLACE).alias("place"), keys.alias("keys"), ends)
         .groupBy("high", "low")
-        .agg(F.min("place").alias("place"), F.count("*").alias("copies"), *map(_any, ("length", "keys", "halves")))
+        .agg(F.min("place").alias("place"), F.count("*").alias("copies"), *map(_any, ("length", "keys", "ends")))
         .where(F.col("length") > 0)
     )
-    firsts = settle(firsts.select("high", "low", "place.*", "copies", "keys", "halves"))
+    firsts = settle(firsts.select("high", "low", "place.*", "copies", "keys", "ends"))
 
     copied = firsts.where("copies > 1").select("high", "low", *(F.col(name).alias(f"first_{name}") for name in PLACE))
     copies = look_up(lines.select("digest.*", *PLACE), copied, ["high", "low"], "inner")
     copies = copies.select(_rank(*PLACE).alias("rank"), _rank(*REPEAT[2:]).alias("original")).where("rank != original")
 
-    meetings = settle(_probe(firsts, max_edits + 1, block_lines).join(_sharing_a_half(firsts), PLACE, "full"))
+    meetings = settle(_probe(firsts, max_edits + 1, block_lines).join(_sharing_an_end(firsts), PLACE, "full"))
     suspects = lines.join(meetings, PLACE).withColumn("rank", _rank(*PLACE))
     suspects = settle(suspects.select("rank", "line", "meetings", "shared_sides"))
     tiles = _bounded_tiles(suspects.select("rank", "line", F.inline("meetings")), max_edits, block_lines)
@@ -135,7 +138,9 @@ def _substring_keys(max_edits: int) -> Column:
     def key(shorter_by: int, segment: int, shift: int) -> Column:
         length = F.col("length").cast("bigint") - shorter_by
         start, stop = ((length * edge / segments).cast("int") for edge in (segment, segment + 1))
-        return F.xxhash64(length, F.lit(segment), F.substring("line", start + shift + 1, stop - start))
+        # The outer edges need no arithmetic, which keeps the generated method short enough for the JVM to compile.
+        position, size = (start + (shift + 1), stop - start) if segment else (F.lit(1), stop)
+        return F.xxhash64(length, F.lit(segment), F.substr("line", position, size if segment < max_edits else None))
 
     probes = [
         (shorter_by, segment, shift)
@@ -147,18 +152,19 @@ def _substring_keys(max_edits: int) -> Column:
     return F.array(*(key(*probe) for probe in sorted(probes, key=lambda probe: (probe[0], abs(probe[2])))))
 
 
-def _half_keys() -> Column:
-    """Keys for the first and the second half of the words of a `line`. A replaced word leaves one of them as it is."""
-    words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
-    first = F.shiftright(words, 1)
-    halves = (F.call_function("substring_index", "line", F.lit(" "), count) for count in (first, first - words))
-    return F.array(*(F.xxhash64(words, F.lit(side), half) for side, half in enumerate(halves)))
+def _ends() -> tuple[Column, Column]:
+    """The first and the last `END_CHARS` characters of a `line` of some `length`."""
+    return F.substring("line", 1, END_CHARS), F.substr("line", F.col("length") - (END_CHARS - 1))
+
 
+def _end_keys() -> Column:
+    return F.array(*(F.xxhash64(F.lit(side), end) for side, end in enumerate(_ends())))
 
-def _sharing_a_half(firsts: DataFrame) -> DataFrame:
-    """The long lines that have a half in common with another, and in `shared_sides` which: 0, 1 or both."""
-    halves = firsts.select(*PLACE, F.posexplode("halves").alias("side", "half"))
-    sharing = look_up(halves, halves.groupBy("half").count().where("count > 1"), ["half"], "left_semi")
+
+def _sharing_an_end(firsts: DataFrame) -> DataFrame:
+    """The long lines that have an end in common with another, and in `shared_sides` which: 0, 1 or both."""
+    ends = firsts.select(*PLACE, F.posexplode("ends").alias("side", "end"))
+    sharing = look_up(ends, ends.groupBy("end").count().where("count > 1"), ["end"], "left_semi")
     return sharing.groupBy(*PLACE).agg(F.collect_list("side").alias("shared_sides"))
 
 
@@ -175,13 +181,18 @@ def _reworded_links(lines: DataFrame) -> DataFrame:
         return F.aggregate(f"words.{part}", F.lit(0).cast("bigint"), lambda one, other: one.bitwiseXOR(other))
 
     parts = ["high", "low"]
-    totals = {f"line_{part}": total(part) for part in parts} | {"length": F.length("line"), "size": F.size("words")}
-    other_side = (F.col("number") < F.shiftright("size", 1)).cast("int")
+    # The replaced word must reach into an end that no other line has.
+    leading, trailing = (
+        F.when(F.array_contains("shared_sides", side), F.size("words")).otherwise(F.size(F.split(end, " ")))
+        for side, end in enumerate(_ends())
+    )
+    span = {"lowest": F.size("words") - trailing, "highest": leading - 1}
+    totals = {f"line_{part}": total(part) for part in parts}
     masks = (
-        lines.withColumn("words", F.transform(F.split("line", " "), describe))
-        .withColumns(totals)
-        .select("rank", "shared_sides", *totals, F.posexplode_outer("words").alias("number", "word"))
-        .where(F.array_contains("shared_sides", other_side) & (F.col("word.chars") <= F.col("length") * REWORDED_SHARE))
+        lines.withColumns({"words": F.transform(F.split("line", " "), describe), "length": F.length("line")})
+        .withColumns(span | totals)
+        .select("rank", "length", *span, *totals, F.posexplode_outer("words").alias("number", "word"))
+        .where(F.col("number").between(*map(F.col, span)) & (F.col("word.chars") <= F.col("length") * REWORDED_SHARE))
         .select("rank", *(F.col("word")[part].bitwiseXOR(F.col(f"line_{part}")).alias(part) for part in parts))
     )
     shared = masks.groupBy(*parts).agg(F.min("rank").alias("root"), F.count("*").alias("lines")).where("lines > 1")
