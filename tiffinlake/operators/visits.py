@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.geo import cell_of, cells_within, distance_meters
-from tiffinlake.functions.time import MICROSECOND, MINUTE, SECOND, elapsed, slice_start
+from tiffinlake.functions.time import HOUR, MICROSECOND, MINUTE, SECOND, elapsed, hour_start, slice_start
 from tiffinlake.operators.events import first_times
 from tiffinlake.operators.joins import look_up
 from tiffinlake.operators.ordering import sequence_rows
@@ -19,7 +19,11 @@ from tiffinlake.session import checkpoint
 # An order that is neither delivered nor cancelled is followed for this long.
 OPEN_ORDER_LIMIT = timedelta(hours=2)
 
+# The hours of a longer trip are taken from its driver's pings, because a wrong date can make it last centuries.
+LONG_TRIP = timedelta(days=2)
+
 _VISITOR = ["driver_id", "vendor_id"]
+_DRIVER_HOUR = ["hour", "driver_id"]
 
 
 def pickup_visits(
@@ -28,18 +32,20 @@ def pickup_visits(
     """Per accepted order with a driver: their first ping within `meters` of the vendor, and their next one beyond.
 
     Only pings from acceptance to the order's end count. Orders are never paired with pings: arrivals and departures
-    are found once per driver and vendor, and each order then looks up the next of each kind.
+    are found once per driver and vendor, in the hours in which they have an order, and each order then looks up the
+    next of each kind.
     """
     times = first_times(events, ["ACCEPTED", "ARRIVED_AT_VENDOR", "DELIVERED", "CANCELLED"])
     end = F.coalesce(F.least("delivered_ts", "cancelled_ts"), F.col("accepted_ts") + F.lit(OPEN_ORDER_LIMIT))
     trips = orders.select("order_id", *_VISITOR).join(times, "order_id").dropna(subset=["driver_id", "accepted_ts"])
     trips = checkpoint(look_up(trips.withColumn("ended_ts", end), pickups, ["vendor_id"]))
-    points = checkpoint(located_pings(pings).select("driver_id", point().alias("point")))
-    visitors = trips.select(*_VISITOR, "pickup").dropna().distinct()
-    arrivals, departures = _arrivals_and_departures(points, visitors, meters)
+    moments = checkpoint(_turning_points(_near_instants(_hourly_timeline(trips, located_pings(pings)), meters)))
+    first_pings = moments.where("is_first").select("driver_id", "ping_ts")
+    arrivals = moments.where("arrives").select(*_VISITOR, "ping_ts")
+    departures = moments.where("leaves").select(*_VISITOR, F.col("following").alias("ping_ts"))
 
     accepted, arrived, departed = F.col("accepted_ts"), F.col("gps_arrived_ts"), F.col("gps_departed_ts")
-    seen = _next_in_trip(trips, points.select("driver_id", "point.ping_ts"), accepted, "first_ping_ts")
+    seen = _next_in_trip(trips, first_pings, accepted, "first_ping_ts")
     visits = checkpoint(trips.join(_next_in_trip(trips, arrivals, accepted, "gps_arrived_ts"), "order_id", "left"))
     left_again = _next_in_trip(visits, departures, arrived + F.lit(MICROSECOND), "gps_departed_ts")
     visits = visits.join(left_again, "order_id", "left")
@@ -61,23 +67,73 @@ def pickup_visits(
     )
 
 
-def _arrivals_and_departures(points: DataFrame, visitors: DataFrame, meters: float) -> tuple[DataFrame, DataFrame]:
-    """Per driver and vendor, the instants with a ping near the vendor, and those that follow one with a ping beyond."""
-    instants = points.groupBy("driver_id", "point.ping_ts").agg(F.count("*").alias("pings"))
-    instants = sequence_rows(instants, ["driver_id"], "ping_ts", slice_by=slice_start("ping_ts", TRACK_SLICE))
-    surroundings = visitors.withColumn("cell", F.explode(cells_within(F.col("pickup"), meters)))
-    near = checkpoint(
-        points.withColumn("cell", cell_of(F.col("point"), meters))
-        .join(surroundings, ["cell", "driver_id"])
-        .where(distance_meters(F.col("point"), F.col("pickup")) <= meters)
-        .groupBy(*_VISITOR, "point.ping_ts")
-        .agg(F.count("*").alias("near_pings"))
-        .join(instants, ["ping_ts", "driver_id"])
+def _hourly_timeline(trips: DataFrame, pings: DataFrame) -> DataFrame:
+    """Pings, the starts of trips, and a `stop` without a time per vendor and hour, all gathered by driver and hour.
+
+    This is the only shuffle of the pings: every later step on them stays within one driver's hour.
+    """
+    accepted, ended = F.col("accepted_ts"), F.col("ended_ts")
+    points = pings.select(hour_start("ping_ts").alias("hour"), "driver_id", "ping_ts", "latitude", "longitude")
+    starts = trips.select(hour_start(accepted).alias("hour"), "driver_id", accepted.alias("ping_ts"))
+
+    placed = trips.dropna(subset=["vendor_id", "pickup"]).where(accepted < ended)
+    is_long = elapsed(accepted, ended, LONG_TRIP) > 1
+    hours = placed.where(~is_long).withColumn("hour", F.explode(F.sequence(hour_start(accepted), ended, F.lit(HOUR))))
+    if not placed.where(is_long).isEmpty():
+        pinged = placed.where(is_long).join(points.select(*_DRIVER_HOUR).distinct(), "driver_id")
+        hours = hours.unionByName(pinged.where(F.col("hour").between(hour_start(accepted), ended)))
+    stops = hours.select(*_DRIVER_HOUR, F.struct("vendor_id", "pickup").alias("stop"))
+
+    timeline = points.unionByName(starts, allowMissingColumns=True).unionByName(stops, allowMissingColumns=True)
+    return timeline.repartition(*_DRIVER_HOUR)
+
+
+def _near_instants(timeline: DataFrame, meters: float) -> DataFrame:
+    """Per driver, hour and vendor: a row without a time, then the instants with a ping near the vendor.
+
+    Each has the `following` instant with a ping in that hour. An instant `is_first` if no ping lies between it and
+    the start of the hour or of a trip; such a one is kept without a vendor if it is near none.
+    """
+    is_ping, stop = F.col("latitude").isNotNull(), F.col("stop")
+    # The start of a trip has no coordinates, which sorts it before the pings of its instant.
+    in_hour = Window.partitionBy(*_DRIVER_HOUR).orderBy("ping_ts", "latitude")
+    neighbors = {
+        "following": F.expr("lead(if(latitude IS NULL, NULL, ping_ts)) IGNORE NULLS").over(in_hour),
+        "is_first": is_ping & F.lag("latitude").over(in_hour).isNull(),
+    }
+    instant = Window.partitionBy(*_DRIVER_HOUR, "ping_ts")
+    shared = {
+        "pings": F.count("latitude").over(instant),
+        "following": F.max("following").over(instant),
+        "is_first": F.bool_or("is_first").over(instant),
+    }
+    cells = F.when(is_ping, F.array(cell_of(point(), meters))).otherwise(cells_within(stop.pickup, meters))
+    near = F.filter("around", lambda other: distance_meters(point(), other.pickup) <= meters)
+    return (
+        timeline.withColumns(neighbors)
+        .withColumns(shared)
+        .where(is_ping | stop.isNotNull())
+        .withColumn("cell", F.explode(cells))
+        .withColumn("around", F.collect_set(stop).over(Window.partitionBy("cell", *_DRIVER_HOUR)))
+        .withColumn("vendor_id", F.explode_outer(F.when(is_ping, near).otherwise(F.array(stop)).vendor_id))
+        .where(F.col("vendor_id").isNotNull() | F.col("is_first"))
+        .groupBy("hour", *_VISITOR, "ping_ts", *shared)
+        .agg(F.count("latitude").alias("near_pings"))
+        .withColumn("following", F.nullif("following", "ping_ts"))
     )
+
+
+def _turning_points(instants: DataFrame) -> DataFrame:
+    """The few instants that an order can ask for: it `is_first`, the driver `arrives`, or `leaves` at the following."""
+    in_order, at_vendor = Window.partitionBy("hour", *_VISITOR).orderBy("ping_ts"), F.col("vendor_id").isNotNull()
+    now, following = F.col("ping_ts"), F.col("following")
+    was_near = F.lag(following).over(in_order).eqNullSafe(now)
     # A shared login can be near and far at the same instant.
-    stayed = near.where(F.col("near_pings") == F.col("pings")).select(*_VISITOR, "ping_ts")
-    afterwards = near.select(*_VISITOR, F.col("following").alias("ping_ts")).dropna()
-    return near.select(*_VISITOR, "ping_ts"), afterwards.join(stayed, stayed.columns, "anti")
+    stays = F.lead(F.when(F.col("near_pings") == F.col("pings"), now)).over(in_order).eqNullSafe(following)
+    arrives = at_vendor & now.isNotNull() & (F.col("is_first") | ~was_near)
+    leaves = at_vendor & following.isNotNull() & ~stays
+    marked = instants.select(*_VISITOR, now, following, "is_first", arrives.alias("arrives"), leaves.alias("leaves"))
+    return marked.where("is_first OR arrives OR leaves")
 
 
 def _next_in_trip(trips: DataFrame, instants: DataFrame, start: Column, name: str) -> DataFrame:
