@@ -27,22 +27,28 @@ class BlockIndex:
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, tuple[Column, Callable[[str], Column]]]
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        measures: Mapping[str, tuple[Column, Callable[[str], Column]]],
+        derived: Mapping[str, Column] | None = None,
+        may_fill_block: Column | None = None,
     ) -> None:
         """`rows` have a `number` from 0 within the sequence that `keys` name; those that no span needs may be absent.
 
-        Each measure is a value of one row, with the aggregate that combines such values in any grouping.
+        Each measure is a value of one row, with the aggregate that combines such values in any grouping. It may use
+        the `derived` columns. Single rows are shuffled as they are and measured afterwards, so apart from `keys` their
+        columns must not be named like those of the spans. `may_fill_block` can rule out the rows of sequences that are
+        known to be shorter than a block, which then take no part in building or splitting blocks.
         """
         self._keys = list(keys)
         self._measures = measures
-        singles = rows.select(
-            F.col("number").alias("block"),
-            F.lit(1).cast("bigint").alias("size"),
-            *keys,
-            *(value.alias(name) for name, (value, _) in measures.items()),
-        )
+        self._derived = dict(derived or {})
+        self._rows = rows.withColumnRenamed("number", "block").withColumn("size", F.lit(1).cast("bigint"))
+        self._rows_in_blocks = self._rows if may_fill_block is None else self._rows.where(may_fill_block)
+        singles = self._measured(self._rows_in_blocks, ["block", "size", *keys])
         smallest = checkpoint(self._merge(singles, _BLOCK_SIZES[1:2]))
-        self._blocks = singles.unionByName(smallest).unionByName(self._merge(smallest, _BLOCK_SIZES[2:]))
+        self._blocks = smallest.unionByName(self._merge(smallest, _BLOCK_SIZES[2:]))
 
     def combined(self) -> list[Column]:
         """The aggregates that combine the measures of several blocks."""
@@ -63,18 +69,37 @@ class BlockIndex:
             .where(low < high)
             .withColumn("end", F.explode(F.array(F.array(low, covered_from), F.array(covered_until, high))))
             .where(end[0] < end[1])
-            .withColumn("block", F.explode(F.sequence(end[0], end[1] - 1)))
+            .withColumns({"low": end[0], "high": end[1]})
         )
-        return self._with_measures(wanted.drop("low", "high", "end"))
+        return self._with_measures(wanted.drop("end"), self._rows)
 
     def split(self, blocks: DataFrame) -> DataFrame:
         """Replace each block by the next smaller ones inside it."""
         first = F.col("block") * FAN_OUT
         smaller = blocks.drop(*self._measures).withColumn("size", F.expr(f"size DIV {FAN_OUT}"))
-        return self._with_measures(smaller.withColumn("block", F.explode(F.sequence(first, first + (FAN_OUT - 1)))))
+        wanted = smaller.withColumns({"low": first, "high": first + FAN_OUT}).drop("block")
+        return self._with_measures(wanted, self._rows_in_blocks)
+
+    def _with_measures(self, wanted: DataFrame, rows: DataFrame) -> DataFrame:
+        """The blocks of each `size` from `low` to before `high`, which all lie in one block of the next size.
+
+        Joining on that parent takes one row per run of blocks, and keeps neighbors together in the shuffle.
+        """
+        block, is_single = F.col("block"), F.col("size") == 1
+        carried = [*wanted.drop("low", "high").columns, "block"]
+
+        def inside(runs: DataFrame, blocks: DataFrame) -> DataFrame:
+            runs = runs.withColumn("parent", F.expr(f"low DIV {FAN_OUT}"))
+            blocks = blocks.withColumn("parent", F.expr(f"block DIV {FAN_OUT}"))
+            siblings = blocks.join(runs, ["parent", "size", *self._keys])
+            return siblings.where((F.col("low") <= block) & (block < F.col("high")))
+
+        singles = self._measured(inside(wanted.where(is_single), rows), carried)
+        return singles.unionByName(inside(wanted.where(~is_single), self._blocks).select(*singles.columns))
 
-    def _with_measures(self, wanted: DataFrame) -> DataFrame:
-        return wanted.join(self._blocks, ["block", "size", *self._keys])
+    def _measured(self, rows: DataFrame, carried: Sequence[str]) -> DataFrame:
+        measures = (value.alias(name) for name, (value, _) in self._measures.items())
+        return rows.withColumns(self._derived).select(*carried, *measures)
 
     def _merge(self, blocks: DataFrame, sizes: Sequence[int]) -> DataFrame:
         """The full blocks of `sizes`; a span never asks for one that is partly empty."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tiffinlake.functions.geo import distance_bound_meters, distance_meters, map_place, outline
 from tiffinlake.functions.time import SECOND, elapsed, slice_start
-from tiffinlake.operators.blocks import BlockIndex
+from tiffinlake.operators.blocks import FAN_OUT, BlockIndex
 from tiffinlake.operators.ordering import sequence_rows
 from tiffinlake.session import checkpoint
 
@@ -46,15 +46,12 @@ def _sliced_timeline(windows: DataFrame, pings: DataFrame, start: str, length: t
     """The timeline of equally long windows, in slices of that length.
 
     Every window is then the tail of one slice and the head of the next, so sorting each slice on its own
-    is enough to answer all windows.
+    is enough to answer all windows. Points are formed after the shuffle, where they would take more space.
     """
-    return _timeline(windows, pings, F.col(start), F.col(start) + F.lit(length)).select(
-        slice_start("ping_ts", length).alias("slice"),
-        "driver_id",
-        "ping_ts",
-        F.when(F.col("window").isNull(), point()).alias("point"),
-        "window",
-        "opens",
+    timeline = _timeline(windows, pings, F.col(start), F.col(start) + F.lit(length))
+    gathered = timeline.withColumn("slice", slice_start("ping_ts", length)).repartition("slice", "driver_id")
+    return gathered.select(
+        "slice", "driver_id", "ping_ts", F.when(F.col("window").isNull(), point()).alias("point"), "window", "opens"
     )
 
 
@@ -114,7 +111,7 @@ def _numbered_slices(
         F.when(opens, number).otherwise(0).alias("low"),
         F.when(opens, F.col("slice_pings")).otherwise(number).alias("high"),
     )
-    return timeline.where(is_ping), spans
+    return timeline.where(is_ping).select("slice", "driver_id", "number", "slice_pings", "point"), spans
 
 
 def first_moves(windows: DataFrame, pings: DataFrame, start: str, length: timedelta, meters: float) -> DataFrame:
@@ -127,10 +124,14 @@ def first_moves(windows: DataFrame, pings: DataFrame, start: str, length: timede
     numbered, spans = _numbered_slices(windows, pings, start, length)
     sides = {f"side_{side}": (extent, F.max) for side, extent in enumerate(outline(F.col("place")))}
     index = BlockIndex(
-        numbered.withColumn("place", map_place(F.col("point"))),
+        numbered,
         keys=["slice", "driver_id"],
         measures={"opening": (F.col("point"), F.min), **sides},
+        derived={"place": map_place(F.col("point"))},
+        may_fill_block=F.col("slice_pings") >= FAN_OUT,
     )
+    # A single ping is never opened, so its outline, which is many times its size, need not be shuffled.
+    outlines = {side: F.when(F.col("size") > 1, F.col(side)) for side in sides}
 
     same_window = Window.partitionBy("window")
     origin, opening = F.col("origin"), F.col("opening")
@@ -138,7 +139,7 @@ def first_moves(windows: DataFrame, pings: DataFrame, start: str, length: timede
     reach = distance_bound_meters(F.col("origin_place"), list(map(F.col, sides)))
     is_earlier = F.coalesce(opening.ping_ts < F.col("first_move_ts"), F.lit(True))
 
-    blocks = index.cover(spans).withColumn("origin", F.min(opening).over(same_window))
+    blocks = index.cover(spans).withColumns(outlines).withColumn("origin", F.min(opening).over(same_window))
     while True:
         assessed = (
             blocks.withColumns({"moved_at": moved_at, "origin_place": map_place(origin)})
@@ -150,7 +151,7 @@ def first_moves(windows: DataFrame, pings: DataFrame, start: str, length: timede
         if doubtful.isEmpty():
             return leads.select("window.*", "first_move_ts").distinct()
         best_so_far = leads.where(~F.col("is_doubtful")).select(*blocks.columns)
-        blocks = index.split(doubtful).unionByName(best_so_far)
+        blocks = index.split(doubtful).withColumns(outlines).unionByName(best_so_far)
 
 
 def _placed_timeline(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:
@@ -195,7 +196,7 @@ def window_routes(windows: DataFrame, pings: DataFrame, start: Column, end: Colu
         "origin": (before, F.min),
         "destination": (here, F.max),
     }
-    index = BlockIndex(timeline.where(is_ping), ["driver_id"], steps)
+    index = BlockIndex(timeline.where(is_ping).select("driver_id", "number", "point", "previous"), ["driver_id"], steps)
     routes = index.cover(spans).groupBy("driver_id", "window").agg(*index.combined())
     return spans.join(routes, ["driver_id", "window"], "left").select(
         "window.*",
