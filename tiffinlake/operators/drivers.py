@@ -31,11 +31,13 @@ def daily_activity(pings: DataFrame) -> DataFrame:
     """
     position = F.when(is_real_position(F.col("latitude"), F.col("longitude")), point())
     sliced = pings.where(F.col("driver_id").isNotNull()).select(
-        slice_start("ping_ts", TRACK_SLICE).alias("slice"), "driver_id", position.alias("point")
+        slice_start("ping_ts", TRACK_SLICE).alias("slice"), "driver_id", "ping_ts", "latitude", "longitude"
     )
     in_slice = Window.partitionBy("slice", "driver_id").orderBy("point")
     slices = (
-        sliced.withColumn("previous", F.lag("point").over(in_slice))
+        sliced.repartition("slice", "driver_id")
+        .withColumn("point", position)
+        .withColumn("previous", F.lag("point").over(in_slice))
         .groupBy("slice", "driver_id")
         .agg(
             F.count("*").alias("pings"),
