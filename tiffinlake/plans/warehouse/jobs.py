@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -112,9 +113,11 @@ def warehouse_from_dropped_files(
     def load(feed: str, dropped: landing.DroppedFeed) -> int:
         if not start_empty and has_feed(spark, source, feed):
             check_feed(spark, source, feed)
-            history = read_feed(spark, source, feed)
-            history = pings.typed_pings(history) if dropped is landing.PING_LOGS else history
-            landing.append_new_files(warehouse.table(dropped.raw_table), history)
+            history, layout = read_feed(spark, source, feed), dropped.raw_table
+            if dropped is landing.PING_LOGS:
+                # The feed comes in order of arrival, which is nearly that of its days.
+                history, layout = pings.typed_pings(history), replace(layout, gather=False)
+            landing.append_new_files(warehouse.table(layout), history)
         landing.load_dropped(warehouse, dropped, f"{drops}/{dropped.name}" if drops else source, bool(drops))
         return warehouse.table(dropped.raw_table).version()
 
