@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tiffinlake.functions.geo import is_real_position
@@ -24,10 +24,27 @@ def grain_counts(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
     """One row: the `row_count`, and as `repeated_keys` how many keys of the grain, if any, have several rows."""
     if not grain:
         return rows.agg(F.count("*").alias("row_count"), F.lit(None).cast("bigint").alias("repeated_keys"))
+    if "source_row_number" in grain:
+        counts = _counts_by_bits(rows, grain, "source_row_number")
+        if counts.is_unique:
+            known = {"row_count": counts.row_count, "repeated_keys": 0}
+            return rows.sparkSession.range(1).select(*(F.lit(n).cast("bigint").alias(key) for key, n in known.items()))
     keys = rows.groupBy(*grain).count()
     return keys.agg(or_zero(F.sum("count")).alias("row_count"), F.count_if(F.col("count") > 1).alias("repeated_keys"))
 
 
+def _counts_by_bits(rows: DataFrame, grain: Sequence[str], number: str) -> Row:
+    """The `row_count`, and whether the grain `is_unique` for certain; a null `number` leaves that in doubt.
+
+    Each 64 consecutive numbers share a word of bits, so the rows of a file shrink to few before the shuffle.
+    """
+    words = rows.groupBy(*(key for key in grain if key != number), F.shiftright(number, 6)).agg(
+        F.count("*").alias("rows"), F.expr(f"bit_count(bit_or(shiftleft(1L, int({number} & 63))))").alias("numbers")
+    )
+    is_unique = F.bool_and(F.col("rows").eqNullSafe(F.col("numbers")))
+    return words.agg(F.sum("rows").alias("row_count"), is_unique.alias("is_unique")).first()
+
+
 def refuse_any(offenders: DataFrame, rule: str) -> None:
     """Raise `DataQualityError`, with a few examples, if there are `offenders` against the `rule`."""
     examples = offenders.take(5)

@@ -155,7 +155,8 @@ class Table:
         rows = rows.withColumn(column, self.layout.partition())
         if self.layout.gather:
             rows = rows.hint("rebalance", column)
-        rows.write.partitionBy(column).parquet(path, compression=COMPRESSION)
+        # Version 2 of Parquet stores times and row numbers as differences, which are tiny along a track.
+        rows.write.option("parquet.writer.version", "v2").partitionBy(column).parquet(path, compression=COMPRESSION)
         return [f"{folder}/{name}" for name in self._folder.names(folder) if name.startswith(f"{column}=")]
 
 
