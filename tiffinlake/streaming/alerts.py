@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiffinlake.functions.time import slice_start
 from tiffinlake.loads.ghosting import acceptance_days, orders_near, pings_near
 from tiffinlake.loads.upsert import replace_orders, upsert, upsert_timed_orders
 from tiffinlake.operators.events import EVENT_KEY
 from tiffinlake.operators.ghosting import DEFAULT_RULE, GhostingRule, accepted_orders, detect_ghosting
 from tiffinlake.operators.pings import clean_pings, with_identity
+from tiffinlake.operators.tracks import TRACK_SLICE
 from tiffinlake.session import checkpoint, in_parallel
 from tiffinlake.sources import layout
 from tiffinlake.sources.warehouse import Warehouse
@@ -50,8 +52,8 @@ def start_ghosting_alerts(
     acceptances = log.where(F.col("status") == "ACCEPTED").select(*EVENT_KEY)
 
     def apply_batch(tables: Warehouse, batch: DataFrame) -> None:
-        batch = settle(tables, batch.distinct())
-        new_pings = batch.where(F.col("ping_ts").isNotNull()).select(*pings.columns)
+        batch = settle(tables, _packed(batch))
+        new_pings = batch.select("driver_id", "event_date", F.inline("pings")).select(*pings.columns)
         unknown = batch.select(*EVENT_KEY).dropna().join(_assigned(orders), "order_id", "anti")
         tables.table(WAITING_ACCEPTANCES).append(unknown)
         _update_alerts(tables, new_pings, accepted_orders(orders, batch), rule)
@@ -69,6 +71,13 @@ def assess_arrived_orders(warehouse: Warehouse, orders: DataFrame, rule: Ghostin
         waiting.replace(waiting.read().join(_assigned(orders), "order_id", "anti"))
 
 
+def _packed(batch: DataFrame) -> DataFrame:
+    """Each acceptance once, and a row of distinct `pings` per driver and slice of time: few rows to read often."""
+    ping = F.when(F.col("ping_ts").isNotNull(), F.struct("ping_ts", "latitude", "longitude"))
+    slices = batch.groupBy(slice_start("ping_ts", TRACK_SLICE).alias("slice"), "driver_id", "event_date", *EVENT_KEY)
+    return slices.agg(F.sort_array(F.collect_set(ping)).alias("pings")).drop("slice")
+
+
 def _assigned(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("driver_id").isNotNull()).select("order_id")
 
