@@ -44,7 +44,7 @@ class BlockIndex:
         self._keys = list(keys)
         self._measures = measures
         self._derived = dict(derived or {})
-        self._rows = rows.withColumnRenamed("number", "block").withColumn("size", F.lit(1).cast("bigint"))
+        self._rows = rows.withColumns({"block": F.col("number"), "size": F.lit(1).cast("bigint")})
         self._rows_in_blocks = self._rows if may_fill_block is None else self._rows.where(may_fill_block)
         singles = self._measured(self._rows_in_blocks, ["block", "size", *keys])
         smallest = checkpoint(self._merge(singles, _BLOCK_SIZES[1:2]))
