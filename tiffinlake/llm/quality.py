@@ -7,7 +7,7 @@ which also judges the documents on which the labellers are silent or at odds.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -34,6 +34,9 @@ TRAINING_STEPS = 80
 LEARNING_RATE = 4.0
 SPARSITY = 0.05
 
+# Training goes through the features this many at a time, so that its working arrays stay small.
+TRAINING_SLICE = 1 << 16
+
 # The forms of a word mostly share this many first letters, so what is learned of one carries over to the others.
 STEM_LETTERS = 5
 
@@ -98,13 +101,10 @@ class QualityModel:
             assumed = np.array([*[HEURISTIC_ACCURACY] * len(voters), RATING_ACCURACY])
             accuracy, prior = estimate_accuracies(votes, patterns["count"].to_numpy(), assumed)
 
-            sample = _training_sample(docs, ballots, aspect, training_docs, training_tokens)
-            lists = sample["buckets"]
-            values = sample["values"].flatten().to_numpy()
-            features = Features(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), values)
-            votes = sample[aspect].flatten().to_numpy().reshape(-1, len(names))
+            sample, votes = _training_sample(docs, ballots, aspect, training_docs, training_tokens)
+            votes = votes.reshape(-1, len(names))
             accuracies[aspect] = dict(zip(names, accuracy.tolist()))
-            scorers[aspect] = train_scorer(features, posterior(votes, accuracy, prior), votes.any(axis=1))
+            scorers[aspect] = _train_in_task(sample, posterior(votes, accuracy, prior), votes.any(axis=1))
         return cls(accuracies, scorers)
 
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -170,13 +170,20 @@ def hashed_features(tokens: Tokens) -> Features:
 
 def train_scorer(features: Features, targets: np.ndarray, covered: np.ndarray) -> Scorer:
     """Fit a scorer to the soft `targets` of the `covered` texts, by Adam with an L1 penalty."""
-    used, columns = np.unique(features.buckets, return_inverse=True)
-    features = features._replace(buckets=columns)
+    is_used = np.zeros(FEATURE_BUCKETS, dtype=bool)
+    is_used[features.buckets] = True
+    used, columns = np.flatnonzero(is_used), np.cumsum(is_used, dtype=np.int32) - 1
+    cuts = range(TRAINING_SLICE, len(features.rows), TRAINING_SLICE)
+    slices = list(zip(*(np.split(part, cuts) for part in features._replace(buckets=columns[features.buckets]))))
     bias = _logit((targets @ covered + 1) / (covered.sum() + 2))
     weights, momentum, scale = np.zeros((3, len(used)))
     for step in range(1, TRAINING_STEPS + 1):
-        errors = (Scorer(weights, bias).probabilities(features, len(targets)) - targets) * covered
-        gradient = np.bincount(columns, errors[features.rows] * features.values, len(used))
+        logits, gradient = np.zeros(len(targets)), np.zeros(len(used))
+        for rows, places, values in slices:
+            np.add.at(logits, rows, weights[places] * values)
+        errors = (_sigmoid(bias + logits) - targets) * covered
+        for rows, places, values in slices:
+            np.add.at(gradient, places, errors[rows] * values)
         momentum = 0.8 * momentum + 0.2 * gradient
         scale = 0.95 * scale + 0.05 * gradient**2
         rates = LEARNING_RATE / (np.sqrt(scale / (1 - 0.95**step)) + 0.1)
@@ -204,8 +211,11 @@ def _ballots(docs: DataFrame, labellers: Mapping[str, Sequence[Labeller]], ratin
 
 def _training_sample(
     docs: DataFrame, ballots: DataFrame, aspect: str, max_docs: int, max_tokens: int
-) -> dict[str, pa.Array]:
-    """The `buckets`, `values` and votes of the texts that teach an `aspect`. Texts are picked as they are read."""
+) -> tuple[DataFrame, np.ndarray]:
+    """The `draw`, `buckets` and `values` of the texts that teach an `aspect`, and their votes in the order of `draw`.
+
+    Texts are picked as they are read.
+    """
     rating = F.element_at(aspect, -1)
     voted = ballots.where(F.exists(aspect, lambda vote: vote != ABSTAIN))
     sizes = dict(voted.groupBy(rating).agg(F.approx_count_distinct("draw")).collect())
@@ -222,8 +232,25 @@ def _training_sample(
     draws = docs.sparkSession.createDataFrame(pa.table({"draw": lowest["draw"].to_numpy()}))
     chosen = docs.select(uniform("text").alias("draw"), "text").join(F.broadcast(draws), "draw", "left_semi")
     schema = "draw double, buckets array<int>, values array<float>"
-    described = map_texts(chosen.dropDuplicates(["draw"]), _describe, schema).toArrow().sort_by("draw")
-    return {name: table[name].combine_chunks() for table in (lowest, described) for name in table.column_names}
+    described = map_texts(chosen.dropDuplicates(["draw"]), _describe, schema)
+    return described, lowest[aspect].combine_chunks().flatten().to_numpy()
+
+
+def _train_in_task(sample: DataFrame, targets: np.ndarray, covered: np.ndarray) -> Scorer:
+    """Train on the bounded `sample` in an executor, so that only the weights are collected and not its features."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = pa.Table.from_batches(batches)
+        rows = np.repeat(np.arange(len(texts), dtype=np.int32), pc.list_value_length(texts["buckets"]).to_numpy())
+        buckets, values = (pc.list_flatten(texts[name]).to_numpy() for name in ("buckets", "values"))
+        weights, bias = train_scorer(Features(rows, buckets, values), targets, covered)
+        yield pa.record_batch({"weights": [weights.tobytes()], "bias": [bias]})
+
+    if not len(targets):
+        return Scorer(np.zeros(FEATURE_BUCKETS, dtype=np.float32), 0.0)
+    ordered = sample.repartition(1).sortWithinPartitions("draw")
+    [trained] = ordered.mapInArrow(train, "weights binary, bias double").collect()
+    return Scorer(np.frombuffer(trained.weights, np.float32), trained.bias)
 
 
 def _vote(labellers: Mapping[str, Sequence[Labeller]], batch: pa.RecordBatch) -> dict:
