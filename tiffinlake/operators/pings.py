@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tiffinlake.functions.geo import is_real_position
 from tiffinlake.functions.keys import content_key, key_time
 from tiffinlake.functions.measures import ratio
 from tiffinlake.functions.text import parsed_once, read_decimal, read_timestamp
-from tiffinlake.functions.time import hour_start
+from tiffinlake.functions.time import hour_start, slice_start
 from tiffinlake.sources.schemas import ARRIVAL_ORDER, LINEAGE
 
 COORDINATE = "decimal(18,15)"
@@ -65,8 +66,13 @@ def ping_id() -> Column:
     return content_key("driver_id", key_time("ping_ts"), "latitude_rounded", "longitude_rounded")
 
 
-def _in_lanes(clean: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Shuffle the pings by `event_date` and `lane`, keeping each driver's day together.
+def in_slices(rows: DataFrame, length: timedelta) -> DataFrame:
+    """Gather rows by driver and slice of `ping_ts`. Spark leaves out the shuffle if they already lie that way."""
+    return rows.repartition(slice_start("ping_ts", length), "driver_id")
+
+
+def _with_lanes(clean: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give the pings a `lane` within their `event_date`, keeping each driver's day together.
 
     A phone's consecutive pings differ in a few bytes, so together they compress far better than scattered by their
     identity. They also arrive as a table kept by day wants them, which spares it a shuffle of its own.
@@ -85,16 +91,23 @@ def _in_lanes(clean: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataF
     is_crowded = F.array_contains(load.crowded, login)
     ordinary = clean.where(~is_crowded).withColumn("lane", login)
     rows = ordinary.unionByName(thin(clean.where(is_crowded)), allowMissingColumns=True)
-    return rows.withColumn("lane", F.pmod("lane", load.lanes)).repartition("event_date", "lane")
+    return rows.withColumn("lane", F.pmod("lane", load.lanes))
+
+
+def _in_lanes(clean: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return _with_lanes(clean, thin).repartition("event_date", "lane")
 
 
 def _is_earliest(*among: Column | str) -> Column:
     return F.row_number().over(Window.partitionBy(*among).orderBy(*ARRIVAL_ORDER)) == 1
 
 
-def deduplicate_pings(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFrame:
+def deduplicate_pings(clean: DataFrame, places: int = IDENTITY_PLACES, *, slices: timedelta | None = None) -> DataFrame:
     """The ping fact: the earliest ingested copy of each ping, with its coordinates unrounded, gathered by day.
 
+    With `slices`, the same rows are gathered `in_slices` of that length instead. A step along the tracks that works
+    in such slices then finds the pings in place, and shuffles only its own rows.
+
     For a crowded login, Spark applies a top-1 filter on both sides of an earlier shuffle, so its copies collapse
     before they travel, however many there are.
     """
@@ -103,9 +116,15 @@ def deduplicate_pings(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFr
         ranked = with_identity(crowd, places).withColumn("is_original", _is_earliest(*PING_IDENTITY))
         return ranked.where("is_original").select(*CLEAN_COLUMNS, F.xxhash64(*PING_IDENTITY).alias("lane"))
 
+    clean = clean.select(*CLEAN_COLUMNS)
+    if slices is None:
+        gathered, identity = _in_lanes(clean, earliest_copies), _IDENTITY_IN_LANE
+    else:
+        gathered = in_slices(_with_lanes(clean, earliest_copies), slices)
+        identity = (*PING_IDENTITY, slice_start("ping_ts", slices))
     return (
-        with_identity(_in_lanes(clean.select(*CLEAN_COLUMNS), earliest_copies), places)
-        .withColumn("is_original", _is_earliest(*_IDENTITY_IN_LANE))
+        with_identity(gathered, places)
+        .withColumn("is_original", _is_earliest(*identity))
         .where("is_original")
         .select(ping_id().alias("ping_id"), *CLEAN_COLUMNS)
     )

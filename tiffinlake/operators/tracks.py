@@ -20,6 +20,7 @@ from tiffinlake.functions.geo import distance_bound_meters, distance_meters, map
 from tiffinlake.functions.time import SECOND, elapsed, slice_start
 from tiffinlake.operators.blocks import FAN_OUT, BlockIndex
 from tiffinlake.operators.ordering import sequence_rows
+from tiffinlake.operators.pings import in_slices
 from tiffinlake.session import checkpoint
 
 # One task sorts at most this much of one driver's time.
@@ -31,15 +32,23 @@ def point() -> Column:
     return F.struct("ping_ts", *(F.col(axis).cast("double").alias(axis) for axis in ("latitude", "longitude")))
 
 
-def _timeline(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:
-    """A row for each ping, and for each edge of a window one that has the `window` and whether it `opens` there."""
-    edges = windows.select(
+def _edges(windows: DataFrame, start: Column, end: Column) -> DataFrame:
+    """For each edge of a window, a row that has the `window` and whether it `opens` there."""
+    return windows.select(
         "driver_id",
         F.struct(*windows.columns).alias("window"),
         F.explode(F.create_map(F.lit(True), start, F.lit(False), end)).alias("opens", "ping_ts"),
     )
-    located = pings.where(F.col("driver_id").isNotNull()).select("driver_id", "ping_ts", "latitude", "longitude")
-    return located.unionByName(edges, allowMissingColumns=True)
+
+
+def _positions(pings: DataFrame) -> DataFrame:
+    return pings.select("driver_id", "ping_ts", "latitude", "longitude")
+
+
+def _timeline(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The pings of known drivers and the edges of the windows."""
+    known = _positions(pings).where(F.col("driver_id").isNotNull())
+    return known.unionByName(_edges(windows, start, end), allowMissingColumns=True)
 
 
 def _sliced_timeline(windows: DataFrame, pings: DataFrame, start: str, length: timedelta) -> DataFrame:
@@ -47,9 +56,13 @@ def _sliced_timeline(windows: DataFrame, pings: DataFrame, start: str, length: t
 
     Every window is then the tail of one slice and the head of the next, so sorting each slice on its own
     is enough to answer all windows. Points are formed after the shuffle, where they would take more space.
+
+    Pings and edges are gathered apart, so pings that already lie in these slices stay where they are.
     """
-    timeline = _timeline(windows, pings, F.col(start), F.col(start) + F.lit(length))
-    gathered = timeline.withColumn("slice", slice_start("ping_ts", length)).repartition("slice", "driver_id")
+    edges = in_slices(_edges(windows, F.col(start), F.col(start) + F.lit(length)), length)
+    pings = pings.where(F.col("driver_id").isNotNull())
+    timeline = in_slices(_positions(pings), length).unionByName(edges, allowMissingColumns=True)
+    gathered = in_slices(timeline, length).withColumn("slice", slice_start("ping_ts", length))
     return gathered.select(
         "slice", "driver_id", "ping_ts", F.when(F.col("window").isNull(), point()).alias("point"), "window", "opens"
     )

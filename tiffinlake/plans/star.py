@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +79,10 @@ class StarSchema:
         """The ping fact: each ping once."""
         return pings.deduplicate_pings(self.clean_pings)
 
+    def tracks(self, slices: timedelta) -> DataFrame:
+        """The rows of `pings`, for a step that follows each driver in `slices` of time."""
+        return self.pings if self.stores("gps_dedup") else pings.deduplicate_pings(self.clean_pings, slices=slices)
+
     @_stored_as("driver_availability_hourly")
     def availability(self) -> DataFrame:
         """Each driver's presence per hour."""
@@ -107,7 +111,8 @@ class StarSchema:
     @_stored_as("driver_assignment_facts")
     def assignments(self) -> DataFrame:
         """The dispatch fact."""
-        return assignment_facts(self.feed("assignment_attempts"), self.pings, self.events)
+        tracks = self.tracks(ghosting.DEFAULT_RULE.window)
+        return assignment_facts(self.feed("assignment_attempts"), tracks, self.events)
 
     @cached_property
     def staged_orders(self) -> DataFrame:
