@@ -104,26 +104,35 @@ def window_ends(windows: DataFrame, pings: DataFrame, start: str, length: timede
 
 
 def _numbered_slices(
-    windows: DataFrame, pings: DataFrame, start: str, length: timedelta
+    windows: DataFrame, pings: DataFrame, start: str, length: timedelta, leap_meters: float
 ) -> tuple[DataFrame, DataFrame]:
-    """The pings that lie in any window with their `number` in the slice, and each window's two spans of numbers."""
-    _, head, whole = _slice_frames()
+    """The pings that lie in any span with their `number` in the slice, and each window's two spans of numbers.
+
+    A span ends with its half of the window, or with the first leap: a step within it of more than `leap_meters`.
+    """
+    in_slice, head, whole = _slice_frames()
     is_ping, opens, number = F.col("point").isNotNull(), F.col("opens"), F.col("number")
-    closings_ahead = F.count_if(~opens).over(whole) - F.count_if(~opens).over(head)
     counts = {
         "number": F.count("point").over(head) - is_ping.cast("int"),
         "slice_pings": F.count("point").over(whole),
-        "open_windows": F.count_if(opens).over(head) + closings_ahead,
+        "closings_ahead": F.count_if(~opens).over(whole) - F.count_if(~opens).over(head),
+        "previous": F.expr("lag(point) IGNORE NULLS").over(in_slice),
     }
-    timeline = _sliced_timeline(windows, pings, start, length).withColumns(counts)
-    timeline = checkpoint(timeline.where(~is_ping | (F.col("open_windows") > 0)))
-    spans = timeline.where(~is_ping).select(
-        "slice",
-        "driver_id",
-        "window",
-        F.when(opens, number).otherwise(0).alias("low"),
-        F.when(opens, F.col("slice_pings")).otherwise(number).alias("high"),
-    )
+    leap = F.when(distance_meters(F.col("previous"), F.col("point")) > leap_meters, number)
+    next_leap, leap_after = (F.expr(f"lead(leap, {ahead}) IGNORE NULLS").over(in_slice) for ahead in (1, 2))
+    # The step to a span's first ping starts outside it.
+    first_leap = F.when(~opens, F.min("leap").over(head)).when(next_leap > number, next_leap).otherwise(leap_after)
+    latest_low = F.coalesce(F.max(F.when(opens, number)).over(head), F.when(F.col("closings_ahead") > 0, 0))
+    last_leap = F.coalesce(F.expr("lag(leap) IGNORE NULLS").over(in_slice), F.lit(0))
+    bounds = {
+        "low": F.when(opens, number).otherwise(0),
+        "high": F.least(F.when(opens, F.col("slice_pings")).otherwise(number), first_leap + 1),
+        "is_needed": ~is_ping | (last_leap <= latest_low),
+    }
+    timeline = _sliced_timeline(windows, pings, start, length).withColumns(counts).withColumn("leap", leap)
+    needed = timeline.withColumns(bounds).where("is_needed")
+    timeline = checkpoint(needed.select("slice", "driver_id", "window", "low", "high", number, "slice_pings", "point"))
+    spans = timeline.where(~is_ping).select("slice", "driver_id", "window", "low", "high")
     return timeline.where(is_ping).select("slice", "driver_id", "number", "slice_pings", "point"), spans
 
 
@@ -134,7 +143,9 @@ def first_moves(windows: DataFrame, pings: DataFrame, start: str, length: timede
     only those whose outline could hold an earlier move than the best one found. So a crowd of pings
     costs little whether it stands still or scatters at once.
     """
-    numbered, spans = _numbered_slices(windows, pings, start, length)
+    # Of two pings over twice `meters` apart, one is a move wherever the window began, so no later ping matters.
+    # The extra metre leaves room for rounding.
+    numbered, spans = _numbered_slices(windows, pings, start, length, leap_meters=2 * meters + 1)
     sides = {f"side_{side}": (extent, F.max) for side, extent in enumerate(outline(F.col("place")))}
     index = BlockIndex(
         numbered,
