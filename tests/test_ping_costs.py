@@ -37,3 +37,12 @@ def test_flagging_and_counting_retries_shuffles_each_ping_once(spark):
     flagged = pings.flag_duplicates(pings.clean_pings(steady_pings(spark, 4, 500)))
     assert len(flagged.collect()) == sum(metric([flagged], "shuffleRecordsWritten")) == 2000
     assert sum(metric([counts], "shuffleRecordsWritten")) < 2100
+
+
+def test_more_pings_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pings, "LANE_ROWS", 100)
+    monkeypatch.setattr(pings, "TASK_ROWS", 400, raising=False)
+    fact = pings.deduplicate_pings(pings.clean_pings(steady_pings(spark, 1000, 20)))
+    sizes = values(fact.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 1600

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffinlake.functions.geo import is_real_position
 from tiffinlake.functions.keys import content_key, key_time
-from tiffinlake.functions.measures import ratio
+from tiffinlake.functions.measures import or_zero, ratio
 from tiffinlake.functions.text import parsed_once, read_decimal, read_timestamp
 from tiffinlake.functions.time import hour_start, slice_start
 from tiffinlake.sources.schemas import ARRIVAL_ORDER, LINEAGE
@@ -27,6 +27,9 @@ PING_IDENTITY = ("ping_ts", "driver_id", "latitude_rounded", "longitude_rounded"
 # A day's pings are dealt into lanes of about this many rows, each of which one task sorts and writes as one file.
 LANE_ROWS = 250_000
 
+# A task sorts about this many pings in memory. With many more it would spill them all to disk.
+TASK_ROWS = 1_000_000
+
 _IDENTITY_IN_LANE = ("event_date", "lane", "driver_id", "ping_ts", "latitude_rounded", "longitude_rounded")
 
 _READINGS = ("latitude", "longitude", "battery_level")
@@ -71,7 +74,19 @@ def in_slices(rows: DataFrame, length: timedelta) -> DataFrame:
     return rows.repartition(slice_start("ping_ts", length), "driver_id")
 
 
-def _with_lanes(clean: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _load(clean: DataFrame) -> DataFrame:
+    """One row with the number of `rows`, the `lanes` that the fullest day needs, and hashes of the `crowded` logins."""
+    logins = clean.groupBy("event_date", "driver_id").count()
+    crowd = F.collect_list(F.when(F.col("count") > LANE_ROWS, F.xxhash64("driver_id")))
+    days = logins.groupBy("event_date").agg(F.sum("count").alias("rows"), crowd.alias("crowded"))
+    return days.select(
+        or_zero(F.sum("rows")).alias("rows"),
+        F.coalesce(F.ceil(F.max(days.rows) / LANE_ROWS), F.lit(1)).alias("lanes"),
+        F.array_distinct(F.flatten(F.collect_list("crowded"))).alias("crowded"),
+    )
+
+
+def _with_lanes(clean: DataFrame, thin: Callable[[DataFrame], DataFrame], crowded: Column) -> DataFrame:
     """Give the pings a `lane` within their `event_date`, keeping each driver's day together.
 
     A phone's consecutive pings differ in a few bytes, so together they compress far better than scattered by their
@@ -81,21 +96,20 @@ def _with_lanes(clean: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> Dat
     a `lane` that spreads them out, however many are copies. There is at most one such login per `LANE_ROWS` rows.
     """
     login = F.xxhash64("driver_id")
-    logins = clean.groupBy("event_date", "driver_id").count()
-    days = logins.groupBy("event_date").agg(
-        F.sum("count").alias("rows"), F.collect_list(F.when(F.col("count") > LANE_ROWS, login)).alias("crowded")
-    )
-    lanes, crowded = F.ceil(F.max("rows") / LANE_ROWS), F.array_distinct(F.flatten(F.collect_list("crowded")))
-    load = days.select(F.struct(lanes.alias("lanes"), crowded.alias("crowded"))).scalar()
-
-    is_crowded = F.array_contains(load.crowded, login)
+    is_crowded = F.array_contains(crowded, login)
     ordinary = clean.where(~is_crowded).withColumn("lane", login)
-    rows = ordinary.unionByName(thin(clean.where(is_crowded)), allowMissingColumns=True)
-    return rows.withColumn("lane", F.pmod("lane", load.lanes))
+    return ordinary.unionByName(thin(clean.where(is_crowded)), allowMissingColumns=True)
 
 
 def _in_lanes(clean: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return _with_lanes(clean, thin).repartition("event_date", "lane")
+    """Count the pings and shuffle them by date and lane, to more tasks than the session's if those would spill."""
+    [load] = _load(clean).collect()
+    rows = _with_lanes(clean, thin, F.lit(load.crowded).cast("array<bigint>"))
+    rows = rows.withColumn("lane", F.pmod("lane", F.lit(load.lanes)))
+    tasks = load.rows // TASK_ROWS
+    if tasks > int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(tasks, "event_date", "lane")
+    return rows.repartition("event_date", "lane")
 
 
 def _is_earliest(*among: Column | str) -> Column:
@@ -120,7 +134,7 @@ def deduplicate_pings(clean: DataFrame, places: int = IDENTITY_PLACES, *, slices
     if slices is None:
         gathered, identity = _in_lanes(clean, earliest_copies), _IDENTITY_IN_LANE
     else:
-        gathered = in_slices(_with_lanes(clean, earliest_copies), slices)
+        gathered = in_slices(_with_lanes(clean, earliest_copies, _load(clean).select("crowded").scalar()), slices)
         identity = (*PING_IDENTITY, slice_start("ping_ts", slices))
     return (
         with_identity(gathered, places)
