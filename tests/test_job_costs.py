@@ -4,6 +4,7 @@ import pytest
 
 from tests.builders import at, deliver, event, values
 from tests.shuffles import metric, recording_checkpoints, steady_pings
+from tiffinlake.plans.drivers import jobs as drivers
 from tiffinlake.plans.orders.jobs import fact_calendar_keys
 from tiffinlake.sources.feeds import feed_path
 
@@ -39,3 +40,9 @@ def test_calendar_keys_shuffle_the_pings_once_for_each_fact_that_needs_them(spar
     assert sum(row.fact_rows for row in rows if row.fact_name == "gps_dedup") == PINGS
     assert values(spark.table("driver_assignment_facts_keyed"), "first_move_ts") == [at(4)]
     assert shuffled < 2.2 * PINGS
+
+
+def test_routes_shuffle_only_the_pings_of_deliveries_again(spark, source):
+    [route], shuffled = run(drivers.order_delivery_routes, spark, source)
+    assert (route.ping_count, route.longest_gap_seconds) == (961, 30)
+    assert shuffled < 1.5 * PINGS

@@ -20,6 +20,7 @@ def sequence_rows(
     weight: Column | None = None,
     running: Sequence[str] = (),
     peaks: Sequence[str] = (),
+    in_place: bool = False,
 ) -> DataFrame:
     """Place each row in its group, sorted by the non-null column `order_by` (often a struct). Adds:
 
@@ -33,6 +34,9 @@ def sequence_rows(
     which must not decrease along the order and must take a bounded number of values (hours, say). Only
     one summary row per slice meets in one task. From those summaries each slice is handed a stand-in row
     for everything before it and one for everything after it, and is then sorted on its own.
+
+    With `in_place`, the stand-ins are shuffled apart from the rows, so rows that are already gathered by slice and
+    keys stay where they are.
     """
     weight = F.lit(1) if weight is None else weight
     summed = ["preceding", *running]
@@ -68,8 +72,12 @@ def sequence_rows(
         "previous": F.last(weighted_value, ignorenulls=True).over(_before(in_slice)),
         "following": F.lead(order_by).over(in_slice),
     }
+
+    def gathered(part: DataFrame) -> DataFrame:
+        return part.repartition("_slice", *keys) if in_place else part
+
     return (
-        sliced.unionByName(stand_ins, allowMissingColumns=True)
+        gathered(gathered(sliced).unionByName(gathered(stand_ins), allowMissingColumns=True))
         .withColumns({**totals_before(in_slice), **neighbors})
         .where(F.col("_side") == 0)
         .drop("_slice", "_side")

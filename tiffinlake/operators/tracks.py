@@ -41,14 +41,13 @@ def _edges(windows: DataFrame, start: Column, end: Column) -> DataFrame:
     )
 
 
-def _positions(pings: DataFrame) -> DataFrame:
-    return pings.select("driver_id", "ping_ts", "latitude", "longitude")
+def among_pings(marks: DataFrame, pings: DataFrame, length: timedelta) -> DataFrame:
+    """The pings' positions and other rows with a `driver_id` and `ping_ts`, gathered in slices of `length`.
 
-
-def _timeline(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:
-    """The pings of known drivers and the edges of the windows."""
-    known = _positions(pings).where(F.col("driver_id").isNotNull())
-    return known.unionByName(_edges(windows, start, end), allowMissingColumns=True)
+    The two are gathered apart, so pings that already lie in these slices stay where they are.
+    """
+    positions = in_slices(pings.select("driver_id", "ping_ts", "latitude", "longitude"), length)
+    return in_slices(positions.unionByName(in_slices(marks, length), allowMissingColumns=True), length)
 
 
 def _sliced_timeline(windows: DataFrame, pings: DataFrame, start: str, length: timedelta) -> DataFrame:
@@ -56,13 +55,10 @@ def _sliced_timeline(windows: DataFrame, pings: DataFrame, start: str, length: t
 
     Every window is then the tail of one slice and the head of the next, so sorting each slice on its own
     is enough to answer all windows. Points are formed after the shuffle, where they would take more space.
-
-    Pings and edges are gathered apart, so pings that already lie in these slices stay where they are.
     """
-    edges = in_slices(_edges(windows, F.col(start), F.col(start) + F.lit(length)), length)
+    edges = _edges(windows, F.col(start), F.col(start) + F.lit(length))
     pings = pings.where(F.col("driver_id").isNotNull())
-    timeline = in_slices(_positions(pings), length).unionByName(edges, allowMissingColumns=True)
-    gathered = in_slices(timeline, length).withColumn("slice", slice_start("ping_ts", length))
+    gathered = among_pings(edges, pings, length).withColumn("slice", slice_start("ping_ts", length))
     return gathered.select(
         "slice", "driver_id", "ping_ts", F.when(F.col("window").isNull(), point()).alias("point"), "window", "opens"
     )
@@ -180,15 +176,18 @@ def first_moves(windows: DataFrame, pings: DataFrame, start: str, length: timede
 
 def _placed_timeline(windows: DataFrame, pings: DataFrame, start: Column, end: Column) -> DataFrame:
     """The timeline of windows of any length, with each row's `number` of earlier pings and its `open_windows`."""
+    known = pings.where(F.col("driver_id").isNotNull())
     # An edge has no coordinates, which sorts it before the pings of its instant.
-    timeline = _timeline(windows, pings, start, end).select(
+    timeline = among_pings(_edges(windows, start, end), known, TRACK_SLICE).select(
         "driver_id",
         "window",
         point().alias("point"),
         F.when(F.col("opens"), 1).when(~F.col("opens"), -1).alias("open_windows"),
     )
     slices, is_ping = slice_start("point.ping_ts", TRACK_SLICE), F.col("window").isNull()
-    placed = sequence_rows(timeline, ["driver_id"], "point", slice_by=slices, weight=is_ping, running=["open_windows"])
+    placed = sequence_rows(
+        timeline, ["driver_id"], "point", slice_by=slices, weight=is_ping, running=["open_windows"], in_place=True
+    )
     return placed.withColumnRenamed("preceding", "number").drop("following")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffinlake.operators import dispatch, drivers, ghosting, pings
 from tiffinlake.operators.events import combined_events
 from tiffinlake.operators.nearest_drivers import nearest_driver_audit
+from tiffinlake.operators.tracks import TRACK_SLICE
 from tiffinlake.operators.visits import pickup_visits
 from tiffinlake.plans.star import AS_OF, StarSchema
 from tiffinlake.session import checkpoint
@@ -120,7 +121,7 @@ def driver_shared_logins(spark: SparkSession, source: str, *, max_kmh: float = 1
 def order_delivery_routes(spark: SparkSession, source: str) -> DataFrame:
     """Each delivery's route from pickup to drop-off: its length, its straight line and its longest silence."""
     star = StarSchema(spark, source)
-    return drivers.delivery_routes(star.orders, star.pings)
+    return drivers.delivery_routes(star.orders, star.tracks(TRACK_SLICE))
 
 
 def active_drivers_approx(spark: SparkSession, source: str) -> DataFrame:
