@@ -3,8 +3,9 @@
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.builders import values
-from tests.shuffles import metric, steady_pings
+from tests.builders import settings, values
+from tests.shuffles import metric, recording_checkpoints, steady_pings
+from tiffinlake.loads.pings import merge_pings
 from tiffinlake.operators import pings
 from tiffinlake.sources.layout import GPS_DEDUP
 
@@ -46,3 +47,12 @@ def test_more_pings_are_sorted_by_more_tasks(spark, monkeypatch):
     sizes = values(fact.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == 20_000
     assert max(sizes) < 1600
+
+
+def test_a_late_ping_does_not_scatter_the_stored_pings_of_its_date(spark, warehouse):
+    clean = pings.clean_pings(steady_pings(spark, 20, 1000))
+    merge_pings(warehouse, clean.where("source_row_number > 0"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recording_checkpoints(spark) as steps:
+        report = merge_pings(warehouse, clean.where("source_row_number < 2"))
+    assert values(report, "pings_before", "pings_added") == [(19_999, 1)]
+    assert sum(metric(steps, "shuffleBytesWritten")) < 28 * 20_000
