@@ -4,8 +4,10 @@ import pytest
 
 from tests.builders import at, deliver, event, values
 from tests.shuffles import metric, recording_checkpoints, steady_pings
+from tiffinlake.operators import pings
 from tiffinlake.plans.drivers import jobs as drivers
 from tiffinlake.plans.orders.jobs import fact_calendar_keys
+from tiffinlake.plans.pings.jobs import zone_supply_hourly
 from tiffinlake.sources.feeds import feed_path
 
 PINGS = 6000
@@ -46,3 +48,21 @@ def test_routes_shuffle_only_the_pings_of_deliveries_again(spark, source):
     [route], shuffled = run(drivers.order_delivery_routes, spark, source)
     assert (route.ping_count, route.longest_gap_seconds) == (961, 30)
     assert shuffled < 1.5 * PINGS
+
+
+def test_zones_are_learned_and_counted_from_one_deduplication(spark, source, warehouse, monkeypatch):
+    deduplicate, produced = pings.deduplicate_pings, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            produced.add(batch.num_rows)
+            yield batch
+
+    def counted(clean):
+        fact = deduplicate(clean)
+        return fact.mapInArrow(counting, fact.schema)
+
+    monkeypatch.setattr(pings, "deduplicate_pings", counted)
+    assert values(zone_supply_hourly(spark, source, warehouse.path), "active_drivers") == [6] * 9
+    assert values(warehouse.read("gps_supply_zones"), "ping_count") == [PINGS]
+    assert produced.value == PINGS

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -121,6 +122,20 @@ def area_supply(pings: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
+@contextmanager
+def cached_positions(pings: DataFrame, *carried: str) -> Iterator[DataFrame]:
+    """The located pings with coordinates as doubles, cached within the block unless `pings` already are."""
+    axes = (F.col(axis).cast("double") for axis in ("latitude", "longitude"))
+    positions = located_pings(pings).select(*carried, *axes)
+    if pings.is_cached:
+        yield positions
+        return
+    try:
+        yield positions.persist()
+    finally:
+        positions.unpersist()
+
+
 def supply_zones(pings: DataFrame, starts: Centres, iterations: int = 10) -> DataFrame:
     """K-means over all located pings, in plain degrees, from the given starting centres.
 
@@ -128,16 +143,13 @@ def supply_zones(pings: DataFrame, starts: Centres, iterations: int = 10) -> Dat
     A zone that attracts no pings keeps its centre. Each iteration collects one row per zone.
     """
     axes = ("latitude", "longitude")
-    points = located_pings(pings).select(*(F.col(axis).cast("double") for axis in axes)).persist()
     centres, sizes = dict(starts), {}
-    try:
+    with cached_positions(pings) as points:
         for _ in range(iterations if centres else 0):
             zones = with_nearest_centre(points, axes, centres).groupBy("geo_area_id")
             means = zones.agg(*map(F.avg, axes), F.count("*")).collect()
             centres |= {area: (latitude, longitude) for area, latitude, longitude, _ in means}
             sizes = {area: size for area, _, _, size in means}
-    finally:
-        points.unpersist()
     rows = [dict(zip(_ZONE_SCHEMA.names, (area, *centre, sizes.get(area, 0)))) for area, centre in centres.items()]
     return pings.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _ZONE_SCHEMA))
 

@@ -40,11 +40,17 @@ def gps_supply_zones(spark: SparkSession, source: str, output: str | None = None
 
 def zone_supply_hourly(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store active drivers per hour and supply zone, using the warehouse's zones or else learning them first."""
-    warehouse = Warehouse(spark, output)
-    stored = warehouse.table("gps_supply_zones")
-    learned = stored.read() if stored.exists() else gps_supply_zones(spark, source, warehouse.path)
-    supply = zones.area_supply(StarSchema(spark, source).pings, zones.zone_centres(learned))
-    return warehouse.publish("zone_supply_hourly", supply)
+    warehouse, star = Warehouse(spark, output), StarSchema(spark, source)
+    learned = warehouse.table("gps_supply_zones")
+
+    def publish_supply(positions: DataFrame) -> DataFrame:
+        return warehouse.publish("zone_supply_hourly", zones.area_supply(positions, zones.zone_centres(learned.read())))
+
+    if learned.exists():
+        return publish_supply(star.pings)
+    with zones.cached_positions(star.pings, "driver_id", "ping_ts") as positions:
+        learned.replace(zones.supply_zones(positions, zones.area_centres(star.feed("geo_areas"))))
+        return publish_supply(positions)
 
 
 def gps_hotspots(spark: SparkSession, source: str, *, density: float = 4) -> DataFrame:
