@@ -6,6 +6,7 @@ from tests.builders import at, deliver, event, values
 from tests.shuffles import metric, recording_checkpoints, steady_pings
 from tiffinlake.operators import pings
 from tiffinlake.plans.drivers import jobs as drivers
+from tiffinlake.plans.fulfillment.jobs import area_traffic_hourly
 from tiffinlake.plans.orders.jobs import fact_calendar_keys
 from tiffinlake.plans.pings.jobs import zone_supply_hourly
 from tiffinlake.sources.feeds import feed_path
@@ -66,3 +67,9 @@ def test_zones_are_learned_and_counted_from_one_deduplication(spark, source, war
     assert values(zone_supply_hourly(spark, source, warehouse.path), "active_drivers") == [6] * 9
     assert values(warehouse.read("gps_supply_zones"), "ping_count") == [PINGS]
     assert produced.value == PINGS
+
+
+def test_traffic_finds_its_steps_without_shuffling_the_pings_again(spark, source):
+    rows, shuffled = run(area_traffic_hourly, spark, source)
+    assert sum(row.step_count for row in rows) == 960
+    assert shuffled < 1.15 * PINGS

@@ -20,13 +20,14 @@ def sequence_rows(
     weight: Column | None = None,
     running: Sequence[str] = (),
     peaks: Sequence[str] = (),
+    follow_weighted: bool = False,
     in_place: bool = False,
 ) -> DataFrame:
     """Place each row in its group, sorted by the non-null column `order_by` (often a struct). Adds:
 
     - `preceding`: the number of rows before it, or their total `weight`;
     - `previous`: the `order_by` value of the last row before it that has any weight;
-    - `following`: the `order_by` value of the row after it.
+    - `following`: the `order_by` value of the row after it, or with `follow_weighted` of the next that has weight.
 
     Each column named in `running` is replaced by its sum over the rows before, and each in `peaks` by its maximum.
 
@@ -42,6 +43,7 @@ def sequence_rows(
     summed = ["preceding", *running]
     sliced = rows.withColumns({"_slice": slice_by, "_side": F.lit(0), "preceding": weight.cast("bigint")})
     weighted_value = F.when(F.col("preceding") > 0, F.col(order_by))
+    followed = weighted_value if follow_weighted else F.col(order_by)
 
     def totals_before(window: WindowSpec) -> dict[str, Column]:
         sums = {name: or_zero(F.sum(name).over(_before(window))) for name in summed}
@@ -50,7 +52,7 @@ def sequence_rows(
     summaries = sliced.groupBy("_slice", *keys).agg(
         *(F.sum(name).alias(name) for name in summed),
         *(F.max(name).alias(name) for name in peaks),
-        F.min(order_by).alias("_first"),
+        F.min(followed).alias("_first"),
         F.max(weighted_value).alias("_last"),
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
@@ -58,7 +60,7 @@ def sequence_rows(
     surroundings = {
         "_sides": F.array(*sides),
         "_last": F.last("_last", ignorenulls=True).over(_before(slices)),
-        "_first": F.lead("_first").over(slices),
+        "_first": F.expr("lead(_first) IGNORE NULLS").over(slices),
     }
     stand_ins = (
         summaries.withColumns({**totals_before(slices), **surroundings})
@@ -68,9 +70,10 @@ def sequence_rows(
     )
 
     in_slice = Window.partitionBy("_slice", *keys).orderBy("_side", order_by)
+    next_weighted = F.expr(f"lead(if(preceding > 0 OR _side > 0, `{order_by}`, NULL)) IGNORE NULLS")
     neighbors = {
         "previous": F.last(weighted_value, ignorenulls=True).over(_before(in_slice)),
-        "following": F.lead(order_by).over(in_slice),
+        "following": (next_weighted if follow_weighted else F.lead(order_by)).over(in_slice),
     }
 
     def gathered(part: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ from tiffinlake.functions.measures import ratio
 from tiffinlake.functions.time import SECOND, elapsed, hour_start, slice_start
 from tiffinlake.operators.ordering import sequence_rows
 from tiffinlake.operators.pings import located_pings
-from tiffinlake.operators.tracks import TRACK_SLICE, point
+from tiffinlake.operators.tracks import TRACK_SLICE, among_pings, point
 from tiffinlake.operators.zones import Centres, with_nearest_on_globe
-from tiffinlake.session import checkpoint
 
 KMH_PER_METER_PER_SECOND = 3.6
 
@@ -25,13 +24,19 @@ def delivery_steps(orders: DataFrame, pings: DataFrame) -> DataFrame:
     trips = orders.where(F.col("driver_id").isNotNull() & (F.col("picked_up_at") <= F.col("delivered_at")))
     pickups = trips.select("driver_id", F.col("picked_up_at").alias("ping_ts"), F.col("delivered_at").alias("until"))
     # A pickup has no coordinates, which sorts it before the pings of its instant.
-    timeline = located_pings(pings).unionByName(pickups, allowMissingColumns=True)
-    timeline = timeline.select("driver_id", point().alias("point"), "until")
-    slices = slice_start("point.ping_ts", TRACK_SLICE)
-    reached = sequence_rows(timeline, ["driver_id"], "point", slice_by=slices, peaks=["until"])
-    carrying = reached.where(F.col("point.latitude").isNotNull() & (F.col("point.ping_ts") <= F.col("until")))
-    steps = sequence_rows(checkpoint(carrying.select(*timeline.columns)), ["driver_id"], "point", slice_by=slices)
-    return steps.where(F.col("following.ping_ts") <= F.col("until")).select("driver_id", "point", "following")
+    timeline = among_pings(pickups, located_pings(pings), TRACK_SLICE)
+    steps = sequence_rows(
+        timeline.select("driver_id", point().alias("point"), "until"),
+        ["driver_id"],
+        "point",
+        slice_by=slice_start("point.ping_ts", TRACK_SLICE),
+        weight=F.col("until").isNull(),
+        peaks=["until"],
+        follow_weighted=True,
+        in_place=True,
+    )
+    carried = steps.where(F.col("point.latitude").isNotNull() & (F.col("following.ping_ts") <= F.col("until")))
+    return carried.select("driver_id", "point", "following")
 
 
 def hourly_traffic(steps: DataFrame, centres: Centres, max_seconds: float = 120, max_kmh: float = 120) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffinlake.functions.time import week_start
 from tiffinlake.operators import fulfillment, traffic
 from tiffinlake.operators.zones import area_centres
+from tiffinlake.operators.tracks import TRACK_SLICE
 from tiffinlake.plans.star import StarSchema
 from tiffinlake.sources.feeds import has_feed
 from tiffinlake.sources.warehouse import Warehouse
@@ -57,7 +58,7 @@ def area_traffic_hourly(
 ) -> DataFrame:
     """How fast drivers with an order move per area and hour, against the area's usual speed."""
     star = StarSchema(spark, source)
-    steps = traffic.delivery_steps(star.orders, star.pings)
+    steps = traffic.delivery_steps(star.orders, star.tracks(TRACK_SLICE))
     return traffic.hourly_traffic(steps, area_centres(star.feed("geo_areas")), max_seconds, max_kmh)
 
 
