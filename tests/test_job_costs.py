@@ -73,3 +73,9 @@ def test_traffic_finds_its_steps_without_shuffling_the_pings_again(spark, source
     rows, shuffled = run(area_traffic_hourly, spark, source)
     assert sum(row.step_count for row in rows) == 960
     assert shuffled < 1.15 * PINGS
+
+
+def test_shared_logins_are_found_without_shuffling_the_pings_again(spark, source):
+    rows, shuffled = run(drivers.driver_shared_logins, spark, source)
+    assert [(row.steps, row.jumps) for row in rows] == [(999, 0)] * 6
+    assert shuffled < 1.15 * PINGS

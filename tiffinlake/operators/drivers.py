@@ -97,7 +97,8 @@ def shared_logins(pings: DataFrame, max_kmh: float = 150, min_jumps: int = 20, m
     phones at once, and its distance, hours and ghosting verdicts describe no single driver.
     """
     points = located_pings(pings).select("driver_id", point().alias("point"))
-    steps = sequence_rows(points, ["driver_id"], "point", slice_by=slice_start("point.ping_ts", TRACK_SLICE))
+    slices = slice_start("point.ping_ts", TRACK_SLICE)
+    steps = sequence_rows(points, ["driver_id"], "point", slice_by=slices, in_place=True)
     here, before = F.col("point"), F.col("previous")
     reach = GPS_ERROR_METERS + 1000 * max_kmh * elapsed(before.ping_ts, here.ping_ts, HOUR)
     jumps = F.count_if(distance_meters(before, here) > reach)

@@ -115,7 +115,7 @@ def driver_utilization_daily(spark: SparkSession, source: str) -> DataFrame:
 
 def driver_shared_logins(spark: SparkSession, source: str, *, max_kmh: float = 150) -> DataFrame:
     """Which driver logins are in several places at once, so that their figures describe no single driver."""
-    return drivers.shared_logins(StarSchema(spark, source).pings, max_kmh)
+    return drivers.shared_logins(StarSchema(spark, source).tracks(TRACK_SLICE), max_kmh)
 
 
 def order_delivery_routes(spark: SparkSession, source: str) -> DataFrame:
