@@ -56,3 +56,10 @@ def test_a_late_ping_does_not_scatter_the_stored_pings_of_its_date(spark, wareho
         report = merge_pings(warehouse, clean.where("source_row_number < 2"))
     assert values(report, "pings_before", "pings_added") == [(19_999, 1)]
     assert sum(metric(steps, "shuffleBytesWritten")) < 28 * 20_000
+
+
+def test_pings_retried_once_are_not_shuffled_back_to_their_day(spark):
+    clean = pings.clean_pings(steady_pings(spark, 200, 8))
+    counts = pings.retry_counts(clean.withColumn("is_duplicate_flag", F.explode(F.lit([False, True]))))
+    assert [row[2:] for row in counts.collect()] == [(16, 8, 8, 2)] * 200
+    assert sum(metric([counts], "shuffleRecordsWritten")) <= 1600 + 2 * 200

@@ -189,18 +189,29 @@ def retry_counts(clean: DataFrame, places: int = IDENTITY_PLACES) -> DataFrame:
     """Per driver and day: rows received, pings among them, and the most copies that one ping had.
 
     Rows that come from `flag_duplicates`, with the same `places`, are not compared again: only their retries are
-    grouped by identity.
+    grouped by identity. A ping that was retried just once goes no further, since the day's total tells of it.
     """
     flagged = clean if "is_duplicate_flag" in clean.columns else flag_duplicates(clean, places)
-    retried = F.when(F.col("is_duplicate_flag"), F.struct(*PING_IDENTITY)).alias("retried")
-    day = F.to_date("ping_ts").alias("event_date")
-    copies = with_identity(flagged, places).groupBy("driver_id", day, retried).count()
-    retries = F.when(F.col("retried").isNotNull(), F.col("count")).otherwise(0)
-    return copies.groupBy("driver_id", "event_date").agg(
-        F.sum("count").alias("received_rows"),
-        F.sum(F.col("count") - retries).alias("unique_pings"),
-        F.sum(retries).alias("duplicate_rows"),
-        (F.max(retries) + 1).alias("max_copies"),
+    is_retry, is_whole_day = F.col("is_duplicate_flag"), F.col("retried").isNull()
+    # Every row counts for its day, and a retry also for its ping.
+    groups = F.when(is_retry, F.array(F.lit(None), F.struct(*PING_IDENTITY))).otherwise(F.array(F.lit(None)))
+    counts = (
+        with_identity(flagged, places)
+        .select("driver_id", F.to_date("ping_ts").alias("event_date"), is_retry, F.explode(groups).alias("retried"))
+        .groupBy("driver_id", "event_date", "retried")
+        .agg(F.count_if(~is_retry).alias("originals"), F.count_if(is_retry).alias("retries"))
+    )
+    unique, retries = F.sum("originals"), F.sum(F.when(is_whole_day, F.col("retries")))
+    most_retries = F.coalesce(F.max(F.when(~is_whole_day, F.col("retries"))), F.least(retries, F.lit(1)))
+    return (
+        counts.where(is_whole_day | (F.col("retries") > 1))
+        .groupBy("driver_id", "event_date")
+        .agg(
+            (unique + retries).alias("received_rows"),
+            unique.alias("unique_pings"),
+            retries.alias("duplicate_rows"),
+            (most_retries + 1).alias("max_copies"),
+        )
     )
 
 
