@@ -79,3 +79,11 @@ def test_shared_logins_are_found_without_shuffling_the_pings_again(spark, source
     rows, shuffled = run(drivers.driver_shared_logins, spark, source)
     assert [(row.steps, row.jumps) for row in rows] == [(999, 0)] * 6
     assert shuffled < 1.15 * PINGS
+
+
+def test_the_scorecard_keeps_hours_and_verdicts_from_one_shuffle_and_no_pings(spark, source):
+    with recording_checkpoints(spark) as steps:
+        scorecard = drivers.driver_scorecard_weekly(spark, source)
+    assert values(scorecard, "total_pings", "orders_with_accepted_event") == [(1000, 0)] * 5 + [(1000, 1)]
+    assert sum(metric(steps, "shuffleRecordsWritten")) < 1.15 * PINGS
+    assert sum(step.count() for step in steps) == 6 * 9 + 1

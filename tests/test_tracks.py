@@ -59,6 +59,11 @@ def test_window_ends(spark, pings, starts):
         assert [tuple(end.values()) for end in ends if end] == inside[:1] + inside[-1:]
 
 
+def test_a_window_without_a_driver_holds_no_pings(spark, pings):
+    windows = frame(spark, "driver_id bigint, start timestamp", [(None, at(1))])
+    assert values(tracks.window_ends(windows, frame(spark, PINGS, pings), "start", TEN_MINUTES), "ping_count") == [0]
+
+
 def test_first_moves(spark, pings, starts):
     windows = frame(spark, "driver_id bigint, start timestamp", starts)
     found = tracks.first_moves(windows, frame(spark, PINGS, pings), "start", TEN_MINUTES, 50)

@@ -57,16 +57,23 @@ def _sliced_timeline(windows: DataFrame, pings: DataFrame, start: str, length: t
     is enough to answer all windows. Points are formed after the shuffle, where they would take more space.
     """
     edges = _edges(windows, F.col(start), F.col(start) + F.lit(length))
-    pings = pings.where(F.col("driver_id").isNotNull())
-    gathered = among_pings(edges, pings, length).withColumn("slice", slice_start("ping_ts", length))
-    return gathered.select(
-        "slice", "driver_id", "ping_ts", F.when(F.col("window").isNull(), point()).alias("point"), "window", "opens"
+    is_ping = F.col("window").isNull()
+    # Pings without a driver are kept apart rather than dropped. Spark would push a filter below the shuffle that
+    # gathered them, and could then not share that shuffle with another reader of the same pings.
+    return among_pings(edges, pings, length).select(
+        slice_start("ping_ts", length).alias("slice"),
+        "driver_id",
+        (is_ping & F.col("driver_id").isNull()).alias("is_stray"),
+        "ping_ts",
+        F.when(is_ping, point()).alias("point"),
+        "window",
+        "opens",
     )
 
 
 def _slice_frames() -> tuple[WindowSpec, WindowSpec, WindowSpec]:
     """The order within a slice, the slice up to a row, and the whole slice. Edges precede pings of their instant."""
-    in_slice = Window.partitionBy("slice", "driver_id").orderBy("ping_ts", "point")
+    in_slice = Window.partitionBy("slice", "driver_id", "is_stray").orderBy("ping_ts", "point")
     head = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return in_slice, head, in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
