@@ -87,3 +87,11 @@ def test_the_scorecard_keeps_hours_and_verdicts_from_one_shuffle_and_no_pings(sp
     assert values(scorecard, "total_pings", "orders_with_accepted_event") == [(1000, 0)] * 5 + [(1000, 1)]
     assert sum(metric(steps, "shuffleRecordsWritten")) < 1.15 * PINGS
     assert sum(step.count() for step in steps) == 6 * 9 + 1
+
+
+def test_the_roster_takes_one_shuffle_of_the_pings_and_no_checkpoint(spark, source):
+    with recording_checkpoints(spark) as steps:
+        rows, shuffled = run(drivers.driver_roster_weekly, spark, source, as_of=at(0).date())
+    assert sorted(row.total_pings for row in rows) == [0] + [1000] * 6
+    assert shuffled < 1.15 * PINGS
+    assert not steps
